@@ -6,8 +6,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from thumbscale.plans.common_sql import REVIEWS
+
 TABLES = ("raw_reviews", "export_lines", "review_feed", "study_counts", "games", "lineitem")
 
 _SPARK_TYPES = {
@@ -56,3 +59,8 @@ def assert_same_rows(found: list[tuple], expected: list[tuple], columns: list[st
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
+
+
+def clean_reviews_in_pandas(tables_dir: str) -> pd.DataFrame:
+    """The clean reviews as DuckDB finds them, with the channel as the boolean ``free``."""
+    return connect(tables_dir).sql(f"SELECT * EXCLUDE (body) FROM {REVIEWS} ORDER BY seq").df()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thumbscale.functions.columns import ColumnOrName, column
+from thumbscale.functions.columns import ColumnOrName, column, evaluated_once
 
 # The options that make Spark read and write this dialect without changing a field.
 DIALECT = {
@@ -47,7 +47,11 @@ def field_count(record: ColumnOrName) -> Column:
 
 def is_record(text: ColumnOrName, width: int) -> Column:
     """Whether the text is, by itself, well-formed CSV of exactly ``width`` fields."""
-    return column(text).rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\r?\z")
+    text = column(text)
+    # Counting decides most lines, and is much cheaper than the pattern.
+    return F.when(~text.contains('"'), _occurrences(text, ",") == width - 1).otherwise(
+        ~has_odd_quotes(text) & text.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{width - 1}}}\r?\z")
+    )
 
 
 def can_lie_inside_field(line: ColumnOrName) -> Column:
@@ -66,9 +70,21 @@ def can_close_record(line: ColumnOrName) -> Column:
 
 
 def split_fields(record: ColumnOrName, width: int) -> Column:
-    """The first ``width`` fields of a record as that many text columns, to be named with ``alias``.
+    """Split a record once, into a column of its own from which :func:`field` takes any of the first ``width``.
 
-    Empty and missing fields are null. As a generator, it parses each record once whatever filters follow.
+    ``from_csv`` drops NUL characters inside quotes, and takes U+FFFF for a line end, which garbles the next record
+    too. The rare records that hold either are split by a slower pattern.
     """
+    text = without_carriage_return(record)
+    awkward = text.contains("\x00") | text.contains("￿")
     schema = ", ".join(f"field_{position} string" for position in range(width))
-    return F.inline(F.array(F.from_csv(without_carriage_return(record), schema, DIALECT)))
+    by_parser = F.from_csv(F.when(~awkward, text), schema, DIALECT)
+    one_field = f'"?+((?<="){_QUOTED_TEXT}|[^,"]*+)"?,'
+    by_pattern = F.when(awkward, F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(one_field)))
+    return evaluated_once(F.struct(by_parser.alias("by_parser"), by_pattern.alias("by_pattern")))
+
+
+def field(split: str, position: int) -> Column:
+    """One field, counted from 0, of the named column of :func:`split_fields`. Empty and missing fields are null."""
+    by_pattern = f"""replace(get({split}.by_pattern, {position}), '""', '"')"""
+    return F.expr(f"if({by_pattern} != '', {by_pattern}, {split}.by_parser.field_{position})")

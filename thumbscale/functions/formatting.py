@@ -14,7 +14,7 @@ _LIFT = 1 + 1e-15
 
 def fixed_point(value: Column, places: int) -> Column:
     """A computed double with a fixed number of decimals."""
-    return F.when(value.isNotNull(), F.format_string(f"%.{places}f", value * _LIFT))
+    return (value * _LIFT).cast(f"decimal(38,{places})").cast("string")
 
 
 def ratio_text(numerator: Column, denominator: Column, places: int) -> Column:

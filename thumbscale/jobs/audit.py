@@ -10,22 +10,14 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.banding import cuts_below
 from thumbscale.functions.statistics import CELLS, cells
-from thumbscale.operators.cleaning import KEPT, validate
+from thumbscale.operators.cleaning import KEPT
 from thumbscale.operators.contingency import cell_counts, contingency, with_difference
 from thumbscale.operators.quality import retention
 from thumbscale.operators.subsets import PREFIX_SIZES
 from thumbscale.operators.totals import with_subtotals
 from thumbscale.sources.csv_files import scan_csv
 from thumbscale.sources.lines import Lines, Paths
-from thumbscale.sources.records import (
-    has_width,
-    is_record_span,
-    records,
-    spans,
-    validated_records,
-    with_field_count,
-    with_fields,
-)
+from thumbscale.sources.records import has_width, is_record_span, records, spans, validated_records, with_status
 from thumbscale.spec import EXPORT_SPEC, StudySpec
 
 
@@ -58,7 +50,7 @@ def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     scans = {mode: scan_csv(spark, exports, mode) for mode in ("multiline", "linewise")}
     is_true_record = is_record_span(lines.header) & has_width(lines.header)
     reads = [
-        with_field_count(spans(lines)).select(F.when(is_true_record, "parallel").alias("mode"), "n_lines"),
+        spans(lines).select(F.when(is_true_record, "parallel").alias("mode"), "n_lines"),
         *(scan.table.select(F.lit(mode), F.lit(0)) for mode, scan in scans.items()),
     ]
 
@@ -91,8 +83,7 @@ def line_prefix_studies(lines: Lines, sizes: Sequence[int] = PREFIX_SIZES, spec:
     or read: records are counted once, by the smallest size that reaches their first line and that holds their last.
     """
     sizes = sorted(set(sizes))
-    found = with_fields(with_field_count(spans(lines)), lines.header)
-    rows = validate(found, spec.for_header(lines.header), F.col("malformed") | ~is_record_span(lines.header))
+    rows = with_status(spans(lines), lines.header, spec, is_record_span(lines.header) & has_width(lines.header))
     first, last = F.col("line_no") - 1, F.col("line_no") + F.col("n_lines") - 2
     never = len(sizes) + 1
     groups = rows.groupBy(

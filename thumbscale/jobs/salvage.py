@@ -23,14 +23,13 @@ from thumbscale.functions.csv_text import (
     can_open_record,
     has_odd_quotes,
     is_record,
-    split_fields,
     without_carriage_return,
 )
 from thumbscale.operators.ordering import RANGE, Running, with_running
 from thumbscale.session import scratch_table
 from thumbscale.sources.csv_files import write_csv
 from thumbscale.sources.lines import Lines
-from thumbscale.sources.records import MAX_RECORD_BYTES
+from thumbscale.sources.records import MAX_RECORD_BYTES, with_fields
 
 RECOVERED = "recovered"
 SKIP_REASONS = ("header", "empty", "partial_record", "stray_quote", "malformed")
@@ -90,8 +89,8 @@ def salvage_to_folder(lines: Lines, output: str, record_start: str = RECORD_STAR
     """Write the recovered ``records`` as sound CSV and the ``ledger`` of all lines to a new folder, and report."""
     salvage(lines, record_start).write.parquet(f"{output}/ledger")
     ledger = lines.df.sparkSession.read.parquet(f"{output}/ledger")
-    fields = split_fields("record_text", len(lines.header)).alias(*lines.header)
-    write_csv(ledger.filter(F.col("status") == RECOVERED).select(fields), f"{output}/records")
+    recovered = ledger.filter(F.col("status") == RECOVERED).select("record_text")
+    write_csv(with_fields(recovered, "record_text", lines.header).drop("record_text"), f"{output}/records")
     return salvage_report(ledger)
 
 

@@ -22,6 +22,9 @@ _N_FEATURES = 2**16
 # Each coefficient has a normal prior with this precision, which tames games with few reviews and fades with more.
 _PRIOR_PRECISION = 3.0
 
+# Held-out loss stops improving well before this many passes; only the coefficients of the rarest levels still move.
+_MAX_PASSES = 30
+
 # Playtimes from 2**17 minutes (three months of play) on share one level.
 _MAX_DOUBLINGS = 17
 
@@ -60,11 +63,11 @@ class TraitClassifier:
         anchors = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
         examples = checkpoint(counted.unionByName(anchors, allowMissingColumns=True))
         n_rows = examples.agg(F.sum("count")).first()[0]
-        stages = [
-            FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_N_FEATURES),
-            LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / n_rows, standardization=False, tol=1e-4),
-        ]
-        return cls(Pipeline(stages=stages).fit(examples))
+        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_N_FEATURES)
+        regression = LogisticRegression(
+            weightCol="count", regParam=_PRIOR_PRECISION / n_rows, standardization=False, maxIter=_MAX_PASSES
+        )
+        return cls(Pipeline(stages=[hasher, regression]).fit(examples))
 
     @classmethod
     def load(cls, path: str) -> TraitClassifier:

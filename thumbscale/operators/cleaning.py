@@ -61,6 +61,7 @@ def clean(raw: DataFrame, spec: StudySpec = TABLE_SPEC) -> DataFrame:
 
     An invalid second exposure is null and costs a row only its place in the analyses of that flag.
     """
+    spec = spec.for_header(raw.columns)
     return valid_measure(typed(valid_flags(raw, [spec.outcome, spec.exposure]), spec))
 
 

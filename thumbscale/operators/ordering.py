@@ -24,25 +24,27 @@ RANGE = "key_range"
 # A table with one row per range is never larger than this, so it may be collected, broadcast or sorted in one task.
 MAX_RANGES = 50_000
 
-_ROWS_PER_RANGE = 250_000
-_RANGES_PER_CORE = 4
+ROWS_PER_RANGE = 250_000
+
+_RANGES_PER_TASK = 4
 _SAMPLED_PER_RANGE = 100
 _BACKWARD = ("onward", "after")
 
 
-def range_count(df: DataFrame, n_rows: int = 0) -> int:
-    """Enough ranges to keep every core busy and every range small, up to ``MAX_RANGES``."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_RANGES, max(_RANGES_PER_CORE * cores, n_rows // _ROWS_PER_RANGE))
+def range_count(df: DataFrame, wanted: int = 0) -> int:
+    """The wanted number of ranges, but enough to keep every task of a shuffle busy, and at most ``MAX_RANGES``."""
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(MAX_RANGES, max(_RANGES_PER_TASK * tasks, wanted))
 
 
-def range_cuts(df: DataFrame, key: str) -> list[float]:
+def range_cuts(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> list[float]:
     """Ascending values of a numeric column that divide the rows about evenly. A frequent value appears repeatedly.
 
     They come from a sample and only balance the work: results do not depend on where the cuts fall.
     """
     n_rows = df.count()
-    n_ranges = range_count(df, n_rows)
+    n_ranges = range_count(df, n_rows // rows_per_range)
     sample = df.select(key).sample(min(1.0, _SAMPLED_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
     return sample.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.1 / n_ranges)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscale.functions.exact import cross_difference
+from thumbscale.functions.exact import cross_difference, whole_quotient
 from thumbscale.functions.statistics import CELLS, Z_95, cells, kappa, rate_difference
 from thumbscale.operators.contingency import cell_counts, contingency, with_difference
 from thumbscale.operators.totals import grand_total, with_subtotals
@@ -35,22 +35,20 @@ def clustered_errors(reviews: DataFrame, clusterings: Mapping[str, str | None])
     A row whose id is null is a cluster of its own, and so is every row where the column is ``None``. There is no
     result if a channel is empty.
     """
-    ids = [(F.col(name) if name else F.lit(None)).cast("long").alias(label) for label, name in clusterings.items()]
-    groups = (
-        reviews.unpivot(["received_for_free", "rec"], ids, "clustered_by", "cluster")
-        .groupBy("clustered_by", "cluster")
-        .agg(*cell_counts())
-    )
+    ids = F.array(*(F.col(name) if name else F.lit(None) for name in clusterings.values()))
+    memberships = F.explode(F.map_from_arrays(F.lit(list(clusterings)), ids)).alias("clustered_by", "cluster")
+    groups = contingency(reviews.select(memberships, "received_for_free", "rec"), ["clustered_by", "cluster"])
     # Every clustering covers all rows once.
-    everything = grand_total(groups, CELLS)
-    groups = groups.withColumn("all", everything).withColumns(
-        {f"total_{name}": (F.col(f"all.{name}") / len(clusterings)).cast("long") for name in CELLS}
+    groups = groups.withColumn("all", grand_total(groups, CELLS)).withColumns(
+        {f"total_{name}": whole_quotient(F.col(f"all.{name}"), F.lit(len(clusterings))) for name in CELLS}
     )
 
     a, b, c, d = group = cells()
     total = cells("total_")
     free_scale, paid_scale = F.pow(total.exposed, -2), F.pow(total.unexposed, -2)
-    score = cross_difference(a, b, total.a, total.b) * free_scale - cross_difference(c, d, total.c, total.d) * paid_scale
+    # A row's score is its verdict minus its channel's rate, over the channel's size, and negated if it is paid.
+    free_score = cross_difference(a, b, total.a, total.b) * free_scale
+    score = free_score - cross_difference(c, d, total.c, total.d) * paid_scale
     row_scores = (total.b * free_scale, total.a * free_scale, total.d * paid_scale, total.c * paid_scale)
     squares_of_single_rows = sum(count * F.pow(each, 2) for count, each in zip(group, row_scores, strict=True))
     unclustered = F.isnull("cluster")

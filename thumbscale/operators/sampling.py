@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from thumbscale.functions.statistics import cells, rate_difference
 from thumbscale.operators.contingency import contingency
 from thumbscale.operators.ordering import range_count
+from thumbscale.operators.totals import with_every_label
 from thumbscale.session import broadcast_if_small, checkpoint
 
 SAMPLE_PERCENTAGES = (2, 10, 20)
@@ -32,8 +33,9 @@ def sample_differences(
         )
         for number, (percentage, draw) in enumerate(draws)
     ]
+    tickets = reviews.select("received_for_free", "rec", F.xxhash64(F.lit(seed), "seq").alias("ticket"))
     counted = (
-        reviews.withColumn("ticket", F.xxhash64(F.lit(seed), "seq"))
+        with_every_label(tickets, "received_for_free", [True, False])
         .groupBy("received_for_free", "rec")
         .agg(F.array(*counters).alias("draws"))
         .select("received_for_free", "rec", F.inline("draws"))

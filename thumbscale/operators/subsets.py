@@ -28,13 +28,16 @@ from thumbscale.spec import TABLE_SPEC, StudySpec
 # 100, 500, 1,000, 5,000 and so on up to 10,000,000.
 PREFIX_SIZES = tuple(step * 10**power for power in range(2, 8) for step in (1, 5))[:-1]
 
+# Only the ranges around a wanted row get sorted, so small ranges mean little sorting.
+_ROWS_PER_RANGE = 20_000
+
 
 class RowPlaces:
     """Finds rows by their place in ``order``, from the row counts of at most ``MAX_RANGES`` ranges."""
 
-    def __init__(self, rows: DataFrame, order: str, cuts: Sequence[float] | None = None) -> None:
+    def __init__(self, ranged: DataFrame, order: str) -> None:
         self._order = order
-        self._rows = with_range(rows, order, cuts)
+        self._rows = ranged
         summary = self._rows.groupBy(RANGE).agg(F.count("*").alias("size"), F.max(order).alias("last"))
         self._ranges = sorted(summary.collect())
         self._rows_before = [0, *accumulate(each["size"] for each in self._ranges)]
@@ -42,36 +45,42 @@ class RowPlaces:
 
     def first(self, n: int) -> DataFrame:
         """The first ``n`` rows, each with its ``place``."""
-        last_range = self._range_of(min(n, self.n_rows))
-        return self._numbered(range(last_range + 1)).filter(F.col("place") <= n)
+        chosen = range(self._range_of(min(n, self.n_rows)) + 1)
+        # This bound reaches the scan, which can then skip the later files of a table that is stored in order.
+        rows = self._rows.filter(F.col(self._order) <= self._ranges[chosen[-1]]["last"]) if chosen else self._rows
+        return self._numbered(rows, chosen).filter(F.col("place") <= n)
 
     def keys_at(self, places: Sequence[int]) -> list[int]:
         """The value of ``order`` at each of a few places, which count from 1."""
-        numbered = self._numbered(sorted({self._range_of(place) for place in places}))
-        found = dict(numbered.filter(F.col("place").isin(list(places))).select("place", self._order).collect())
+        chosen = sorted({self._range_of(place) for place in places})
+        rows = self._rows.filter(F.col(RANGE).isin([self._ranges[index][RANGE] for index in chosen]))
+        wanted = self._numbered(rows, chosen).filter(F.col("place").isin(list(places)))
+        found = dict(wanted.select("place", self._order).collect())
         return [found[place] for place in places]
 
     def _range_of(self, place: int) -> int:
         return bisect_left(self._rows_before, place) - 1
 
-    def _numbered(self, chosen: Sequence[int]) -> DataFrame:
-        """The rows of the chosen ranges, in ascending order of range, with their places."""
+    def _numbered(self, rows: DataFrame, chosen: Sequence[int]) -> DataFrame:
+        """Those of the rows that lie in the chosen ranges, with their places."""
         offsets = pa.table(
             {
                 RANGE: pa.array([self._ranges[index][RANGE] for index in chosen], pa.int32()),
                 "place": pa.array([self._rows_before[index] for index in chosen], pa.int64()),
             }
         )
-        # The bound on ``order`` reaches the scan, which can then skip the later files of a table stored in order.
-        rows = self._rows.filter(F.col(self._order) <= self._ranges[chosen[-1]]["last"]) if chosen else self._rows
         in_range = F.row_number().over(Window.partitionBy(RANGE).orderBy(self._order))
         joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), RANGE)
         return joined.withColumn("place", F.col("place") + in_range).drop(RANGE)
 
 
+def _ranged(df: DataFrame, order: str) -> DataFrame:
+    return with_range(df, order, range_cuts(df, order, _ROWS_PER_RANGE))
+
+
 def prefix(df: DataFrame, n: int | Callable[[int], int], order: str = "seq") -> DataFrame:
     """The first ``n`` rows with all their columns and their ``place``. ``n`` may be a function of the row count."""
-    places = RowPlaces(df, order)
+    places = RowPlaces(_ranged(df, order), order)
     return places.first(n(places.n_rows) if callable(n) else n)
 
 
@@ -82,7 +91,7 @@ def prefix_sensitivity(
 
     Prefixes are cut before cleaning, as they would be from a file. Sizes that the table does not exceed are left out.
     """
-    places = RowPlaces(raw, order)
+    places = RowPlaces(_ranged(raw, order), order)
     sizes = sorted({size for size in sizes if 0 < size < places.n_rows})
     stretches = contingency(clean(raw, spec), [cuts_below(order, places.keys_at(sizes)).alias("id")])
     prefixes = raw.sparkSession.range(len(sizes) + 1, numPartitions=1).join(stretches, "id", "left")
@@ -101,17 +110,16 @@ def prefix_sensitivity(
 
 def block_sensitivity(raw: DataFrame, n_blocks: int = 50, spec: StudySpec = TABLE_SPEC, order: str = "seq") -> DataFrame:
     """The test on each of ``n_blocks`` contiguous blocks of the clean rows, whose sizes differ by at most one."""
-    reviews = clean(raw, spec)
-    places = RowPlaces(reviews, order, range_cuts(raw, order))
+    reviews = clean(_ranged(raw, order), spec)
+    places = RowPlaces(reviews, order)
     n_rows = places.n_rows
     last_places = sorted({-(-block * n_rows // n_blocks) for block in range(1, n_blocks + 1)} - {0})
     # With fewer rows than blocks, some numbers go unused.
     numbers = F.lit([1 + n_blocks * (place - 1) // n_rows for place in last_places]).cast("array<int>")
-    block_no = numbers[cuts_below(order, places.keys_at(last_places[:-1]))]
-    blocks = reviews.groupBy(block_no.alias("block_no")).agg(
+    blocks = reviews.groupBy(cuts_below(order, places.keys_at(last_places[:-1])).alias("block_no")).agg(
         F.min(order).alias(f"first_{order}"), F.max(order).alias(f"last_{order}"), *cell_counts()
     )
-    return with_test(blocks)
+    return with_test(blocks.withColumn("block_no", F.get(numbers, "block_no")))
 
 
 def sign_settling_point(raw: DataFrame, spec: StudySpec = TABLE_SPEC, order: str = "seq") -> DataFrame:
@@ -119,7 +127,7 @@ def sign_settling_point(raw: DataFrame, spec: StudySpec = TABLE_SPEC, order: str
 
     One row, or none without clean rows.
     """
-    runs = _runs_of_one_sign(with_range(clean(raw, spec), order, range_cuts(raw, order)), order)
+    runs = _runs_of_one_sign(_ranged(raw, order), spec, order)
     place, sign, final_sign = F.col("place"), F.col("sign"), F.col("final_sign")
     begins = F.col("changed") | (place == 1)
     summary = runs.agg(
@@ -133,7 +141,7 @@ def sign_settling_point(raw: DataFrame, spec: StudySpec = TABLE_SPEC, order: str
     return summary.filter(F.col("n") > 0).withColumn("n_different", F.col("n_different")[final_sign + 1])
 
 
-def _runs_of_one_sign(ranged: DataFrame, order: str) -> DataFrame:
+def _runs_of_one_sign(ranged: DataFrame, spec: StudySpec, order: str) -> DataFrame:
     """Cover all places with runs that have one running sign, marking those at whose first place it ``changed``.
 
     Within a range, ``ad - bc`` is least if only ``b`` and ``c`` have grown, and greatest if only ``a`` and ``d``
@@ -143,7 +151,8 @@ def _runs_of_one_sign(ranged: DataFrame, order: str) -> DataFrame:
     # One row per range, so this window and the broadcast below are bounded by MAX_RANGES.
     up_to_range = Window.orderBy(RANGE)
     ranges = (
-        ranged.groupBy(RANGE)
+        clean(ranged, spec)
+        .groupBy(RANGE)
         .agg(F.min(order).alias(order), *cell_counts())
         .withColumns({f"before_{name}": F.sum(name).over(up_to_range) - F.col(name) for name in CELLS})
     )
@@ -162,7 +171,7 @@ def _runs_of_one_sign(ranged: DataFrame, order: str) -> DataFrame:
     so_far = cells()
     sign = effect_sign(*so_far)
     single_rows = (
-        ranged.join(F.broadcast(unsteady), RANGE)
+        clean(ranged.join(F.broadcast(unsteady), RANGE), spec)
         .withColumns(running)
         .select(so_far.n, order, F.lit(1), sign, sign != effect_sign(*so_far.minus(step)))
     )

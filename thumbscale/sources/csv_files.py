@@ -1,18 +1,23 @@
 """Read headed CSV files as tables of text, dropping malformed records instead of failing.
 
-============  ===========================  ==========================================================
-Mode          One large file is read by    Records that span lines
-============  ===========================  ==========================================================
-``parallel``  many tasks                   are kept
-``multiline`` one task, up to a size limit are kept; a single scan, so best for many small files
-``linewise``  many tasks                   are lost, and a line inside one may pass for a record
-============  ===========================  ==========================================================
+There are three modes:
+
+``parallel``
+    Keeps every record, and splits a large file over many tasks. It scans the input three times, twice only to
+    count quotes and to pick up the few records that cross a split.
+``multiline``
+    Keeps every record, in a single scan in which one task reads each file from start to end. That suits folders of
+    small files; a file above ``MAX_SEQUENTIAL_BYTES`` is read in parallel after all.
+``linewise``
+    Takes one record per line, in a single scan of any number of tasks. Records that span lines are lost, and a
+    line inside one may pass for a record.
 
 All files of one read must have the same header. Empty fields are null; nothing else is changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thumbscale.functions.columns import column
-from thumbscale.functions.csv_text import DIALECT, is_record, split_fields
-from thumbscale.sources.lines import TEXT_OPTIONS, Lines, Paths, file_id, first_line, header_names, read_text
-from thumbscale.sources.records import has_width, records
+from thumbscale.functions.csv_text import DIALECT, is_record
+from thumbscale.sources.lines import (
+    TEXT_OPTIONS,
+    Lines,
+    Paths,
+    file_id,
+    first_line,
+    header_names,
+    read_text,
+    with_origin,
+)
+from thumbscale.sources.records import complete_spans_of_texts, has_width, is_record_span, spans, with_fields
 
 READ_MODES = ("multiline", "linewise", "parallel")
 
-# In multiline mode, a larger file would hold up the job in one task, so it is read in parallel after all.
-MAX_SEQUENTIAL_BYTES = 128 * 1024 * 1024
-
-_UNPARSED = "_unparsed_record"
+MAX_SEQUENTIAL_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -55,22 +66,21 @@ def scan_csv(spark: SparkSession, paths: Paths, mode: str = "parallel", allow_ex
     """Like :func:`read_csv`, for callers that also want to know how parallel the read is."""
     if mode not in READ_MODES:
         raise ValueError(f"the read mode must be one of {READ_MODES}, got {mode!r}")
-    if allow_extra and mode != "parallel":
-        raise ValueError("only the parallel mode can keep records with extra fields")
+    if allow_extra and mode == "linewise":
+        raise ValueError("the linewise mode cannot keep records with extra fields")
     text = read_text(spark, paths)
     header_line = first_line(text)
     if mode == "linewise":
         return _scan_linewise(spark, paths, header_line)
+    header = header_names(header_line)
     if mode == "multiline":
-        return _scan_multiline(text, paths, header_line)
-    lines = Lines.from_text(text, header_names(header_line))
-    return CsvScan(table_of(lines, allow_extra), lines.header, (text,))
+        return _scan_multiline(text, paths, header, allow_extra)
+    return CsvScan(table_of(Lines.from_text(text, header), allow_extra), header, (text,))
 
 
 def table_of(lines: Lines, allow_extra: bool = False) -> DataFrame:
     """What the parallel mode reads, for lines from any source."""
-    usable = records(lines).filter(has_width(lines.header, allow_extra))
-    return _split(usable, "record_text", lines.header)
+    return _usable_spans(spans(lines), lines.header, allow_extra)
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -78,46 +88,38 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**DIALECT).csv(folder, header=True)
 
 
-def _split(rows: DataFrame, text: str, header: tuple[str, ...]) -> DataFrame:
-    """Files that carry a ``file_id`` of their own keep it."""
-    origin = [] if "file_id" in header else ["file_id"]
-    return rows.select(*origin, split_fields(text, len(header)).alias(*header))
+def _usable_spans(found: DataFrame, header: Sequence[str], allow_extra: bool) -> DataFrame:
+    return _as_table(found.filter(is_record_span(header) & has_width(header, allow_extra)), header)
 
 
-def _read_headed(spark: SparkSession, paths: Paths, names: list[str], **options: str) -> DataFrame:
-    """Spark's own CSV scan, which checks each file's header against ``names`` and skips it."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.options(**{**TEXT_OPTIONS, **DIALECT, **options})
-    return reader.csv(paths, schema, header=True, enforceSchema=False)
+def _as_table(usable: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Files that have a ``file_id`` column of their own keep that one."""
+    return with_fields(usable, "record_text", header).select(*map(column, dict.fromkeys(["file_id", *header])))
 
 
 def _scan_linewise(spark: SparkSession, paths: Paths, header_line: str) -> CsvScan:
-    # Spark's parser would accept a line with an unmatched quote, so it is asked for whole lines, by giving it a
-    # separator and a quote that no line can hold, and each line is checked before it is split.
-    scan = _read_headed(spark, paths, [header_line], sep="\n", quote="\n")
-    lines = scan.select(file_id(F.col("_metadata.file_path")).alias("file_id"), column(header_line).alias("line"))
+    # Spark's CSV source checks and skips each file's header, but would accept a line with an unmatched quote. So it
+    # is given a separator and a quote that no line can hold, and each whole line is checked before it is split.
+    scan = spark.read.options(**{**TEXT_OPTIONS, **DIALECT, "sep": "\n", "quote": "\n"}).csv(
+        paths, StructType([StructField(header_line, StringType())]), header=True, enforceSchema=False
+    )
+    origin = file_id(F.col("_metadata.file_path")).alias("file_id")
     header = header_names(header_line)
-    return CsvScan(_split(lines.filter(is_record("line", len(header))), "line", header), header, (scan,))
+    usable = scan.select(origin, column(header_line).alias("record_text")).filter(is_record("record_text", len(header)))
+    return CsvScan(_as_table(usable, header), header, (scan,))
 
 
-def _scan_multiline(text: DataFrame, paths: Paths, header_line: str) -> CsvScan:
-    header = header_names(header_line)
-    scan = _read_headed(
-        text.sparkSession,
-        paths,
-        [*header, _UNPARSED],
-        multiLine="true",
-        columnNameOfCorruptRecord=_UNPARSED,
-        columnPruning="false",
-        lineSep="\r\n" if header_line.endswith("\r") else "\n",
-    ).filter(F.col("_metadata.file_size") <= MAX_SEQUENTIAL_BYTES)
-    # Spark closes an open quote at the end of a file. If that happens in the last field, the only trace is that
-    # the field has swallowed the file's final line feed.
-    cut_off = F.coalesce(column(header[-1]).endswith("\n"), F.lit(False))
-    origin = [] if "file_id" in header else [file_id(F.col("_metadata.file_path")).alias("file_id")]
-    table = scan.filter(F.isnull(_UNPARSED) & ~cut_off).select(*origin, *map(column, header))
-
-    large_files = text.filter(F.col("file_size") > MAX_SEQUENTIAL_BYTES)
+def _scan_multiline(text: DataFrame, paths: Paths, header: tuple[str, ...], allow_extra: bool) -> CsvScan:
+    # Spark's own ``multiLine`` option would take a record that is cut off in its last field for a complete one.
+    is_small = F.col("file_size") <= MAX_SEQUENTIAL_BYTES
+    scan = with_origin(text.sparkSession.read.options(**TEXT_OPTIONS).text(paths, wholetext=True)).filter(is_small)
+    files = scan.select(
+        F.xxhash64("path").alias("file"), file_id(F.col("path")).alias("file_id"), F.col("line_text").alias("text")
+    )
+    table = _usable_spans(complete_spans_of_texts(files), header, allow_extra)
+
+    large_files = text.filter(~is_small)
     if large_files.isEmpty():
         return CsvScan(table, header, (scan,))
-    return CsvScan(table.union(table_of(Lines.from_text(large_files, header))), header, (scan, large_files))
+    large_table = table_of(Lines.from_text(large_files, header), allow_extra)
+    return CsvScan(table.union(large_table), header, (scan, large_files))

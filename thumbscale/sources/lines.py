@@ -147,16 +147,23 @@ def write_files(lines: Lines, folder: str) -> None:
     placed.mapInArrow(partial(_write_in_place, folder=mounted), "unused int").write.save(format="noop", mode="append")
 
 
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the texts, end to end and without a copy, and the offsets at which each starts and ends."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _write_in_place(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write each run of adjoining lines where it belongs. A task that is run again writes the same bytes again."""
     for batch in filter(len, batches):
-        data = batch["data"].cast(pa.large_binary())
-        offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset :][: len(data) + 1]
+        data, offsets = raw_bytes(batch["data"])
         files, ends = batch["file_id"].to_numpy(), batch["end"].to_numpy()
         starts = ends - np.diff(offsets)
         breaks = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != ends[:-1])) + 1
-        for first, stop in pairwise([0, *breaks, len(data)]):
-            run = memoryview(data.buffers()[2])[offsets[first] : offsets[stop]]
+        for first, stop in pairwise([0, *breaks, len(batch)]):
+            run = data[offsets[first] : offsets[stop]]
             with open(os.open(f"{folder}/{files[first]}.csv", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
                 file.seek(starts[first])
                 # On a network mount, the lock keeps a client from writing back more of a page than it changed.

@@ -17,26 +17,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thumbscale.functions.csv_text import field_count, has_odd_quotes, split_fields, without_carriage_return
+from thumbscale.functions.columns import ColumnOrName
+from thumbscale.functions.csv_text import field, field_count, has_odd_quotes, split_fields, without_carriage_return
 from thumbscale.operators.cleaning import validate
 from thumbscale.operators.ordering import RANGE
 from thumbscale.session import checkpoint, fits_broadcast
-from thumbscale.sources.lines import Lines
+from thumbscale.sources.lines import Lines, raw_bytes
 from thumbscale.spec import StudySpec
 
 # A record that runs on for more than this comes from a quote that was never closed. It is still counted, as
 # malformed, but its text is not gathered in one task.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
+_QUOTE, _COMMA = b'",'
 _BLOCK = ["file", RANGE]
-_SPAN_SCHEMA = "file_id bigint, line_no bigint, n_lines bigint, record_text string"
+_SPAN_SCHEMA = "file_id bigint, line_no bigint, n_lines bigint, record_text string, n_fields int"
 
 
 def spans(lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Cut every file at each line end outside quotes. Headers and empty lines are spans too.
 
     Each has its ``file_id``, the ``line_no`` of its first line (the header is 1), ``n_lines``, its lines joined by
-    line feeds as ``record_text``, and whether it is ``complete``, which only a file's last one can fail to be.
+    line feeds as ``record_text``, and ``n_fields``. Only a file's last span can fail to be ``complete``, and its
+    ``n_fields`` is then null.
     """
     blocks = checkpoint(_block_states(lines.df))
     small = fits_broadcast(blocks)
@@ -54,12 +57,23 @@ def spans(lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     return within.withColumn("complete", F.lit(True)).unionByName(_spans_across_blocks(placed, max_record_bytes))
 
 
-def records(lines: Lines) -> DataFrame:
-    """The :func:`spans` that are records, with ``n_fields``, which is null for an unfinished one.
+def complete_spans_of_texts(files: DataFrame) -> DataFrame:
+    """The complete :func:`spans` of files that are one row each, of ``file``, ``file_id`` and ``text``."""
+    text = F.col("text")
+    without_byte_order_mark = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    lines = files.select(
+        "file",
+        "file_id",
+        F.lit(0).alias("lines_before"),
+        F.lit(False).alias("starts_inside"),
+        F.explode_outer(F.split(without_byte_order_mark, "\n")).alias("line_text"),
+    )
+    return lines.mapInArrow(_spans_within_blocks, _SPAN_SCHEMA)
 
-    Reading them fails if a file's header is not that of ``lines``.
-    """
-    return with_field_count(spans(lines).filter(is_record_span(lines.header)))
+
+def records(lines: Lines) -> DataFrame:
+    """The :func:`spans` that are records. Reading them fails if a file's header is not that of ``lines``."""
+    return spans(lines).filter(is_record_span(lines.header))
 
 
 def is_record_span(header: Sequence[str]) -> Column:
@@ -70,31 +84,27 @@ def is_record_span(header: Sequence[str]) -> Column:
     return F.when(F.col("line_no") == 1, check.isNotNull()).otherwise(~text.eqNullSafe(""))
 
 
-def with_field_count(found: DataFrame) -> DataFrame:
-    return found.withColumn("n_fields", F.when(F.col("complete"), field_count("record_text")))
-
-
 def has_width(header: Sequence[str], allow_extra: bool = False) -> Column:
     """Whether a record is complete and has the header's number of fields, or at least that many."""
     n_fields = F.zeroifnull("n_fields")
     return n_fields >= len(header) if allow_extra else n_fields == len(header)
 
 
-def with_fields(found: DataFrame, header: Sequence[str], allow_extra: bool = False) -> DataFrame:
-    """Add a text column per header name, and ``malformed``, which marks the records of the wrong width.
+def with_fields(rows: DataFrame, text: ColumnOrName, header: Sequence[str]) -> DataFrame:
+    """Add the fields of a record as one text column per header name, in place of any column so named."""
+    kept = [name for name in rows.columns if name not in header]
+    fields = [field("split_record", position).alias(name) for position, name in enumerate(header)]
+    return rows.withColumn("split_record", split_fields(text, len(header))).select(*kept, *fields)
 
-    Width is judged on the whole record, whichever columns are used later. A malformed record's fields are null.
-    """
-    usable_text = F.when(~F.col("malformed"), F.col("record_text"))
-    marked = found.withColumn("malformed", ~has_width(header, allow_extra))
-    kept = [name for name in marked.columns if name not in header]
-    return marked.select(*kept, split_fields(usable_text, len(header)).alias(*header))
+
+def with_status(found: DataFrame, header: Sequence[str], spec: StudySpec, usable: Column) -> DataFrame:
+    """Add to spans their fields, the study's typed columns, and a ``status``: ``malformed`` unless ``usable``."""
+    return validate(with_fields(found, F.when(usable, F.col("record_text")), header), spec.for_header(header), ~usable)
 
 
 def validated_records(lines: Lines, spec: StudySpec, allow_extra: bool = False) -> DataFrame:
-    """All :func:`records` with their fields, the study's typed columns, and the ``status`` that cleaning gives them."""
-    spec = spec.for_header(lines.header)
-    return validate(with_fields(records(lines), lines.header, allow_extra), spec, F.col("malformed"))
+    """All :func:`records`, :func:`with_status`. Width is judged on the whole record, whichever columns are used."""
+    return with_status(records(lines), lines.header, spec, has_width(lines.header, allow_extra))
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
@@ -149,6 +159,7 @@ def _spans_across_blocks(placed: DataFrame, max_record_bytes: int) -> DataFrame:
             F.when(~F.bool_or(too_far), F.array_join(texts, "\n")).alias("record_text"),
             F.bool_or(~in_owner & F.isnotnull("first_odd_line")).alias("complete"),
         )
+        .withColumn("n_fields", F.when(F.col("complete"), field_count("record_text")))
         .drop("file", "owner")
     )
 
@@ -163,7 +174,8 @@ def _spans_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             inside = began_earlier = state["starts_inside"]
 
         text = piece["line_text"]
-        open_after = (np.cumsum(pc.count_substring(text, '"').to_numpy()) + inside) % 2
+        data, offsets = raw_bytes(text)
+        open_after = (np.searchsorted(np.flatnonzero(data == _QUOTE), offsets[1:]) + inside) % 2
         inside = open_after[-1]
         ends = np.flatnonzero(open_after == 0) + 1 + sum(map(len, waiting))
         waiting.append(text)
@@ -173,11 +185,27 @@ def _spans_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         text = pa.concat_arrays(waiting)
         bounds = ends if began_earlier else np.concatenate([[0], ends])
         joined = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), text), pa.scalar("\n", text.type))
-        columns = [np.full(len(joined), state["file_id"], np.int64), line_no + bounds[:-1], np.diff(bounds), joined]
-        yield pa.record_batch(columns, ["file_id", "line_no", "n_lines", "record_text"])
+        yield pa.record_batch(
+            {
+                "file_id": np.full(len(joined), state["file_id"], np.int64),
+                "line_no": line_no + bounds[:-1],
+                "n_lines": np.diff(bounds),
+                "record_text": joined,
+                "n_fields": _field_counts(joined),
+            }
+        )
         waiting, line_no, began_earlier = [text[ends[-1] :]], line_no + ends[-1], False
 
 
+def _field_counts(complete_spans: pa.Array) -> np.ndarray:
+    """What :func:`field_count` gives, several times faster while the bytes are at hand."""
+    data, offsets = raw_bytes(complete_spans)
+    marks = np.flatnonzero((data == _QUOTE) | (data == _COMMA))
+    is_quote = data[marks] == _QUOTE
+    separators = marks[~(is_quote | np.logical_xor.accumulate(is_quote))]
+    return np.diff(np.searchsorted(separators, offsets)).astype(np.int32) + 1
+
+
 def _pieces_of_one_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         changes = (np.diff(batch["file"].to_numpy()) != 0) | (np.diff(batch["lines_before"].to_numpy()) != 0)

@@ -15,8 +15,14 @@ from thumbscale.sources.snapshots import Snapshots
 # Bounds the work that a failure can undo, and lets a backlog be published in steps.
 DEFAULT_SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 1024**3)}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires is kept on disk, and only its changes are uploaded with each batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -57,7 +63,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self._write_once)
         )
-        with _state_on_disk(self.spark):
+        with _defaults(self.spark, _STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
@@ -84,13 +90,13 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state off the heap, unless the session names a state store of its own."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK_STATE_STORE)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those settings that the session has not made itself. A stream keeps the ones it starts with."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
