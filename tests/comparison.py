@@ -53,7 +53,7 @@ def assert_same_rows(found: list[tuple], expected: list[tuple], columns: list[st
                 same = math.isclose(left, right, rel_tol=1e-7, abs_tol=0 if name in _PROBABILITIES else 1e-9)
             else:
                 same = left == right
-            assert same, f"{name} differs:\n  found    {str(tuple(found_row)):.600}\n  expected {str(expected_row):.600}"
+            assert same, f"{name} differs:\n  found    {tuple(found_row)!s:.600}\n  expected {expected_row!s:.600}"
 
 
 def _order(row: tuple) -> tuple:

@@ -27,7 +27,8 @@ def test_truncation_lets_a_small_negative_measure_pass_as_zero(spark):
 
 
 def test_any_layout_can_be_cleaned_by_name_or_position(spark):
-    raw = frame(spark, [("7", "False", "True", "x")], "`user.age` string, trial string, `odd``name` string, other string")
+    schema = "`user.age` string, trial string, `odd``name` string, other string"
+    raw = frame(spark, [("7", "False", "True", "x")], schema)
     spec = StudySpec("odd`name", 3, 1, "user.age", Bands((0, 18, 120), ("child", "adult")))
     assert clean(raw, spec).first().asDict() == {
         "rec": 1,

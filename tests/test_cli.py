@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import deliver, event, record, write_export
+from tests.builders import deliver, event, write_export
 from thumbscale import cli
 from thumbscale.plans.catalog import all_queries
 

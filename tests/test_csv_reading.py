@@ -18,7 +18,7 @@ from thumbscale.sources import csv_files
 from thumbscale.sources.csv_files import READ_MODES, read_csv, scan_csv
 from thumbscale.sources.filesystem import Location
 from thumbscale.sources.lines import Lines, write_files
-from thumbscale.sources.records import spans
+from thumbscale.sources.records import Records
 from thumbscale.sources.tables import SCHEMAS
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -37,7 +37,7 @@ def export(tmp_path):
 @pytest.mark.parametrize(("split_size", "batch_size"), [(64, 1000), (257, 3), (1000, 1), (10**6, 7)])
 def test_the_records_do_not_depend_on_where_the_file_is_split(spark, export, split_size, batch_size):
     with settings(spark, {SPLIT_SIZE: split_size, BATCH_SIZE: batch_size}):
-        scan = scan_csv(spark, export)
+        scan = scan_csv(spark, export, "parallel")
         assert bodies(scan.table) == list(BODIES)
         assert scan.n_partitions == -(-Path(export).stat().st_size // split_size)
 
@@ -57,7 +57,7 @@ def test_the_records_do_not_depend_on_where_the_file_is_split(spark, export, spl
 def test_whatever_python_writes_is_read_back(spark, tmp_path_factory, rows, split_size):
     path = write_export(tmp_path_factory.mktemp("csv") / "1.csv", map(csv_text, rows), header="x,y,z")
     with settings(spark, {SPLIT_SIZE: split_size}):
-        found = read_csv(spark, path).drop("file_id").fillna("").collect()
+        found = read_csv(spark, path, "parallel").drop("file_id").fillna("").collect()
     assert Counter(map(tuple, found)) == Counter(rows)
 
 
@@ -73,12 +73,12 @@ def test_every_short_field_survives_in_every_position(spark, tmp_path, mode):
 def test_too_many_blocks_to_broadcast_give_the_same_records(spark, export, monkeypatch):
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 2)
     with settings(spark, {SPLIT_SIZE: 300, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert bodies(read_csv(spark, export)) == list(BODIES)
+        assert bodies(read_csv(spark, export, "parallel")) == list(BODIES)
 
 
 def test_a_change_of_splits_during_a_read_is_noticed(spark, export):
     with settings(spark, {SPLIT_SIZE: 300}):
-        table = read_csv(spark, export)
+        table = read_csv(spark, export, "parallel")
     with pytest.raises(PySparkException, match="changed while it was being read"):
         table.collect()
 
@@ -132,14 +132,16 @@ def test_a_field_of_ten_million_characters_arrives_whole(spark, tmp_path):
     assert len(body) == 10 * 1024 * 1024
     path = write_export(tmp_path / "1.csv", [record(1, body), record(2, body.replace("\n", " "))])
     with settings(spark, {SPLIT_SIZE: 6 * 1024 * 1024}):
-        assert bodies(read_csv(spark, path)) == [body, body.replace("\n", " ")]
+        assert bodies(read_csv(spark, path, "parallel")) == [body, body.replace("\n", " ")]
+        assert bodies(read_csv(spark, path, "multiline")) == [body, body.replace("\n", " ")]
         assert bodies(read_csv(spark, path, "linewise")) == [body.replace("\n", " ")]
 
 
 def test_a_quote_that_is_never_closed_is_counted_but_not_gathered(spark, tmp_path):
     path = write_export(tmp_path / "1.csv", [record(), '2,"open', *[record()] * 100])
     with settings(spark, {SPLIT_SIZE: 1000}):
-        last = spans(Lines.from_files(spark, path), max_record_bytes=2000).orderBy("line_no").collect()[-1]
+        records = Records.of_lines(Lines.from_files(spark, path), max_record_bytes=2000)
+        last = max(records.spans.collect(), key=lambda span: span.line_no)
     assert (last.line_no, last.n_lines, last.record_text, last.complete) == (3, 101, None, False)
 
 

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import clean_reviews_in_pandas
 from thumbscale import session
@@ -36,7 +35,8 @@ def test_random_samples_have_the_right_size_and_scatter(spark, tables, reviews,
     size_errors, effect_errors = [], []
     for row in draws:
         share = row.pct / 100
-        size_errors.append((row.n_free + row.n_paid - len(reviews) * share) / math.sqrt(len(reviews) * share * (1 - share)))
+        expected_size = len(reviews) * share
+        size_errors.append((row.n_free + row.n_paid - expected_size) / math.sqrt(expected_size * (1 - share)))
         spread = 100 * reviews.rec.std() * math.sqrt((1 / row.n_free + 1 / row.n_paid) * (1 - share))
         effect_errors.append((row.diff_pp - difference(reviews)) / spread)
     for errors in (size_errors, effect_errors):
@@ -94,8 +94,8 @@ def test_quantiles_are_playtimes_of_nearly_the_right_rank(spark, tables, reviews
 
 
 def test_quantiles_stay_accurate_over_many_merged_sketches(spark):
-    rows = spark.range(400_000, numPartitions=16).select(
-        (F.col("id") % 2).alias("app_id"), F.lit(True).alias("received_for_free"), F.col("id").cast("double").alias("mins")
+    rows = spark.range(400_000, numPartitions=16).selectExpr(
+        "id % 2 AS app_id", "true AS received_for_free", "double(id) AS mins"
     )
     minutes = np.arange(400_000.0)
     for row in sketches.playtime_quantiles(rows).collect():

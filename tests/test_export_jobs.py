@@ -90,6 +90,8 @@ def test_loading_survives_a_stop_and_ignores_files_offered_again(spark, exports,
 
     assert store.load(exports, files_per_load=1) == 2
     assert store.load(write_export(tmp_path / "elsewhere" / "1.csv", RECORDS)) == 0
+    with pytest.raises(ValueError, match="already stored"):
+        store.load(write_export(tmp_path / "changed" / "1.csv", RECORDS[:2]))
     assert sorted(store.summary().collect()) == [
         (1, "1_under1h", 2, 1, 1),
         (1, "2_1to10h", 1, 0, 1),
@@ -162,6 +164,7 @@ def test_salvage_does_not_gather_an_overlong_frame(spark, tmp_path):
 
 def test_salvaging_sound_files_finds_what_the_reader_finds(spark, exports, tmp_path):
     report = salvage.salvage_to_folder(Lines.from_files(spark, exports), str(tmp_path / "out")).first()
-    assert (report.n_lines, report.recovered_records, report.malformed_lines, report.partial_record_lines) == (10, 5, 1, 2)
+    assert (report.n_lines, report.recovered_records) == (10, 5)
+    assert (report.header_lines, report.malformed_lines, report.partial_record_lines) == (1, 1, 2)
     written, read = (read_csv(spark, path).drop("file_id") for path in (str(tmp_path / "out" / "records"), exports))
     assert set(written.collect()) == set(read.collect())

@@ -22,7 +22,8 @@ def evaluate(spark, rows, schema, expression):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_finite_decimal_text_is_a_measure(spark, ansi):
     numbers = {"75.0": 75, "+30": 30, ".5": 0.5, "5.": 5, "1e3": 1000, "0120": 120, " -7 ": -7, "1E-2": 0.01}
-    junk = [None, "", " ", "abc", "NaN", "inf", "1e400", "-1e400", "1,250", "12 h", "60d", "0x10", "\t5", "5\n", "５", "1e"]
+    junk = [None, "", " ", "abc", "NaN", "inf", "1e400", "-1e400", "1,250", "12 h"]
+    junk += ["60d", "0x10", "\t5", "5\n", "５", "1e"]
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = evaluate(spark, [*numbers, *junk], "text string", parsing.parse_measure("text"))
     assert parsed == [*numbers.values(), *[None] * len(junk)]
@@ -128,7 +129,8 @@ def test_report_text_rounds_halves_away_from_zero(spark):
     ratios = [(5, 1000), (-5, 1000), (-1, 1000), (0, 7), (1, 0)]
     signed = evaluate(spark, ratios, "x bigint, y bigint", formatting.signed_ratio_text(x, y, 2))
     assert signed == ["+0.01", "-0.01", "-0.00", "+0.00", None]
-    fixed = evaluate(spark, [math.nextafter(2.025, 0), 1234.5, 8e9, 0.0, None], "x double", formatting.fixed_point(x, 2))
+    values = [math.nextafter(2.025, 0), 1234.5, 8e9, 0.0, None]
+    fixed = evaluate(spark, values, "x double", formatting.fixed_point(x, 2))
     assert fixed == ["2.03", "1234.50", "8000000000.00", "0.00", None]
     tails = evaluate(spark, [0.0455, 1.0, 5.551e-254, 0.0, None], "x double", formatting.p_value_text(x))
     assert tails == ["4.550e-02", "1.000e+00", "5.551e-254", "< 1e-300", None]

@@ -62,9 +62,9 @@ def test_fixed_effects_equal_least_squares_on_all_indicators(spark, awkward_tabl
 
 def test_fixed_effects_of_a_large_catalog_are_found_by_iteration(spark, monkeypatch):
     monkeypatch.setattr(fixed_effects, "MAX_LEVELS_SOLVED_DIRECTLY", 0)
-    pick = random.Random(7).choice
+    pick, flags = random.Random(7).choice, [True, False]
     rows = [
-        review(pick([True, False]), pick([True, False]), pick([5, 100]), app_id=pick([1, 2, 3]), author_id=pick(range(25)))
+        review(pick(flags), pick(flags), pick([5, 100]), app_id=pick([1, 2, 3]), author_id=pick(range(25)))
         for _ in range(120)
     ]
     reviews = clean_reviews(spark, rows)
@@ -86,7 +86,8 @@ def test_raking_by_joins_equals_raking_in_one_task(spark, awkward_tables, monkey
 
 def test_shrinkage_solves_the_moment_equation(spark, tables):
     found = models.shrunk_game_effects(spark, tables).toPandas().set_index("app_id").sort_index()
-    games = connect(tables).sql(GAME_TABLES).df().set_index("app_id").sort_index().query("a + b >= 5 and c + d >= 5") + 0.5
+    games = connect(tables).sql(GAME_TABLES).df().set_index("app_id").sort_index()
+    games = games.query("a + b >= 5 and c + d >= 5") + 0.5
     effect, variance = np.log(games.a * games.d / (games.b * games.c)), (1 / games).sum(axis=1)
     (tau2,) = set(found.tau2)
     common = np.average(effect, weights=1 / (variance + tau2))
@@ -113,8 +114,9 @@ def tallied_reviews(spark, points):
 
 def test_learned_bands_are_the_best_of_all_allowed_cuts(spark):
     generator = random.Random(8)
-    points = [(float(3 + 7 * index), n := generator.randrange(1, 40), generator.randrange(n + 1)) for index in range(40)]
-    total, rate = sum(point[1] for point in points), sum(point[2] for point in points) / sum(point[1] for point in points)
+    points = [(3.0 + 7 * index, n := generator.randrange(1, 40), generator.randrange(n + 1)) for index in range(40)]
+    total = sum(n for _, n, _ in points)
+    rate = sum(pos for _, _, pos in points) / total
 
     def gain(bands):
         return sum(n * (pos / n - rate) ** 2 for n, pos in bands) if min(bands)[0] >= 0.02 * total else 0

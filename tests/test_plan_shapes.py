@@ -48,7 +48,8 @@ def test_totals_cost_no_second_scan_and_no_python(spark, tables, name):
     "name", ["counted_strata_tests", "ordered_rates", "playtime_decile_bias", "playtime_matched_pairs"]
 )
 def test_no_window_sees_more_than_one_range_of_rows(spark, tables, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", executed_plan(spark, QUERIES[name](spark, tables)))
+    plan = executed_plan(spark, QUERIES[name](spark, tables))
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows
     assert all("key_range" in window for window in windows)
 
@@ -56,6 +57,6 @@ def test_no_window_sees_more_than_one_range_of_rows(spark, tables, name):
 def test_the_parallel_reader_shuffles_only_records_that_cross_a_split(spark, tmp_path):
     path = write_export(tmp_path / "1.csv", [record(body="a\nb\nc")] * 100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        plan = executed_plan(spark, read_csv(spark, path))
+        plan = executed_plan(spark, read_csv(spark, path, "parallel"))
     (shuffle,) = re.findall(r"(?<!Reused)(?<!Broadcast)Exchange .*", plan)
     assert "owner" in shuffle

@@ -61,7 +61,8 @@ def statement(name: str) -> str:
 def empty_tables(data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
-        pq.write_table(pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -3,13 +3,13 @@ from types import SimpleNamespace
 import pytest
 
 from tests.builders import settings
-from thumbscale.session import scratch_path, shared_folder
+from thumbscale.session import output_path, shared_folder
 
 
-def test_scratch_paths_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
+def test_output_paths_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            first, second = scratch_path(spark, "work"), scratch_path(spark, "work")
+            first, second = output_path(spark, "work"), output_path(spark, "work")
     assert first != second
     assert first.startswith(f"{tmp_path}/work-")
 

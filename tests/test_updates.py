@@ -15,7 +15,7 @@ from thumbscale.operators.versions import export_versions, feed_versions
 from thumbscale.plans import updates_sql
 from thumbscale.sources.review_table import ReviewTable
 from thumbscale.sources.snapshots import Snapshots
-from thumbscale.sources.tables import SCHEMAS
+from thumbscale.sources.tables import SCHEMAS, load
 from thumbscale.streaming.exports import ExportRates
 from thumbscale.streaming.feed import BiasMonitor, CleanAndQuarantine, CurrentScores, WindowRates
 
@@ -87,6 +87,12 @@ def test_a_refresh_adds_new_days_and_leaves_stored_ones_alone(spark, tmp_path):
     ]
 
 
+def test_carrying_the_rates_forward_equals_counting_them_afresh(spark, awkward_tables, tmp_path):
+    export, feed = load(spark, awkward_tables, "raw_reviews"), load(spark, awkward_tables, "review_feed")
+    refresh_daily_rates(export, feed.filter("month(received_at) = 1"), str(tmp_path))
+    assert_matches_sql(refresh_daily_rates(export, feed, str(tmp_path)), updates_sql.RATE_TABLE_REFRESH, awkward_tables)
+
+
 @pytest.mark.parametrize(
     ("job_type", "statement"),
     [

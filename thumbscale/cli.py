@@ -15,6 +15,7 @@ from thumbscale.plans.catalog import all_queries
 from thumbscale.session import build_session
 from thumbscale.sources.csv_files import READ_MODES
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text, write_files
+from thumbscale.sources.records import Records
 from thumbscale.sources.tables import read_table
 from thumbscale.spec import EXPORT_SPEC, StudySpec
 from thumbscale.streaming.exports import ExportRates
@@ -88,7 +89,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare the read modes on CSV exports, and count their records by the rule that they fail."""
     _show(audit.compare_read_modes(spark, args.exports))
-    _show(audit.record_statuses(Lines.from_files(spark, args.exports), _spec(args)))
+    _show(audit.record_statuses(Records.of_files(spark, args.exports), _spec(args)))
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +101,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite CSV exports with one record per line."""
-    repair.rewrite_splittable(Lines.from_files(spark, args.exports), args.output)
+    repair.rewrite_splittable(Records.of_files(spark, args.exports), args.output)
 
 
 def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,7 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     command = add(_study, "exports", study_columns=True)
-    command.add_argument("--mode", choices=READ_MODES, default="parallel")
+    command.add_argument("--mode", choices=READ_MODES, default="multiline")
     command.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="more columns for the view 'reviews'")
     command.add_argument("--sql", action="append", default=[], help="a further question to the view 'reviews'")
     add(_count, "exports", "output")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thumbscale.functions.columns import ColumnOrName, column, evaluated_once
+from thumbscale.functions.columns import ColumnOrName, column
 
 # The options that make Spark read and write this dialect without changing a field.
 DIALECT = {
@@ -69,22 +69,21 @@ def can_close_record(line: ColumnOrName) -> Column:
     return column(line).rlike(rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
 
 
-def split_fields(record: ColumnOrName, width: int) -> Column:
-    """Split a record once, into a column of its own from which :func:`field` takes any of the first ``width``.
+def confuses_parser(record: ColumnOrName) -> Column:
+    """Whether ``from_csv`` would get the record wrong.
 
-    ``from_csv`` drops NUL characters inside quotes, and takes U+FFFF for a line end, which garbles the next record
-    too. The rare records that hold either are split by a slower pattern.
+    It drops NUL characters inside quotes, and takes U+FFFF for a line end, which garbles the next record too.
     """
-    text = without_carriage_return(record)
-    awkward = text.contains("\x00") | text.contains("￿")
-    schema = ", ".join(f"field_{position} string" for position in range(width))
-    by_parser = F.from_csv(F.when(~awkward, text), schema, DIALECT)
-    one_field = f'"?+((?<="){_QUOTED_TEXT}|[^,"]*+)"?,'
-    by_pattern = F.when(awkward, F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(one_field)))
-    return evaluated_once(F.struct(by_parser.alias("by_parser"), by_pattern.alias("by_pattern")))
+    record = column(record)
+    return record.contains("\x00") | record.contains("￿")
+
 
+def split_by_parser(record: ColumnOrName, width: int) -> Column:
+    """The first ``width`` fields as a struct of ``field_0``, ``field_1`` and so on. Empty ones are null."""
+    return F.from_csv(column(record), ", ".join(f"field_{position} string" for position in range(width)), DIALECT)
 
-def field(split: str, position: int) -> Column:
-    """One field, counted from 0, of the named column of :func:`split_fields`. Empty and missing fields are null."""
-    by_pattern = f"""replace(get({split}.by_pattern, {position}), '""', '"')"""
-    return F.expr(f"if({by_pattern} != '', {by_pattern}, {split}.by_parser.field_{position})")
+
+def split_by_pattern(record: ColumnOrName) -> Column:
+    """All fields as an array, without their enclosing quotes but with their own still doubled. Exact, but slow."""
+    one_field = f'"?+((?<="){_QUOTED_TEXT}|[^,"]*+)"?,'
+    return F.regexp_extract_all(F.concat(column(record), F.lit(",")), F.lit(one_field))

@@ -15,28 +15,28 @@ from thumbscale.operators.contingency import cell_counts, contingency, with_diff
 from thumbscale.operators.quality import retention
 from thumbscale.operators.subsets import PREFIX_SIZES
 from thumbscale.operators.totals import with_subtotals
-from thumbscale.sources.csv_files import scan_csv
-from thumbscale.sources.lines import Lines, Paths
-from thumbscale.sources.records import has_width, is_record_span, records, spans, validated_records, with_status
+from thumbscale.sources.csv_files import CsvScan, scan_csv
+from thumbscale.sources.lines import Paths
+from thumbscale.sources.records import Records
 from thumbscale.spec import EXPORT_SPEC, StudySpec
 
 
-def record_statuses(lines: Lines, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
+def record_statuses(records: Records, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
     """How many records are kept, and how many are skipped under each rule."""
-    return retention(validated_records(lines, spec))
+    return retention(records.validated(spec))
 
 
-def wrong_width_records(lines: Lines) -> DataFrame:
+def wrong_width_records(records: Records) -> DataFrame:
     """The complete records that are dropped for their number of fields, and whether a minimum width would keep them."""
-    dropped = records(lines).filter(F.col("n_fields") != len(lines.header))
-    lenient = has_width(lines.header, allow_extra=True).alias("kept_if_lenient")
+    dropped = records.all().filter(F.col("n_fields") != len(records.header))
+    lenient = records.has_width(allow_extra=True).alias("kept_if_lenient")
     return dropped.select("file_id", "line_no", "n_fields", "record_text", lenient)
 
 
-def effect_by_record_shape(lines: Lines, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
+def effect_by_record_shape(records: Records, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
     """The effect among clean ``single_line`` records, which a line-by-line reader keeps, and ``multi_line`` ones."""
     shape = F.when(F.col("n_lines") == 1, "single_line").otherwise("multi_line").alias("shape")
-    tables = contingency(validated_records(lines, spec).filter(F.col("status") == KEPT), [shape, "band"])
+    tables = contingency(records.validated(spec).filter(F.col("status") == KEPT), [shape, "band"])
     return with_difference(with_subtotals(tables, ["shape", "band"], CELLS))
 
 
@@ -46,11 +46,10 @@ def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     The parallel read is the yardstick. A line-by-line read can only get the single-line records right, so it loses
     the others, and whatever it returns beyond those came from inside one.
     """
-    lines = Lines.from_files(spark, exports)
+    true = Records.of_files(spark, exports, max_sequential_bytes=0)
     scans = {mode: scan_csv(spark, exports, mode) for mode in ("multiline", "linewise")}
-    is_true_record = is_record_span(lines.header) & has_width(lines.header)
     reads = [
-        spans(lines).select(F.when(is_true_record, "parallel").alias("mode"), "n_lines"),
+        true.spans.select(F.when(true.is_record & true.has_width(), "parallel").alias("mode"), "n_lines"),
         *(scan.table.select(F.lit(mode), F.lit(0)) for mode, scan in scans.items()),
     ]
 
@@ -71,19 +70,21 @@ def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     audits = F.array(
         audit("multiline", F.least(kept("multiline"), kept("parallel")), scans["multiline"].n_partitions),
         audit("linewise", F.least(kept("linewise"), single_line), scans["linewise"].n_partitions),
-        audit("parallel", kept("parallel"), lines.df.rdd.getNumPartitions()),
+        audit("parallel", kept("parallel"), CsvScan.of(true).n_partitions),
     )
     return reduce(DataFrame.union, reads).agg(audits.alias("audits")).select(F.inline("audits"))
 
 
-def line_prefix_studies(lines: Lines, sizes: Sequence[int] = PREFIX_SIZES, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
+def line_prefix_studies(
+    records: Records, sizes: Sequence[int] = PREFIX_SIZES, spec: StudySpec = EXPORT_SPEC
+) -> DataFrame:
     """The effect in each file as a whole, and in its header and first ``n_lines`` lines for each smaller size.
 
     A cut may fall inside a review (``ends_in_quotes``), which costs that record and no other. No subset is written
     or read: records are counted once, by the smallest size that reaches their first line and that holds their last.
     """
     sizes = sorted(set(sizes))
-    rows = with_status(spans(lines), lines.header, spec, is_record_span(lines.header) & has_width(lines.header))
+    rows = records.validated(spec, every_span=True)
     first, last = F.col("line_no") - 1, F.col("line_no") + F.col("n_lines") - 2
     never = len(sizes) + 1
     groups = rows.groupBy(

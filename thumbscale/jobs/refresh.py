@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscale.operators.versions import daily_rates, export_versions, feed_versions
+from thumbscale.operators.versions import accumulate_days, daily_changes, delivery_day, export_versions, feed_versions
+from thumbscale.session import broadcast_if_small, checkpoint
 from thumbscale.sources.review_table import ReviewTable
 from thumbscale.sources.snapshots import Snapshots
 
 DAILY_RATES_SCHEMA = "as_of date, band string, received_for_free boolean, n bigint, pos bigint, rate double"
+_INPUT_SIZES_SCHEMA = "as_of date, size bigint"
 
 
 def upsert_reviews(export: DataFrame, feed: DataFrame, path: str, n_batches: int = 3) -> ReviewTable:
@@ -34,12 +38,40 @@ def upsert_reviews(export: DataFrame, feed: DataFrame, path: str, n_batches: int
 def refresh_daily_rates(export: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Add the delivery days that the rate table at ``path`` lacks, and return the whole table.
 
-    A day's figures are written once and then stand, even if events of that day turn up later; those count from
-    the next new day on.
+    A day's figures are written once and then stand. New days are normally carried forward from the last stored
+    one, which involves only the reviews that they touch. If events have since turned up for a stored day, or the
+    export has changed in size, the new days are counted from everything instead, so that no error is handed on.
     """
     table = Snapshots(export.sparkSession, path)
-    stored_days = table.appended(DAILY_RATES_SCHEMA).select("as_of")
-    new_days = feed.select(F.to_date("received_at").alias("as_of")).join(stored_days, "as_of", "left_anti")
-    if not new_days.isEmpty():
-        table.publish(daily_rates(export, feed).join(stored_days, "as_of", "left_anti"))
-    return table.appended(DAILY_RATES_SCHEMA)
+    stored = table.appended(DAILY_RATES_SCHEMA, "rates")
+    inputs = checkpoint(_input_sizes(export, feed))
+    # Both of these have one row per calendar day.
+    now, before = dict(inputs.collect()), dict(table.latest(_INPUT_SIZES_SCHEMA, "inputs").collect())
+    new_days = now.keys() - before.keys() - {None}
+    if not new_days:
+        return stored
+
+    last_day = max(before.keys() - {None}, default=None)
+    if last_day is not None and last_day < min(new_days) and before.items() <= now.items():
+        changes = _changes_since(export, feed, stored, last_day)
+    else:
+        changes = daily_changes(export, feed)
+    folder = table.begin()
+    accumulate_days(changes).join(stored, "as_of", "left_anti").write.parquet(f"{folder}/rates")
+    inputs.write.parquet(f"{folder}/inputs")
+    table.commit(folder)
+    return table.appended(DAILY_RATES_SCHEMA, "rates")
+
+
+def _input_sizes(export: DataFrame, feed: DataFrame) -> DataFrame:
+    """The number of distinct events of each day and, under a null day, the number of rows of the export."""
+    events = feed.groupBy(delivery_day()).agg(F.count_distinct("event_id").alias("size"))
+    return events.unionByName(export.agg(F.count("*").alias("size")), allowMissingColumns=True)
+
+
+def _changes_since(export: DataFrame, feed: DataFrame, stored: DataFrame, last_day: date) -> DataFrame:
+    """The stored counts of the last day, and the :func:`daily_changes` of the days after it."""
+    touched = broadcast_if_small(checkpoint(feed.filter(delivery_day() > last_day).select("review_id").distinct()))
+    changes = daily_changes(export.join(touched, "review_id", "semi"), feed.join(touched, "review_id", "semi"))
+    day = F.col("as_of")
+    return changes.filter(day > last_day).unionByName(stored.filter(day == last_day).drop("rate"))

@@ -11,8 +11,9 @@ from thumbscale.functions.columns import column
 from thumbscale.functions.csv_text import has_odd_quotes, without_carriage_return
 from thumbscale.operators.ordering import RANGE, Running, with_running
 from thumbscale.session import broadcast_if_small, checkpoint
-from thumbscale.sources.csv_files import table_of, write_csv
+from thumbscale.sources.csv_files import write_csv
 from thumbscale.sources.lines import Lines
+from thumbscale.sources.records import Records
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,10 @@ def drop_unfinished_records(lines: Lines) -> Repair:
     return Repair(lines.with_rows(kept), files.select("file_id", "n_lines", "truncated", "dropped_lines", "n_records"))
 
 
-def rewrite_splittable(lines: Lines, output: str) -> None:
+def rewrite_splittable(records: Records, output: str) -> None:
     """Write every well-formed record on one line, with its ``file_id``, so that a linewise read loses nothing.
 
     Each carriage return and line feed inside a field becomes one space.
     """
-    table = table_of(lines)
-    flattened = {name: F.regexp_replace(column(name), r"[\r\n]", " ") for name in lines.header}
-    write_csv(table.withColumns(flattened), output)
+    flattened = {name: F.regexp_replace(column(name), r"[\r\n]", " ") for name in records.header}
+    write_csv(records.table().withColumns(flattened), output)

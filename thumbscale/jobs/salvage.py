@@ -28,8 +28,9 @@ from thumbscale.functions.csv_text import (
 from thumbscale.operators.ordering import RANGE, Running, with_running
 from thumbscale.session import scratch_table
 from thumbscale.sources.csv_files import write_csv
+from thumbscale.sources.fields import with_fields
 from thumbscale.sources.lines import Lines
-from thumbscale.sources.records import MAX_RECORD_BYTES, with_fields
+from thumbscale.sources.records import MAX_RECORD_BYTES
 
 RECOVERED = "recovered"
 SKIP_REASONS = ("header", "empty", "partial_record", "stray_quote", "malformed")
@@ -45,7 +46,8 @@ def salvage(lines: Lines, record_start: str = RECORD_START, max_record_bytes: in
     start or end is missing. ``record_start`` is a pattern for the start of a record's first line.
     """
     judged = scratch_table(_with_frames(lines.df, record_start), "fragments")
-    frames = judged.dropna(subset="frame").groupBy("file", "frame").agg(F.sum(F.octet_length("line_text")).alias("size"))
+    size = F.sum(F.octet_length("line_text")).alias("size")
+    frames = judged.dropna(subset="frame").groupBy("file", "frame").agg(size)
     # Two distant stray quotes can frame a whole file. Such a frame is dissolved rather than gathered in one task.
     overlong = frames.filter(F.col("size") > max_record_bytes)
     alone = F.when(F.isnull("frame") | F.isnotnull("size"), F.col("line_no"))

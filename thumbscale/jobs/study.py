@@ -17,9 +17,9 @@ from thumbscale.operators.rates import channel_rates_in_sql, register, study_rep
 from thumbscale.operators.tallies import significance_report
 from thumbscale.session import checkpoint, scratch_table
 from thumbscale.sources.csv_files import scan_csv
-from thumbscale.sources.lines import Lines, Paths
+from thumbscale.sources.lines import Paths
 from thumbscale.sources.rates_tsv import write_rates
-from thumbscale.sources.records import validated_records
+from thumbscale.sources.records import Records
 from thumbscale.sources.snapshots import Snapshots
 from thumbscale.spec import ALL, EXPORT_SPEC, POSITIONAL_SPEC, StudySpec
 
@@ -42,7 +42,11 @@ class Counters:
 
 
 def run_study(
-    spark: SparkSession, exports: Paths, mode: str = "parallel", spec: StudySpec = EXPORT_SPEC, keep: Sequence[str] = ()
+    spark: SparkSession,
+    exports: Paths,
+    mode: str = "multiline",
+    spec: StudySpec = EXPORT_SPEC,
+    keep: Sequence[str] = (),
 ) -> Study:
     """Clean the exports, offer the result to SQL as the view ``reviews``, and report its recommendation rates.
 
@@ -56,12 +60,12 @@ def run_study(
     wanted = [*keep, "rec", "received_for_free", "store_purchase", "mins", "band"]
     reviews = scratch_table(clean(scan.table, spec.for_header(scan.header)).select(*map(column, wanted)), "reviews")
     register(reviews)
-    reports = checkpoint(study_reports(reviews))
-
     in_sql = channel_rates_in_sql(spark).select(flag_text("received_for_free").alias("flag"), "n", "pos", "rate")
+
+    reports = checkpoint(study_reports(reviews))
     channel_report = reports.filter(F.col("report") == "channel").select(*in_sql.columns)
     if sorted(in_sql.collect()) != sorted(channel_report.collect()):
-        raise RuntimeError("the view does not match the reports; was it replaced by another job in this session?")
+        raise RuntimeError("the channel report differs between SQL and the DataFrame API")
     return Study(reports, in_sql.orderBy("flag"), n_partitions)
 
 
@@ -70,7 +74,7 @@ def count_rates(spark: SparkSession, exports: Paths, output: str, spec: StudySpe
 
     This is the lenient reading: fields are taken by position, extra fields are ignored, and minutes are whole.
     """
-    found = validated_records(Lines.from_files(spark, exports), spec, allow_extra=True)
+    found = Records.of_files(spark, exports).validated(spec, allow_extra=True)
     kept = (F.col("status") == KEPT).alias("kept")
     groups = checkpoint(tally(found, [kept, "received_for_free", "band"]))
     write_rates(groups.filter("kept"), output)
@@ -90,8 +94,8 @@ def study_tests(reviews: DataFrame) -> DataFrame:
     def test(name: Column, exposed: Column) -> Column:
         return F.struct(name.alias("test"), exposed.alias("exposed"))
 
-    free = F.col("received_for_free")
-    tests = F.array(test(F.lit(ALL), free), test(F.col("band"), free), test(F.lit("purchase"), ~F.col("store_purchase")))
+    free, key = F.col("received_for_free"), ~F.col("store_purchase")
+    tests = F.array(test(F.lit(ALL), free), test(F.col("band"), free), test(F.lit("purchase"), key))
     finest = reviews.groupBy("band", "received_for_free", "store_purchase", "rec").count()
     groups = finest.select(F.inline(tests), "rec", "count").dropna()
     return with_conclusion(contingency(groups, ["test"], exposure="exposed", weight="count"))

@@ -58,8 +58,9 @@ def individual_effects(reviews: DataFrame) -> DataFrame:
     """
 
     def traits(is_free: Column) -> dict[str, Column]:
-        effects = {f"free_by_{name}": F.when(is_free, value) for name, value in review_traits(*_EFFECT_MODIFIERS).items()}
-        return {**review_traits(*_CIRCUMSTANCES), "channel": is_free, **effects}
+        circumstances = review_traits(*_CIRCUMSTANCES)
+        effects = {f"free_by_{name}": F.when(is_free, circumstances[name]) for name in _EFFECT_MODIFIERS}
+        return {**circumstances, "channel": is_free, **effects}
 
     model = TraitClassifier.fit(reviews, traits(F.col("received_for_free")), F.col("rec"))
     as_given = model.with_probability(reviews.filter("received_for_free"), traits(F.lit(True)), "p_free")

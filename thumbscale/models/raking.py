@@ -22,8 +22,8 @@ def raked_difference(reviews: DataFrame, margins: Sequence[str] = MARGINS, sweep
     """Per band and overall, the free rate against the rate of paid reviews weighted by :func:`rake`."""
     table = cells()
     groups = contingency(reviews, list(dict.fromkeys([*margins, "band"])))
-    raked = rake(groups.withColumns({"target": table.exposed, "weight": table.unexposed.cast("double")}), margins, sweeps)
-    parts = raked.select(
+    groups = groups.withColumns({"target": table.exposed, "weight": table.unexposed.cast("double")})
+    parts = rake(groups, margins, sweeps).select(
         "band",
         table.exposed.alias("n_free"),
         F.col("weight").alias("paid_weight"),

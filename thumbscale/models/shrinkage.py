@@ -1,4 +1,4 @@
-"""Stable effects per game: each noisy estimate is pulled toward the common one, as in a random-effects meta-analysis."""
+"""Pull each game's noisy effect toward the common one, as in a random-effects meta-analysis."""
 
 from __future__ import annotations
 

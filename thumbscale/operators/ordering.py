@@ -26,6 +26,8 @@ MAX_RANGES = 50_000
 
 ROWS_PER_RANGE = 250_000
 
+_MIN_RANGES = 8
+_MIN_ROWS_PER_RANGE = 2000
 _RANGES_PER_TASK = 4
 _SAMPLED_PER_RANGE = 100
 _BACKWARD = ("onward", "after")
@@ -44,7 +46,7 @@ def range_cuts(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) ->
     They come from a sample and only balance the work: results do not depend on where the cuts fall.
     """
     n_rows = df.count()
-    n_ranges = range_count(df, n_rows // rows_per_range)
+    n_ranges = min(range_count(df, n_rows // rows_per_range), max(_MIN_RANGES, n_rows // _MIN_ROWS_PER_RANGE))
     sample = df.select(key).sample(min(1.0, _SAMPLED_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
     return sample.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.1 / n_ranges)
 

@@ -62,7 +62,8 @@ def study_reports(reviews: DataFrame) -> DataFrame:
         group("band_channel", band, channel),
         group("purchase", every, flag_text("store_purchase")),
     )
-    finest = tally(reviews, ["band", "received_for_free", "store_purchase"])
+    # Six rows per band, so one partition, in which the rest needs no further shuffle.
+    finest = tally(reviews, ["band", "received_for_free", "store_purchase"]).repartition(1)
     keys = ["report", "band", "flag"]
     return with_rate(add_up(finest.select(F.inline(groups), *COUNTS).dropna(), keys, COUNTS)).orderBy(*keys)
 

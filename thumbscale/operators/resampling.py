@@ -89,12 +89,13 @@ def permutation_test(tables: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     table = cells()
     groups = tables.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.array(table.n, table.exposed, table.positive))).alias("margins"), *sums(CELLS)
+        F.sort_array(F.collect_list(F.array(table.n, table.exposed, table.positive))).alias("margins"),
+        F.sum(table.exposed.cast("double") * table.positive / table.n).alias("expected"),
+        *sums(CELLS),
     )
-    expected = F.aggregate("margins", F.lit(0.0), lambda total, each: total + each[1].cast("double") * each[2] / each[0])
     upper_tail = F.arrow_udf(_upper_tails, "double")
     return groups.filter(table.has_both_groups).select(
-        *by, table.a.alias("observed"), expected.alias("expected"), upper_tail("margins", table.a).alias("p")
+        *by, table.a.alias("observed"), "expected", upper_tail("margins", table.a).alias("p")
     )
 
 

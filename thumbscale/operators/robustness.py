@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.exact import cross_difference, whole_quotient
 from thumbscale.functions.statistics import CELLS, Z_95, cells, kappa, rate_difference
-from thumbscale.operators.contingency import cell_counts, contingency, with_difference
+from thumbscale.operators.contingency import contingency, with_difference
 from thumbscale.operators.totals import grand_total, with_subtotals
 
 DISCLOSED_PERCENTAGES = (100, 90, 80, 70, 60, 50)

@@ -33,7 +33,8 @@ def score_inflation(games: DataFrame) -> DataFrame:
     """
 
     def entry(chart: str, positive: Column, n: Column) -> Column:
-        return F.struct(F.lit(chart).alias("chart"), (positive / n).alias("share"), fraction_key(positive, n).alias("key"))
+        key = fraction_key(positive, n)
+        return F.struct(F.lit(chart).alias("chart"), (positive / n).alias("share"), key.alias("key"))
 
     table = cells()
     charts = F.array(entry("shown", table.positive, table.n), entry("paid", table.c, table.unexposed))

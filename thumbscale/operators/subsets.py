@@ -108,7 +108,9 @@ def prefix_sensitivity(
     return with_difference(tables).withColumn("sign_reversed", opposed).drop("id")
 
 
-def block_sensitivity(raw: DataFrame, n_blocks: int = 50, spec: StudySpec = TABLE_SPEC, order: str = "seq") -> DataFrame:
+def block_sensitivity(
+    raw: DataFrame, n_blocks: int = 50, spec: StudySpec = TABLE_SPEC, order: str = "seq"
+) -> DataFrame:
     """The test on each of ``n_blocks`` contiguous blocks of the clean rows, whose sizes differ by at most one."""
     reviews = clean(_ranged(raw, order), spec)
     places = RowPlaces(reviews, order)
@@ -130,12 +132,13 @@ def sign_settling_point(raw: DataFrame, spec: StudySpec = TABLE_SPEC, order: str
     runs = _runs_of_one_sign(_ranged(raw, order), spec, order)
     place, sign, final_sign = F.col("place"), F.col("sign"), F.col("final_sign")
     begins = F.col("changed") | (place == 1)
+    places_without_sign = [F.sum(F.when(sign != each, F.col("length")).otherwise(0)) for each in (-1, 0, 1)]
     summary = runs.agg(
         F.sum("length").alias("n"),
         F.max_by(sign, place).alias("final_sign"),
         F.max(F.when(begins, place)).alias("settled_place"),
         F.max(F.when(begins, F.col(order))).alias(f"settled_{order}"),
-        F.array(*(F.sum(F.when(sign != each, F.col("length")).otherwise(0)) for each in (-1, 0, 1))).alias("n_different"),
+        F.array(*places_without_sign).alias("n_different"),
         F.count_if("changed").alias("n_changes"),
     )
     return summary.filter(F.col("n") > 0).withColumn("n_different", F.col("n_different")[final_sign + 1])

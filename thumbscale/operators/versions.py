@@ -39,14 +39,14 @@ def feed_versions(feed: DataFrame, *extra: Column) -> DataFrame:
     return feed.select("review_id", F.lit(FEED).alias("origin"), origin_id, *_CONTENT, *extra)
 
 
-def latest(versions: DataFrame, by: Sequence[str] = ("review_id",), precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
-    """The row of each group that sorts last by ``precedence``.
+def latest(versions: DataFrame, precedence: Sequence[str] = PRECEDENCE) -> DataFrame:
+    """The row of each review that sorts last by ``precedence``.
 
     As an aggregate it is reduced before the shuffle, so a review with millions of copies costs no more than others.
     """
-    fields = [*precedence, *(name for name in versions.columns if name not in (*by, *precedence))]
-    winners = versions.groupBy(*by).agg(F.max(F.struct(*fields)).alias("winner"))
-    return winners.select(*by, "winner.*").select(*versions.columns)
+    fields = [*precedence, *(name for name in versions.columns if name not in ("review_id", *precedence))]
+    winners = versions.groupBy("review_id").agg(F.max(F.struct(*fields)).alias("winner"))
+    return winners.select("review_id", "winner.*").select(*versions.columns)
 
 
 def _with_cell(versions: DataFrame) -> DataFrame:
@@ -65,18 +65,22 @@ def effect_of_repeats(export: DataFrame) -> DataFrame:
     return with_difference(band_tables(rows, ["basis"]))
 
 
-def daily_rates(export: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rates by band and channel as they stood at the end of each day on which the feed delivered something.
+def delivery_day() -> Column:
+    """``as_of``: the date on which a feed event first arrived."""
+    return F.to_date("received_at").alias("as_of")
 
-    The table is not recounted per day. Each time a review's current version changes, the new one adds to its cell
-    and the old one subtracts from its own, and those changes are accumulated over the days.
+
+def daily_changes(export: DataFrame, feed: DataFrame) -> DataFrame:
+    """What each delivery day adds to ``n`` and ``pos`` of every band and channel; the export's day is null.
+
+    Each time a review's current version changes, the new one adds to its cell and the old one subtracts from its
+    own. So no day needs a recount of the table.
     """
-    day = F.to_date("received_at").alias("as_of")
-    # The export has no day, and null sorts before every day.
-    versions = export_versions(export).unionByName(feed_versions(feed, day), allowMissingColumns=True)
+    versions = export_versions(export).unionByName(feed_versions(feed, delivery_day()), allowMissingColumns=True)
     best_of_day = (
         _with_cell(versions).groupBy("review_id", "as_of").agg(F.max(F.struct(*PRECEDENCE, "cell")).alias("version"))
     )
+    # However often a review is edited, it has one row per day here.
     earlier_days = Window.partitionBy("review_id").orderBy("as_of").rowsBetween(Window.unboundedPreceding, -1)
     replacements = best_of_day.withColumn("replaced", F.max("version").over(earlier_days)).filter(
         F.isnull("replaced") | (F.col("version") > F.col("replaced"))
@@ -88,14 +92,17 @@ def daily_rates(export: DataFrame, feed: DataFrame) -> DataFrame:
         .select("as_of", "cell.band", "cell.received_for_free", "n", (F.col("n") * F.col("cell.rec")).alias("pos"))
     )
     unchanged = (
-        feed.select(day)
+        feed.select(delivery_day())
         .distinct()
         .withColumn("band", F.explode(F.lit(list(PLAYTIME_LABELS))))
         .withColumn("received_for_free", F.explode(F.lit([False, True])))
         .withColumns({name: F.lit(0) for name in COUNTS})
     )
-    up_to_day = Window.partitionBy("band", "received_for_free").orderBy("as_of")
-    totals = add_up(changes.unionByName(unchanged), ["as_of", "band", "received_for_free"], COUNTS).withColumns(
-        {name: F.sum(name).over(up_to_day) for name in COUNTS}
-    )
+    return add_up(changes.unionByName(unchanged), ["as_of", "band", "received_for_free"], COUNTS)
+
+
+def accumulate_days(changes: DataFrame) -> DataFrame:
+    """From :func:`daily_changes`, the rates by band and channel as they stood at the end of each day."""
+    up_to_day = Window.partitionBy("band", "received_for_free").orderBy(F.asc_nulls_first("as_of"))
+    totals = changes.withColumns({name: F.sum(name).over(up_to_day) for name in COUNTS})
     return with_rate(totals.filter(F.isnotnull("as_of") & (F.col("n") > 0)))

@@ -87,18 +87,21 @@ ATTRIBUTE_ASSOCIATION = f"""
         FROM {REVIEWS}
     ),
     targets AS (
-        SELECT *, unnest(['recommended', 'received_for_free']) AS target, unnest([rec, free::INT]) AS yes FROM attributes
+        SELECT *, unnest(['recommended', 'received_for_free']) AS target, unnest([rec, free::INT]) AS yes
+        FROM attributes
     ),
     levels AS (
         SELECT attribute, target, count(*) AS n, sum(yes) AS observed,
             count(*) * sum(sum(yes)) OVER pair / sum(count(*)) OVER pair AS expected
         FROM targets GROUP BY attribute, target, level WINDOW pair AS (PARTITION BY attribute, target)
     )
-    SELECT attribute, target, count(*) AS n_levels,
-        if(count(*) > 1, sum(pow(observed - expected, 2) * (1 / nullif(expected, 0) + 1 / nullif(n - expected, 0))), NULL)
-            AS chi2,
+    SELECT attribute, target, count(*) AS n_levels, if(count(*) > 1, sum(term), NULL) AS chi2,
         sqrt(chi2 / sum(n)) AS cramers_v
-    FROM levels GROUP BY attribute, target
+    FROM (
+        SELECT *, pow(observed - expected, 2) * (1 / nullif(expected, 0) + 1 / nullif(n - expected, 0)) AS term
+        FROM levels
+    )
+    GROUP BY attribute, target
 """
 
 SIMPSON_REVERSALS = f"""
@@ -115,7 +118,8 @@ _OTHER_GAMES = f"""
     FROM ({GAME_TABLES})
 """
 LEAVE_ONE_GAME_OUT = f"""
-    SELECT app_id, n, diff_pp, chi2, p, diff_pp - (SELECT {difference()} FROM (SELECT {CELLS} FROM {REVIEWS})) AS shift_pp
+    SELECT app_id, n, diff_pp, chi2, p,
+        diff_pp - (SELECT {difference()} FROM (SELECT {CELLS} FROM {REVIEWS})) AS shift_pp
     FROM ({with_test(_OTHER_GAMES)})
 """
 
@@ -139,7 +143,8 @@ DIFFERENCE_DECOMPOSITION = f"""
     SELECT *, 50 * (share_free + share_paid) * (rate_free - rate_paid) AS within_pp,
         50 * (share_free - share_paid) * (rate_free + rate_paid) AS mix_pp
     FROM (
-        SELECT band, (a + b) / sum(a + b) OVER () AS share_free, (c + d) / sum(c + d) OVER () AS share_paid, {GROUP_RATES}
+        SELECT band, (a + b) / sum(a + b) OVER () AS share_free, (c + d) / sum(c + d) OVER () AS share_paid,
+            {GROUP_RATES}
         FROM (SELECT band, {CELLS} FROM {REVIEWS} GROUP BY band) WHERE a + b > 0 AND c + d > 0
     )
 """

@@ -37,7 +37,8 @@ def encode_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's playtime as exact and as whole minutes, null where it is not a finite number."""
-    return cleaning.typed(_raw(spark, tables_dir)).select("seq", "mins", parsing.whole_number("mins").alias("whole_mins"))
+    whole_mins = parsing.whole_number("mins").alias("whole_mins")
+    return cleaning.typed(_raw(spark, tables_dir)).select("seq", "mins", whole_mins)
 
 
 def nonnegative_measure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building blocks of the DuckDB statements. They favour the textbook formula and share no code with the queries."""
 
 FLAGS = "('True', 'False')"
+_NUMBER = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
 PREFIX_SIZES = "[100, 500, 1000, 5000, 10000, 50000, 100000, 500000, 1000000, 5000000, 10000000]"
 
 CELLS = """
@@ -66,7 +67,7 @@ def validated(source: str) -> str:
                 CASE recommended WHEN 'True' THEN 1 WHEN 'False' THEN 0 END AS rec,
                 CASE received_for_free WHEN 'True' THEN true WHEN 'False' THEN false END AS free,
                 CASE store_purchase WHEN 'True' THEN true WHEN 'False' THEN false END AS bought,
-                CASE WHEN regexp_full_match(playtime_at_review, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+                CASE WHEN regexp_full_match(playtime_at_review, '{_NUMBER}')
                       AND isfinite(try_cast(playtime_at_review AS DOUBLE))
                      THEN try_cast(playtime_at_review AS DOUBLE) END AS mins
             FROM {source}

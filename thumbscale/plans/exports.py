@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from thumbscale.functions.columns import column
 from thumbscale.jobs import audit, repair, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.plans.inputs import load_lines, restore_exports
-from thumbscale.session import scratch_path
+from thumbscale.plans.inputs import load_lines, load_records, restore_exports
+from thumbscale.session import output_path
 from thumbscale.sources.csv_files import read_csv
 from thumbscale.sources.rates_tsv import read_rates
 from thumbscale.spec import EXPORT_SPEC
@@ -30,19 +30,19 @@ def study_rates_linewise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rates_tsv_sink(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The batch counting job: CSV files in, tab-separated rates per channel and band out."""
-    output = output or scratch_path(spark, "rates")
+    output = output or output_path(spark, "rates")
     study.count_rates(spark, restore_exports(spark, tables_dir), output)
     return read_rates(spark, output)
 
 
 def bias_study_from_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The study's tests in one run, from raw CSV files to stored conclusions."""
-    return study.publish_tests(spark, restore_exports(spark, tables_dir), output or scratch_path(spark, "tests"))
+    return study.publish_tests(spark, restore_exports(spark, tables_dir), output or output_path(spark, "tests"))
 
 
 def export_to_clean_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports into a clean table and a quarantine, and summarise what is stored."""
-    store = ExportStore(spark, output or scratch_path(spark, "export-store"))
+    store = ExportStore(spark, output or output_path(spark, "export-store"))
     store.load(restore_exports(spark, tables_dir))
     return store.summary()
 
@@ -58,7 +58,7 @@ def csv_scan_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed record, with each file that fits in a task read from start to end."""
+    """Every well-formed record, with each small file read from start to end by one task."""
     return _scan(spark, tables_dir, "multiline")
 
 
@@ -74,35 +74,35 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records dropped for their width, and which of them a minimum width would keep."""
-    return audit.wrong_width_records(load_lines(spark, tables_dir))
+    return audit.wrong_width_records(load_records(spark, tables_dir))
 
 
 def retention_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record accounted for: kept, or skipped under the first rule that it fails."""
-    return audit.record_statuses(load_lines(spark, tables_dir))
+    return audit.record_statuses(load_records(spark, tables_dir))
 
 
 def linewise_loss_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether losing the reviews that span lines changes the measured effect."""
-    return audit.effect_by_record_shape(load_lines(spark, tables_dir))
+    return audit.effect_by_record_shape(load_records(spark, tables_dir))
 
 
 def line_prefix_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The effect in each whole file and in the subsets that cutting it after some number of lines would give."""
-    return audit.line_prefix_studies(load_lines(spark, tables_dir))
+    return audit.line_prefix_studies(load_records(spark, tables_dir))
 
 
 def csv_truncated_tail(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the archive without the unfinished records of cut files, and report on each file."""
     repaired = repair.drop_unfinished_records(load_lines(spark, tables_dir))
-    repaired.lines.df.select("line_id", "file_id", "line_text").write.parquet(output or scratch_path(spark, "repaired"))
+    repaired.lines.df.select("line_id", "file_id", "line_text").write.parquet(output or output_path(spark, "repaired"))
     return repaired.report
 
 
 def csv_rewrite_splittable(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the exports with one record per line, and read the main fields back line by line."""
-    output = output or scratch_path(spark, "splittable")
-    repair.rewrite_splittable(load_lines(spark, tables_dir), output)
+    output = output or output_path(spark, "splittable")
+    repair.rewrite_splittable(load_records(spark, tables_dir), output)
     return read_csv(spark, output, "linewise").select(
         F.col("file_id").cast("long"),
         "seq",

@@ -110,10 +110,10 @@ CSV_DROP_MALFORMED = f"""
 """
 
 RETENTION_COUNTERS = f"""
+    WITH judged AS (SELECT if(n_fields = 23, status, 'malformed') AS status, file_id FROM {validated(_RECORDS)})
     SELECT status, count(file_id) AS n
-    FROM (SELECT unnest(['malformed', 'bad_outcome', 'bad_exposure', 'bad_measure', 'negative_measure', 'kept']) AS status)
-    LEFT JOIN (SELECT if(n_fields = 23, status, 'malformed') AS status, file_id FROM {validated(_RECORDS)}) USING (status)
-    GROUP BY status
+    FROM unnest(['malformed', 'bad_outcome', 'bad_exposure', 'bad_measure', 'negative_measure', 'kept']) known(status)
+    LEFT JOIN judged USING (status) GROUP BY status
 """
 
 LINEWISE_LOSS_BIAS = with_difference(f"""

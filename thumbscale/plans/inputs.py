@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thumbscale.operators.cleaning import clean
 from thumbscale.session import scratch_path
 from thumbscale.sources.lines import Lines, write_files
+from thumbscale.sources.records import Records
 from thumbscale.sources.tables import load
 
 
@@ -20,6 +21,11 @@ def load_lines(spark: SparkSession, tables_dir: str) -> Lines:
     return Lines.from_table(load(spark, tables_dir, "export_lines"))
 
 
+def load_records(spark: SparkSession, tables_dir: str) -> Records:
+    """The records of the archived CSV exports."""
+    return Records.of_lines(load_lines(spark, tables_dir))
+
+
 def restore_exports(spark: SparkSession, tables_dir: str) -> str:
     """Restore the archived exports, byte for byte, as CSV files in the shared folder, and return where they are."""
     folder = scratch_path(spark, "exports")

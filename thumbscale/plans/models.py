@@ -11,7 +11,7 @@ from thumbscale.models.logistic import playtime_adjusted_effect
 from thumbscale.models.shrinkage import shrunk_effects
 from thumbscale.operators.contingency import contingency
 from thumbscale.plans.inputs import load_reviews
-from thumbscale.session import scratch_path
+from thumbscale.session import output_path
 
 
 def logistic_adjusted_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def recommendation_model(spark: SparkSession, tables_dir: str, output: str | Non
     """The chance that each review from 2020 on recommends, by a model of the earlier ones, which is saved."""
     earlier, later = predictive.split_by_date(load_reviews(spark, tables_dir))
     model = predictive.fit_recommendation_model(earlier)
-    model.save(output or scratch_path(spark, "recommendation-model"))
+    model.save(output or output_path(spark, "recommendation-model"))
     return predictive.score_recommendations(model, later).select("seq", "rec", "probability")
 
 

@@ -10,7 +10,7 @@ from thumbscale.operators.contingency import contingency
 from thumbscale.operators.playtime import channel_balance
 from thumbscale.operators.scores import score_inflation
 from thumbscale.plans.inputs import load_reviews
-from thumbscale.session import scratch_path
+from thumbscale.session import output_path
 from thumbscale.sources.snapshots import Snapshots
 
 
@@ -42,7 +42,7 @@ def rate_by_channel_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_cube(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One stored table of rates by band, channel and store purchase, with every subtotal."""
-    table = Snapshots(spark, output or scratch_path(spark, "rate-cube"))
+    table = Snapshots(spark, output or output_path(spark, "rate-cube"))
     return table.publish(rates.rate_cube(load_reviews(spark, tables_dir)))
 
 

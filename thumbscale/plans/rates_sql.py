@@ -14,7 +14,8 @@ RATE_CUBE = f"""
     SELECT coalesce(level, 'all') AS band, coalesce(channel, 'all') AS received_for_free,
         coalesce(purchase, 'all') AS store_purchase, {COUNTS}, {RATE}
     FROM (
-        SELECT band AS level, received_for_free AS channel, if(bought IS NULL, 'invalid', store_purchase) AS purchase, rec
+        SELECT band AS level, received_for_free AS channel,
+            if(bought IS NULL, 'invalid', store_purchase) AS purchase, rec
         FROM {REVIEWS}
     )
     GROUP BY CUBE (level, channel, purchase) HAVING count(*) > 0

@@ -24,8 +24,8 @@ PLAYTIME_MATCHED_PAIRS = f"""
 PLAYTIME_DECILE_BIAS = with_test(f"""
     SELECT decile::INT AS decile, {CELLS}
     FROM (
-        SELECT free, rec,
-            1 + 10 * (rank() OVER (PARTITION BY app_id ORDER BY mins) - 1) // count(*) OVER (PARTITION BY app_id) AS decile
+        SELECT free, rec, rank() OVER (PARTITION BY app_id ORDER BY mins) - 1 AS n_below,
+            1 + 10 * n_below // count(*) OVER (PARTITION BY app_id) AS decile
         FROM {REVIEWS}
     )
     GROUP BY decile
@@ -42,7 +42,8 @@ CLUSTERED_DIFFERENCE_ERROR = f"""
         UNION ALL SELECT 'author', sum(score) FROM scored GROUP BY author_id, if(author_id IS NULL, seq, NULL)
     ),
     errors AS (
-        SELECT clustered_by, count(*) AS n_clusters, (SELECT {difference()} FROM (SELECT {CELLS} FROM scored)) AS diff_pp,
+        SELECT clustered_by, count(*) AS n_clusters,
+            (SELECT {difference()} FROM (SELECT {CELLS} FROM scored)) AS diff_pp,
             100 * sqrt(sum(score * score)) AS se_pp
         FROM clusters GROUP BY clustered_by
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.operators import sampling, subsets
 from thumbscale.plans.inputs import load_reviews
-from thumbscale.session import scratch_path
+from thumbscale.session import output_path
 from thumbscale.sources.snapshots import Snapshots
 from thumbscale.sources.tables import load
 from thumbscale.spec import TABLE_SPEC
@@ -16,8 +16,9 @@ MAX_SUBSET_ROWS = 1_000_000
 
 def prefix_subset(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Store the first fifth of the export, up to a million rows, with all its columns, and list its study values."""
-    subset = subsets.prefix(load(spark, tables_dir, "raw_reviews"), lambda n_rows: min(MAX_SUBSET_ROWS, (n_rows + 4) // 5))
-    stored = Snapshots(spark, output or scratch_path(spark, "subset")).publish(subset)
+    export = load(spark, tables_dir, "raw_reviews")
+    subset = subsets.prefix(export, lambda n_rows: min(MAX_SUBSET_ROWS, (n_rows + 4) // 5))
+    stored = Snapshots(spark, output or output_path(spark, "subset")).publish(subset)
     return stored.select("place", "seq", "review_id", "app_id", *TABLE_SPEC.columns)
 
 

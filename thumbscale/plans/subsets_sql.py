@@ -29,12 +29,14 @@ SIGN_SETTLING_POINT = f"""
         FROM {REVIEWS} WINDOW so_far AS (ORDER BY seq)
     ),
     compared AS (
-        SELECT *, lag(direction) OVER (ORDER BY seq) AS previous, first(direction) OVER (ORDER BY seq DESC) AS final_sign
+        SELECT *, lag(direction) OVER (ORDER BY seq) AS previous,
+            first(direction) OVER (ORDER BY seq DESC) AS final_sign
         FROM running
     ),
     summary AS (
         SELECT count(*) AS n, final_sign, coalesce(max(place) FILTER (direction <> final_sign), 0) + 1 AS settled_place,
-            count(*) FILTER (direction <> final_sign) AS n_different, count(*) FILTER (direction <> previous) AS n_changes
+            count(*) FILTER (direction <> final_sign) AS n_different,
+            count(*) FILTER (direction <> previous) AS n_changes
         FROM compared GROUP BY final_sign
     )
     SELECT n, final_sign, settled_place, seq AS settled_seq, n_different, n_changes

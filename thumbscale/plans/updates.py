@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.jobs.refresh import refresh_daily_rates, upsert_reviews
 from thumbscale.plans.inputs import restore_exports
-from thumbscale.session import scratch_path
+from thumbscale.session import output_path
 from thumbscale.sources.tables import load, table_path
 from thumbscale.streaming.exports import ExportRates
 from thumbscale.streaming.feed import BiasMonitor, CleanAndQuarantine, CurrentScores, FeedJob, WindowRates
@@ -15,22 +15,22 @@ from thumbscale.streaming.feed import BiasMonitor, CleanAndQuarantine, CurrentSc
 def review_upsert(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The stored table of each review's current version, after merging the feed into the export."""
     export, feed = load(spark, tables_dir, "raw_reviews"), load(spark, tables_dir, "review_feed")
-    return upsert_reviews(export, feed, output or scratch_path(spark, "current-reviews")).read()
+    return upsert_reviews(export, feed, output or output_path(spark, "current-reviews")).read()
 
 
 def rate_table_refresh(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The stored rates by band and channel as of each day of deliveries."""
     export, feed = load(spark, tables_dir, "raw_reviews"), load(spark, tables_dir, "review_feed")
-    return refresh_daily_rates(export, feed, output or scratch_path(spark, "daily-rates"))
+    return refresh_daily_rates(export, feed, output or output_path(spark, "daily-rates"))
 
 
 def stream_export_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rates by band and channel once all archived exports have streamed in as files."""
-    return ExportRates(spark, restore_exports(spark, tables_dir), scratch_path(spark, "stream")).catch_up()
+    return ExportRates(spark, restore_exports(spark, tables_dir), output_path(spark, "stream")).catch_up()
 
 
 def _follow_feed(job: type[FeedJob], spark: SparkSession, tables_dir: str, output: str | None) -> DataFrame:
-    return job(spark, table_path(tables_dir, "review_feed"), output or scratch_path(spark, "stream")).catch_up()
+    return job(spark, table_path(tables_dir, "review_feed"), output or output_path(spark, "stream")).catch_up()
 
 
 def stream_clean_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

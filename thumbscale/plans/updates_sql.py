@@ -19,11 +19,13 @@ _CURRENT_IN_FEED = f"""(
 )"""
 
 REVIEW_UPSERT = f"""
-    SELECT * EXCLUDE (known_from) FROM {_VERSIONS} QUALIFY row_number() OVER (PARTITION BY review_id {_NEWEST_FIRST}) = 1
+    SELECT * EXCLUDE (known_from) FROM {_VERSIONS}
+    QUALIFY row_number() OVER (PARTITION BY review_id {_NEWEST_FIRST}) = 1
 """
 
 RATE_TABLE_REFRESH = f"""
-    SELECT as_of, band, free AS received_for_free, {COUNTS}, {RATE} FROM {clean(_CURRENT_BY_DAY)} GROUP BY as_of, band, free
+    SELECT as_of, band, free AS received_for_free, {COUNTS}, {RATE}
+    FROM {clean(_CURRENT_BY_DAY)} GROUP BY as_of, band, free
 """
 
 STREAM_EXPORT_RATES = f"""

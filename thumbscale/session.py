@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbscale.sources.filesystem import Location
+
 # A million rows of a few numbers each make a hash table of about 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -45,11 +47,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for a result that is to outlive the session."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path for intermediate data, inside a folder that is made here and removed when Spark exits."""
+    folder = output_path(spark, "scratch")
+    Location(spark, folder).create_temporary_folder()
+    return f"{folder}/{purpose}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)

@@ -2,12 +2,12 @@
 
 There are three modes:
 
-``parallel``
-    Keeps every record, and splits a large file over many tasks. It scans the input three times, twice only to
-    count quotes and to pick up the few records that cross a split.
 ``multiline``
-    Keeps every record, in a single scan in which one task reads each file from start to end. That suits folders of
-    small files; a file above ``MAX_SEQUENTIAL_BYTES`` is read in parallel after all.
+    Keeps every record. One task reads each small file from start to end, and large files are read as by
+    ``parallel``. This is the default.
+``parallel``
+    Keeps every record, and splits files of any size over tasks. It scans them three times, twice only to count
+    quotes and to pick up the few records that cross a split.
 ``linewise``
     Takes one record per line, in a single scan of any number of tasks. Records that span lines are lost, and a
     line inside one may pass for a record.
@@ -17,30 +17,18 @@ All files of one read must have the same header. Empty fields are null; nothing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from thumbscale.functions.columns import column
 from thumbscale.functions.csv_text import DIALECT, is_record
-from thumbscale.sources.lines import (
-    TEXT_OPTIONS,
-    Lines,
-    Paths,
-    file_id,
-    first_line,
-    header_names,
-    read_text,
-    with_origin,
-)
-from thumbscale.sources.records import complete_spans_of_texts, has_width, is_record_span, spans, with_fields
-
-READ_MODES = ("multiline", "linewise", "parallel")
+from thumbscale.sources.fields import as_table
+from thumbscale.sources.lines import TEXT_OPTIONS, Paths, file_id, first_line, header_names, read_text
+from thumbscale.sources.records import MAX_SEQUENTIAL_BYTES, Records
 
-MAX_SEQUENTIAL_BYTES = 32 * 1024 * 1024
+READ_MODES = ("multiline", "parallel", "linewise")
 
 
 @dataclass(frozen=True)
@@ -51,36 +39,31 @@ class CsvScan:
     header: tuple[str, ...]
     scans: tuple[DataFrame, ...]
 
+    @classmethod
+    def of(cls, records: Records, allow_extra: bool = False) -> CsvScan:
+        return cls(records.table(allow_extra), records.header, records.scans)
+
     @property
     def n_partitions(self) -> int:
         """The number of pieces in which the input is read."""
         return sum(scan.rdd.getNumPartitions() for scan in self.scans)
 
 
-def read_csv(spark: SparkSession, paths: Paths, mode: str = "parallel", allow_extra: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, paths: Paths, mode: str = "multiline", allow_extra: bool = False) -> DataFrame:
     """The complete records that have the header's number of fields; with ``allow_extra``, at least that many."""
     return scan_csv(spark, paths, mode, allow_extra).table
 
 
-def scan_csv(spark: SparkSession, paths: Paths, mode: str = "parallel", allow_extra: bool = False) -> CsvScan:
+def scan_csv(spark: SparkSession, paths: Paths, mode: str = "multiline", allow_extra: bool = False) -> CsvScan:
     """Like :func:`read_csv`, for callers that also want to know how parallel the read is."""
     if mode not in READ_MODES:
         raise ValueError(f"the read mode must be one of {READ_MODES}, got {mode!r}")
-    if allow_extra and mode == "linewise":
+    if mode != "linewise":
+        max_sequential_bytes = MAX_SEQUENTIAL_BYTES if mode == "multiline" else 0
+        return CsvScan.of(Records.of_files(spark, paths, max_sequential_bytes), allow_extra)
+    if allow_extra:
         raise ValueError("the linewise mode cannot keep records with extra fields")
-    text = read_text(spark, paths)
-    header_line = first_line(text)
-    if mode == "linewise":
-        return _scan_linewise(spark, paths, header_line)
-    header = header_names(header_line)
-    if mode == "multiline":
-        return _scan_multiline(text, paths, header, allow_extra)
-    return CsvScan(table_of(Lines.from_text(text, header), allow_extra), header, (text,))
-
-
-def table_of(lines: Lines, allow_extra: bool = False) -> DataFrame:
-    """What the parallel mode reads, for lines from any source."""
-    return _usable_spans(spans(lines), lines.header, allow_extra)
+    return _scan_linewise(spark, paths)
 
 
 def write_csv(table: DataFrame, folder: str) -> None:
@@ -88,38 +71,13 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**DIALECT).csv(folder, header=True)
 
 
-def _usable_spans(found: DataFrame, header: Sequence[str], allow_extra: bool) -> DataFrame:
-    return _as_table(found.filter(is_record_span(header) & has_width(header, allow_extra)), header)
-
-
-def _as_table(usable: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Files that have a ``file_id`` column of their own keep that one."""
-    return with_fields(usable, "record_text", header).select(*map(column, dict.fromkeys(["file_id", *header])))
-
-
-def _scan_linewise(spark: SparkSession, paths: Paths, header_line: str) -> CsvScan:
+def _scan_linewise(spark: SparkSession, paths: Paths) -> CsvScan:
+    header_line = first_line(read_text(spark, paths))
+    header = header_names(header_line)
     # Spark's CSV source checks and skips each file's header, but would accept a line with an unmatched quote. So it
     # is given a separator and a quote that no line can hold, and each whole line is checked before it is split.
     scan = spark.read.options(**{**TEXT_OPTIONS, **DIALECT, "sep": "\n", "quote": "\n"}).csv(
         paths, StructType([StructField(header_line, StringType())]), header=True, enforceSchema=False
     )
-    origin = file_id(F.col("_metadata.file_path")).alias("file_id")
-    header = header_names(header_line)
-    usable = scan.select(origin, column(header_line).alias("record_text")).filter(is_record("record_text", len(header)))
-    return CsvScan(_as_table(usable, header), header, (scan,))
-
-
-def _scan_multiline(text: DataFrame, paths: Paths, header: tuple[str, ...], allow_extra: bool) -> CsvScan:
-    # Spark's own ``multiLine`` option would take a record that is cut off in its last field for a complete one.
-    is_small = F.col("file_size") <= MAX_SEQUENTIAL_BYTES
-    scan = with_origin(text.sparkSession.read.options(**TEXT_OPTIONS).text(paths, wholetext=True)).filter(is_small)
-    files = scan.select(
-        F.xxhash64("path").alias("file"), file_id(F.col("path")).alias("file_id"), F.col("line_text").alias("text")
-    )
-    table = _usable_spans(complete_spans_of_texts(files), header, allow_extra)
-
-    large_files = text.filter(~is_small)
-    if large_files.isEmpty():
-        return CsvScan(table, header, (scan,))
-    large_table = table_of(Lines.from_text(large_files, header), allow_extra)
-    return CsvScan(table.union(large_table), header, (scan, large_files))
+    lines = scan.select(file_id("_metadata.file_path"), column(header_line).alias("record_text"))
+    return CsvScan(as_table(lines.filter(is_record("record_text", len(header))), header), header, (scan,))

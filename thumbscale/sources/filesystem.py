@@ -1,4 +1,4 @@
-"""The few file system calls that Spark's readers and writers do not offer. Nothing here deletes anything."""
+"""The few file system calls that Spark's readers and writers do not offer."""
 
 from __future__ import annotations
 
@@ -23,6 +23,12 @@ class Location:
     def create_empty_file(self) -> None:
         self._system.create(self._path, False).close()
 
+    def create_temporary_folder(self) -> None:
+        """Make a folder that is removed when Spark exits. One that exists already is refused, and so never removed."""
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise FileExistsError(self._path.toString())
+        self._system.deleteOnExit(self._path)
+
     def mounted_path(self) -> str | None:
         """The operating system's path to this location, or ``None`` if it is on a remote store."""
         uri = self._system.makeQualified(self._path).toUri()

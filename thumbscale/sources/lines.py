@@ -49,25 +49,27 @@ EXPORT_HEADER = (
 # Only a line feed ends a line, and a folder's name never becomes a column.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_NUMBER_IN_PATH = r"/(?:file_id=(?=-?\d+/[^/]+$)|(?=-?\d+(?:\.[a-zA-Z]\w*)+$))(-?\d+)"
 
-def file_id(path: Column) -> Column:
-    """A file's id: 7 if it is called ``7.csv`` or lies in a folder ``file_id=7``, otherwise a hash of its path."""
-    number = F.regexp_extract(path, r"/(?:file_id=(?=-?\d+/[^/]+$)|(?=-?\d+\.[^/]+$))(-?\d+)", 1)
-    return F.coalesce(F.nullif(number, F.lit("")).try_cast("long"), F.xxhash64(path))
 
+def file_id(path: str) -> Column:
+    """From a column of paths: 7 for a file called ``7.csv`` or in a folder ``file_id=7``, else a hash of the path."""
+    number = F.regexp_extract(path, _NUMBER_IN_PATH, 1)
+    return F.coalesce(F.nullif(number, F.lit("")).try_cast("long"), F.xxhash64(path)).alias("file_id")
 
-def read_text(spark: SparkSession, paths: Paths) -> DataFrame:
-    """A splittable scan of lines, with the ``path``, ``file_size`` and ``split_start`` that each came from."""
-    # Left unset, the split size follows the number of live executors, and two scans could split a file differently.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    return with_origin(spark.read.options(**TEXT_OPTIONS).text(paths))
+
+def read_text(spark: SparkSession, paths: Paths, whole_files: bool = False) -> DataFrame:
+    """A splittable scan of each ``line_text``, or of each file as one, :func:`with_origin`."""
+    return with_origin(spark.read.options(**TEXT_OPTIONS).text(paths, wholetext=whole_files))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """The columns of :func:`read_text` for any batch or streaming text source."""
+    """A text source with each row's ``path``, its hash ``file``, ``file_size`` and ``split_start``."""
+    path = F.col("_metadata.file_path")
     return text.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.xxhash64(path).alias("file"),
+        path.alias("path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -106,12 +108,12 @@ class Lines:
     @classmethod
     def from_text(cls, text: DataFrame, header: Sequence[str]) -> Lines:
         """The lines of a scan from :func:`read_text`, or of a micro-batch of :func:`with_origin`."""
+        # Left unset, this follows the number of live executors, and two scans could split a file differently.
+        spark = text.sparkSession
+        if spark.conf.get(_MIN_SPLITS, None) is None:
+            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
         df = text.withColumn("line_id", F.monotonically_increasing_id()).select(
-            F.xxhash64("path").alias("file"),
-            file_id(F.col("path")).alias("file_id"),
-            F.col("split_start").alias(RANGE),
-            "line_id",
-            "line_text",
+            "file", file_id("path"), F.col("split_start").alias(RANGE), "line_id", "line_text"
         )
         return cls(df, tuple(header), in_order=True)
 

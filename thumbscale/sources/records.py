@@ -8,118 +8,138 @@ where they are, and only the records that cross from one block into the next are
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thumbscale.functions.columns import ColumnOrName
-from thumbscale.functions.csv_text import field, field_count, has_odd_quotes, split_fields, without_carriage_return
+from thumbscale.functions.csv_text import field_count, has_odd_quotes, without_carriage_return
 from thumbscale.operators.cleaning import validate
 from thumbscale.operators.ordering import RANGE
+from thumbscale.operators.totals import sums
 from thumbscale.session import checkpoint, fits_broadcast
-from thumbscale.sources.lines import Lines, raw_bytes
+from thumbscale.sources.blocks import spans_within_blocks
+from thumbscale.sources.fields import as_table, with_fields
+from thumbscale.sources.lines import Lines, Paths, file_id, first_line, header_names, read_text
 from thumbscale.spec import StudySpec
 
+# Up to this size, one task reads a file from start to end, which needs no counting beforehand.
+MAX_SEQUENTIAL_BYTES = 32 * 1024 * 1024
+
 # A record that runs on for more than this comes from a quote that was never closed. It is still counted, as
 # malformed, but its text is not gathered in one task.
 MAX_RECORD_BYTES = 256 * 1024 * 1024
 
-_QUOTE, _COMMA = b'",'
 _BLOCK = ["file", RANGE]
-_SPAN_SCHEMA = "file_id bigint, line_no bigint, n_lines bigint, record_text string, n_fields int"
 
 
-def spans(lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Cut every file at each line end outside quotes. Headers and empty lines are spans too.
+@dataclass(frozen=True)
+class Records:
+    """The records of CSV files that share one ``header``.
 
-    Each has its ``file_id``, the ``line_no`` of its first line (the header is 1), ``n_lines``, its lines joined by
-    line feeds as ``record_text``, and ``n_fields``. Only a file's last span can fail to be ``complete``, and its
-    ``n_fields`` is then null.
+    ``spans`` is every file cut at each line end outside quotes, so headers and empty lines are spans too. Each has
+    its ``file_id``, the ``line_no`` of its first line (the header is 1), ``n_lines``, its lines joined by line
+    feeds as ``record_text``, and ``n_fields``. Only a file's last span can fail to be ``complete``, and its
+    ``n_fields`` is then null. ``scans`` are the reads that feed it.
     """
-    blocks = checkpoint(_block_states(lines.df))
-    small = fits_broadcast(blocks)
-    placed = lines.df.drop("file_id").join(F.broadcast(blocks) if small else blocks, _BLOCK, "left")
-
-    ordered = placed
-    if not (lines.in_order and small):
-        ordered = placed.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "line_id")
-    as_counted = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
-    changed = F.raise_error("the input, or the way it is split, changed while it was being read")
-    lines_before = F.when(as_counted, F.col("lines_before")).otherwise(changed).alias("lines_before")
-    within = ordered.select("file", "file_id", lines_before, "starts_inside", "line_text").mapInArrow(
-        _spans_within_blocks, _SPAN_SCHEMA
-    )
-    return within.withColumn("complete", F.lit(True)).unionByName(_spans_across_blocks(placed, max_record_bytes))
-
-
-def complete_spans_of_texts(files: DataFrame) -> DataFrame:
-    """The complete :func:`spans` of files that are one row each, of ``file``, ``file_id`` and ``text``."""
-    text = F.col("text")
-    without_byte_order_mark = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-    lines = files.select(
-        "file",
-        "file_id",
-        F.lit(0).alias("lines_before"),
-        F.lit(False).alias("starts_inside"),
-        F.explode_outer(F.split(without_byte_order_mark, "\n")).alias("line_text"),
-    )
-    return lines.mapInArrow(_spans_within_blocks, _SPAN_SCHEMA)
-
-
-def records(lines: Lines) -> DataFrame:
-    """The :func:`spans` that are records. Reading them fails if a file's header is not that of ``lines``."""
-    return spans(lines).filter(is_record_span(lines.header))
-
-
-def is_record_span(header: Sequence[str]) -> Column:
-    """Whether a span is neither an empty line nor a file's first line, which must be the given header."""
-    text = without_carriage_return("record_text")
-    complaint = F.format_string("all files must have the same header, but file %d has: %.500s", "file_id", text)
-    check = F.assert_true(F.replace(text, F.lit('"')) == ",".join(header).replace('"', ""), complaint)
-    return F.when(F.col("line_no") == 1, check.isNotNull()).otherwise(~text.eqNullSafe(""))
-
-
-def has_width(header: Sequence[str], allow_extra: bool = False) -> Column:
-    """Whether a record is complete and has the header's number of fields, or at least that many."""
-    n_fields = F.zeroifnull("n_fields")
-    return n_fields >= len(header) if allow_extra else n_fields == len(header)
-
-
-def with_fields(rows: DataFrame, text: ColumnOrName, header: Sequence[str]) -> DataFrame:
-    """Add the fields of a record as one text column per header name, in place of any column so named."""
-    kept = [name for name in rows.columns if name not in header]
-    fields = [field("split_record", position).alias(name) for position, name in enumerate(header)]
-    return rows.withColumn("split_record", split_fields(text, len(header))).select(*kept, *fields)
-
 
-def with_status(found: DataFrame, header: Sequence[str], spec: StudySpec, usable: Column) -> DataFrame:
-    """Add to spans their fields, the study's typed columns, and a ``status``: ``malformed`` unless ``usable``."""
-    return validate(with_fields(found, F.when(usable, F.col("record_text")), header), spec.for_header(header), ~usable)
-
-
-def validated_records(lines: Lines, spec: StudySpec, allow_extra: bool = False) -> DataFrame:
-    """All :func:`records`, :func:`with_status`. Width is judged on the whole record, whichever columns are used."""
-    return with_status(records(lines), lines.header, spec, has_width(lines.header, allow_extra))
+    spans: DataFrame
+    header: tuple[str, ...]
+    scans: tuple[DataFrame, ...]
+
+    @classmethod
+    def of_lines(cls, lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> Records:
+        blocks = checkpoint(_block_states(lines.df))
+        small = fits_broadcast(blocks)
+        placed = lines.df.drop("file_id").join(F.broadcast(blocks) if small else blocks, _BLOCK, "left")
+
+        in_order = placed
+        if not (lines.in_order and small):
+            in_order = placed.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "line_id")
+        as_counted = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
+        changed = F.raise_error("the input, or the way it is split, changed while it was being read")
+        checked = in_order.withColumn("lines_before", F.when(as_counted, F.col("lines_before")).otherwise(changed))
+        spans = spans_within_blocks(checked).unionByName(_spans_across_blocks(placed, max_record_bytes))
+        return cls(spans, lines.header, (lines.df,))
+
+    @classmethod
+    def of_files(cls, spark: SparkSession, paths: Paths, max_sequential_bytes: int = MAX_SEQUENTIAL_BYTES) -> Records:
+        """Read files, folders or glob patterns. Each file above ``max_sequential_bytes`` is split over tasks."""
+        text = read_text(spark, paths)
+        header = header_names(first_line(text))
+        if max_sequential_bytes == 0:
+            return cls.of_lines(Lines.from_text(text, header))
+
+        is_small = F.col("file_size") <= max_sequential_bytes
+        small_files = read_text(spark, paths, whole_files=True).filter(is_small)
+        spans = spans_within_blocks(_as_single_blocks(small_files), whole_files=True)
+        large_files = text.filter(~is_small)
+        if large_files.isEmpty():
+            return cls(spans, header, (small_files,))
+        large = cls.of_lines(Lines.from_text(large_files, header))
+        return cls(large.spans.unionByName(spans), header, (large_files, small_files))
+
+    @property
+    def is_record(self) -> Column:
+        """Whether a span is neither an empty line nor a file's first line. Fails if that is not the header."""
+        text = without_carriage_return("record_text")
+        complaint = F.format_string("all files must have the same header, but file %d has: %.500s", "file_id", text)
+        check = F.assert_true(F.replace(text, F.lit('"')) == ",".join(self.header).replace('"', ""), complaint)
+        return F.when(F.col("line_no") == 1, check.isNotNull()).otherwise(~text.eqNullSafe(""))
+
+    def has_width(self, allow_extra: bool = False) -> Column:
+        """Whether a span is complete and has the header's number of fields, or at least that many."""
+        n_fields = F.zeroifnull("n_fields")
+        return n_fields >= len(self.header) if allow_extra else n_fields == len(self.header)
+
+    def all(self) -> DataFrame:
+        """The spans that are records, well-formed or not."""
+        return self.spans.filter(self.is_record)
+
+    def table(self, allow_extra: bool = False) -> DataFrame:
+        """The well-formed records as text columns. Width is judged on the whole record, whatever is selected."""
+        return as_table(self.all().filter(self.has_width(allow_extra)), self.header)
+
+    def validated(self, spec: StudySpec, allow_extra: bool = False, every_span: bool = False) -> DataFrame:
+        """All records, or even all spans, with their fields, the study's typed columns and a cleaning ``status``."""
+        usable = self.has_width(allow_extra)
+        rows, usable = (self.spans, usable & self.is_record) if every_span else (self.all(), usable)
+        fields = with_fields(rows, F.when(usable, F.col("record_text")), self.header)
+        return validate(fields, spec.for_header(self.header), malformed=~usable)
+
+
+def _as_single_blocks(files: DataFrame) -> DataFrame:
+    """The lines of files that were read as one row each. A byte order mark and the final line feed are no text."""
+    text = F.col("line_text")
+    start, final = text.startswith("\ufeff").cast("int"), text.endswith("\n").cast("int")
+    data = F.substring(text.cast("binary"), 1 + 3 * start, F.octet_length(text) - 3 * start - final)
+    # Unlike ``explode``, this adds no filter that would split the text a second time.
+    lines = F.explode_outer(F.split(data.cast("string"), "\n"))
+    states = {"file_id": file_id("path"), "lines_before": F.lit(0), "starts_inside": F.lit(False)}
+    return files.withColumns(states).withColumn("line_text", lines)
 
 
 def _block_states(lines: DataFrame) -> DataFrame:
     """One row per block: where it lies in its file, and whether a record is open at its start and at its end."""
-    line = F.col("line_id")
-    odd_line = F.when(has_odd_quotes("line_text"), line)
-    blocks = lines.groupBy(*_BLOCK).agg(
+    odd_and_even = lines.groupBy(*_BLOCK, has_odd_quotes("line_text").alias("odd")).agg(
         F.first("file_id").alias("file_id"),
         F.count("*").alias("size"),
         F.sum(F.octet_length("line_text") + 1).alias("bytes"),
-        F.min(line).alias("first_line"),
-        F.max(line).alias("last_line"),
-        F.count(odd_line).alias("n_odd"),
-        F.min(odd_line).alias("first_odd_line"),
-        F.max(odd_line).alias("last_odd_line"),
+        F.min("line_id").alias("first_line"),
+        F.max("line_id").alias("last_line"),
+    )
+
+    def of_odd_lines(name: str) -> Column:
+        return F.max(F.when(F.col("odd"), F.col(name)))
+
+    by_file = odd_and_even.repartition("file")
+    blocks = by_file.groupBy(*_BLOCK, "file_id").agg(
+        *sums(["size", "bytes"]),
+        F.min("first_line").alias("first_line"),
+        F.max("last_line").alias("last_line"),
+        F.zeroifnull(of_odd_lines("size")).alias("n_odd"),
+        of_odd_lines("first_line").alias("first_odd_line"),
+        of_odd_lines("last_line").alias("last_odd_line"),
     )
     up_to_block = Window.partitionBy("file").orderBy(RANGE)
     n_odd, odd_so_far = F.col("n_odd"), F.sum("n_odd").over(up_to_block)
@@ -162,52 +182,3 @@ def _spans_across_blocks(placed: DataFrame, max_record_bytes: int) -> DataFrame:
         .withColumn("n_fields", F.when(F.col("complete"), field_count("record_text")))
         .drop("file", "owner")
     )
-
-
-def _spans_within_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The spans that start and end in one block. Lines arrive block by block, in order, a batch at a time."""
-    block = None
-    for piece in _pieces_of_one_block(batches):
-        state = piece.drop_columns("line_text").slice(0, 1).to_pylist()[0]
-        if state != block:
-            block, waiting, line_no = state, [], state["lines_before"] + 1
-            inside = began_earlier = state["starts_inside"]
-
-        text = piece["line_text"]
-        data, offsets = raw_bytes(text)
-        open_after = (np.searchsorted(np.flatnonzero(data == _QUOTE), offsets[1:]) + inside) % 2
-        inside = open_after[-1]
-        ends = np.flatnonzero(open_after == 0) + 1 + sum(map(len, waiting))
-        waiting.append(text)
-        if len(ends) == 0:
-            continue
-
-        text = pa.concat_arrays(waiting)
-        bounds = ends if began_earlier else np.concatenate([[0], ends])
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), text), pa.scalar("\n", text.type))
-        yield pa.record_batch(
-            {
-                "file_id": np.full(len(joined), state["file_id"], np.int64),
-                "line_no": line_no + bounds[:-1],
-                "n_lines": np.diff(bounds),
-                "record_text": joined,
-                "n_fields": _field_counts(joined),
-            }
-        )
-        waiting, line_no, began_earlier = [text[ends[-1] :]], line_no + ends[-1], False
-
-
-def _field_counts(complete_spans: pa.Array) -> np.ndarray:
-    """What :func:`field_count` gives, several times faster while the bytes are at hand."""
-    data, offsets = raw_bytes(complete_spans)
-    marks = np.flatnonzero((data == _QUOTE) | (data == _COMMA))
-    is_quote = data[marks] == _QUOTE
-    separators = marks[~(is_quote | np.logical_xor.accumulate(is_quote))]
-    return np.diff(np.searchsorted(separators, offsets)).astype(np.int32) + 1
-
-
-def _pieces_of_one_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        changes = (np.diff(batch["file"].to_numpy()) != 0) | (np.diff(batch["lines_before"].to_numpy()) != 0)
-        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            yield batch[start:stop]

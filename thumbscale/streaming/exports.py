@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from thumbscale.operators.cleaning import clean
 from thumbscale.operators.rates import COUNTS, tally, with_rate
-from thumbscale.sources.csv_files import table_of
 from thumbscale.sources.lines import EXPORT_HEADER, TEXT_OPTIONS, Lines, with_origin
+from thumbscale.sources.records import Records
 from thumbscale.spec import EXPORT_SPEC
 from thumbscale.streaming.job import StreamJob
 
@@ -23,7 +23,7 @@ class ExportRates(StreamJob):
         return with_origin(self.spark.readStream.options(**TEXT_OPTIONS, **self.source_options).text(self.source))
 
     def write(self, batch: DataFrame, number: int, folder: str) -> None:
-        reviews = clean(table_of(Lines.from_text(batch, EXPORT_HEADER)), EXPORT_SPEC)
+        reviews = clean(Records.of_lines(Lines.from_text(batch, EXPORT_HEADER)).table(), EXPORT_SPEC)
         totals = self.added_to_previous(tally(reviews, ["band", "received_for_free"]), number, COUNTS)
         with_rate(totals).write.parquet(folder)
 
