@@ -35,7 +35,8 @@ def start_session(folder: Path) -> SparkSession:
         # Nothing may depend on the session's zone, so it is deliberately not that of the data.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -11,15 +11,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from tests.awkward import BODIES, odd_export_lines, odd_exports
-from tests.builders import HEADER_LINE, csv_text, frame, record, record_fields, settings, write_export
+from tests.awkward import BODIES
+from tests.builders import csv_text, record, record_fields, settings, write_export
 from thumbscale import session
+from thumbscale.functions.csv_text import DIALECT
+from thumbscale.plans.inputs import restore_exports
 from thumbscale.sources import csv_files
 from thumbscale.sources.csv_files import READ_MODES, read_csv, scan_csv
-from thumbscale.sources.filesystem import Location
-from thumbscale.sources.lines import Lines, write_files
+from thumbscale.sources.lines import Lines
 from thumbscale.sources.records import Records
-from thumbscale.sources.tables import SCHEMAS
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -145,14 +145,8 @@ def test_a_quote_that_is_never_closed_is_counted_but_not_gathered(spark, tmp_pat
     assert (last.line_no, last.n_lines, last.record_text, last.complete) == (3, 101, None, False)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_archived_lines_are_restored_byte_for_byte(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(Location, "mounted_path", lambda self: None)
-    folder = tmp_path / "restored"
-    write_files(Lines.from_table(frame(spark, odd_export_lines()[::-1], SCHEMAS["export_lines"])), str(folder))
-    for file_id, records in odd_exports().items():
-        (path,) = folder.glob(f"{file_id}.csv" if mounted else f"file_id={file_id}/part-*")
-        assert path.read_bytes() == "".join(f"{text}\n" for text in [HEADER_LINE, *records]).encode()
-    found_ids = Lines.from_files(spark, str(folder)).df.select("file_id").distinct().collect()
-    assert {row.file_id for row in found_ids} == set(odd_exports())
+def test_the_sample_exports_read_the_same_as_with_sparks_sequential_reader(spark, tables):
+    folder = restore_exports(spark, tables)
+    with settings(spark, {SPLIT_SIZE: 50_000, "spark.sql.csv.parser.columnPruning.enabled": False}):
+        sequential = spark.read.options(**DIALECT).csv(folder, header=True, multiLine=True, mode="DROPMALFORMED")
+        assert Counter(read_csv(spark, folder, "parallel").drop("file_id").collect()) == Counter(sequential.collect())

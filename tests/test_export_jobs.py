@@ -1,14 +1,17 @@
 """The jobs over CSV files. The records, damaged ones included, are made up for these tests."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from tests.awkward import BODIES
 from tests.builders import HEADER_LINE, csv_text, record, record_fields, settings, write_export
 from thumbscale.jobs import audit, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
 from thumbscale.sources.csv_files import read_csv
-from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text, write_files
+from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
+from thumbscale.sources.records import Records
 from thumbscale.sources.snapshots import Snapshots
 
 RECORDS = [
@@ -120,14 +123,27 @@ def test_repair_removes_only_the_unfinished_record_and_only_once(spark, exports,
     source = exports
     for folder, expected_report in (("once", (1, 10, True, 2, 6)), ("twice", (1, 8, False, 0, 6))):
         with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-            repaired = repair.drop_unfinished_records(Lines.from_files(spark, source))
-            source = str(tmp_path / folder)
-            write_files(repaired.lines, source)
-        assert repaired.report.collect() == [expected_report]
+            assert repair.repair_files(spark, source, str(tmp_path / folder)).collect() == [expected_report]
+        source = str(tmp_path / folder)
         assert Path(source, "1.csv").read_bytes() + f"{RECORDS[-1]}\n".encode() == original
     assert Path(exports, "1.csv").read_bytes() == original
 
 
+def test_repair_does_not_merge_files_that_share_an_id(spark, exports, tmp_path):
+    write_export(Path(exports, "later", "1.csv"), [record()])
+    with pytest.raises(ValueError, match="several files have the id 1"):
+        repair.repair_files(spark, exports, str(tmp_path / "out"))
+
+
+def test_flattening_changes_only_line_breaks(spark, tmp_path):
+    rows = [("#1", body) for body in BODIES]
+    path = write_export(tmp_path / "4.csv", map(csv_text, rows), header='key,"text, raw"')
+    repair.rewrite_splittable(Records.of_files(spark, path), str(tmp_path / "out"))
+    found = read_csv(spark, str(tmp_path / "out"), "linewise")
+    assert found.columns == ["file_id", "key", "text, raw"]
+    assert sorted(found.collect()) == sorted(("4", key, re.sub("[\r\n]", " ", body)) for key, body in rows)
+
+
 def salvaged(spark, path, lines, **options):
     path.write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):

@@ -14,7 +14,7 @@ from thumbscale.operators.subsets import prefix
 from thumbscale.plans.catalog import all_queries
 from thumbscale.session import build_session
 from thumbscale.sources.csv_files import READ_MODES
-from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text, write_files
+from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
 from thumbscale.sources.records import Records
 from thumbscale.sources.tables import read_table
 from thumbscale.spec import EXPORT_SPEC, StudySpec
@@ -94,9 +94,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy CSV exports without the unfinished last record of those that were cut off."""
-    repaired = repair.drop_unfinished_records(Lines.from_files(spark, args.exports))
-    write_files(repaired.lines, args.output)
-    _show(repaired.report)
+    _show(repair.repair_files(spark, args.exports, args.output))
 
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:

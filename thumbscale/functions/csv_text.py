@@ -56,7 +56,8 @@ def is_record(text: ColumnOrName, width: int) -> Column:
 
 def can_lie_inside_field(line: ColumnOrName) -> Column:
     """Whether all the line's quotes, if it has any, are doubled."""
-    return column(line).rlike(rf"^{_QUOTED_TEXT}\z")
+    line = column(line)
+    return ~line.contains('"') | (line.contains('""') & line.rlike(rf"^{_QUOTED_TEXT}\z"))
 
 
 def can_open_record(line: ColumnOrName) -> Column:

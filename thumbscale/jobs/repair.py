@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbscale.functions.columns import column
 from thumbscale.functions.csv_text import has_odd_quotes, without_carriage_return
 from thumbscale.operators.ordering import RANGE, Running, with_running
 from thumbscale.session import broadcast_if_small, checkpoint
-from thumbscale.sources.csv_files import write_csv
-from thumbscale.sources.lines import Lines
+from thumbscale.sources.csv_files import write_single_lines
+from thumbscale.sources.line_files import write_files
+from thumbscale.sources.lines import Lines, Paths
 from thumbscale.sources.records import Records
 
 
@@ -62,10 +62,23 @@ def drop_unfinished_records(lines: Lines) -> Repair:
     return Repair(lines.with_rows(kept), files.select("file_id", "n_lines", "truncated", "dropped_lines", "n_records"))
 
 
+def repair_files(spark: SparkSession, exports: Paths, output: str) -> DataFrame:
+    """Write repaired copies of CSV files to a new folder, named by their ids, and return the report."""
+    repaired = drop_unfinished_records(Lines.from_files(spark, exports))
+    if clash := repaired.report.groupBy("file_id").count().filter("count > 1").first():
+        raise ValueError(f"several files have the id {clash['file_id']}; repair them in separate runs")
+    write_files(repaired.lines, output)
+    return repaired.report
+
+
 def rewrite_splittable(records: Records, output: str) -> None:
     """Write every well-formed record on one line, with its ``file_id``, so that a linewise read loses nothing.
 
-    Each carriage return and line feed inside a field becomes one space.
+    Each carriage return and line feed inside a field becomes one space. Records need not be split into fields for
+    that, and keep their quotes as they are.
     """
-    flattened = {name: F.regexp_replace(column(name), r"[\r\n]", " ") for name in records.header}
-    write_csv(records.table().withColumns(flattened), output)
+    text = without_carriage_return("record_text")
+    for line_break in "\r\n":
+        text = F.replace(text, F.lit(line_break), F.lit(" "))
+    well_formed = records.all().filter(records.has_width())
+    write_single_lines(well_formed, F.concat_ws(",", "file_id", text), ["file_id", *records.header], output)

@@ -26,10 +26,10 @@ from thumbscale.functions.csv_text import (
     without_carriage_return,
 )
 from thumbscale.operators.ordering import RANGE, Running, with_running
-from thumbscale.session import scratch_table
+from thumbscale.session import broadcast_if_small, checkpoint, scratch_table
 from thumbscale.sources.csv_files import write_csv
 from thumbscale.sources.fields import with_fields
-from thumbscale.sources.lines import Lines
+from thumbscale.sources.lines import Lines, header_line
 from thumbscale.sources.records import MAX_RECORD_BYTES
 
 RECOVERED = "recovered"
@@ -38,6 +38,8 @@ SKIP_REASONS = ("header", "empty", "partial_record", "stray_quote", "malformed")
 # The records of a review export begin with two numbers, ``seq`` and ``app_id``.
 RECORD_START = r"^[0-9]+,[0-9]+,"
 
+_FRAME = ["file", "frame"]
+
 
 def salvage(lines: Lines, record_start: str = RECORD_START, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Put every line into exactly one row of ``file_id``, ``line_no``, ``n_lines``, ``record_text`` and ``status``.
@@ -46,25 +48,23 @@ def salvage(lines: Lines, record_start: str = RECORD_START, max_record_bytes: in
     start or end is missing. ``record_start`` is a pattern for the start of a record's first line.
     """
     judged = scratch_table(_with_frames(lines.df, record_start), "fragments")
-    size = F.sum(F.octet_length("line_text")).alias("size")
-    frames = judged.dropna(subset="frame").groupBy("file", "frame").agg(size)
     # Two distant stray quotes can frame a whole file. Such a frame is dissolved rather than gathered in one task.
-    overlong = frames.filter(F.col("size") > max_record_bytes)
-    alone = F.when(F.isnull("frame") | F.isnotnull("size"), F.col("line_no"))
-    joined_text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
-    pieces = (
-        judged.join(overlong, ["file", "frame"], "left")
-        .groupBy("file", "file_id", "frame", alone)
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.count("*").alias("n_lines"),
-            joined_text.alias("record_text"),
-            F.bool_or("orphaned").alias("orphaned"),
-        )
+    too_long = (F.sum("bytes") > max_record_bytes).alias("overlong")
+    overlong = checkpoint(judged.dropna(subset="frame").groupBy(*_FRAME).agg(too_long).filter("overlong"))
+    judged = judged.join(broadcast_if_small(overlong), _FRAME, "left")
+
+    framed = F.isnotnull("frame") & F.isnull("overlong")
+    joined_text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"], "\n")
+    joined = (
+        judged.filter(framed)
+        .groupBy(*_FRAME, "file_id", "orphaned")
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("n_lines"), joined_text.alias("record_text"))
     )
+    pieces = joined.union(judged.filter(~framed).withColumn("n_lines", F.lit(1)).select(*joined.columns))
+
     text = without_carriage_return("record_text")
     status = (
-        F.when(text == ",".join(lines.header), "header")
+        F.when(text == header_line(lines.header), "header")
         .when(F.col("orphaned"), "partial_record")
         .when(text == "", "empty")
         .when(is_record(text, len(lines.header)), RECOVERED)
@@ -124,5 +124,11 @@ def _with_frames(lines: DataFrame, record_start: str) -> DataFrame:
         F.when(plain, closed | (opened & broken_off)).when(mark == "opens", broken_off).otherwise(mark == "closes")
     )
     return with_running(marked, ["line_id"], neighbours, by=["file"]).select(
-        "file", "file_id", "line_no", text, frame.alias("frame"), (frame.isNull() & in_half_a_frame).alias("orphaned")
+        "file",
+        "file_id",
+        "line_no",
+        text.alias("record_text"),
+        F.octet_length(text).alias("bytes"),
+        frame.alias("frame"),
+        (frame.isNull() & in_half_a_frame).alias("orphaned"),
     )

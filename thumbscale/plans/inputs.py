@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.operators.cleaning import clean
 from thumbscale.session import scratch_path
-from thumbscale.sources.lines import Lines, write_files
+from thumbscale.sources.line_files import write_files
+from thumbscale.sources.lines import Lines
 from thumbscale.sources.records import Records
 from thumbscale.sources.tables import load
 

@@ -17,19 +17,23 @@ All files of one read must have the same header. Empty fields are null; nothing
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from thumbscale.functions.columns import column
+from thumbscale.functions.columns import ColumnOrName, column
 from thumbscale.functions.csv_text import DIALECT, is_record
 from thumbscale.sources.fields import as_table
-from thumbscale.sources.lines import TEXT_OPTIONS, Paths, file_id, first_line, header_names, read_text
+from thumbscale.sources.lines import TEXT_OPTIONS, Paths, file_id, first_line, header_line, header_names, read_text
 from thumbscale.sources.records import MAX_SEQUENTIAL_BYTES, Records
 
 READ_MODES = ("multiline", "parallel", "linewise")
 
+# Has Spark's CSV source look after headers and nothing else: no line can hold this separator, quote or comment mark.
+_WHOLE_LINES = {**DIALECT, "sep": "\n", "quote": "\n", "escape": "\n", "comment": "\n"}
+
 
 @dataclass(frozen=True)
 class CsvScan:
@@ -71,13 +75,17 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**DIALECT).csv(folder, header=True)
 
 
+def write_single_lines(rows: DataFrame, record: ColumnOrName, header: Sequence[str], folder: str) -> None:
+    """Write records that are already one line of CSV each, unchanged, as headed files in a new folder."""
+    rows.select(column(record).alias(header_line(header))).write.options(**_WHOLE_LINES).csv(folder, header=True)
+
+
 def _scan_linewise(spark: SparkSession, paths: Paths) -> CsvScan:
-    header_line = first_line(read_text(spark, paths))
-    header = header_names(header_line)
-    # Spark's CSV source checks and skips each file's header, but would accept a line with an unmatched quote. So it
-    # is given a separator and a quote that no line can hold, and each whole line is checked before it is split.
-    scan = spark.read.options(**{**TEXT_OPTIONS, **DIALECT, "sep": "\n", "quote": "\n"}).csv(
-        paths, StructType([StructField(header_line, StringType())]), header=True, enforceSchema=False
+    first = first_line(read_text(spark, paths))
+    header = header_names(first)
+    # Spark's parser would accept a line with an unmatched quote, so each whole line is checked before it is split.
+    scan = spark.read.options(**{**TEXT_OPTIONS, **_WHOLE_LINES}).csv(
+        paths, StructType([StructField(first, StringType())]), header=True, enforceSchema=False
     )
-    lines = scan.select(file_id("_metadata.file_path"), column(header_line).alias("record_text"))
+    lines = scan.select(file_id("_metadata.file_path"), column(first).alias("record_text"))
     return CsvScan(as_table(lines.filter(is_record("record_text", len(header))), header), header, (scan,))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +11,9 @@ class Location:
     """A file or folder on any file system that Hadoop can open."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -29,6 +33,20 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.deleteOnExit(self._path)
 
+    def can_concatenate(self) -> bool:
+        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def create_from(self, parts: Sequence[str]) -> None:
+        """Make this file out of the blocks of files that lie together in one folder, in the given order."""
+        sources = self._gateway.new_array(self._path_class, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = self._path_class(part)
+        joined = sources[0].suffix(".joined")
+        self._system.create(joined, False).close()
+        self._system.concat(joined, sources)
+        if not self._system.rename(joined, self._path):
+            raise FileExistsError(self._path.toString())
+
     def mounted_path(self) -> str | None:
         """The operating system's path to this location, or ``None`` if it is on a remote store."""
         uri = self._system.makeQualified(self._path).toUri()

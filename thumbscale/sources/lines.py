@@ -1,21 +1,16 @@
-"""The physical lines of CSV exports, from files or from a table that archives them, and back into files."""
+"""The physical lines of CSV exports, from files or from a table that archives them."""
 
 from __future__ import annotations
 
 import csv
-import os
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbscale.operators.ordering import RANGE, Running, with_range, with_running
-from thumbscale.sources.filesystem import Location
+from thumbscale.operators.ordering import RANGE, with_range
 
 Paths = str | Sequence[str]
 
@@ -79,13 +74,19 @@ def with_origin(text: DataFrame) -> DataFrame:
 def first_line(text: DataFrame) -> str:
     """The header line of one of the files; that of a review export if there are no lines at all."""
     row = text.filter(F.col("split_start") == 0).select("line_text").first()
-    return ",".join(EXPORT_HEADER) if row is None else row["line_text"]
+    return header_line(EXPORT_HEADER) if row is None else row["line_text"]
 
 
 def header_names(line: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line])))
 
 
+def header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="").writerow(names)
+    return line.getvalue()
+
+
 @dataclass(frozen=True)
 class Lines:
     """Lines of CSV files that share one ``header``, in blocks of consecutive lines that each fit in a task.
@@ -126,49 +127,3 @@ class Lines:
     def with_rows(self, df: DataFrame) -> Lines:
         """The same files reduced to the given rows of ``df``, which may have been through a shuffle."""
         return replace(self, df=df.select(*self.df.columns), in_order=False)
-
-
-def write_files(lines: Lines, folder: str) -> None:
-    """Write each file's lines, in order, as one file in a new folder. Reading it back gives the same file ids.
-
-    On a mounted file system all tasks write at once, each at the byte offset of its lines, so a very large file
-    takes no longer than many small ones. HDFS and object stores allow a file only one writer, which streams it.
-    """
-    location = Location(lines.df.sparkSession, folder)
-    mounted = location.mounted_path()
-    rows = lines.df.select("file_id", RANGE, "line_id", "line_text")
-    if mounted is None:
-        in_order = rows.repartition("file_id").sortWithinPartitions("file_id", RANGE, "line_id")
-        in_order.select("file_id", "line_text").write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(folder)
-        return
-    os.makedirs(mounted)
-    size = Running(F.sum, F.octet_length("line_text") + 1)
-    placed = with_running(rows, ["line_id"], {"end": size}, by=["file_id"]).select(
-        "file_id", "end", F.concat("line_text", F.lit("\n")).cast("binary").alias("data")
-    )
-    placed.mapInArrow(partial(_write_in_place, folder=mounted), "unused int").write.save(format="noop", mode="append")
-
-
-def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all the texts, end to end and without a copy, and the offsets at which each starts and ends."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _write_in_place(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each run of adjoining lines where it belongs. A task that is run again writes the same bytes again."""
-    for batch in filter(len, batches):
-        data, offsets = raw_bytes(batch["data"])
-        files, ends = batch["file_id"].to_numpy(), batch["end"].to_numpy()
-        starts = ends - np.diff(offsets)
-        breaks = np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != ends[:-1])) + 1
-        for first, stop in pairwise([0, *breaks, len(batch)]):
-            run = data[offsets[first] : offsets[stop]]
-            with open(os.open(f"{folder}/{files[first]}.csv", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                file.seek(starts[first])
-                # On a network mount, the lock keeps a client from writing back more of a page than it changed.
-                os.lockf(file.fileno(), os.F_LOCK, len(run))
-                file.write(run)
-    yield from ()

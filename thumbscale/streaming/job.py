@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbscale.operators.totals import add_up
+from thumbscale.session import is_single_machine
 from thumbscale.sources.snapshots import Snapshots
 
 # Bounds the work that a failure can undo, and lets a backlog be published in steps.
@@ -63,7 +64,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self._write_once)
         )
-        with _defaults(self.spark, _STATE_SETTINGS):
+        # Every shuffle partition gets a state store, and Spark's default of 200 only slows a single machine down.
+        cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _defaults(self.spark, _STATE_SETTINGS | (cores if is_single_machine(self.spark) else {})):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
