@@ -129,6 +129,13 @@ def test_repair_removes_only_the_unfinished_record_and_only_once(spark, exports,
     assert Path(exports, "1.csv").read_bytes() == original
 
 
+@pytest.mark.parametrize(("n_lines", "n_records"), [(1, 0), (4, 3)])
+def test_a_subset_ends_with_its_last_whole_record(spark, exports, tmp_path, n_lines, n_records):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        repair.repair_files(spark, exports, str(tmp_path / "out"), n_lines)
+    assert (tmp_path / "out" / "1.csv").read_text() == "\n".join([HEADER_LINE, *RECORDS[:n_records], ""])
+
+
 def test_repair_does_not_merge_files_that_share_an_id(spark, exports, tmp_path):
     write_export(Path(exports, "later", "1.csv"), [record()])
     with pytest.raises(ValueError, match="several files have the id 1"):

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.jobs import audit, refresh, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
+from thumbscale.operators.quality import right_closed_rates
 from thumbscale.operators.subsets import prefix
 from thumbscale.plans.catalog import all_queries
 from thumbscale.session import build_session
-from thumbscale.sources.csv_files import READ_MODES
+from thumbscale.sources.csv_files import READ_MODES, scan_csv
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
 from thumbscale.sources.records import Records
 from thumbscale.sources.tables import read_table
@@ -63,6 +64,12 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(spark.sql(statement))
 
 
+def _hours(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the rates of CSV exports under right-closed bands in hours, keeping reviews without a playtime."""
+    scan = scan_csv(spark, args.exports)
+    _show(right_closed_rates(scan.table, _spec(args).for_header(scan.header)).orderBy("band", "received_for_free"))
+
+
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write tab-separated rates per channel and band, and print how many records were kept and skipped."""
     counters = study.count_rates(spark, args.exports, args.output)
@@ -94,7 +101,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy CSV exports without the unfinished last record of those that were cut off."""
-    _show(repair.repair_files(spark, args.exports, args.output))
+    _show(repair.repair_files(spark, args.exports, args.output, args.lines))
 
 
 def _flatten(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,12 +173,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--mode", choices=READ_MODES, default="multiline")
     command.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="more columns for the view 'reviews'")
     command.add_argument("--sql", action="append", default=[], help="a further question to the view 'reviews'")
+    add(_hours, "exports", study_columns=True)
     add(_count, "exports", "output")
     add(_test, "exports", "output", study_columns=True)
     add(_report, "tallies", "output")
     add(_load, "exports", "output", study_columns=True)
     add(_audit, "exports", study_columns=True)
-    add(_repair, "exports", "output")
+    add(_repair, "exports", "output").add_argument("--lines", type=int, help="first cut each file after this many")
     add(_flatten, "exports", "output")
     add(_salvage, "exports", "output")
     add(_subset, "reviews", "output").add_argument("--rows", type=int, required=True)

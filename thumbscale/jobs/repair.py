@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbscale.functions.csv_text import has_odd_quotes, without_carriage_return
 from thumbscale.operators.ordering import RANGE, Running, with_running
-from thumbscale.session import broadcast_if_small, checkpoint
+from thumbscale.session import broadcast_if_small, checkpoint, scratch_table
 from thumbscale.sources.csv_files import write_single_lines
 from thumbscale.sources.line_files import write_files
 from thumbscale.sources.lines import Lines, Paths
@@ -62,9 +62,24 @@ def drop_unfinished_records(lines: Lines) -> Repair:
     return Repair(lines.with_rows(kept), files.select("file_id", "n_lines", "truncated", "dropped_lines", "n_records"))
 
 
-def repair_files(spark: SparkSession, exports: Paths, output: str) -> DataFrame:
-    """Write repaired copies of CSV files to a new folder, named by their ids, and return the report."""
-    repaired = drop_unfinished_records(Lines.from_files(spark, exports))
+def first_lines(lines: Lines, n_lines: int) -> Lines:
+    """Each file's header and its next ``n_lines`` lines. Blocks beyond those are counted, but not shuffled."""
+    block = ["file", RANGE]
+    lines_before = F.sum("count").over(Window.partitionBy("file").orderBy(RANGE)) - F.col("count")
+    blocks = lines.df.groupBy(*block).count().select(*block, lines_before.alias("lines_before"))
+    reached = broadcast_if_small(checkpoint(blocks.filter(F.col("lines_before") <= n_lines)))
+    line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*block).orderBy("line_id"))
+    subset = lines.df.join(reached, block).withColumn("line_no", line_no).filter(F.col("line_no") <= n_lines + 1)
+    return lines.with_rows(scratch_table(subset, "first-lines"))
+
+
+def repair_files(spark: SparkSession, exports: Paths, output: str, n_lines: int | None = None) -> DataFrame:
+    """Write repaired copies of CSV files to a new folder, named by their ids, and return the report.
+
+    With ``n_lines``, each file is first cut after that many lines, which gives subsets that any reader accepts.
+    """
+    lines = Lines.from_files(spark, exports)
+    repaired = drop_unfinished_records(lines if n_lines is None else first_lines(lines, n_lines))
     if clash := repaired.report.groupBy("file_id").count().filter("count > 1").first():
         raise ValueError(f"several files have the id {clash['file_id']}; repair them in separate runs")
     write_files(repaired.lines, output)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.functions.exact import cross_difference, whole_quotient
@@ -13,6 +13,10 @@ from thumbscale.operators.contingency import contingency, with_difference
 from thumbscale.operators.totals import grand_total, with_subtotals
 
 DISCLOSED_PERCENTAGES = (100, 90, 80, 70, 60, 50)
+EQUIVALENCE_MARGIN_PP = 1.0
+
+# The normal quantile of a one-sided test at the 5% level.
+_Z_ONE_SIDED = 1.645
 
 
 def within_author_difference(reviews: DataFrame) -> DataFrame:
@@ -94,3 +98,39 @@ def underreporting(tables: DataFrame, disclosed: Sequence[int] = DISCLOSED_PERCE
         "diff_pp": F.when(F.least(*truly_paid) >= 0, rate_difference(a, b, *truly_paid)),
     }
     return tables.withColumn("disclosed_pct", F.explode(F.lit(list(disclosed)))).withColumns(corrected).drop(*CELLS)
+
+
+def with_equivalence(tables: DataFrame, margin_pp: float = EQUIVALENCE_MARGIN_PP) -> DataFrame:
+    """Add whether each table shows its two rates to be ``equivalent``: less than ``margin_pp`` apart.
+
+    A test that fails to find a difference does not show that there is none; it may have had too few reviews. Two
+    one-sided tests at the 5% level do show it, for every margin above ``least_margin_pp``.
+    """
+    table = cells()
+    rates_and_sizes = ((table.rate_exposed, table.exposed), (table.rate_unexposed, table.unexposed))
+    error = 100 * F.sqrt(sum(F.try_divide(rate * (1 - rate), size) for rate, size in rates_and_sizes))
+    return (
+        with_difference(tables)
+        .withColumn("se_pp", F.nullifzero(error))
+        .withColumn("least_margin_pp", F.abs("diff_pp") + _Z_ONE_SIDED * F.col("se_pp"))
+        .withColumn("equivalent", F.col("least_margin_pp") < margin_pp)
+    )
+
+
+def with_e_values(tables: DataFrame) -> DataFrame:
+    """Add how strong an unmeasured confounder would have to be to explain each table's effect away.
+
+    The E-value of VanderWeele and Ding (2017) is the least risk ratio that it would need with both the channel and
+    the verdict. ``e_value_of_interval`` is what it would take to bring the 95% interval to no effect.
+    """
+
+    def e_value(log_ratio: Column) -> Column:
+        return F.exp(log_ratio) + F.sqrt(F.exp(log_ratio) * F.expm1(log_ratio))
+
+    table = cells()
+    size = F.abs(F.log("risk_ratio"))
+    variance = F.try_divide(1 - table.rate_exposed, table.a) + F.try_divide(1 - table.rate_unexposed, table.c)
+    least_size = size - Z_95 * F.sqrt(variance)
+    return tables.withColumn("risk_ratio", F.try_divide(table.rate_exposed, table.rate_unexposed)).withColumns(
+        {"e_value": e_value(size), "e_value_of_interval": F.when(least_size < 0, 1.0).otherwise(e_value(least_size))}
+    )

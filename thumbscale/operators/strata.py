@@ -1,4 +1,4 @@
-"""Compare and pool strata. The input is one row of cells ``a`` to ``d`` per stratum, never single reviews."""
+"""Compare and pool strata. The input is one row of counts per stratum, never single reviews."""
 
 from __future__ import annotations
 
@@ -149,12 +149,42 @@ def homogeneity_test(tables: DataFrame, by: Sequence[str]) -> DataFrame:
     groups = bands.groupBy(*by).agg(
         F.count("*").cast("int").alias("n_bands"),
         F.exp(F.max("common")).alias("odds_ratio"),
-        F.when(spread < _NEGLIGIBLE, 0.0).otherwise(spread).alias("chi2"),
+        _without_noise(spread).alias("chi2"),
     )
     degrees = F.col("n_bands") - 1
     return groups.filter(degrees > 0).withColumn("p", chi_square_sf(F.col("chi2"), degrees))
 
 
+def trend_test(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of bands with ``n`` and ``pos``: does the rate differ between them, and does it do so in a line?
+
+    Pearson's ``chi2`` over the bands is split into the Cochran-Armitage ``trend_chi2``, for a rate that moves by
+    ``slope_pp`` from each observed band to the next, and ``bend_chi2``, for what such a line leaves unexplained. A
+    small ``bend_p`` is the evidence for a rate that rises and then falls. It needs three bands or more.
+    """
+    group = Window.partitionBy(*by)
+    n, step, surplus, rate = map(F.col, ["n", "step", "surplus", "rate"])
+    bands = (
+        tallies.withColumn("step", F.row_number().over(group.orderBy("band")))
+        .withColumn("rate", F.sum("pos").over(group) / F.sum(n).over(group))
+        .withColumn("step", step - F.sum(n * step).over(group) / F.sum(n).over(group))
+        .withColumn("surplus", F.col("pos") - n * rate)
+    )
+    slope, variance = F.try_divide(F.sum(step * surplus), F.sum(n * step * step)), F.max(rate * (1 - rate))
+    groups = bands.groupBy(*by).agg(
+        F.count("*").cast("int").alias("n_bands"),
+        (100 * slope).alias("slope_pp"),
+        F.try_divide(F.sum(surplus * surplus / n), variance).alias("chi2"),
+        F.try_divide(slope * F.sum(step * surplus), variance).alias("trend_chi2"),
+    )
+    tails = {
+        "trend_p": chi_square_sf(F.col("trend_chi2")),
+        "bend_p": chi_square_sf(F.col("bend_chi2"), F.col("n_bands") - 2),
+    }
+    bend = _without_noise(F.col("chi2") - F.col("trend_chi2"))
+    return groups.filter(F.col("n_bands") > 2).withColumn("bend_chi2", bend).withColumns(tails)
+
+
 def leave_one_out(tables: DataFrame) -> DataFrame:
     """For each stratum, its size, the test over all the others, and how far leaving it out shifts the difference."""
     table, total = cells(), cells("total.")
@@ -170,3 +200,7 @@ def exact_tests_of_thin_strata(tables: DataFrame) -> DataFrame:
     thinnest = wide_product(F.least(table.exposed, table.unexposed), F.least(table.positive, table.negative))
     thin = tables.filter((thinnest > 0) & (thinnest < MIN_EXPECTED_CELL * table.n))
     return thin.withColumn("p", fisher_exact(*table))
+
+
+def _without_noise(statistic: Column) -> Column:
+    return F.when(statistic < _NEGLIGIBLE, 0.0).otherwise(statistic)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thumbscale.operators import playtime, robustness
 from thumbscale.operators.contingency import band_tables
@@ -44,3 +45,14 @@ def proxy_flag_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def underreporting_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The true effect if only some recipients of free copies tick the self-reported flag."""
     return robustness.underreporting(band_tables(load_reviews(spark, tables_dir)))
+
+
+def purchase_equivalence_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether external keys and store purchases are shown to be recommended within one point of each other."""
+    reviews = load_reviews(spark, tables_dir).filter(F.isnotnull("store_purchase"))
+    return robustness.with_equivalence(band_tables(reviews, exposure=~F.col("store_purchase")))
+
+
+def hidden_confounder_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strong an unmeasured difference between recipients and buyers would have to be to fake the effect."""
+    return robustness.with_e_values(band_tables(load_reviews(spark, tables_dir)))

@@ -1,6 +1,6 @@
 """DuckDB statements of the robustness queries."""
 
-from thumbscale.plans.common_sql import BAND_TABLES, CELLS, REVIEWS, difference, with_test
+from thumbscale.plans.common_sql import BAND_TABLES, CELLS, REVIEWS, difference, with_band_all, with_test
 
 WITHIN_AUTHOR_DIFFERENCE = f"""
     SELECT count(gap) AS n_authors, count(*) FILTER (gap > 0) AS n_higher, count(*) FILTER (gap < 0) AS n_lower,
@@ -72,3 +72,21 @@ UNDERREPORTING_SENSITIVITY = f"""
         FROM (SELECT *, unnest([100, 90, 80, 70, 60, 50]) AS disclosed_pct FROM ({BAND_TABLES}))
     )
 """
+
+PURCHASE_EQUIVALENCE_TEST = f"""
+    SELECT band, {CELLS}, {difference()} AS diff_pp,
+        nullif(100 * sqrt(a * b / nullif(pow(a + b, 3), 0) + c * d / nullif(pow(c + d, 3), 0)), 0) AS se_pp,
+        greatest(diff_pp + 1.645 * se_pp, 1.645 * se_pp - diff_pp) AS least_margin_pp, least_margin_pp < 1 AS equivalent
+    FROM (SELECT band, NOT bought AS free, rec FROM {with_band_all(REVIEWS)} WHERE bought IS NOT NULL) GROUP BY band
+"""
+
+HIDDEN_CONFOUNDER_BOUND = f"""
+    SELECT band, a, b, c, d, risk_ratio, away + sqrt(away * (away - 1)) AS e_value,
+        CASE WHEN nearest < 1 THEN 1 ELSE nearest + sqrt(nearest * (nearest - 1)) END AS e_value_of_interval
+    FROM (
+        SELECT *, a * (c + d) / nullif(c * (a + b), 0) AS risk_ratio,
+            if(risk_ratio < 1, 1 / nullif(risk_ratio, 0), risk_ratio) AS away,
+            away / exp(1.96 * sqrt(b / nullif(a * (a + b), 0) + d / nullif(c * (c + d), 0))) AS nearest
+        FROM ({BAND_TABLES})
+    )
+"""

@@ -20,9 +20,11 @@ from thumbscale.operators.contingency import (
     with_test,
 )
 from thumbscale.operators.multiplicity import with_false_discovery_rate
+from thumbscale.operators.rates import COUNTS, tally
 from thumbscale.operators.resampling import permutation_test
-from thumbscale.operators.strata import exact_tests_of_thin_strata, homogeneity_test
+from thumbscale.operators.strata import exact_tests_of_thin_strata, homogeneity_test, trend_test
 from thumbscale.operators.tallies import significance_report, tables_from_tallies
+from thumbscale.operators.totals import with_subtotals
 from thumbscale.plans.inputs import load_reviews
 from thumbscale.sources.tables import load
 from thumbscale.spec import Bands
@@ -57,6 +59,12 @@ def bias_test_any_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def playtime_trend_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the rate moves with playtime, and whether in a line, per game and, under a null ``app_id``, overall."""
+    tallies = tally(load_reviews(spark, tables_dir), ["app_id", "band"])
+    return trend_test(with_subtotals(tallies, ["app_id"], COUNTS, label=None), ["app_id"])
+
+
 def _game_band_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contingency(load_reviews(spark, tables_dir), ["app_id", "band"])
 

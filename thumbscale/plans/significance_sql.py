@@ -60,6 +60,24 @@ BIAS_TEST_PURCHASE = with_conclusion(f"""
     FROM (SELECT NOT bought AS free, rec FROM {REVIEWS})
 """)
 
+PLAYTIME_TREND_TEST = f"""
+    WITH scored AS (
+        SELECT *, dense_rank() OVER (PARTITION BY app_id ORDER BY band) AS step,
+            avg(rec) OVER (PARTITION BY app_id, band) AS band_rate
+        FROM (SELECT unnest([app_id, NULL]) AS app_id, band, rec FROM {REVIEWS})
+    ),
+    games AS (
+        SELECT app_id, max(step)::INT AS n_bands, 100 * regr_slope(rec, step) AS slope_pp,
+            count(*) * var_pop(band_rate) / nullif(var_pop(rec), 0) AS chi2,
+            count(*) * pow(covar_pop(rec, step), 2) / nullif(var_pop(rec) * var_pop(step), 0) AS trend_chi2,
+            abs(chi2 - trend_chi2) AS bend_chi2
+        FROM scored GROUP BY app_id HAVING n_bands > 2
+    )
+    SELECT *, {upper_tail("trend_chi2")} AS trend_p,
+        if(bend_chi2 < 1e-9, 1, if(n_bands = 4, exp(-bend_chi2 / 2), {upper_tail("bend_chi2")})) AS bend_p
+    FROM games
+"""
+
 CONTINGENCY_2X2 = f"""
     SELECT *, a + b AS n_free, c + d AS n_paid, a + c AS n_pos, b + d AS n_neg, a + b + c + d AS n,
         n_free * n_pos / n AS expected_a, n_free * n_neg / n AS expected_b,
