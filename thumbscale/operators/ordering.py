@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 RANGE = "key_range"
 
 # A table with one row per range is never larger than this, so it may be collected, broadcast or sorted in one task.
-MAX_RANGES = 50_000
+MAX_RANGES = 20_000
 
 ROWS_PER_RANGE = 250_000
 
 _MIN_RANGES = 8
 _MIN_ROWS_PER_RANGE = 2000
 _RANGES_PER_TASK = 4
-_SAMPLED_PER_RANGE = 100
+_SAMPLED_PER_RANGE = 50
 _BACKWARD = ("onward", "after")
 
 
@@ -48,7 +48,7 @@ def range_cuts(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) ->
     n_rows = df.count()
     n_ranges = min(range_count(df, n_rows // rows_per_range), max(_MIN_RANGES, n_rows // _MIN_ROWS_PER_RANGE))
     sample = df.select(key).sample(min(1.0, _SAMPLED_PER_RANGE * n_ranges / max(n_rows, 1)), seed=0)
-    return sample.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.1 / n_ranges)
+    return sample.approxQuantile(key, [step / n_ranges for step in range(1, n_ranges)], 0.2 / n_ranges)
 
 
 def with_range(

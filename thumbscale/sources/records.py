@@ -24,7 +24,7 @@ from thumbscale.sources.lines import Lines, Paths, file_id, first_line, header_n
 from thumbscale.spec import StudySpec
 
 # Up to this size, one task reads a file from start to end, which needs no counting beforehand.
-MAX_SEQUENTIAL_BYTES = 32 * 1024 * 1024
+MAX_SEQUENTIAL_BYTES = 8 * 1024 * 1024
 
 # A record that runs on for more than this comes from a quote that was never closed. It is still counted, as
 # malformed, but its text is not gathered in one task.
