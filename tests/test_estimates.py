@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tests.builders import settings
 from tests.comparison import clean_reviews_in_pandas
 from thumbscale import session
 from thumbscale.operators import sampling, sketches
@@ -19,7 +20,7 @@ def reviews(tables):
 
 
 @pytest.fixture
-def restored_differently(spark, tables):
+def stored_differently(spark, tables):
     return load_reviews(spark, tables).repartition(7, "author_id")
 
 
@@ -27,9 +28,9 @@ def difference(rows):
     return 100 * (rows.rec[rows.free].mean() - rows.rec[~rows.free].mean())
 
 
-def test_random_samples_have_the_right_size_and_scatter(spark, tables, reviews, restored_differently):
+def test_random_samples_have_the_right_size_and_scatter(spark, tables, reviews, stored_differently):
     draws = subsets.random_sample_sensitivity(spark, tables).collect()
-    assert sorted(draws) == sorted(sampling.sample_differences(restored_differently).collect())
+    assert sorted(draws) == sorted(sampling.sample_differences(stored_differently).collect())
     assert {row[:2] for row in draws} == {(pct, draw) for pct in (2, 10, 20) for draw in range(1, 21)}
 
     size_errors, effect_errors = [], []
@@ -44,7 +45,7 @@ def test_random_samples_have_the_right_size_and_scatter(spark, tables, reviews,
         assert 0.65 < np.std(errors) < 1.35
 
 
-def test_a_balanced_sample_is_balanced_fair_and_repeatable(spark, tables, reviews, restored_differently, monkeypatch):
+def test_a_balanced_sample_is_balanced_fair_and_repeatable(spark, tables, reviews, stored_differently, monkeypatch):
     sample = subsets.balanced_sample(spark, tables).toPandas().rename(columns={"received_for_free": "free"})
     keys = ["app_id", "band", "free"]
     quota = reviews.groupby(keys).size().unstack(fill_value=0).min(axis=1)
@@ -60,13 +61,14 @@ def test_a_balanced_sample_is_balanced_fair_and_repeatable(spark, tables, review
     assert abs((relative_place - 0.5)[drawn].sum()) < math.sqrt(len(sample))
 
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
-    again = sampling.balanced_sample(restored_differently, ["app_id", "band"]).select("seq", "draw_no").collect()
+    with settings(spark, {"spark.sql.shuffle.partitions": 23}):
+        again = sampling.balanced_sample(stored_differently, ["app_id", "band"]).select("seq", "draw_no").collect()
     assert dict(again) == dict(zip(sample.seq, sample.draw_no, strict=True))
 
 
-def test_the_bootstrap_agrees_with_the_cluster_robust_error(spark, tables, reviews, restored_differently):
+def test_the_bootstrap_agrees_with_the_cluster_robust_error(spark, tables, reviews, stored_differently):
     found = robustness.bootstrap_difference(spark, tables).collect()
-    assert sorted(found) == sorted(bootstrap_authors(restored_differently).collect())
+    assert sorted(found) == sorted(bootstrap_authors(stored_differently).collect())
     assert {row.band for row in found} == {*reviews.band, "all"}
     known = reviews.dropna(subset="author_id")
     for row in found:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbscale.functions.csv_text import has_odd_quotes, without_carriage_return
+from thumbscale.operators.lookup import with_group_values
 from thumbscale.operators.ordering import RANGE, Running, with_running
 from thumbscale.session import broadcast_if_small, checkpoint, scratch_table
 from thumbscale.sources.csv_files import write_single_lines
@@ -57,8 +58,8 @@ def drop_unfinished_records(lines: Lines) -> Repair:
             F.greatest(n_complete - 1, F.lit(0)).alias("n_records"),
         )
     )
-    cuts = broadcast_if_small(files.filter("truncated").select("file", "cut"))
-    kept = lines.df.join(cuts, "file", "left").filter(F.isnull("cut") | (position < F.col("cut")))
+    with_cuts = with_group_values(lines.df, files.select("file", "cut", "n_lines"), ["file"], "n_lines")
+    kept = with_cuts.filter(F.isnull("cut") | (position < F.col("cut")))
     return Repair(lines.with_rows(kept), files.select("file_id", "n_lines", "truncated", "dropped_lines", "n_records"))
 
 

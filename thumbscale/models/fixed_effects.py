@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thumbscale.operators.lookup import with_group_aggregates
 from thumbscale.session import checkpoint, scratch_table
 
 # Up to this many games and bands, their normal equations are formed in one pass and solved directly.
@@ -129,7 +130,7 @@ def _solve_iteratively(groups: DataFrame) -> float | None:
 
 def _with_mean(groups: DataFrame, value: str, key: str) -> DataFrame:
     mean = F.sum(F.col("n") * F.col(value)) / F.sum("n")
-    return groups.join(groups.groupBy(key).agg(mean.alias(f"{key}_mean")), key)
+    return with_group_aggregates(groups, [key], mean.alias(f"{key}_mean"))
 
 
 def _slope(covariation: float, variation_left: float, variation_at_start: float) -> float | None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.statistics import cells
 from thumbscale.operators.contingency import contingency
+from thumbscale.operators.lookup import with_group_aggregates
 from thumbscale.operators.totals import with_subtotals
 from thumbscale.session import checkpoint
 
@@ -55,11 +56,9 @@ def rake(groups: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
 
     for _ in range(sweeps):
         for margin in margins:
-            levels = groups.groupBy(F.col(margin).alias("level")).agg(
-                F.sum("target").alias("wanted"), F.sum("weight").alias("found")
-            )
-            joined = groups.join(levels, F.col(margin).eqNullSafe(F.col("level")))
-            groups = _scaled(joined, F.col("wanted"), F.col("found")).drop(*levels.columns)
+            totals = F.sum("target").alias("wanted"), F.sum("weight").alias("found")
+            groups = _scaled(with_group_aggregates(groups, [margin], *totals), F.col("wanted"), F.col("found"))
+            groups = groups.drop("wanted", "found")
         groups = checkpoint(groups)
     return groups
 

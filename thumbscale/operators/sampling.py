@@ -53,11 +53,12 @@ def sample_differences(
 def balanced_sample(reviews: DataFrame, strata: Sequence[str], seed: int = 0) -> DataFrame:
     """In each stratum, all reviews of the smaller channel and as many of the other, drawn without replacement.
 
-    ``draw_no`` numbers each channel's rows from 1. Rows are dealt at random into lots, which are taken in turn
-    until the quota is met. Only lots that are taken get sorted, each on its own, so a large stratum is no burden.
+    ``draw_no`` numbers each channel's rows from 1. Every row gets a random ticket, and the lowest tickets
+    are drawn. They are counted in lots of neighbouring tickets, and only the lots within the quota get sorted, each
+    on its own, so a large stratum is no burden. The sample does not depend on the number of lots.
     """
     ticket = F.xxhash64(F.lit(seed), "seq")
-    dealt = reviews.withColumn("lot", F.pmod(ticket, F.lit(range_count(reviews))))
+    dealt = reviews.withColumn("lot", F.shiftright(ticket, 64 - (range_count(reviews) - 1).bit_length()))
     keys = [*strata, "received_for_free", "lot"]
 
     stratum, is_free, size = Window.partitionBy(*strata), F.col("received_for_free"), F.col("count")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.exact import fraction_key
 from thumbscale.functions.statistics import cells
+from thumbscale.operators.lookup import with_group_values
 from thumbscale.operators.ordering import Running, with_range, with_running
 from thumbscale.session import checkpoint
 
@@ -50,5 +51,5 @@ def score_inflation(games: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("chart") == chart, rank)).alias(f"{chart}_rank")
 
     inflation = (F.col("shown_score") - F.col("paid_score")).alias("inflation_pp")
-    ranked = entries.join(ranks, ["chart", "key"])
+    ranked = with_group_values(entries, checkpoint(ranks.drop("share")), ["chart", "key"], "n_tied")
     return ranked.groupBy(*SCORE_COLUMNS, inflation).agg(rank_in("shown"), rank_in("paid"))

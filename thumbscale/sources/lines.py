@@ -109,10 +109,7 @@ class Lines:
     @classmethod
     def from_text(cls, text: DataFrame, header: Sequence[str]) -> Lines:
         """The lines of a scan from :func:`read_text`, or of a micro-batch of :func:`with_origin`."""
-        # Left unset, this follows the number of live executors, and two scans could split a file differently.
-        spark = text.sparkSession
-        if spark.conf.get(_MIN_SPLITS, None) is None:
-            spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+        _hold_split_size(text.sparkSession)
         df = text.withColumn("line_id", F.monotonically_increasing_id()).select(
             "file", file_id("path"), F.col("split_start").alias(RANGE), "line_id", "line_text"
         )
@@ -127,3 +124,10 @@ class Lines:
     def with_rows(self, df: DataFrame) -> Lines:
         """The same files reduced to the given rows of ``df``, which may have been through a shuffle."""
         return replace(self, df=df.select(*self.df.columns), in_order=False)
+
+
+def _hold_split_size(spark: SparkSession) -> None:
+    """On a cluster the split size follows the number of live executors, so two scans could cut a file differently."""
+    context = spark.sparkContext
+    if not context.master.startswith("local[") and spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, context.defaultParallelism)
