@@ -78,9 +78,9 @@ def test_the_effect_is_undetermined_if_the_game_decides_the_channel(spark):
 
 
 def test_raking_by_joins_equals_raking_in_one_task(spark, awkward_tables, monkeypatch):
-    small = raking.raked_difference(load_reviews(spark, awkward_tables), sweeps=2)
+    small = raking.raked_difference(load_reviews(spark, awkward_tables))
     monkeypatch.setattr(raking, "MAX_GROUPS_IN_ONE_TASK", 0)
-    large = raking.raked_difference(load_reviews(spark, awkward_tables), sweeps=2)
+    large = raking.raked_difference(load_reviews(spark, awkward_tables))
     assert_same_rows(large.collect(), small.collect(), small.columns)
 
 

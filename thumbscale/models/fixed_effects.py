@@ -113,7 +113,7 @@ def _solve_iteratively(groups: DataFrame) -> float | None:
         state = state.select(*groups.columns, "residual", "direction")
         state = _with_mean(_with_mean(state, "residual", "app_id"), "residual", "band")
         state = _with_mean(state.withColumn("fit", F.col("app_id_mean") + F.col("band_mean")), "fit", "author_id")
-        state = checkpoint(state.withColumn("fit", F.col("fit") - F.col("author_id_mean")))
+        state = scratch_table(state.withColumn("fit", F.col("fit") - F.col("author_id_mean")), "iteration")
         pairs = [("residual", "residual"), ("residual", "rec"), ("residual", "fit")]
         pairs += [("fit", "fit"), ("fit", "direction"), ("direction", "direction")]
         left, with_verdict, progress, fit_size, overlap, direction_size = state.agg(*starmap(dot, pairs)).first()

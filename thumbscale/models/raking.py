@@ -11,7 +11,7 @@ from thumbscale.functions.statistics import cells
 from thumbscale.operators.contingency import contingency
 from thumbscale.operators.lookup import with_group_aggregates
 from thumbscale.operators.totals import with_subtotals
-from thumbscale.session import checkpoint
+from thumbscale.session import checkpoint, scratch_table
 
 MARGINS = ("app_id", "lang", "band")
 
@@ -59,7 +59,7 @@ def rake(groups: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
             totals = F.sum("target").alias("wanted"), F.sum("weight").alias("found")
             groups = _scaled(with_group_aggregates(groups, [margin], *totals), F.col("wanted"), F.col("found"))
             groups = groups.drop("wanted", "found")
-        groups = checkpoint(groups)
+        groups = scratch_table(groups, "raked-groups")
     return groups
 
 
