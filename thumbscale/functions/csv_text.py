@@ -76,7 +76,7 @@ def confuses_parser(record: ColumnOrName) -> Column:
     It drops NUL characters inside quotes, and takes U+FFFF for a line end, which garbles the next record too.
     """
     record = column(record)
-    return record.contains("\x00") | record.contains("￿")
+    return record.contains("\x00") | record.contains("\uffff")
 
 
 def split_by_parser(record: ColumnOrName, width: int) -> Column:

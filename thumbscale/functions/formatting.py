@@ -1,4 +1,4 @@
-"""Numbers as report text. Halves round away from zero, and null stays null."""
+"""Numbers as report text. Halves are rounded away from zero, and null stays null."""
 
 from __future__ import annotations
 

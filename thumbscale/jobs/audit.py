@@ -46,10 +46,10 @@ def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     The parallel read is the yardstick. A line-by-line read can only get the single-line records right, so it loses
     the others, and whatever it returns beyond those came from inside one.
     """
-    true = Records.of_files(spark, exports, max_sequential_bytes=0)
+    parallel = Records.of_files(spark, exports, max_sequential_bytes=0)
     scans = {mode: scan_csv(spark, exports, mode) for mode in ("multiline", "linewise")}
     reads = [
-        true.spans.select(F.when(true.is_record & true.has_width(), "parallel").alias("mode"), "n_lines"),
+        parallel.spans.select(F.when(parallel.is_record & parallel.has_width(), "parallel").alias("mode"), "n_lines"),
         *(scan.table.select(F.lit(mode), F.lit(0)) for mode, scan in scans.items()),
     ]
 
@@ -70,7 +70,7 @@ def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     audits = F.array(
         audit("multiline", F.least(kept("multiline"), kept("parallel")), scans["multiline"].n_partitions),
         audit("linewise", F.least(kept("linewise"), single_line), scans["linewise"].n_partitions),
-        audit("parallel", kept("parallel"), CsvScan.of(true).n_partitions),
+        audit("parallel", kept("parallel"), CsvScan.of(parallel).n_partitions),
     )
     return reduce(DataFrame.union, reads).agg(audits.alias("audits")).select(F.inline("audits"))
 
@@ -85,6 +85,7 @@ def line_prefix_studies(
     """
     sizes = sorted(set(sizes))
     rows = records.validated(spec, every_span=True)
+    # Lines count from the one after the header, and sizes by their index; the whole file comes after all sizes.
     first, last = F.col("line_no") - 1, F.col("line_no") + F.col("n_lines") - 2
     never = len(sizes) + 1
     groups = rows.groupBy(
@@ -93,11 +94,12 @@ def line_prefix_studies(
         F.when(F.col("complete"), cuts_below(last, sizes)).otherwise(never).alias("whole_from"),
     ).agg(F.max(last).alias("last"), *cell_counts(outcome=F.when(F.col("status") == KEPT, F.col("rec"))))
 
-    file_size, index = F.col("file_size"), F.col("index")
-    subsets = F.array_append(F.filter(F.lit(sizes).cast("array<bigint>"), lambda size: size < file_size), file_size)
+    lines_in_file, index = F.col("lines_in_file"), F.col("index")
+    smaller_sizes = F.filter(F.lit(sizes).cast("array<bigint>"), lambda size: size < lines_in_file)
+    subsets = F.array_append(smaller_sizes, lines_in_file)
     whole = F.col("whole_from") <= index
     tables = (
-        groups.withColumn("file_size", F.max("last").over(Window.partitionBy("file_id")))
+        groups.withColumn("lines_in_file", F.max("last").over(Window.partitionBy("file_id")))
         .select("*", F.posexplode(subsets).alias("index", "n_lines"))
         .groupBy("file_id", "n_lines")
         .agg(

@@ -24,6 +24,7 @@ MAX_LEVELS_SOLVED_DIRECTLY = 2048
 
 _AUTHORS_PER_MATRIX = 2048
 _MAX_ITERATIONS = 1000
+_NO_PROGRESS = 1e-16
 
 # The share of its variation that the channel must keep for its effect to count as determined by the data.
 _MIN_VARIATION_LEFT = 1e-9
@@ -54,7 +55,10 @@ def fixed_effects_difference(reviews: DataFrame) -> DataFrame:
 
 
 def _solve_directly(groups: DataFrame, games: list[int], bands: list[str]) -> float | None:
-    """Sum the cross products of the demeaned indicators of games, bands, channel and verdict, and solve."""
+    """Sum the cross products of the demeaned indicators, in the order games, bands, channel, verdict, and solve.
+
+    Only that square matrix leaves the tasks, and its size does not depend on the number of reviews or authors.
+    """
     size = len(games) + len(bands) + 2
     band = F.array_position(F.lit(bands), F.col("band")) - 1
     # An author has at most four groups per game and band. With only one, nothing is left after demeaning.
@@ -73,6 +77,7 @@ def _solve_directly(groups: DataFrame, games: list[int], bands: list[str]) -> fl
     products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
     products += np.triu(products, 1).T
 
+    # What the constants leave of the products of channel and verdict. They overlap, hence the pseudo-inverse.
     scale = 1 / np.sqrt(np.maximum(np.diag(products)[:-2], 1))
     constants, mixed = products[:-2, :-2] * np.outer(scale, scale), products[:-2, -2:] * scale[:, None]
     left = products[-2:, -2:] - mixed.T @ np.linalg.pinv(constants, rtol=1e-10, hermitian=True) @ mixed
@@ -87,10 +92,12 @@ def _cross_products(batches: Iterator[pa.RecordBatch], games: np.ndarray, size:
             authors = batch["groups"].slice(start, _AUTHORS_PER_MATRIX)
             author = np.repeat(np.arange(len(authors)), authors.value_lengths())
             game, band, free, rec, n = (field.to_numpy() for field in authors.flatten().flatten())
+            # Each group has four indicators that can be non-zero.
             one = np.ones_like(n)
             columns = np.stack([np.searchsorted(games, game), len(games) + band, one * (size - 2), one * (size - 1)])
             values = np.stack([one, one, free, rec]).astype(float)
 
+            # Demeaning takes each author's squared sum, over their number of reviews, from the raw products.
             np.add.at(total, (columns[:, None], columns[None]), values[:, None] * values[None] * n)
             sums = np.zeros((len(authors), size))
             np.add.at(sums, (author, columns), values * n / np.sqrt(np.bincount(author, n))[author])
@@ -100,7 +107,11 @@ def _cross_products(batches: Iterator[pa.RecordBatch], games: np.ndarray, size:
 
 
 def _solve_iteratively(groups: DataFrame) -> float | None:
-    """Project the constants out of the channel by conjugate gradients. Every vector is a column of ``groups``."""
+    """Project the constants out of the channel by conjugate gradients, with every vector a column of ``groups``.
+
+    ``residual`` is what is left of the channel so far, ``fit`` is what game and band means would explain of that,
+    and ``direction`` is the fit corrected so as not to undo earlier steps. All three are demeaned by author.
+    """
 
     def dot(left: str, right: str) -> Column:
         return F.sum(F.col("n") * F.col(left) * F.col(right))
@@ -119,7 +130,7 @@ def _solve_iteratively(groups: DataFrame) -> float | None:
         left, with_verdict, progress, fit_size, overlap, direction_size = state.agg(*starmap(dot, pairs)).first()
 
         at_start = left if at_start is None else at_start
-        if progress <= 1e-16 * at_start:
+        if progress <= _NO_PROGRESS * at_start:
             return _slope(with_verdict, left, at_start)
         carry, previous_progress = progress / previous_progress, progress
         length = progress / (fit_size + 2 * carry * overlap + carry**2 * direction_size)

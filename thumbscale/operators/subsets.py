@@ -130,18 +130,19 @@ def sign_settling_point(raw: DataFrame, spec: StudySpec = TABLE_SPEC, order: str
     One row, or none without clean rows.
     """
     runs = _runs_of_one_sign(_ranged(raw, order), spec, order)
-    place, sign, final_sign = F.col("place"), F.col("sign"), F.col("final_sign")
-    begins = F.col("changed") | (place == 1)
-    places_without_sign = [F.sum(F.when(sign != each, F.col("length")).otherwise(0)) for each in (-1, 0, 1)]
+    place, sign = F.col("place"), F.col("sign")
+    begins, final_sign = F.col("changed") | (place == 1), F.max_by(sign, place)
+    # The final sign is not known until the end, so the places that differ are counted for all three.
+    places_without = F.array(*(F.sum(F.when(sign != each, F.col("length")).otherwise(0)) for each in (-1, 0, 1)))
     summary = runs.agg(
         F.sum("length").alias("n"),
-        F.max_by(sign, place).alias("final_sign"),
+        final_sign.alias("final_sign"),
         F.max(F.when(begins, place)).alias("settled_place"),
         F.max(F.when(begins, F.col(order))).alias(f"settled_{order}"),
-        F.array(*places_without_sign).alias("n_different"),
+        places_without[final_sign + 1].alias("n_different"),
         F.count_if("changed").alias("n_changes"),
     )
-    return summary.filter(F.col("n") > 0).withColumn("n_different", F.col("n_different")[final_sign + 1])
+    return summary.filter(F.col("n") > 0)
 
 
 def _runs_of_one_sign(ranged: DataFrame, spec: StudySpec, order: str) -> DataFrame:

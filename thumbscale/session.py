@@ -77,7 +77,7 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: smaller for many rows, and later reads can skip columns.
 
     Loops that join need this one. A checkpoint inherits the size estimate of its plan, and estimates that are
-    multiplied in every pass grow until planning itself takes hours.
+    multiplied in every pass grow until planning itself stalls.
     """
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
