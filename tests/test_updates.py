@@ -86,6 +86,10 @@ def test_a_refresh_adds_new_days_and_leaves_stored_ones_alone(spark, tmp_path):
         (date(2021, 1, 4), 2, 1),
     ]
 
+    with_missed_second_day = [*first_day, *third_day, *straggler_and_fourth_day, event(5, 5, 2, 2)]
+    assert refreshed(*with_missed_second_day)[1] == (date(2021, 1, 2), 4, 3)
+    assert refreshed(*with_missed_second_day, event(6, 6, 5, 5))[-1] == (date(2021, 1, 5), 4, 3)
+
 
 def test_carrying_the_rates_forward_equals_counting_them_afresh(spark, awkward_tables, tmp_path):
     export, feed = load(spark, awkward_tables, "raw_reviews"), load(spark, awkward_tables, "review_feed")

@@ -58,7 +58,9 @@ def refresh_daily_rates(export: DataFrame, feed: DataFrame, path: str) -> DataFr
         changes = daily_changes(export, feed)
     folder = table.begin()
     accumulate_days(changes).join(stored, "as_of", "left_anti").write.parquet(f"{folder}/rates")
-    inputs.write.parquet(f"{folder}/inputs")
+    # The sizes vouch for the last day's figures, which they cannot if only days before it were added.
+    vouched = F.when(F.lit(last_day is None or last_day < max(new_days)), F.col("size"))
+    inputs.withColumn("size", vouched).write.parquet(f"{folder}/inputs")
     table.commit(folder)
     return table.appended(DAILY_RATES_SCHEMA, "rates")
 

@@ -25,6 +25,9 @@ _PRIOR_PRECISION = 3.0
 # Held-out loss stops improving well before this many passes; only the coefficients of the rarest levels still move.
 _MAX_PASSES = 30
 
+# Every task of every pass sends back a whole gradient, which is not worth it for fewer examples.
+_MIN_EXAMPLES_PER_TASK = 50_000
+
 # Playtimes from 2**17 minutes (three months of play) on share one level.
 _MAX_DOUBLINGS = 17
 
@@ -62,7 +65,8 @@ class TraitClassifier:
         # One traitless example of each class keeps the fit finite where the data has only one, or none.
         anchors = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
         examples = checkpoint(counted.unionByName(anchors, allowMissingColumns=True))
-        n_rows = examples.agg(F.sum("count")).first()[0]
+        n_examples, n_rows = examples.agg(F.count("*"), F.sum("count")).first()
+        examples = examples.coalesce(1 + n_examples // _MIN_EXAMPLES_PER_TASK)
         hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_N_FEATURES)
         regression = LogisticRegression(
             weightCol="count", regParam=_PRIOR_PRECISION / n_rows, standardization=False, maxIter=_MAX_PASSES
