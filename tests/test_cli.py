@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.builders import deliver, event, write_export
@@ -47,3 +49,8 @@ def test_the_help_explains_every_query(capsys):
         cli.main(["query", "--help"])
     printed = capsys.readouterr().out
     assert all(f"{name}\n      {query.__doc__}" in printed and query.__doc__ for name, query in all_queries().items())
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
