@@ -12,13 +12,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.awkward import BODIES
-from tests.builders import csv_text, record, record_fields, settings, write_export
+from tests.builders import csv_text, frame, record, record_fields, settings, write_export
 from thumbscale import session
 from thumbscale.functions.csv_text import DIALECT
 from thumbscale.plans.inputs import restore_exports
 from thumbscale.sources import csv_files
 from thumbscale.sources.csv_files import READ_MODES, read_csv, scan_csv
-from thumbscale.sources.lines import Lines
+from thumbscale.sources.lines import Lines, file_id
 from thumbscale.sources.records import Records
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -107,6 +107,15 @@ def test_width_is_judged_on_the_whole_record_whatever_is_selected(spark, tmp_pat
     assert table.count() == len(table.select("seq").collect()) == 1
 
 
+def test_only_a_whole_numeric_name_or_folder_is_a_file_id(spark):
+    numbered = {"file:/7.csv": 7, "s3a://bucket/9/-12.csv.gz": -12, "hdfs:///x/file_id=3/part-0.txt": 3}
+    others = ["file:/a/2021.01.csv", "file:/a/2021.02.csv", "file:/7/a.csv", "file:/b7.csv", f"file:/{10**30}.csv"]
+    paths = frame(spark, [(path,) for path in [*numbered, *others]], "path string")
+    found = dict(paths.select("path", file_id("path")).collect())
+    assert numbered.items() <= found.items()
+    assert len({found[path] for path in others if abs(found[path]) > 10**6}) == len(others)
+
+
 def test_extra_fields_can_be_allowed(spark, tmp_path):
     records = [csv_text(record_fields(1)[:-1]), csv_text([*record_fields(2, "long"), "x", "y\nz"])]
     assert bodies(read_csv(spark, write_export(tmp_path / "1.csv", records), allow_extra=True)) == ["long"]

@@ -45,12 +45,12 @@ EXPORT_HEADER = (
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
-_NUMBER_IN_PATH = r"/(?:file_id=(?=-?\d+/[^/]+$)|(?=-?\d+(?:\.[a-zA-Z]\w*)+$))(-?\d+)"
+_NUMBER_IN_FOLDER_OR_NAME = r"^(?:file_id=(?=-?\d+/)|[^/]*+/(?=-?\d+(?:\.[a-zA-Z]\w*)+$))(-?\d+)"
 
 
 def file_id(path: str) -> Column:
     """From a column of paths: 7 for a file called ``7.csv`` or in a folder ``file_id=7``, else a hash of the path."""
-    number = F.regexp_extract(path, _NUMBER_IN_PATH, 1)
+    number = F.regexp_extract(F.substring_index(path, "/", -2), _NUMBER_IN_FOLDER_OR_NAME, 1)
     return F.coalesce(F.nullif(number, F.lit("")).try_cast("long"), F.xxhash64(path)).alias("file_id")
 
 
