@@ -111,7 +111,7 @@ class Lines:
         """The lines of a scan from :func:`read_text`, or of a micro-batch of :func:`with_origin`."""
         _hold_split_size(text.sparkSession)
         df = text.withColumn("line_id", F.monotonically_increasing_id()).select(
-            "file", file_id("path"), F.col("split_start").alias(RANGE), "line_id", "line_text"
+            "file", "path", file_id("path"), F.col("split_start").alias(RANGE), "line_id", "line_text"
         )
         return cls(df, tuple(header), in_order=True)
 
@@ -121,6 +121,13 @@ class Lines:
         df = with_range(table.select(F.col("file_id").alias("file"), "file_id", "line_id", "line_text"), "line_id")
         return cls(df, tuple(header), in_order=False)
 
+    def per_block(self, by: Sequence[Column], *aggregates: Column) -> DataFrame:
+        """Aggregates per block and ``by``, with the ``file_id``. That is read from a path per group, not per line."""
+        if "path" not in self.df.columns:
+            return self.df.groupBy("file", RANGE, "file_id", *by).agg(*aggregates)
+        groups = self.df.groupBy("file", RANGE, "path", *by).agg(*aggregates)
+        return groups.withColumn("file_id", file_id("path")).drop("path")
+
     def with_rows(self, df: DataFrame) -> Lines:
         """The same files reduced to the given rows of ``df``, which may have been through a shuffle."""
         return replace(self, df=df.select(*self.df.columns), in_order=False)

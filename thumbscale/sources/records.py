@@ -49,7 +49,7 @@ class Records:
 
     @classmethod
     def of_lines(cls, lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> Records:
-        blocks = checkpoint(_block_states(lines.df))
+        blocks = checkpoint(_block_states(lines))
         small = fits_broadcast(blocks)
         placed = lines.df.drop("file_id").join(F.broadcast(blocks) if small else blocks, _BLOCK, "left")
 
@@ -119,10 +119,10 @@ def _as_single_blocks(files: DataFrame) -> DataFrame:
     return files.withColumns(states).withColumn("line_text", lines)
 
 
-def _block_states(lines: DataFrame) -> DataFrame:
+def _block_states(lines: Lines) -> DataFrame:
     """One row per block: where it lies in its file, and whether a record is open at its start and at its end."""
-    odd_and_even = lines.groupBy(*_BLOCK, has_odd_quotes("line_text").alias("odd")).agg(
-        F.first("file_id").alias("file_id"),
+    odd_and_even = lines.per_block(
+        [has_odd_quotes("line_text").alias("odd")],
         F.count("*").alias("size"),
         F.sum(F.octet_length("line_text") + 1).alias("bytes"),
         F.min("line_id").alias("first_line"),
