@@ -150,6 +150,9 @@ def test_flattening_changes_only_line_breaks(spark, tmp_path):
     assert found.columns == ["file_id", "key", "text, raw"]
     assert sorted(found.collect()) == sorted(("4", key, re.sub("[\r\n]", " ", body)) for key, body in rows)
 
+    repair.rewrite_splittable(Records.of_files(spark, str(tmp_path / "out")), str(tmp_path / "again"))
+    assert sorted(read_csv(spark, str(tmp_path / "again"), "linewise").collect()) == sorted(found.collect())
+
 
 def salvaged(spark, path, lines, **options):
     path.write_text("\n".join(lines) + "\n")

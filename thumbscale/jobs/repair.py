@@ -97,4 +97,5 @@ def rewrite_splittable(records: Records, output: str) -> None:
     for line_break in "\r\n":
         text = F.replace(text, F.lit(line_break), F.lit(" "))
     well_formed = records.all().filter(records.has_width())
-    write_single_lines(well_formed, F.concat_ws(",", "file_id", text), ["file_id", *records.header], output)
+    origin = [] if "file_id" in records.header else ["file_id"]
+    write_single_lines(well_formed, F.concat_ws(",", *origin, text), [*origin, *records.header], output)

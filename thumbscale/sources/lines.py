@@ -92,8 +92,8 @@ class Lines:
     """Lines of CSV files that share one ``header``, in blocks of consecutive lines that each fit in a task.
 
     ``df`` has ``file``, which tells files apart, the ``file_id`` to report, the block's ``RANGE``, a ``line_id``
-    that orders the lines of a block, and ``line_text``. ``in_order`` says that Spark already hands over each
-    block whole and in order, as it does the splits of a file.
+    that orders the lines of a block, ``line_text`` and, for files, their ``path``. ``in_order`` says that Spark
+    already hands over each block whole and in order, as it does the splits of a file.
     """
 
     df: DataFrame
