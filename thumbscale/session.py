@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +29,28 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("thumbscale").config(map={**SESSION_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("thumbscale").config(map={**SESSION_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
@@ -78,9 +95,12 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
 
     Loops that join need this one. A checkpoint inherits the size estimate of its plan, and estimates that are
     multiplied in every pass grow until planning itself stalls.
+
+    Spark frees the shuffle files of the write as soon as it ends, and not at some later garbage collection.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
