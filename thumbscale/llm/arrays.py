@@ -53,6 +53,19 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def packed_groups(batches: Iterable[pa.RecordBatch], key: str, by: str) -> Iterator[pa.RecordBatch]:
+    """:func:`whole_groups`, in batches that hold one large group or about a slice of column ``by``."""
+    for batch in whole_groups(batches, key):
+        starts = np.flatnonzero(changes(batch[key].to_numpy()))
+        cuts = starts[changes(offsets_of(batch[by])[starts] // SLICE_BYTES)].tolist()
+        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+
+def equal_runs(values: np.ndarray) -> Iterator[slice]:
+    """The maximal runs of equal values."""
+    return (slice(start, end) for start, end in pairwise([*np.flatnonzero(changes(values)).tolist(), len(values)]))
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = pa.array(bounds, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])

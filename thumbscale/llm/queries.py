@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from thumbscale.llm.bpe import Vocabulary, round_trip
 from thumbscale.llm.decontamination import find_contamination
 from thumbscale.llm.html_extraction import extract_main_text
+from thumbscale.llm.kneser_ney import train
 from thumbscale.llm.license_signatures import FAMILY_SIGNATURES, SIGNATURES
 from thumbscale.llm.licenses import scan_licenses
+from thumbscale.llm.near_dedup import Similarity, find_near_duplicates
 from thumbscale.llm.pii import find_pii
+from thumbscale.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from thumbscale.llm.quality_rules import REPEATED_PASSAGES, TOO_SHORT, apply_quality_rules
+from thumbscale.llm.substring_dedup import remove_repeated_words
+from thumbscale.llm.suffix_dedup import remove_repeated_bytes
 from thumbscale.sources.tables import load
 
 _BASE_PII_KINDS = ("email", "ip", "card", "phone")
@@ -27,6 +32,19 @@ def html_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in a repeated run of 35, and a digest of the others."""
+    cut = remove_repeated_words(load(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256("kept_text", "kept_sha256"))
+
+
+def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good. The worst tenth of each language goes."""
+    docs = load(spark, tables_dir, "documents")
+    model = train(trusted_documents(docs, load(spark, tables_dir, "labels")))
+    return classify_by_perplexity(docs, model).select("doc_id", "lang", "perplexity", "max_perplexity", "kept")
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     return round_trip(load(spark, tables_dir, "documents"), Vocabulary.from_file()).select(
@@ -37,6 +55,17 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document lie in a repeated string of 200, in how many runs, and a digest of the others."""
+    return remove_repeated_bytes(load(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        _sha256("kept_bytes", "kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's licence labels. The base columns cover all mentions of the four best-known families."""
     family_rules = [SIGNATURES.index(signature) for signature in FAMILY_SIGNATURES]
@@ -80,6 +109,12 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles, and whether it is the one that stays."""
+    grouped = find_near_duplicates(load(spark, tables_dir, "documents"), Similarity(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def pii_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's personal data as ``kind:start:end``, with counts and a digest of the four base kinds."""
 
