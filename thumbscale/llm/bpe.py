@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from thumbscale.functions.columns import column
 from thumbscale.llm.arrays import binary_array, bounds_of, list_array, offsets_of, slices, struct_array
@@ -37,6 +40,9 @@ _LETTER_TO_BYTE = {letter: byte for byte, letter in _BYTE_TO_LETTER.items()}
 # Values of SentencePiece's model format: two piece types and a model type.
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
 
+# Every character below U+0378 has been assigned for decades.
+_BEYOND_LATIN = re.compile(r"[^\x00-\u0377]+")
+
 # A task forgets the pre-tokens that it has encoded when they take this much memory.
 _MEMO_BYTES = 48 << 20
 _MEMO_ENTRY_BYTES = 160
@@ -96,7 +102,8 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._quick_split = regex.compile(vocabulary.pattern).findall
+        self._careful_split = Split(Regex(vocabulary.pattern), "removed", invert=True).pre_tokenize_str
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
         pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
         tokens = [None] * (int(self._ranks[-1]) + 1)
@@ -120,6 +127,12 @@ class Codec:
         raw, offsets = Bytes(tokens), offsets_of(ids)
         return binary_array(raw.data, raw.bounds[offsets - offsets[0]])
 
+    def _split(self, text: str) -> list[str]:
+        """``regex`` is the faster engine, but takes characters for letters that tokenizer libraries do not know yet."""
+        if all(map(str.isprintable, _BEYOND_LATIN.findall(text))):
+            return self._quick_split(text)
+        return [pre_token for pre_token, _ in self._careful_split(text)]
+
     def _learn(self, pre_tokens: set[str]) -> None:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
