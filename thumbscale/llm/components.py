@@ -19,21 +19,19 @@ _LINKS_AT_ONCE = 1_000_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` in two integer columns of links, with the least node that it can reach as its ``root``.
 
-    In a round, tasks reduce the links that they hold to stars, before and after a shuffle by node, and each link then
-    skips to its root's own root. A node with very many links leaves each task with one, so it crowds no partition.
-    Every round is stored, and a lost executor costs only that round's tasks.
+    In a round, the links are shuffled by node, each task reduces those that it holds to stars, and every link then
+    skips to its root's own root. A node with very many links leaves each task with one, also before the first
+    shuffle, so it crowds no partition. Every round is stored, and a lost executor costs only tasks of that round.
     """
-    links = links.toDF("node", "root")
+    links = links.toDF("node", "root").mapInArrow(_as_stars, _LINKS)
     while True:
-        by_node = links.mapInArrow(_as_stars, _LINKS).repartition("node").sortWithinPartitions("node")
-        stars = scratch_table(by_node.mapInArrow(_nodes_as_stars, _LINKS), "stars")
+        stars = links.repartition("node").sortWithinPartitions("node").mapInArrow(_nodes_as_stars, _LINKS)
         ends = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        roots = ends.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival"))
-        roots = scratch_table(roots, "roots")
-        if roots.filter(F.col("root") != F.col("rival")).count() == 0:
-            return roots.drop("rival")
-        onward = roots.select(F.col("node").alias("via"), "root")
-        links = stars.withColumnRenamed("root", "via").join(onward, "via").select("node", "root")
+        rivals = scratch_table(ends.groupBy("node").agg(F.collect_set("root").alias("roots")), "roots")
+        roots = rivals.select("node", F.array_min("roots").alias("root"))
+        if rivals.filter(F.size("roots") > 1).count() == 0:
+            return roots
+        links = rivals.select("node", F.explode("roots").alias("via")).join(roots.toDF("via", "root"), "via").drop("via")
 
 
 def _nodes_as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
