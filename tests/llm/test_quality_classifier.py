@@ -6,7 +6,8 @@ from dataclasses import replace
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, spaced_words
-from thumbscale.llm.kneser_ney import train, with_perplexity
+from thumbscale.llm.kneser_ney import train
+from thumbscale.llm.perplexity import with_perplexity
 from thumbscale.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from thumbscale.sources.tables import load
 

@@ -1,8 +1,8 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), kept in shards.
 
 All of the training text is counted and nothing is pruned, so the counts are a table and are never broadcast. A shard
-holds the trigrams of some contexts and the bigrams that those back off to. To score a corpus, its trigrams are joined
-with the shards, which send back one partial sum per text. Only the vocabulary, which is bounded, goes to every task.
+holds the trigrams of some contexts and the bigrams that those back off to. Only the vocabulary, which is bounded, goes
+to every task.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,30 +21,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.llm import arrays, ngram_shards
-from thumbscale.llm.frames import shuffle_partitions, text_of, with_findings
-from thumbscale.llm.ngram_shards import DEALT_BYTES, FIRST_WORD, ID_BITS, ID_MASK, UNKNOWN, Lookup
+from thumbscale.llm.frames import shuffle_partitions, text_of
+from thumbscale.llm.ngram_shards import DEALT_BYTES, FIRST_WORD, ID_BITS, ID_MASK, PACKETS, Lookup, packet_rows
 from thumbscale.llm.symbols import Words
 from thumbscale.session import scratch_table
 
 Batches = Iterator[pa.RecordBatch]
 
 VOCABULARY_SIZE = 1_000_000
-PASSES = 4
 
 _SHARD_WORDS = 500_000
 # The discounts of counts 0, 1, 2 and 3 or more where there is too little text to estimate them.
 _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-# Log probabilities are summed as whole multiples of this fraction of a nat, so their order does not matter.
-_UNITS_PER_NAT = 1 << 16
 
-_PACKETS = "shard long, packet binary"
-_BIGRAMS, _TRIGRAMS, _REQUESTS = range(3)
+BIGRAMS, TRIGRAMS = 2, 3
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` are the packets of each ``shard``. ``lexicon`` holds the word hashes, their spread over shards, and
-    the number of shards. Shards that are asked most often are scored in several ``replicas``.
+    """``counts`` are each ``shard``'s packets, whose ``kind`` is their order.
+
+    ``lexicon`` holds the word hashes, their spread over shards, and the number of shards. Shards that are asked most
+    often are scored in several ``replicas``.
     """
 
     counts: DataFrame
@@ -72,37 +70,25 @@ def train(trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, text_col:
     spread = np.clip(np.ceil(2 * n_shards * (frequencies / n_words)), 1, n_shards).astype(np.int32)
     lexicon = spark.sparkContext.broadcast((hashes, spread, n_shards))
 
-    trigrams = _totals(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), _PACKETS), "trigrams")
+    trigrams = _totals(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), PACKETS), "trigrams")
     # Below the highest order, an n-gram counts the different words that precede it.
-    bigrams = _totals(trigrams.mapInArrow(partial(_count_bigram_types, n_shards=n_shards), _PACKETS), "bigrams")
-    preceded = bigrams.mapInArrow(_count_word_types, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    bigrams = _totals(trigrams.mapInArrow(partial(_count_bigram_types, n_shards=n_shards), PACKETS), "bigrams")
+    ids, n_before = bigrams.mapInArrow(_count_word_types, "id long, n long").groupBy("id").sum("n").toArrow().columns
     word_counts = np.zeros(len(frequencies), np.int64)
-    word_counts[preceded["id"].to_numpy()] = preceded["n"].to_numpy()
+    word_counts[ids.to_numpy()] = n_before.to_numpy()
 
-    placed = scratch_table(bigrams.mapInArrow(partial(_place_bigrams, lexicon=lexicon), _PACKETS), "placed-bigrams")
+    placed = scratch_table(bigrams.mapInArrow(partial(_place_bigrams, lexicon=lexicon), PACKETS), "placed-bigrams")
     load = F.floor(F.col("total") / max(n_words / n_shards, 1))
     return LanguageModel(
-        counts=placed.withColumn("kind", F.lit(_BIGRAMS)).union(trigrams.select("shard", "packet", F.lit(_TRIGRAMS))),
+        counts=placed.withColumn("kind", F.lit(BIGRAMS)).union(trigrams.select("shard", "packet", F.lit(TRIGRAMS))),
         lexicon=lexicon,
         unigrams=spark.sparkContext.broadcast(_unigram_probabilities(word_counts)),
-        discounts={_BIGRAMS: _discounts_of(bigrams), _TRIGRAMS: _discounts_of(trigrams)},
+        discounts={BIGRAMS: _discounts_of(bigrams), TRIGRAMS: _discounts_of(trigrams)},
         n_unknown_types=n_unknown_types,
         replicas=dict(trigrams.filter(load > 1).select("shard", load).collect()),
     )
 
 
-def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES, text_col: str = "text") -> DataFrame:
-    """Add each text's ``perplexity`` per word, the end of the text included; it is null for a text without words.
-
-    The corpus is scored in ``passes`` parts, one after the other. More of them need less shuffle space at a time but
-    scan the input more often, and give the same result.
-    """
-    text_hash = F.xxhash64(text_of(text_col))
-    texts = docs.select(text_hash.alias("text_hash"), text_of(text_col).alias("text"))
-    parts = [_perplexities(texts.filter(F.pmod("text_hash", F.lit(passes)) == part), model) for part in range(passes)]
-    return with_findings(docs, text_hash, reduce(DataFrame.union, parts))
-
-
 def discounts(count_of_counts: list[int]) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and more, given how many n-grams have the counts 1 to 4."""
     n = [0, *count_of_counts]
@@ -129,7 +115,7 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, in
 
 def _totals(packets: DataFrame, purpose: str) -> DataFrame:
     by_shard = packets.repartition("shard").sortWithinPartitions("shard")
-    return scratch_table(by_shard.mapInArrow(_sum_shards, f"{_PACKETS}, total long, spectrum array<long>"), purpose)
+    return scratch_table(by_shard.mapInArrow(_sum_shards, f"{PACKETS}, total long, spectrum array<long>"), purpose)
 
 
 def _discounts_of(totals: DataFrame) -> np.ndarray:
@@ -142,25 +128,11 @@ def _spectrum(counts: np.ndarray) -> list[int]:
 
 def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
     ids, seen = np.arange(len(counts)), counts > 0
-    level = _Level(ids[seen], counts[seen], discounts(_spectrum(counts)))
+    level = Level(ids[seen], counts[seen], discounts(_spectrum(counts)))
     return level.interpolate(ids, np.full(len(counts), 1 / len(counts)))
 
 
-def _perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    lexicon, replicas, n_shards = model.lexicon, model.replicas, model.lexicon.value[2]
-    schema = f"{_PACKETS}, kind int, texts array<long>"
-    requests = texts.mapInArrow(partial(_request, lexicon=lexicon, replicas=replicas), schema)
-    copies = F.map_from_arrays(F.lit(list(replicas)), F.lit(list(replicas.values()))).cast("map<long, long>")
-    n_copies = F.coalesce(F.try_element_at(copies, "shard"), F.lit(1))
-    counts = model.counts.withColumn("shard", F.explode(F.sequence("shard", n_copies * n_shards - 1, F.lit(n_shards))))
-
-    met = counts.unionByName(requests, allowMissingColumns=True).repartition("shard").sortWithinPartitions("shard", "kind")
-    answer = partial(_answer, unigrams=model.unigrams, discounts=model.discounts, n_unknown=model.n_unknown_types)
-    sums = met.mapInArrow(answer, "text_hash long, units long, n long").groupBy("text_hash")
-    return scratch_table(sums.agg(F.exp(F.sum("units") / F.sum("n") / _UNITS_PER_NAT).alias("perplexity")), "perplexity")
-
-
-class _Level:
+class Level:
     """The sorted n-grams of one order, with all n-grams of each of their contexts."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
@@ -176,10 +148,6 @@ class _Level:
         return self._own[self._gram(keys)] + self._backoff[self._context(keys >> ID_BITS)] * lower_order
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
-    return (row for batch in arrays.sliced(batches, "packet") for row in batch.to_pylist())
-
-
 def _count_words(batches: Batches) -> Batches:
     for batch in arrays.sliced(batches, "text", DEALT_BYTES):
         words, counts = np.unique(Words(batch["text"]).hashes(), return_counts=True)
@@ -195,74 +163,29 @@ def _count_trigrams(batches: Batches, lexicon: Broadcast) -> Batches:
 
 
 def _sum_shards(batches: Batches) -> Batches:
-    for shard, rows in groupby(_rows(batches), itemgetter("shard")):
+    for shard, rows in groupby(packet_rows(batches), itemgetter("shard")):
         keys, counts = ngram_shards.summed(row["packet"] for row in rows)
-        packet = ngram_shards.pack(keys, counts)
-        yield pa.record_batch({"shard": [shard], "packet": [packet], "total": [counts.sum()], "spectrum": [_spectrum(counts)]})
+        row = {"shard": shard, "packet": ngram_shards.pack_grams(keys, counts)}
+        yield pa.RecordBatch.from_pylist([row | {"total": counts.sum(), "spectrum": _spectrum(counts)}])
 
 
 def _count_bigram_types(batches: Batches, n_shards: int) -> Batches:
-    for row in _rows(batches):
-        trigrams, _ = ngram_shards.unpack(row["packet"])
+    for row in packet_rows(batches):
+        trigrams, _ = ngram_shards.unpack_grams(row["packet"])
         keys, counts = np.unique(ngram_shards.bigram_keys(trigrams), return_counts=True)
         yield from ngram_shards.count_packets(ngram_shards.even_shards(keys, n_shards), keys, counts)
 
 
 def _count_word_types(batches: Batches) -> Batches:
-    for row in _rows(batches):
-        bigrams, _ = ngram_shards.unpack(row["packet"])
+    for row in packet_rows(batches):
+        bigrams, _ = ngram_shards.unpack_grams(row["packet"])
         ids, counts = np.unique(bigrams & ID_MASK, return_counts=True)
         yield pa.record_batch({"id": ids, "n": counts})
 
 
 def _place_bigrams(batches: Batches, lexicon: Broadcast) -> Batches:
     _, spread, n_shards = lexicon.value
-    for row in _rows(batches):
-        keys, counts = ngram_shards.unpack(row["packet"])
+    for row in packet_rows(batches):
+        keys, counts = ngram_shards.unpack_grams(row["packet"])
         which, shards = ngram_shards.bigram_shards(keys, spread, n_shards)
         yield from ngram_shards.count_packets(shards, keys[which], counts[which])
-
-
-def _request(batches: Batches, lexicon: Broadcast, replicas: dict[int, int]) -> Batches:
-    """Per shard, the ``texts`` that need it, and a packet of their trigrams: how often, and where a new text starts."""
-    hashes, spread, n_shards = lexicon.value
-    vocabulary, n_copies = Lookup(hashes), np.ones(n_shards, np.int64)
-    n_copies[list(replicas)] = list(replicas.values())
-    for batch in arrays.sliced(batches, "text", DEALT_BYTES):
-        keys, text = ngram_shards.trigrams(batch["text"], vocabulary)
-        for rows in arrays.equal_runs(text):
-            keys[rows].sort()
-        starts = np.flatnonzero(arrays.changes(keys) | arrays.changes(text))
-        keys, counts, text = keys[starts], np.diff(starts, append=len(keys)), batch["text_hash"].to_numpy()[text[starts]]
-        shards = ngram_shards.context_shards(keys, spread, n_shards)
-        shards += n_shards * ((text >> 32) % n_copies[shards])
-        order = np.argsort(shards, kind="stable")
-        for rows in (order[run] for run in arrays.equal_runs(shards[order])):
-            opens = arrays.changes(text[rows])
-            yield pa.record_batch(
-                {
-                    "shard": shards[rows[:1]],
-                    "packet": [ngram_shards.pack(keys[rows], counts[rows], opens.astype(np.int64))],
-                    "kind": pa.array([_REQUESTS], pa.int32()),
-                    "texts": [text[rows[opens]]],
-                }
-            )
-
-
-def _answer(batches: Batches, unigrams: Broadcast, discounts: dict[int, np.ndarray], n_unknown: int) -> Batches:
-    """Each shard's counts arrive first and are loaded. Its requests then stream past them."""
-    unseen = _Level(*ngram_shards.summed([]), discounts[_TRIGRAMS])
-    for _, of_shard in groupby(_rows(batches), itemgetter("shard")):
-        levels = {_BIGRAMS: unseen, _TRIGRAMS: unseen}
-        for kind, rows in groupby(of_shard, itemgetter("kind")):
-            if kind != _REQUESTS:
-                levels[kind] = _Level(*ngram_shards.summed(row["packet"] for row in rows), discounts[kind])
-                continue
-            for row in rows:
-                keys, counts, opens = ngram_shards.unpack(row["packet"])
-                words, starts = keys & ID_MASK, np.flatnonzero(opens)
-                p = levels[_BIGRAMS].interpolate(ngram_shards.bigram_keys(keys), unigrams.value[words])
-                p = levels[_TRIGRAMS].interpolate(keys, p) / np.where(words == UNKNOWN, n_unknown + 1, 1)
-                units = np.rint(-np.log(p) * _UNITS_PER_NAT).astype(np.int64) * counts
-                sums = {"units": np.add.reduceat(units, starts), "n": np.add.reduceat(counts, starts)}
-                yield pa.record_batch({"text_hash": row["texts"], **sums})

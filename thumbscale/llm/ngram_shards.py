@@ -18,6 +18,8 @@ ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 
+PACKETS = "shard long, packet binary"
+
 # Text is dealt out in slices of this size; the larger they are, the better their packets compress.
 DEALT_BYTES = 4 << 20
 
@@ -76,13 +78,12 @@ def _hash(values: np.ndarray) -> np.ndarray:
     return (arrays.mix(values) >> np.uint64(1)).view(np.int64)
 
 
-def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    """Keys and integer columns as one packet. Each byte of each column is compressed apart, as their entropies differ."""
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of natural numbers as a packet. Each byte of a column is compressed apart, as their entropies differ."""
     sink = pa.BufferOutputStream()
     with pa.CompressedOutputStream(sink, "zstd") as stream:
-        columns = (*word_ids(keys), *columns)
         widths = [(int(values.max()).bit_length() + 7) // 8 for values in columns]
-        stream.write(len(keys).to_bytes(8, "little") + bytes([len(widths), *widths]))
+        stream.write(len(columns[0]).to_bytes(8, "little") + bytes([len(widths), *widths]))
         for values, width in zip(columns, widths, strict=True):
             for byte in range(width):
                 stream.write((values >> 8 * byte).astype(np.uint8))
@@ -98,23 +99,38 @@ def unpack(packet: bytes) -> list[np.ndarray]:
             columns.append(np.zeros(length, np.int64))
             for byte in range(width):
                 columns[-1] |= np.frombuffer(stream.read(length), np.uint8).astype(np.int64) << 8 * byte
-    return [keys_of(*columns[:3]), *columns[3:]]
+    return columns
+
+
+def pack_grams(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    return pack(*word_ids(keys), *columns)
+
+
+def unpack_grams(packet: bytes) -> list[np.ndarray]:
+    u, v, w, *columns = unpack(packet)
+    return [keys_of(u, v, w), *columns]
+
+
+def packet_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in arrays.sliced(batches, "packet") for row in batch.to_pylist())
+
+
+def rows_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    return ((int(shards[order[run.start]]), order[run]) for run in arrays.equal_runs(shards[order]))
 
 
 def count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row of ``shard`` and ``packet`` for each shard that gets any counts."""
-    order = np.argsort(shards, kind="stable")
-    groups = [order[rows] for rows in arrays.equal_runs(shards[order])]
-    if groups:
-        packets = [pack(keys[rows], counts[rows]) for rows in groups]
-        yield pa.record_batch({"shard": [shards[rows[0]] for rows in groups], "packet": packets})
+    for shard, rows in rows_by_shard(shards):
+        yield pa.record_batch({"shard": [shard], "packet": [pack_grams(keys[rows], counts[rows])]})
 
 
 def summed(packets: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of packets of counts, in order, and their totals. Memory follows the distinct keys."""
     held, n_new = [[np.empty(0, np.int64)] * 2], 0
     for packet in packets:
-        held.append(unpack(packet))
+        held.append(unpack_grams(packet))
         n_new += len(held[-1][0])
         if n_new > max(len(held[0][0]), 1_000_000):
             held, n_new = [_merged(held)], 0

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import column
 from thumbscale.llm.frames import unused_name
-from thumbscale.llm.kneser_ney import PASSES, LanguageModel, with_perplexity
+from thumbscale.llm.kneser_ney import LanguageModel
+from thumbscale.llm.perplexity import PASSES, with_perplexity
 from thumbscale.operators.lookup import with_group_values
 from thumbscale.session import broadcast_if_small, scratch_table
 
