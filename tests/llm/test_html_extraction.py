@@ -19,6 +19,7 @@ FURNITURE = f"""
     <section id="comments"><article><p>{NOISE}</p><p>{NOISE}</p></article></section><form><p>{NOISE}</p></form>
     <div style="display: none">{NOISE}</div><script>var p = "<p>{NOISE}</p>";</script><footer>{NOISE}</footer>
 """
+SOUP = [*re.findall("<[^>]*>", FURNITURE), "<td>", "<main>", "<", "&", FIRST, "x"]
 
 
 @pytest.mark.parametrize(
@@ -44,6 +45,13 @@ def test_the_article_is_found_in_many_layouts(article):
     )
 
 
+def test_a_short_article_beats_notices_and_comments_that_have_no_telling_names():
+    notice = "<div class=q1>This site stores small files, as most sites do. Please agree.</div>"
+    comments = "<div class=q3>" + "<div><p>Lovely story, thank you for writing it.</p></div>" * 3 + "</div>"
+    page = f"{notice}<div class=q2><h1>Title</h1>{BODY}</div>{comments}<p>Made by Example Ltd, all year round.</p>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = """<p title="a > b">A&amp;amp;B &lt;p&gt; &#233;&#x1F600;\n\t un<b>bro</b>ken <a href="/">link</a>, 1 < 2
         <!-- <p>no</p> --> </p><p> </p><p>Of."""
@@ -65,7 +73,7 @@ def test_very_deep_and_very_long_pages(unit):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", FURNITURE), "<td>", "<main>", "<", "&", FIRST, "x"])).map("".join))
+@given(st.lists(st.sampled_from(SOUP)).map("".join))
 def test_any_soup_gives_trimmed_lines(page):
     assert all(line and line == " ".join(line.split()) for line in main_text(page).splitlines())
 

@@ -44,7 +44,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The share of a paragraph's points that its container and the containers above it receive.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_FACTOR = 2
-_SIBLING_SHARE = 0.2
+_TITLE_POINTS = 3
+# The share of the best container that an unlike sibling needs: in a common wrapper, and at the top of the page.
+_SIBLING_SHARE, _TOP_LEVEL_SHARE = 0.2, 0.6
 _FULL_PARAGRAPH_CHARS = 25
 _MAX_LINK_DENSITY = 0.5
 
@@ -85,6 +87,8 @@ class _Node:
     in_header: bool = False
     in_link: bool = False
     article_like: bool = False
+    # Totals over the node and all below it. ``titled`` says whether that includes an <h1>.
+    titled: bool = False
     chars: int = 0
     link_chars: int = 0
     n_links: int = 0
@@ -200,6 +204,8 @@ def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
         block.owner.link_chars += block.link_chars
         commas = sum(map(block.text.count, ",，、،"))
         points = min(length / _FULL_PARAGRAPH_CHARS, 1) ** 2 * (1 + commas) + length / 100
+        points += _TITLE_POINTS * (block.owner.element.tag == "h1")
+        block.owner.titled = block.owner.element.tag == "h1"
         container = block.owner.container
         for share in _SHARES:
             container.points += share * points
@@ -207,6 +213,7 @@ def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
                 break
             container = container.parent.container
     for node in reversed(nodes[1:]):
+        node.parent.titled |= node.titled
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
         node.parent.n_links += node.n_links
@@ -249,15 +256,20 @@ def _is_link_list(node: _Node) -> bool:
 
 def _belongs(sibling: _Node, best: _Node, before: bool) -> bool:
     element, tag = sibling.element, sibling.element.tag
+    if before and best.titled:
+        return False
     if tag in HEADINGS or sibling.in_header:
-        return before if _marks_article(best.element) else True
+        return before or not _marks_article(best.element)
     if sibling.link_density() > _MAX_LINK_DENSITY / 2:
         return False
     alike = tag == best.element.tag and element.attributes.get("class") == best.element.attributes.get("class")
-    if _marks_article(best.element) and not (alike or sibling.article_like or sibling.marked):
+    if _marks_article(best.element) and not (alike or sibling.article_like):
         return False
-    if tag in _PARAGRAPH_TAGS:
-        return sibling.chars >= _FULL_PARAGRAPH_CHARS or sibling.parent.article_like
+    at_top = sibling.parent.parent is None
+    if tag in _PARAGRAPH_TAGS and not (at_top and best.titled):
+        return sibling.chars >= _FULL_PARAGRAPH_CHARS or not at_top
     if alike and (tag == "section" or "class" in element.attributes) and tag != "article":
         return True
+    if at_top:
+        return sibling.points >= _TOP_LEVEL_SHARE * best.points
     return max(sibling.points / best.points, sibling.chars / best.chars) >= _SIBLING_SHARE
