@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from thumbscale.plans.common_sql import REVIEWS
 
-TABLES = ("raw_reviews", "export_lines", "review_feed", "study_counts", "games", "lineitem")
+TABLES = ("raw_reviews", "export_lines", "review_feed", "study_counts", "games", "lineitem", "documents", "benchmark")
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
