@@ -9,11 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "É é ß İ     \x00 \U0001f600 字", "a " * 300, "ab" * 400]
+from tests import builders
+
+ODD_TEXTS = [None, "", " \t\r\n", "one", "É é ß İ \xa0 \u2028 \x00 \U0001f600 字", "a " * 300, "ab" * 400]
 
 
 def frame(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
-    return spark.createDataFrame([(at, text, "en") for at, text in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = [(at, text, "en") for at, text in enumerate(texts)]
+    return builders.frame(spark, rows, "doc_id long, text string, lang string")
 
 
 def by_id(result: DataFrame) -> list[Row]:
@@ -35,7 +38,8 @@ def plain_words(text: str | None) -> list[str]:
 def prose(rng: random.Random, n_words: int) -> str:
     """Invented words between English stop words."""
     syllables = "ka lo mi ré su ta ven dor pil an".split()
-    words = ("".join(rng.choices(syllables, k=3)) if at % 3 else rng.choice(["the", "of", "and"]) for at in range(n_words))
+    stop_words = ["the", "of", "and"]
+    words = ("".join(rng.choices(syllables, k=3)) if at % 3 else rng.choice(stop_words) for at in range(n_words))
     return " ".join(words)
 
 
@@ -55,7 +59,8 @@ def corpus_with_repeats(seed: int, passage_words: int) -> list[str | None]:
     for _ in range(25):
         start = rng.randrange(passage_words)
         cut = passage[start : start + passage_words + rng.randint(-4, 6)]
-        texts.append(rng.choice([" ", "\n", " \t"]).join([prose(rng, rng.randrange(50)), *cut, prose(rng, rng.randrange(50))]))
+        space = rng.choice([" ", "\n", " \t"])
+        texts.append(space.join([prose(rng, rng.randrange(50)), *cut, prose(rng, rng.randrange(50))]))
     line = prose(rng, passage_words + 5)
     texts += [f"{line}\n{prose(rng, 9)}\n{line}", "x y z " * 900, *(prose(rng, 80) for _ in range(5))]
     texts += [" ".join(rng.choices("ab", k=rng.randrange(80))) for _ in range(20)]

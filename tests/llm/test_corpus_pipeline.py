@@ -51,7 +51,8 @@ def test_an_empty_corpus_gives_no_rows(spark, folder):
     assert corpus_pipeline.run(spark, folder).collect() == []
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [0, 2, 3, 3, 3], strict=True)))
-def test_any_stage_takes_rows_of_nulls(spark, folder, stage, n_rows):
+@pytest.mark.parametrize(("number", "n_rows"), list(enumerate([0, 2, 3, 3, 3])))
+def test_any_stage_takes_rows_of_nulls(spark, folder, number, n_rows):
+    _, stage = corpus_pipeline.STAGES[number]
     rows = [(None,) * 8, (None,) * 8, (1, "", *(None,) * 6)]
     assert len(stage(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()) == n_rows

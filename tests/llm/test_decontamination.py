@@ -31,7 +31,8 @@ def test_equals_brute_force_with_and_without_broadcast(spark, short_items):
     for _ in range(60):
         words = (rng.choice(items)[1] or "").split()
         cut = rng.choice([" ", ", ", "-\n"]).join(words[rng.randrange(3) :][: rng.randint(8, 14)])
-        texts.append(f"{prose(rng, rng.randrange(12))} {rng.choice([cut, cut.title(), cut.upper()])} {prose(rng, rng.randrange(12))}")
+        recased = rng.choice([cut, cut.title(), cut.upper()])
+        texts.append(f"{prose(rng, rng.randrange(12))} {recased} {prose(rng, rng.randrange(12))}")
 
     docs, benchmark = frame(spark, texts), spark.createDataFrame(items, "item_id long, text string")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1 if short_items else "10m"}):

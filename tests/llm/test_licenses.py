@@ -32,7 +32,8 @@ def brute_force(text, signatures):
     words = {each: set(range(*each[:2])) for each in found}
 
     def suppresses(other, own):
-        return words[other] > words[own] or (other[2] < own[2] and words[other] & words[own] and not words[other] < words[own])
+        theirs, ours = words[other], words[own]
+        return theirs > ours or (other[2] < own[2] and theirs & ours and not theirs < ours)
 
     return [(*own, any(suppresses(other, own) for other in found)) for own in sorted(found)]
 

@@ -34,7 +34,8 @@ def test_equals_comparing_all_pairs(spark, similarity):
         chain.append(edited(rng, chain[-1], 1))
     # Most of the cloud lies close to the threshold, on either side, where stars alone lose links.
     texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(150)] + chain + ODD_TEXTS * 2
-    texts += ["One Two", "one\ttwo", "one two three", "É", "é", *[prose(rng, 60)] * 30, *(prose(rng, 50) for _ in range(9))]
+    texts += ["One Two", "one\ttwo", "one two three", "É", "é"]
+    texts += [prose(rng, 60)] * 30 + [prose(rng, 50) for _ in range(9)]
     rng.shuffle(texts)
 
     sets = [shingles(text, similarity.shingle_words) for text in texts]

@@ -22,11 +22,12 @@ _RNG = random.Random(7)
 TWICE = f"{prose(_RNG, 57)} MIT License me@example.org"
 LONG = f"{prose(_RNG, 100_000)} MIT License me@example.org"
 ROWS = [(1, None, None), (2, "", "en"), (None, TWICE, "en"), (None, TWICE, "en"), (2, LONG, None)]
-CLASHING = "row_key key result RESULT_ marks language size words text_hash row node kept n_words score perplexity".split()
+CLASHING = "row_key key result RESULT_ marks language size words text_hash row kept n_words score perplexity".split()
 
 
 def decontaminate(docs):
-    return find_contamination(docs, docs.sparkSession.createDataFrame([(1, "mit license")], "item_id long, text string"))
+    benchmark = docs.sparkSession.createDataFrame([(1, "mit license")], "item_id long, text string")
+    return find_contamination(docs, benchmark)
 
 
 # Each operator, one of its results, and what that is for a null or empty text, the repeated row and the long text.

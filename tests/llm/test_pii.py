@@ -32,7 +32,8 @@ def test_the_linear_scans_equal_the_plain_patterns(text):
         for match in re.finditer(pattern, text)
         if is_valid(match[0], re.sub(r"\D", "", match[0]))
     ]
-    found = [(span["kind"], span["start"], span["end"]) for span in find_spans(text) if span["kind"] in PLAIN_DEFINITIONS]
+    spans = (span for span in find_spans(text) if span["kind"] in PLAIN_DEFINITIONS)
+    found = [(span["kind"], span["start"], span["end"]) for span in spans]
     assert found == sorted(expected, key=lambda span: span[1])
 
 
@@ -66,7 +67,8 @@ def test_long_runs_take_no_quadratic_time(unit):
 
 
 def test_offsets_count_code_points_and_masking_leaves_the_rest(spark):
-    docs = frame(spark, ["\U0001f600 é me@example.org!", "+378282246310005 or 192.0.2.1@example.org", "clean 12", "", None])
+    overlapping = "+378282246310005 or 192.0.2.1@example.org"
+    docs = frame(spark, ["\U0001f600 é me@example.org!", overlapping, "clean 12", "", None])
     assert [tuple(span)[:3] for span in by_id(find_pii(docs))[0].pii_spans] == [("email", 4, 18)]
     masked = [row.text for row in by_id(redact_pii(docs))]
     assert masked == ["\U0001f600 é [EMAIL]!", "[PHONE] or [EMAIL]", "clean 12", "", None]

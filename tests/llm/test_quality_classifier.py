@@ -44,7 +44,8 @@ class TextbookModel:
         lower, count = self.probability(gram[1:]), self.counts[len(gram)][gram]
         if not self.totals[gram[:-1]]:
             return lower
-        return (count - self.discounts[len(gram)][min(count, 3)] + self.spare[gram[:-1]] * lower) / self.totals[gram[:-1]]
+        discounted = count - self.discounts[len(gram)][min(count, 3)]
+        return (discounted + self.spare[gram[:-1]] * lower) / self.totals[gram[:-1]]
 
     def perplexity(self, text):
         grams = self.trigrams(text)

@@ -19,7 +19,8 @@ def test_merged_transforms_give_the_sorted_suffixes_and_their_common_prefixes(sh
     transformed = [bwt.transform(np.frombuffer(text.encode(), np.uint8)) for text in joined]
     interleave, common = bwt.merge([transform for transform, _ in transformed], depth)
 
-    rows = [text[at:].split("\0")[0][:depth] for text, (_, starts) in zip(joined, transformed, strict=True) for at in starts]
+    suffixes = [text[at:] for text, (_, starts) in zip(joined, transformed, strict=True) for at in starts]
+    rows = [suffix.split("\0")[0][:depth] for suffix in suffixes]
     merged = [rows[row] for row in interleave]
     assert merged == sorted(rows)
     assert common.tolist() == [len(os.path.commonprefix(merged[at : at + 2])) for at in range(len(merged) - 1)]
@@ -40,4 +41,4 @@ def test_overlaps_count_and_a_repeat_may_end_inside_a_character(spark):
     shared = "".join(f"{number:04}" for number in range(50))
     rows = by_id(remove_repeated_bytes(frame(spark, ["a" * 200, "b" * 201, shared + "é", shared + "è"])))
     assert [row.n_removed for row in rows] == [0, 201, 201, 201]
-    assert (rows[2].kept_bytes, rows[2].kept_text) == (b"\xa9", "�")
+    assert (rows[2].kept_bytes, rows[2].kept_text) == (b"\xa9", "\ufffd")

@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = rivals.select("node", F.array_min("roots").alias("root"))
         if rivals.filter(F.size("roots") > 1).count() == 0:
             return roots
-        links = rivals.select("node", F.explode("roots").alias("via")).join(roots.toDF("via", "root"), "via").drop("via")
+        links = rivals.select("node", F.explode("roots").alias("via"))
+        links = links.join(roots.toDF("via", "root"), "via").drop("via")
 
 
 def _nodes_as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

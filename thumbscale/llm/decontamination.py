@@ -112,7 +112,8 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
 
     def windows_of(words: Column) -> Column:
         count = F.when(F.size(words) > 0, F.greatest(F.size(words) - window + 1, F.lit(1)))
-        return F.array_distinct(F.transform(indices(count), lambda at: F.array_join(F.slice(words, at + 1, window), " ")))
+        passages = F.transform(indices(count), lambda at: F.array_join(F.slice(words, at + 1, window), " "))
+        return F.array_distinct(passages)
 
     passages = benchmark.select(
         column("item_id").cast("string").alias("item_id"),

@@ -93,7 +93,8 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     """Each distinct row key with its ``n_shingles`` and the id and key of its component's ``leader``."""
     key, own_id = row_key(id_col, text_col).alias(ROW_KEY), column(id_col)
     rows = docs.select(
-        F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), key).alias("row"), text_of(text_col).alias("text")
+        F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), key).alias("row"),
+        text_of(text_col).alias("text"),
     )
     schema = f"row {rows.schema['row'].dataType.simpleString()}, digest binary, n_shingles long, buckets array<long>"
     sketches = scratch_table(rows.mapInArrow(partial(_sketch, similarity=similarity), schema), "sketches")
@@ -215,15 +216,18 @@ def _propose(batches: Batches, similarity: Similarity, quota: int) -> Batches:
         proposals = [
             {"node": partner, "centre": centre, "has_more": len(partners) > quota}
             for rows in arrays.equal_runs(columns["tile"])
-            for centre, partners in _possible_partners({name: values[rows] for name, values in columns.items()}, similarity)
+            for centre, partners in _possible_partners(columns, rows, similarity)
             for partner in partners[:quota].tolist()
         ]
         if proposals:
             yield pa.RecordBatch.from_pylist(proposals)
 
 
-def _possible_partners(tile: dict[str, np.ndarray], similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+def _possible_partners(
+    columns: dict[str, np.ndarray], rows: slice, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each centre of a tile, the members of other components that could be linked with it, closest first."""
+    tile = {name: values[rows] for name, values in columns.items()}
     node, root, size, parity = tile["node"], tile["root"], tile["n_shingles"], tile["parity"]
     lengths = np.array([len(sketch) // 8 for sketch in parity])
     by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -235,7 +239,8 @@ def _possible_partners(tile: dict[str, np.ndarray], similarity: Similarity) -> I
             sketches = np.array([minhash.folded(sketch, n_words) for sketch in parity[members]], np.uint64)
             by_length[n_words] = members, sketches.reshape(-1, n_words)
         members, sketches = by_length[n_words]
-        differing_bits = np.bitwise_count(sketches ^ minhash.folded(parity[centre], n_words)).sum(axis=1, dtype=np.int64)
+        own_sketch = minhash.folded(parity[centre], n_words)
+        differing_bits = np.bitwise_count(sketches ^ own_sketch).sum(axis=1, dtype=np.int64)
         n_different = np.maximum(differing_bits, np.abs(size[members] - size[centre]))
         # Two members that are both centres need only meet once.
         is_new = (root[members] != root[centre]) & (~tile["outside"][members] | (node[members] < node[centre]))

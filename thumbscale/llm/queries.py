@@ -56,7 +56,7 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many bytes of every document lie in a repeated string of 200, in how many runs, and a digest of the others."""
+    """How many bytes of every document lie in a repeated string of 200, in how many runs, and a digest of the rest."""
     return remove_repeated_bytes(load(spark, tables_dir, "documents")).select(
         "doc_id",
         "n_bytes",

@@ -55,7 +55,9 @@ class RepeatSearch:
             raise ValueError("an anchor must have at least one symbol, and no more than a repeat")
 
 
-def remove_repeats(docs: DataFrame, search: RepeatSearch, id_col: str, text_col: str, names: tuple[str, str]) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, search: RepeatSearch, id_col: str, text_col: str, names: tuple[str, str]
+) -> DataFrame:
     """Add each text's number of symbols, ``n_removed``, ``removed_spans`` and the bytes that are left.
 
     ``names`` are those of the first and the last of these columns.
