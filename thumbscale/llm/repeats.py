@@ -184,17 +184,22 @@ def _match_homes(batches: Batches, search: RepeatSearch) -> Batches:
 
 
 def _hash_windows(batches: Batches, search: RepeatSearch) -> Batches:
+    """Equal windows are added up here already: a periodic passage has thousands of windows but few different ones."""
     for batch in arrays.sliced(batches, "passage"):
         symbols = search.symbols(batch["passage"])
         hashes, n_windows = symbols.hashes(), window_counts(symbols.bounds, search.length)
         windows, row = arrays.ranges(symbols.bounds[:-1], n_windows), np.repeat(np.arange(len(batch)), n_windows)
+        high, low = (arrays.window_hashes(each, search.length)[windows] for each in (hashes, arrays.mix(hashes)))
+        order = np.argsort(high)
+        starts = np.flatnonzero(arrays.changes(high[order]) | arrays.changes(low[order]))
+        first = order[starts]
         yield pa.record_batch(
             {
-                "high": arrays.window_hashes(hashes, search.length)[windows].view(np.int64),
-                "low": arrays.window_hashes(arrays.mix(hashes), search.length)[windows].view(np.int64),
-                "n": batch["n"].take(row),
-                ROW_KEY: batch[ROW_KEY].take(row),
-                "start": arrays.ranges(batch["start"].to_numpy(), n_windows),
+                "high": high[first].view(np.int64),
+                "low": low[first].view(np.int64),
+                "n": np.add.reduceat(batch["n"].to_numpy()[row[order]], starts),
+                ROW_KEY: batch[ROW_KEY].take(row[first]),
+                "start": arrays.ranges(batch["start"].to_numpy(), n_windows)[first],
             }
         )
 
