@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import clean_reviews, frame, review
 from tests.comparison import assert_same_rows, clean_reviews_in_pandas, connect
+from thumbscale import session
 from thumbscale.models import fixed_effects, predictive, raking
 from thumbscale.models.bands import learn_bands
-from thumbscale.models.classifier import TraitClassifier
-from thumbscale.models.logistic import playtime_adjusted_effect
+from thumbscale.models.classifier import TraitClassifier, review_traits
+from thumbscale.models.logistic import fit_logistic, playtime_adjusted_effect
 from thumbscale.models.shrinkage import shrunk_effects
 from thumbscale.plans import models
 from thumbscale.plans.common_sql import GAME_TABLES
@@ -48,6 +49,14 @@ def test_a_logistic_model_without_a_single_maximum_has_null_values(spark):
     assert {row.coefficient for row in playtime_adjusted_effect(only_paid).collect()} == {None}
 
 
+def test_separated_classes_are_not_mistaken_for_running_out_of_passes(spark):
+    terms = {"intercept": F.lit(1), "x": F.col("x")}
+    separated, mixed = (frame(spark, [(0, 9, 4), (1, 9, pos)], "x int, n int, pos int") for pos in (9, 8))
+    assert {row.coefficient for row in fit_logistic(separated, terms).collect()} == {None}
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(mixed, terms, max_passes=2)
+
+
 def least_squares_effect(rows):
     constants = pd.get_dummies(rows[["app_id", "author_id", "band"]].astype(str))
     design = np.column_stack([rows.free, constants]).astype(float)
@@ -60,16 +69,20 @@ def test_fixed_effects_equal_least_squares_on_all_indicators(spark, awkward_tabl
     assert models.game_author_fixed_effects(spark, awkward_tables).first() == pytest.approx(expected, rel=1e-9)
 
 
-def test_fixed_effects_of_a_large_catalog_are_found_by_iteration(spark, monkeypatch):
-    monkeypatch.setattr(fixed_effects, "MAX_LEVELS_SOLVED_DIRECTLY", 0)
+def test_fixed_effects_of_a_large_catalog(spark):
     pick, flags = random.Random(7).choice, [True, False]
     rows = [
-        review(pick(flags), pick(flags), pick([5, 100]), app_id=pick([1, 2, 3]), author_id=pick(range(25)))
-        for _ in range(120)
+        review(pick(flags), pick(flags), pick([5, 100]), app_id=number % 2500, author_id=pick(range(60)))
+        for number in range(10_000)
     ]
     reviews = clean_reviews(spark, rows)
-    expected = least_squares_effect(reviews.withColumnRenamed("received_for_free", "free").toPandas())
-    assert fixed_effects.fixed_effects_difference(reviews).first().effect_pp == pytest.approx(expected, rel=1e-7)
+    # Subtracting each game's means removes the games exactly, and leaves few enough columns for a dense solver.
+    table = reviews.toPandas()
+    columns = pd.get_dummies(table[["rec", "received_for_free", "author_id", "band"]], columns=["author_id", "band"])
+    within = (columns.astype(float) - columns.astype(float).groupby(table.app_id).transform("mean")).to_numpy()
+    expected = 100 * np.linalg.lstsq(within[:, 1:], within[:, 0], rcond=None)[0][0]
+    found = fixed_effects.fixed_effects_difference(reviews).first()
+    assert found == pytest.approx((10_000, 2500, 60, expected), rel=1e-8)
 
 
 def test_the_effect_is_undetermined_if_the_game_decides_the_channel(spark):
@@ -77,11 +90,26 @@ def test_the_effect_is_undetermined_if_the_game_decides_the_channel(spark):
     assert fixed_effects.fixed_effects_difference(clean_reviews(spark, rows)).first() == (8, 2, 4, None)
 
 
-def test_raking_by_joins_equals_raking_in_one_task(spark, awkward_tables, monkeypatch):
-    small = raking.raked_difference(load_reviews(spark, awkward_tables))
-    monkeypatch.setattr(raking, "MAX_GROUPS_IN_ONE_TASK", 0)
-    large = raking.raked_difference(load_reviews(spark, awkward_tables))
-    assert_same_rows(large.collect(), small.collect(), small.columns)
+def test_raking_with_too_many_levels_to_broadcast_gives_the_same_weights(spark, awkward_tables, monkeypatch):
+    small = raking.raked_difference(load_reviews(spark, awkward_tables), sweeps=2)
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 0)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        large = raking.raked_difference(load_reviews(spark, awkward_tables), sweeps=2)
+        assert_same_rows(large.collect(), small.collect(), small.columns)
+
+
+def test_the_classifier_reaches_its_optimum_or_says_that_it_did_not(spark, tables):
+    reviews, traits = load_reviews(spark, tables), review_traits("game", "band", "channel")
+    with pytest.raises(ArithmeticError, match="did not converge in 3 passes"):
+        TraitClassifier.fit(reviews, traits, F.col("rec"), max_passes=3)
+
+    model = TraitClassifier.fit(reviews, traits, F.col("rec"))
+    hasher, regression = model.pipeline.stages
+    gradient = -3.0 * regression.coefficients.toArray()
+    inputs = {name: trait.cast("string") for name, trait in zip(hasher.getInputCols(), traits.values(), strict=True)}
+    for row in model.pipeline.transform(reviews.withColumns(inputs)).select("features", "rec", "probability").collect():
+        gradient[row.features.indices] += row.features.values * (row.rec - row.probability[1])
+    assert np.abs(gradient).max() < 0.05
 
 
 def test_shrinkage_solves_the_moment_equation(spark, tables):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,14 +17,17 @@ from thumbscale.functions.columns import column
 from thumbscale.functions.parsing import language_code, parse_flag
 from thumbscale.session import checkpoint
 
+log = logging.getLogger(__name__)
+
 # Hashing bounds the size of the model however many games and languages there are, and needs no pass to list them.
 _N_FEATURES = 2**16
 
 # Each coefficient has a normal prior with this precision, which tames games with few reviews and fades with more.
 _PRIOR_PRECISION = 3.0
 
-# Held-out loss stops improving well before this many passes; only the coefficients of the rarest levels still move.
-_MAX_PASSES = 30
+# The solver stops when a step improves the loss by less than this share. Needing more passes than this is an error.
+_TOLERANCE = 1e-7
+MAX_PASSES = 2000
 
 # Every task of every pass sends back a whole gradient, which is not worth it for fewer examples.
 _MIN_EXAMPLES_PER_TASK = 50_000
@@ -58,8 +62,13 @@ class TraitClassifier:
     pipeline: PipelineModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, traits: Mapping[str, Column], label: Column) -> TraitClassifier:
-        """Learn a yes/no label. Rows with equal traits are counted first, and the solver iterates over the counts."""
+    def fit(
+        cls, rows: DataFrame, traits: Mapping[str, Column], label: Column, max_passes: int = MAX_PASSES
+    ) -> TraitClassifier:
+        """Learn a yes/no label from all rows. A fit that has not converged within ``max_passes`` is never returned.
+
+        Rows with equal traits are counted first, and the solver iterates over the counts.
+        """
         inputs = _as_inputs(traits)
         counted = rows.withColumns(inputs).groupBy(*inputs, label.cast("double").alias("label")).count()
         # One traitless example of each class keeps the fit finite where the data has only one, or none.
@@ -69,9 +78,18 @@ class TraitClassifier:
         examples = examples.coalesce(1 + n_examples // _MIN_EXAMPLES_PER_TASK)
         hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_N_FEATURES)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / n_rows, standardization=False, maxIter=_MAX_PASSES
+            weightCol="count",
+            regParam=_PRIOR_PRECISION / n_rows,
+            standardization=False,
+            tol=_TOLERANCE,
+            maxIter=max_passes,
         )
-        return cls(Pipeline(stages=[hasher, regression]).fit(examples))
+        pipeline = Pipeline(stages=[hasher, regression]).fit(examples)
+        n_passes = pipeline.stages[-1].summary.totalIterations
+        if n_passes >= max_passes:
+            raise ArithmeticError(f"the classifier did not converge in {max_passes} passes")
+        log.info("the classifier converged in %d passes", n_passes)
+        return cls(pipeline)
 
     @classmethod
     def load(cls, path: str) -> TraitClassifier:
@@ -80,6 +98,7 @@ class TraitClassifier:
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         self.pipeline.save(path)
+        log.info("saved the model at %s", path)
 
     def with_probability(
         self, rows: DataFrame, traits: Mapping[str, Column], name: str, limits: Sequence[float] = (1e-9, 1 - 1e-9)

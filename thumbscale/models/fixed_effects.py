@@ -2,29 +2,27 @@
 
 By the Frisch-Waugh-Lovell theorem, it is the slope of the verdict on what is left of the channel once those
 constants have explained all they can. Authors are far too many to be parameters, so they are removed exactly, by
-subtracting each author's means.
+subtracting each author's means. The constants of games and bands are then found by conjugate gradients. The reviews
+are stored once, grouped by author, and each pass reads them to update those coefficients and nothing else.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscale.operators.lookup import with_group_aggregates
-from thumbscale.session import checkpoint, scratch_table
+from thumbscale.session import MAX_BROADCAST_ROWS, scratch_table
 
-# Up to this many games and bands, their normal equations are formed in one pass and solved directly.
-MAX_LEVELS_SOLVED_DIRECTLY = 2048
+MAX_PASSES = 10_000
 
-_AUTHORS_PER_MATRIX = 2048
-_MAX_ITERATIONS = 1000
-_NO_PROGRESS = 1e-16
+# The fit has converged when the means of games and bands explain less than this share of the variation.
+_NO_PROGRESS = 1e-14
 
 # The share of its variation that the channel must keep for its effect to count as determined by the data.
 _MIN_VARIATION_LEFT = 1e-9
@@ -38,113 +36,76 @@ def fixed_effects_difference(reviews: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n")),
         "author-groups",
     )
-    levels = checkpoint(groups.groupBy("app_id", "band").agg(F.sum("n").alias("n")))
-    n, n_games, n_bands = levels.agg(F.sum("n"), F.count_distinct("app_id"), F.count_distinct("band")).first()
-    if not n:
-        slope = None
-    elif n_games + n_bands <= MAX_LEVELS_SOLVED_DIRECTLY:
-        slope = _solve_directly(groups, *levels.agg(F.collect_set("app_id"), F.collect_set("band")).first())
-    else:
-        slope = _solve_iteratively(groups)
-    return groups.agg(
-        F.lit(n or 0).cast("long").alias("n"),
-        F.lit(n_games).cast("long").alias("n_games"),
-        F.count_distinct("author_id").alias("n_authors"),
-        (100 * F.lit(slope).cast("double")).alias("effect_pp"),
-    )
-
-
-def _solve_directly(groups: DataFrame, games: list[int], bands: list[str]) -> float | None:
-    """Sum the cross products of the demeaned indicators, in the order games, bands, channel, verdict, and solve.
-
-    Only that square matrix leaves the tasks, and its size does not depend on the number of reviews or authors.
-    """
-    size = len(games) + len(bands) + 2
-    band = F.array_position(F.lit(bands), F.col("band")) - 1
+    n, n_games, n_authors, bands = groups.agg(
+        F.zeroifnull(F.sum("n")), F.count_distinct("app_id"), F.count_distinct("author_id"), F.collect_set("band")
+    ).first()
+    if n_games > MAX_BROADCAST_ROWS:
+        raise ValueError(f"every task needs the coefficients of all games, and {n_games} are too many")
     # An author has at most four groups per game and band. With only one, nothing is left after demeaning.
-    authors = (
-        groups.groupBy("author_id")
-        .agg(F.collect_list(F.struct("app_id", band, "free", "rec", "n")).alias("groups"))
-        .filter(F.size("groups") > 1)
+    band = F.array_position(F.lit(bands).cast("array<string>"), F.col("band")) - 1
+    authors = groups.groupBy("author_id").agg(
+        F.collect_list(F.struct("app_id", band.alias("band"), "free", "rec", "n")).alias("groups")
     )
-    entries = (
-        authors.mapInArrow(partial(_cross_products, games=np.sort(games), size=size), "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    products = np.zeros((size, size))
-    products.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    products += np.triu(products, 1).T
-
-    # What the constants leave of the products of channel and verdict. They overlap, hence the pseudo-inverse.
-    scale = 1 / np.sqrt(np.maximum(np.diag(products)[:-2], 1))
-    constants, mixed = products[:-2, :-2] * np.outer(scale, scale), products[:-2, -2:] * scale[:, None]
-    left = products[-2:, -2:] - mixed.T @ np.linalg.pinv(constants, rtol=1e-10, hermitian=True) @ mixed
-    return _slope(left[0, 1], left[0, 0], products[-2, -2])
-
-
-def _cross_products(batches: Iterator[pa.RecordBatch], games: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of the upper triangle of the cross products, as flat positions and values."""
-    total = np.zeros((size, size))
-    for batch in batches:
-        for start in range(0, len(batch), _AUTHORS_PER_MATRIX):
-            authors = batch["groups"].slice(start, _AUTHORS_PER_MATRIX)
-            author = np.repeat(np.arange(len(authors)), authors.value_lengths())
-            game, band, free, rec, n = (field.to_numpy() for field in authors.flatten().flatten())
-            # Each group has four indicators that can be non-zero.
-            one = np.ones_like(n)
-            columns = np.stack([np.searchsorted(games, game), len(games) + band, one * (size - 2), one * (size - 1)])
-            values = np.stack([one, one, free, rec]).astype(float)
-
-            # Demeaning takes each author's squared sum, over their number of reviews, from the raw products.
-            np.add.at(total, (columns[:, None], columns[None]), values[:, None] * values[None] * n)
-            sums = np.zeros((len(authors), size))
-            np.add.at(sums, (author, columns), values * n / np.sqrt(np.bincount(author, n))[author])
-            total -= sums.T @ sums
-    entries = np.flatnonzero(np.triu(total))
-    yield pa.record_batch([entries, total.flat[entries]], ["entry", "value"])
-
-
-def _solve_iteratively(groups: DataFrame) -> float | None:
-    """Project the constants out of the channel by conjugate gradients, with every vector a column of ``groups``.
-
-    ``residual`` is what is left of the channel so far, ``fit`` is what game and band means would explain of that,
-    and ``direction`` is the fit corrected so as not to undo earlier steps. All three are demeaned by author.
+    authors = scratch_table(authors.filter(F.size("groups") > 1).select("groups"), "authors")
+    games = np.sort(groups.select("app_id").distinct().toArrow()["app_id"].to_numpy())
+
+    slope = pa.array([_slope(authors, games, n_games + len(bands))], pa.float64())
+    result = pa.table({"n": [n], "n_games": [n_games], "n_authors": [n_authors], "effect_pp": slope})
+    return reviews.sparkSession.createDataFrame(result).withColumn("effect_pp", 100 * F.col("effect_pp"))
+
+
+def _slope(authors: DataFrame, games: np.ndarray, n_levels: int) -> float | None:
+    """Regress the channel and the verdict on games and bands side by side, and compare what is left of the two."""
+    first = _cross_products(authors, games, np.vstack([np.zeros((n_levels, 2)), np.eye(2)]))
+    targets, products, level_sizes = first[:-2, :2], first[-2:, :2], np.maximum(first[:-2, 2:], 1)
+
+    coefficients, direction, residual = np.zeros_like(targets), np.zeros_like(targets), targets
+    previous_progress = np.ones(2)
+    for _ in range(MAX_PASSES):
+        means = residual / level_sizes
+        progress = np.sum(residual * means, axis=0)
+        moving = progress > _NO_PROGRESS * np.maximum(np.diag(products), 1)
+        if not moving.any():
+            left = products - targets.T @ coefficients - coefficients.T @ residual
+            return float(left[0, 1] / left[0, 0]) if left[0, 0] > _MIN_VARIATION_LEFT * max(products[0, 0], 1) else None
+        direction = means + direction * np.divide(progress, previous_progress, out=np.zeros(2), where=moving)
+        change = _cross_products(authors, games, np.vstack([direction, np.zeros((2, 2))]))[:-2, :2]
+        length = np.divide(progress, np.sum(direction * change, axis=0), out=np.zeros(2), where=moving)
+        coefficients, residual = coefficients + length * direction, residual - length * change
+        previous_progress = progress
+    raise ArithmeticError(f"the fixed effects did not converge in {MAX_PASSES} passes")
+
+
+def _cross_products(authors: DataFrame, games: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One pass, whose work is linear in the groups.
+
+    The indicators are the games, the bands, the channel and the verdict, and ``weights`` makes two combinations of
+    them. Each indicator gets its products with both, after demeaning by author, and its own total.
     """
-
-    def dot(left: str, right: str) -> Column:
-        return F.sum(F.col("n") * F.col(left) * F.col(right))
-
-    state = _with_mean(groups, "free", "author_id").withColumns(
-        {"residual": F.col("free") - F.col("author_id_mean"), "direction": F.lit(0.0)}
-    )
-    at_start, previous_progress = None, np.inf
-    for _ in range(_MAX_ITERATIONS):
-        state = state.select(*groups.columns, "residual", "direction")
-        state = _with_mean(_with_mean(state, "residual", "app_id"), "residual", "band")
-        state = _with_mean(state.withColumn("fit", F.col("app_id_mean") + F.col("band_mean")), "fit", "author_id")
-        state = scratch_table(state.withColumn("fit", F.col("fit") - F.col("author_id_mean")), "iteration")
-        pairs = [("residual", "residual"), ("residual", "rec"), ("residual", "fit")]
-        pairs += [("fit", "fit"), ("fit", "direction"), ("direction", "direction")]
-        left, with_verdict, progress, fit_size, overlap, direction_size = state.agg(*starmap(dot, pairs)).first()
-
-        at_start = left if at_start is None else at_start
-        if progress <= _NO_PROGRESS * at_start:
-            return _slope(with_verdict, left, at_start)
-        carry, previous_progress = progress / previous_progress, progress
-        length = progress / (fit_size + 2 * carry * overlap + carry**2 * direction_size)
-        direction = F.col("fit") + carry * F.col("direction")
-        state = state.withColumns({"direction": direction, "residual": F.col("residual") - length * direction})
-    raise ArithmeticError(f"the fixed effects did not converge in {_MAX_ITERATIONS} iterations")
-
-
-def _with_mean(groups: DataFrame, value: str, key: str) -> DataFrame:
-    mean = F.sum(F.col("n") * F.col(value)) / F.sum("n")
-    return with_group_aggregates(groups, [key], mean.alias(f"{key}_mean"))
-
-
-def _slope(covariation: float, variation_left: float, variation_at_start: float) -> float | None:
-    if variation_left <= _MIN_VARIATION_LEFT * max(variation_at_start, 1):
-        return None
-    return float(covariation / variation_left)
+    shared = authors.sparkSession.sparkContext.broadcast((games, weights))
+    schema = "indicator long, first double, second double, n double"
+    parts = authors.mapInArrow(partial(_products_in_task, shared=shared), schema)
+    totals = parts.groupBy("indicator").sum("first", "second", "n").toArrow()
+    shared.destroy()
+    products = np.zeros((len(weights), 3))
+    products[totals["indicator"].to_numpy()] = np.column_stack(totals.columns[1:])
+    return products
+
+
+def _products_in_task(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    games, weights = shared.value
+    totals = np.zeros((len(weights), 3))
+    for batch in filter(len, batches):
+        sizes = batch["groups"].value_lengths().to_numpy()
+        app_id, band, free, rec, n = (field.to_numpy() for field in batch["groups"].flatten().flatten())
+        game, band = np.searchsorted(games, app_id), len(games) + band
+        flags, n = np.column_stack([free, rec]), n[:, None]
+        values = weights[game] + weights[band] + flags @ weights[-2:]
+        starts = np.cumsum(sizes) - sizes
+        means = np.add.reduceat(n * values, starts) / np.add.reduceat(n, starts)
+        terms = np.hstack([n * (values - np.repeat(means, sizes, axis=0)), n])
+        np.add.at(totals, game, terms)
+        np.add.at(totals, band, terms)
+        totals[-2:] += flags.T @ terms
+    seen = np.flatnonzero(totals[:, 2])
+    yield pa.record_batch([seen, *totals[seen].T], ["indicator", "x", "y", "n"])

@@ -16,7 +16,10 @@ from thumbscale.session import checkpoint
 
 log = logging.getLogger(__name__)
 
-_MAX_PASSES = 60
+MAX_PASSES = 200
+
+# A long step that promises to raise the log-likelihood by less than this is on its way to infinity.
+_NO_GAIN = 1e-20
 
 # Newton's method doubles its correct digits with each step, so once a step is this many standard errors long, the
 # point after it is as exact as doubles allow.
@@ -41,15 +44,16 @@ def playtime_adjusted_effect(reviews: DataFrame) -> DataFrame:
     return fit_logistic(tally(reviews, ["received_for_free", "mins"]), terms)
 
 
-def fit_logistic(tallies: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+def fit_logistic(tallies: DataFrame, terms: Mapping[str, Column], max_passes: int = MAX_PASSES) -> DataFrame:
     """The maximum-likelihood coefficient, standard error and odds ratio of each of a few terms.
 
     ``tallies`` has ``pos`` successes in ``n`` trials per row. Each step is one aggregation. Steps that lower the
     likelihood are halved; Spark's own generalised linear model lacks that, and one absurd playtime can then throw
-    it off. Where the likelihood has no single finite maximum, the values are null.
+    it off. Where the likelihood has no single finite maximum, the values are null. Reaching neither that
+    conclusion nor the maximum within ``max_passes`` is an error.
     """
     design = [term.cast("double").alias(f"x{index}") for index, term in enumerate(terms.values())]
-    fit = _maximise(checkpoint(tallies.select("n", "pos", *design)), len(terms))
+    fit = _maximise(checkpoint(tallies.select("n", "pos", *design)), len(terms), max_passes)
     if fit is None:
         log.warning("the logistic model has no single finite maximum")
     coefficients, errors = (pa.array(values, pa.float64()) for values in fit or [[None] * len(terms)] * 2)
@@ -57,9 +61,9 @@ def fit_logistic(tallies: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
     return tallies.sparkSession.createDataFrame(table).withColumn("odds_ratio", F.exp("coefficient"))
 
 
-def _maximise(points: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray] | None:
+def _maximise(points: DataFrame, n_terms: int, max_passes: int) -> tuple[np.ndarray, np.ndarray] | None:
     coefficients, step, best = np.zeros(n_terms), np.zeros(n_terms), -np.inf
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         at_trial = _evaluate(points, coefficients + step)
         if at_trial.log_likelihood < best - 1e-10 * abs(best):
             step /= 2
@@ -71,7 +75,9 @@ def _maximise(points: DataFrame, n_terms: int) -> tuple[np.ndarray, np.ndarray]
         step, errors = covariance @ at_trial.gradient, np.sqrt(np.diag(covariance))
         if np.all(np.abs(step) < np.maximum(_LAST_STEP * np.minimum(errors, 1), 1e-9)):
             return coefficients + step, errors
-    return None
+        if step @ at_trial.gradient < _NO_GAIN:
+            return None
+    raise ArithmeticError(f"the logistic model did not converge in {max_passes} passes")
 
 
 def _evaluate(points: DataFrame, coefficients: np.ndarray) -> _Evaluation:

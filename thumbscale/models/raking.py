@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.functions.statistics import cells
 from thumbscale.operators.contingency import contingency
-from thumbscale.operators.lookup import with_group_aggregates
 from thumbscale.operators.totals import with_subtotals
-from thumbscale.session import checkpoint, scratch_table
+from thumbscale.session import fits_broadcast, scratch_table
 
 MARGINS = ("app_id", "lang", "band")
 
-# Up to this many combinations of the margins, all adjustments together take one task a few seconds.
-MAX_GROUPS_IN_ONE_TASK = 200_000
-
 
 def raked_difference(reviews: DataFrame, margins: Sequence[str] = MARGINS, sweeps: int = 10) -> DataFrame:
     """Per band and overall, the free rate against the rate of paid reviews weighted by :func:`rake`."""
@@ -43,25 +40,34 @@ def rake(groups: DataFrame, margins: Sequence[str], sweeps: int) -> DataFrame:
     """Scale ``weight`` so that, for each value of each margin in turn, it totals that value's ``target``.
 
     Null is a value, and weights that total zero stay. Reviews that agree in all margins always share their weight,
-    so ``groups`` has one row per combination. That table is usually tiny, and is then adjusted without any
-    shuffle; a large one is adjusted by aggregating and joining.
+    so ``groups`` has one row per combination, and is stored once. A weight is its starting value times one factor per
+    margin, and only the table of those factors is written again after each sweep.
     """
-    groups = checkpoint(groups)
-    if groups.count() <= MAX_GROUPS_IN_ONE_TASK:
-        groups = groups.coalesce(1)
-        for margin in list(margins) * sweeps:
-            level = Window.partitionBy(margin)
-            groups = _scaled(groups, F.sum("target").over(level), F.sum("weight").over(level))
-        return groups
+    groups = scratch_table(groups, "raking-groups")
+    levels = groups.select(F.explode(F.array(*map(_level, margins))).alias("level")).distinct()
+    stored = scratch_table(levels.withColumn("factor", F.lit(1.0)), "factors")
+    small = fits_broadcast(stored)
+
+    def by_margin(factors: DataFrame) -> dict[str, DataFrame]:
+        return {margin: factors.filter(F.col("level.margin") == margin) for margin in margins}
+
+    def weighted(factors: Mapping[str, DataFrame]) -> DataFrame:
+        rows = groups
+        for margin, table in factors.items():
+            rows = rows.withColumn("level", _level(margin)).join(F.broadcast(table) if small else table, "level")
+            rows = rows.withColumn("weight", F.col("weight") * F.col("factor")).drop("level", "factor")
+        return rows
 
+    factor = F.zeroifnull(F.try_divide(F.sum("target"), F.sum("weight"))).alias("factor")
     for _ in range(sweeps):
+        factors = by_margin(stored)
         for margin in margins:
-            totals = F.sum("target").alias("wanted"), F.sum("weight").alias("found")
-            groups = _scaled(with_group_aggregates(groups, [margin], *totals), F.col("wanted"), F.col("found"))
-            groups = groups.drop("wanted", "found")
-        groups = scratch_table(groups, "raked-groups")
-    return groups
+            del factors[margin]
+            factors[margin] = weighted(factors).groupBy(_level(margin).alias("level")).agg(factor)
+        stored = scratch_table(reduce(DataFrame.union, factors.values()), "factors")
+    return weighted(by_margin(stored))
 
 
-def _scaled(groups: DataFrame, wanted: Column, found: Column) -> DataFrame:
-    return groups.withColumn("weight", F.col("weight") * F.coalesce(F.try_divide(wanted, found), F.lit(1)))
+def _level(margin: str) -> Column:
+    """A margin's value as a key of one type for all margins. Inside a struct, null equals null."""
+    return F.struct(F.lit(margin).alias("margin"), F.col(margin).cast("string").alias("value"))
