@@ -20,6 +20,7 @@ from thumbscale.functions.statistics import (
 )
 from thumbscale.operators.contingency import with_test
 from thumbscale.operators.totals import add_up, grand_total, sums, with_every_label
+from thumbscale.spec import PLAYTIME_LABELS
 
 # Anything closer to zero than this is floating-point noise.
 _NEGLIGIBLE = 1e-9
@@ -155,17 +156,18 @@ def homogeneity_test(tables: DataFrame, by: Sequence[str]) -> DataFrame:
     return groups.filter(degrees > 0).withColumn("p", chi_square_sf(F.col("chi2"), degrees))
 
 
-def trend_test(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+def trend_test(tallies: DataFrame, by: Sequence[str], labels: Sequence[str] = PLAYTIME_LABELS) -> DataFrame:
     """Per group of bands with ``n`` and ``pos``: does the rate differ between them, and does it do so in a line?
 
     Pearson's ``chi2`` over the bands is split into the Cochran-Armitage ``trend_chi2``, for a rate that moves by
-    ``slope_pp`` from each observed band to the next, and ``bend_chi2``, for what such a line leaves unexplained. A
-    small ``bend_p`` is the evidence for a rate that rises and then falls. It needs three bands or more.
+    ``slope_pp`` from each of the ``labels`` to the next, and ``bend_chi2``, for what such a line leaves unexplained.
+    A small ``bend_p`` is the evidence for a rate that rises and then falls. Every group has a row; a trend is null
+    with fewer than two bands, and a bend with fewer than three.
     """
     group = Window.partitionBy(*by)
     n, step, surplus, rate = map(F.col, ["n", "step", "surplus", "rate"])
     bands = (
-        tallies.withColumn("step", F.row_number().over(group.orderBy("band")))
+        tallies.withColumn("step", F.array_position(F.lit(list(labels)), F.col("band")))
         .withColumn("rate", F.sum("pos").over(group) / F.sum(n).over(group))
         .withColumn("step", step - F.sum(n * step).over(group) / F.sum(n).over(group))
         .withColumn("surplus", F.col("pos") - n * rate)
@@ -174,15 +176,15 @@ def trend_test(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     groups = bands.groupBy(*by).agg(
         F.count("*").cast("int").alias("n_bands"),
         (100 * slope).alias("slope_pp"),
-        F.try_divide(F.sum(surplus * surplus / n), variance).alias("chi2"),
+        F.when(F.count("*") > 1, F.try_divide(F.sum(surplus * surplus / n), variance)).alias("chi2"),
         F.try_divide(slope * F.sum(step * surplus), variance).alias("trend_chi2"),
     )
     tails = {
         "trend_p": chi_square_sf(F.col("trend_chi2")),
-        "bend_p": chi_square_sf(F.col("bend_chi2"), F.col("n_bands") - 2),
+        "bend_p": F.when(F.isnotnull("bend_chi2"), chi_square_sf(F.col("bend_chi2"), F.col("n_bands") - 2)),
     }
-    bend = _without_noise(F.col("chi2") - F.col("trend_chi2"))
-    return groups.filter(F.col("n_bands") > 2).withColumn("bend_chi2", bend).withColumns(tails)
+    bend = F.when(F.col("n_bands") > 2, _without_noise(F.col("chi2") - F.col("trend_chi2")))
+    return groups.withColumn("bend_chi2", bend).withColumns(tails)
 
 
 def leave_one_out(tables: DataFrame) -> DataFrame:

@@ -62,16 +62,17 @@ BIAS_TEST_PURCHASE = with_conclusion(f"""
 
 PLAYTIME_TREND_TEST = f"""
     WITH scored AS (
-        SELECT *, dense_rank() OVER (PARTITION BY app_id ORDER BY band) AS step,
+        SELECT *, band[1]::INT AS step,
             avg(rec) OVER (PARTITION BY app_id, band) AS band_rate
         FROM (SELECT unnest([app_id, NULL]) AS app_id, band, rec FROM {REVIEWS})
     ),
     games AS (
-        SELECT app_id, max(step)::INT AS n_bands, 100 * regr_slope(rec, step) AS slope_pp,
-            count(*) * var_pop(band_rate) / nullif(var_pop(rec), 0) AS chi2,
+        SELECT app_id, count(DISTINCT step)::INT AS n_bands,
+            if(n_bands > 1, 100 * regr_slope(rec, step), NULL) AS slope_pp,
+            if(n_bands > 1, count(*) * var_pop(band_rate) / nullif(var_pop(rec), 0), NULL) AS chi2,
             count(*) * pow(covar_pop(rec, step), 2) / nullif(var_pop(rec) * var_pop(step), 0) AS trend_chi2,
-            abs(chi2 - trend_chi2) AS bend_chi2
-        FROM scored GROUP BY app_id HAVING n_bands > 2
+            if(n_bands > 2, abs(chi2 - trend_chi2), NULL) AS bend_chi2
+        FROM scored GROUP BY app_id
     )
     SELECT *, {upper_tail("trend_chi2")} AS trend_p,
         if(bend_chi2 < 1e-9, 1, if(n_bands = 4, exp(-bend_chi2 / 2), {upper_tail("bend_chi2")})) AS bend_p
