@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -41,21 +40,6 @@ def start_session(folder: Path) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def arrow_table(rows: Iterable[Mapping | Sequence], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]

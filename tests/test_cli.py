@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import deliver, event, write_export
+from tests.builders import deliver, event, record, write_export
 from thumbscale import cli
 from thumbscale.plans.catalog import all_queries
 
@@ -27,6 +27,64 @@ def test_a_study_of_other_columns_with_a_follow_up_question(run, tmp_path):
     assert "DE" in printed
 
 
+def test_hours_prints_its_counts_before_the_rates(run, tmp_path):
+    printed = run("hours", write_export(tmp_path / "1.csv", [record(minutes=60), record(minutes="junk"), "short"]))
+    rows = [line.replace(" ", "").strip("|") for line in printed.splitlines() if line.startswith("|")]
+    assert rows[1:] == [
+        "loaded|all|all|3|NULL",
+        "kept|all|all|2|NULL",
+        "channel|all|False|2|1.0",
+        "band_channel|1_under1h|False|1|1.0",
+    ]
+
+
+def test_count_takes_any_columns_of_files_without_a_header(run, tmp_path):
+    (tmp_path / "1.csv").write_text('90,True,False,27" wide\n90,True,False\n')
+    columns = ["--measure", 0, "--outcome", 1, "--exposure", 2, "--fields", 4]
+    assert "Kept 1 records, skipped 1." in run("count", tmp_path / "1.csv", tmp_path / "out", *columns)
+    assert [part.read_text() for part in (tmp_path / "out").glob("part-*")] == ["False\t2_1to10h\t1\t1\t1.0000\n"]
+
+
+@pytest.mark.parametrize(
+    ("command", "writes", "shown"),
+    [
+        ("profile", False, "number"),
+        ("audit", False, "linewise"),
+        ("test", True, "purchase"),
+        ("load", True, "Loaded 1 files."),
+        ("repair", True, "true"),
+        ("flatten", True, ""),
+        ("salvage", True, "recovered_records"),
+    ],
+)
+def test_commands_on_csv_files(run, tmp_path, command, writes, shown):
+    path = write_export(tmp_path / "1.csv", [record(body="two\nlines"), '2,1,"cut'])
+    assert shown in run(command, path, *[tmp_path / "out"] * writes)
+    assert any(tmp_path.glob("out/**/_SUCCESS")) == writes
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "options"),
+    [
+        ("subset", ["raw_reviews"], ["--rows", 5]),
+        ("restore", ["export_lines"], []),
+        ("upsert", ["raw_reviews", "review_feed"], []),
+        ("refresh", ["raw_reviews", "review_feed"], []),
+    ],
+)
+def test_commands_on_tables(run, awkward_tables, tmp_path, command, inputs, options):
+    run(command, *(f"{awkward_tables}/{name}.parquet" for name in inputs), tmp_path / "out", *options)
+    assert any(tmp_path.glob("out/**/part-*"))
+
+
+def test_a_second_run_scores_with_the_saved_model(run, spark, awkward_tables, tmp_path):
+    reviews = f"{awkward_tables}/raw_reviews.parquet"
+    run("train", reviews, tmp_path / "model")
+    run("score", tmp_path / "model", reviews, tmp_path / "out")
+    scores = spark.read.parquet(str(tmp_path / "out")).toPandas().probability
+    assert scores.between(0, 1, "neither").all() and scores.nunique() > 100
+
+
 def test_the_report_is_written_as_sorted_blocks_of_text(run, awkward_tables, tmp_path):
     run("report", f"{awkward_tables}/study_counts.parquet", tmp_path / "out")
     blocks = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*"))).split("\n\n")

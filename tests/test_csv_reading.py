@@ -1,6 +1,9 @@
 """The CSV readers against Python's own. The records, broken ones included, are made up for these tests."""
 
+import csv
 import gzip
+import io
+import random
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -12,14 +15,16 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.awkward import BODIES
-from tests.builders import csv_text, frame, record, record_fields, settings, write_export
+from tests.builders import csv_text, frame, record, record_fields, write_export
 from thumbscale import session
 from thumbscale.functions.csv_text import DIALECT
-from thumbscale.plans.inputs import restore_exports
-from thumbscale.sources import csv_files
+from thumbscale.plans.inputs import export_files
+from thumbscale.session import settings
+from thumbscale.sources import blocks
 from thumbscale.sources.csv_files import READ_MODES, read_csv, scan_csv
 from thumbscale.sources.lines import Lines, file_id
 from thumbscale.sources.records import Records
+from thumbscale.sources.tables import SCHEMAS
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 BATCH_SIZE = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -38,7 +43,7 @@ def export(tmp_path):
 def test_the_records_do_not_depend_on_where_the_file_is_split(spark, export, split_size, batch_size):
     with settings(spark, {SPLIT_SIZE: split_size, BATCH_SIZE: batch_size}):
         scan = scan_csv(spark, export, "parallel")
-        assert bodies(scan.table) == list(BODIES)
+        assert bodies(scan.table(["seq", "body"])) == list(BODIES)
         assert scan.n_partitions == -(-Path(export).stat().st_size // split_size)
 
 
@@ -76,21 +81,45 @@ def test_too_many_blocks_to_broadcast_give_the_same_records(spark, export, monke
         assert bodies(read_csv(spark, export, "parallel")) == list(BODIES)
 
 
-def test_a_change_of_splits_during_a_read_is_noticed(spark, export):
+def test_a_read_keeps_its_splits_and_leaves_the_session_alone(spark, export):
+    before = spark.conf.getAll
     with settings(spark, {SPLIT_SIZE: 300}):
         table = read_csv(spark, export, "parallel")
+    assert bodies(table) == list(BODIES)
+    assert spark.conf.getAll == before and table.sparkSession is spark
+
+
+def test_a_file_that_changes_during_a_read_is_noticed(spark, export):
+    table = read_csv(spark, export, "parallel")
+    Path(export).write_bytes(Path(export).read_bytes().replace(b"True", b"\n\n\n\n"))
     with pytest.raises(PySparkException, match="changed while it was being read"):
         table.collect()
 
 
-def test_multiline_mode_hands_large_files_to_the_parallel_reader(spark, tmp_path, export, monkeypatch):
-    write_export(tmp_path / "8.csv", [record(100, "small\nfile")])
-    with settings(spark, {SPLIT_SIZE: 500}):
-        sequential = scan_csv(spark, str(tmp_path), "multiline")
-        monkeypatch.setattr(csv_files, "MAX_SEQUENTIAL_BYTES", 1000)
-        mixed = scan_csv(spark, str(tmp_path), "multiline")
-        assert bodies(sequential.table) == bodies(mixed.table) == [*BODIES, "small\nfile"]
-        assert 2 == sequential.n_partitions < mixed.n_partitions
+def test_multiline_mode_gives_every_file_one_task_whatever_its_size(spark, tmp_path, export):
+    write_export(tmp_path / "8.csv", [record(100, "large\nfile" * 10**6)])
+    with settings(spark, {SPLIT_SIZE: 10**6}):
+        scan = scan_csv(spark, str(tmp_path), "multiline")
+        assert bodies(scan.table(None)) == [*BODIES, "large\nfile" * 10**6]
+        assert scan.n_partitions == 2
+
+
+@pytest.mark.parametrize(
+    ("mode", "split_size"), [("parallel", 97), ("parallel", 1000), ("multiline", 97), ("table", 0)]
+)
+def test_careless_quotes_are_read_as_python_reads_them(spark, tmp_path, mode, split_size):
+    pieces = ['"', '""', ",", ",", ',"', "a", "bcd", '27" monitor', "\n", "\n"]
+    text = "x,y,z\n" + "".join(random.Random(split_size).choices(pieces, k=2500)) + 'end"\n'
+    expected = [fields for fields in csv.reader(io.StringIO(text)) if fields][1:]
+    (tmp_path / "1.csv").write_text(text)
+    if mode == "table":
+        lines = frame(spark, [(at, 1, line) for at, line in enumerate(text.splitlines())], SCHEMAS["export_lines"])
+        records = Records.of_lines(Lines.from_table(lines, header=["x", "y", "z"]))
+    else:
+        with settings(spark, {SPLIT_SIZE: split_size}):
+            records = (Records.of_files if mode == "parallel" else Records.of_whole_files)(spark, str(tmp_path))
+    found = records.all(["x", "y", "z"]).fillna("").select("line_no", "n_fields", "x", "y", "z").collect()
+    assert [row[1:] for row in sorted(found)] == [(len(fields), *(*fields, "", "")[:3]) for fields in expected]
 
 
 def test_linewise_mode_loses_multi_line_records_and_takes_a_quoted_one_for_real(spark, tmp_path):
@@ -109,6 +138,7 @@ def test_width_is_judged_on_the_whole_record_whatever_is_selected(spark, tmp_pat
 
 def test_only_a_whole_numeric_name_or_folder_is_a_file_id(spark):
     numbered = {"file:/7.csv": 7, "s3a://bucket/9/-12.csv.gz": -12, "hdfs:///x/file_id=3/part-0.txt": 3}
+    numbered["file:/file_id=4/part=12/part-0.txt"] = 4
     others = ["file:/a/2021.01.csv", "file:/a/2021.02.csv", "file:/7/a.csv", "file:/b7.csv", f"file:/{10**30}.csv"]
     paths = frame(spark, [(path,) for path in [*numbered, *others]], "path string")
     found = dict(paths.select("path", file_id("path")).collect())
@@ -146,16 +176,27 @@ def test_a_field_of_ten_million_characters_arrives_whole(spark, tmp_path):
         assert bodies(read_csv(spark, path, "linewise")) == [body.replace("\n", " ")]
 
 
-def test_a_quote_that_is_never_closed_is_counted_but_not_gathered(spark, tmp_path):
-    path = write_export(tmp_path / "1.csv", [record(), '2,"open', *[record()] * 100])
-    with settings(spark, {SPLIT_SIZE: 1000}):
-        records = Records.of_lines(Lines.from_files(spark, path), max_record_bytes=2000)
-        last = max(records.spans.collect(), key=lambda span: span.line_no)
-    assert (last.line_no, last.n_lines, last.record_text, last.complete) == (3, 101, None, False)
+@pytest.mark.parametrize("split_size", [500, 3000, 10**6])
+def test_records_that_fill_many_blocks_lose_no_line(spark, tmp_path, split_size):
+    long, unfinished = record(1, "a long review\n" * 500), ['2,"open', *[record()] * 100]
+    with settings(spark, {SPLIT_SIZE: split_size}):
+        records = Records.of_files(spark, write_export(tmp_path / "1.csv", [long, *unfinished]))
+    spans = records.all().select("line_no", "n_lines", "record_text", "complete")
+    assert sorted(spans.collect()) == [(2, 501, long, True), (503, 101, None, False)]
+    pieces = records.unfinished_lines().select("line_no", "piece", "record_text")
+    assert sorted(pieces.collect()) == [(503, piece, line) for piece, line in enumerate(unfinished)]
+
+
+def test_a_record_that_no_row_can_hold_is_an_error_that_says_where(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_ROW_BYTES", 2000)
+    path = write_export(tmp_path / "9.csv", [record(), record(2, "a long review\n" * 500)])
+    with settings(spark, {SPLIT_SIZE: 1000}), pytest.raises(ValueError, match="line 3 of file 9"):
+        read_csv(spark, path)
 
 
 def test_the_sample_exports_read_the_same_as_with_sparks_sequential_reader(spark, tables):
-    folder = restore_exports(spark, tables)
+    folder = export_files(spark, tables)
     with settings(spark, {SPLIT_SIZE: 50_000, "spark.sql.csv.parser.columnPruning.enabled": False}):
-        sequential = spark.read.options(**DIALECT).csv(folder, header=True, multiLine=True, mode="DROPMALFORMED")
+        reader = spark.read.options(**DIALECT, recursiveFileLookup=True)
+        sequential = reader.csv(folder, header=True, multiLine=True, mode="DROPMALFORMED")
         assert Counter(read_csv(spark, folder, "parallel").drop("file_id").collect()) == Counter(sequential.collect())

@@ -1,18 +1,25 @@
 """The jobs over CSV files. The records, damaged ones included, are made up for these tests."""
 
+import csv
 import re
+from bisect import bisect
+from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests.awkward import BODIES
-from tests.builders import HEADER_LINE, csv_text, record, record_fields, settings, write_export
+from tests.builders import HEADER_LINE, csv_text, record, record_fields, write_export
 from thumbscale.jobs import audit, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
+from thumbscale.plans.exports import count_any_export
+from thumbscale.session import settings
 from thumbscale.sources.csv_files import read_csv
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
 from thumbscale.sources.records import Records
 from thumbscale.sources.snapshots import Snapshots
+from thumbscale.spec import PLAYTIME_LABELS
 
 RECORDS = [
     record(1, "two\nlines", free=True, minutes=30),
@@ -74,11 +81,31 @@ def test_the_counting_job_is_lenient_and_accounts_for_every_record(spark, export
     ]
 
 
+def test_counting_torn_exports_equals_counting_with_pythons_reader(spark, tables):
+    csv.field_size_limit(2**31 - 1)
+    lines = pd.read_parquet(f"{tables}/export_fragments.parquet").sort_values("line_id")
+    positive, total = Counter(), Counter()
+    for _, texts in lines.groupby("fragment_id").line_text:
+        # The added line is the last record, alone or as the end of an unfinished one.
+        *records, _ = csv.reader(text.replace("\r", "_") + "\n" for text in [*texts, "end"])
+        for fields in records:
+            if len(fields) >= 23 and {fields[8], fields[15]} <= {"True", "False"}:
+                is_number = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", fields[19], re.ASCII)
+                if is_number and -1 < float(fields[19]) < float("inf"):
+                    key = fields[15], PLAYTIME_LABELS[bisect([60, 600, 6000], float(fields[19]))]
+                    total[key] += 1
+                    positive[key] += fields[8] == "True"
+    found = count_any_export(spark, tables).collect()
+    assert {row[:2]: row[2:4] for row in found} == {key: (positive[key], total[key]) for key in total}
+    assert len(found) == 8 and all(row.rate == pytest.approx(row.positive / row.total, abs=5.1e-5) for row in found)
+
+
 def test_a_rerun_replaces_the_published_tests(spark, exports, tmp_path):
     output = str(tmp_path / "out")
     study.publish_tests(spark, exports, output)
     study.publish_tests(spark, write_export(tmp_path / "2.csv", [record(minutes=7000)]), output)
-    assert {row.test for row in Snapshots(spark, output).latest().collect()} == {"all", "4_over100h", "purchase"}
+    assert sorted(row.test for row in spark.read.parquet(output).collect()) == ["4_over100h", "all", "purchase"]
+    assert len(pd.read_parquet(output)) == 3
 
 
 def test_loading_survives_a_stop_and_ignores_files_offered_again(spark, exports, tmp_path, monkeypatch):
@@ -93,7 +120,7 @@ def test_loading_survives_a_stop_and_ignores_files_offered_again(spark, exports,
 
     assert store.load(exports, files_per_load=1) == 2
     assert store.load(write_export(tmp_path / "elsewhere" / "1.csv", RECORDS)) == 0
-    with pytest.raises(ValueError, match="already stored"):
+    with pytest.raises(ValueError, match="different content"):
         store.load(write_export(tmp_path / "changed" / "1.csv", RECORDS[:2]))
     assert sorted(store.summary().collect()) == [
         (1, "1_under1h", 2, 1, 1),
@@ -101,9 +128,21 @@ def test_loading_survives_a_stop_and_ignores_files_offered_again(spark, exports,
         (1, "quarantine", 4, None, None),
         (2, "2_1to10h", 1, 1, 1),
     ]
-    reasons = ["negative_measure", "malformed", "bad_exposure", "malformed"]
-    quarantined = store.quarantine().orderBy("line_no").select("reason", "record_text")
-    assert quarantined.collect() == list(zip(reasons, RECORDS[3:], strict=True))
+    reasons = ["negative_measure", "malformed", "bad_exposure", "malformed", "malformed"]
+    quarantined = store.quarantine().orderBy("line_no", "piece").select("reason", "record_text")
+    assert quarantined.collect() == list(zip(reasons, [*RECORDS[3:-1], *RECORDS[-1].split("\n")], strict=True))
+
+
+@pytest.mark.parametrize("runs", [["*"], ["jan", "feb"]])
+def test_one_run_and_two_agree_on_copies_and_on_clashing_ids(spark, tmp_path, runs):
+    for seq, month in enumerate(["jan", "feb"]):
+        write_export(tmp_path / "copies" / month / "reviews.csv", [record()])
+        write_export(tmp_path / "clash" / month / "1.csv", [record(seq)])
+    store = ExportStore(spark, str(tmp_path / "store"))
+    assert sum(store.load(str(tmp_path / "copies" / run)) for run in runs) == store.clean().count() == 1
+    with pytest.raises(ValueError, match="same id but different content"):
+        for run in runs:
+            store.load(str(tmp_path / "clash" / run))
 
 
 def test_a_header_without_the_study_columns_is_not_loaded(spark, tmp_path):
@@ -118,6 +157,24 @@ def test_the_audit_shows_that_only_the_parallel_mode_is_both_split_and_lossless(
     assert found == {"multiline": (10, 5, 0, 0, 1), "linewise": (10, 4, 1, 0, 3), "parallel": (10, 5, 0, 0, 3)}
 
 
+def test_the_audit_does_not_let_a_lost_and_an_invented_record_cancel(spark, tmp_path):
+    path = write_export(tmp_path / "1.csv", ['27" monitor,a,b', '"too short\nfalse,a,b\n",x'], header="x,y,z")
+    found = {row.read_mode: row[2:5] for row in audit.compare_read_modes(spark, path).collect()}
+    assert found == {"multiline": (1, 0, 0), "parallel": (1, 0, 0), "linewise": (1, 1, 1)}
+
+
+def only_part(folder):
+    (part,) = Path(folder).glob("file_id=1/part=*/part-*")
+    return part.read_bytes()
+
+
+def test_repair_leaves_a_file_with_a_stray_quote_unchanged(spark, tmp_path):
+    path = write_export(tmp_path / "1.csv", [record().replace("fine", 'my 27" monitor'), *RECORDS[:-1]])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        assert repair.repair_files(spark, path, str(tmp_path / "out")).collect() == [(1, 9, False, 0, 7)]
+    assert only_part(tmp_path / "out") == Path(path).read_bytes()
+
+
 def test_repair_removes_only_the_unfinished_record_and_only_once(spark, exports, tmp_path):
     original = Path(exports, "1.csv").read_bytes()
     source = exports
@@ -125,7 +182,7 @@ def test_repair_removes_only_the_unfinished_record_and_only_once(spark, exports,
         with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
             assert repair.repair_files(spark, source, str(tmp_path / folder)).collect() == [expected_report]
         source = str(tmp_path / folder)
-        assert Path(source, "1.csv").read_bytes() + f"{RECORDS[-1]}\n".encode() == original
+        assert only_part(source) + f"{RECORDS[-1]}\n".encode() == original
     assert Path(exports, "1.csv").read_bytes() == original
 
 
@@ -133,7 +190,7 @@ def test_repair_removes_only_the_unfinished_record_and_only_once(spark, exports,
 def test_a_subset_ends_with_its_last_whole_record(spark, exports, tmp_path, n_lines, n_records):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         repair.repair_files(spark, exports, str(tmp_path / "out"), n_lines)
-    assert (tmp_path / "out" / "1.csv").read_text() == "\n".join([HEADER_LINE, *RECORDS[:n_records], ""])
+    assert only_part(tmp_path / "out").decode() == "\n".join([HEADER_LINE, *RECORDS[:n_records], ""])
 
 
 def test_repair_does_not_merge_files_that_share_an_id(spark, exports, tmp_path):
@@ -154,11 +211,11 @@ def test_flattening_changes_only_line_breaks(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path / "again"), "linewise").collect()) == sorted(found.collect())
 
 
-def salvaged(spark, path, lines, **options):
+def salvaged(spark, path, lines):
     path.write_text("\n".join(lines) + "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         fragment = Lines.from_text(read_text(spark, str(path)), EXPORT_HEADER)
-        return salvage.salvage(fragment, **options).orderBy("line_no").collect()
+        return salvage.salvage(fragment).orderBy("line_no").collect()
 
 
 def test_salvage_skips_only_what_the_damage_touches(spark, tmp_path):
@@ -182,10 +239,11 @@ def test_salvage_skips_only_what_the_damage_touches(spark, tmp_path):
     assert "\n".join(row.record_text for row in found).split("\n") == lines
 
 
-def test_salvage_does_not_gather_an_overlong_frame(spark, tmp_path):
+@pytest.mark.parametrize("n_lines", [1, 300])
+def test_salvage_takes_no_line_of_a_review_for_a_record_however_long_it_is(spark, tmp_path, n_lines):
     opening, closing = record(1, "a\nb").split("\n")
-    found = salvaged(spark, tmp_path / "1.csv", [opening, *[record(2)] * 30, closing], max_record_bytes=500)
-    assert [row.status for row in found] == ["stray_quote", *[salvage.RECOVERED] * 30, "stray_quote"]
+    found = salvaged(spark, tmp_path / "1.csv", [opening, *[record(2)] * n_lines, closing])
+    assert [(row.status, row.n_lines) for row in found] == [(salvage.RECOVERED, n_lines + 2)]
 
 
 def test_salvaging_sound_files_finds_what_the_reader_finds(spark, exports, tmp_path):

@@ -1,64 +1,40 @@
-from pathlib import Path
+from collections import Counter
 
 import pytest
-from pyspark import TaskContext
 
-from tests.awkward import odd_export_lines, odd_exports
-from tests.builders import HEADER_LINE, frame, settings
-from thumbscale.sources import line_files
-from thumbscale.sources.filesystem import Location
+from tests.awkward import odd_exports
+from tests.builders import HEADER_LINE, frame, record, write_export
+from thumbscale.plans.inputs import export_files
+from thumbscale.session import settings
+from thumbscale.sources.blocks import Blocks
+from thumbscale.sources.csv_files import read_csv
+from thumbscale.sources.line_files import write_files
 from thumbscale.sources.lines import Lines
+from thumbscale.sources.records import Records
 from thumbscale.sources.tables import SCHEMAS
 
-EXPECTED = {
-    file_id: "".join(f"{text}\n" for text in [HEADER_LINE, *records]).encode()
-    for file_id, records in odd_exports().items()
-}
 
-
-@pytest.fixture
-def restore(spark, tmp_path):
-    def write() -> Path:
-        lines = Lines.from_table(frame(spark, odd_export_lines()[::-1], SCHEMAS["export_lines"]))
-        with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12}):
-            line_files.write_files(lines, str(tmp_path / "restored"))
-        return tmp_path / "restored"
-
-    return write
-
-
-def test_tasks_that_fail_after_writing_leave_the_files_exact(restore, monkeypatch):
-    write_runs = line_files._write_runs
-
-    def write_and_fail_once(batches, folder):
-        yield from write_runs(batches, folder)
-        if TaskContext.get().attemptNumber() == 0:
-            raise InterruptedError
-
-    monkeypatch.setattr(line_files, "_write_runs", write_and_fail_once)
-    assert {int(path.stem): path.read_bytes() for path in restore().iterdir()} == EXPECTED
-
-
-def test_an_object_store_gets_one_file_per_id(spark, restore, monkeypatch):
-    monkeypatch.setattr(Location, "mounted_path", lambda self: None)
-    folder = restore()
-    for file_id, content in EXPECTED.items():
-        assert [path.read_bytes() for path in folder.glob(f"file_id={file_id}/part-*")] == [content]
-    found_ids = Lines.from_files(spark, str(folder)).df.select("file_id").distinct().collect()
-    assert {row.file_id for row in found_ids} == set(EXPECTED)
-
-
-def test_a_store_that_can_concatenate_gets_the_parts_in_order(spark, restore, monkeypatch):
-    # Hadoop's local file system can concatenate when it is used without checksums, so it stands in for HDFS.
-    locate = Location.__init__
-
-    def locate_without_checksums(self, spark, path):
-        locate(self, spark, path)
-        self._system = self._system.getRawFileSystem()
-
-    monkeypatch.setattr(Location, "__init__", locate_without_checksums)
-    monkeypatch.setattr(Location, "mounted_path", lambda self: None)
-    folder = restore()
-    assert len(list(folder.glob("_parts/*/part-*"))) > len(EXPECTED)
-    assert {int(path.stem): path.read_bytes() for path in folder.glob("*.csv")} == EXPECTED
-    assert len(Lines.from_files(spark, str(folder)).df.inputFiles()) == len(EXPECTED)
+@pytest.mark.parametrize("part_bytes", [1, 1500])
+def test_a_large_file_is_written_by_several_tasks_as_parts_that_are_each_a_csv_file(spark, tmp_path, part_bytes):
+    exports = odd_exports() | {99: [record(seq, "a\nb\nc") for seq in range(2000)]}
+    rows = [
+        (100 * number + place, file_id, line)
+        for place, (file_id, records) in enumerate(exports.items())
+        for number, line in enumerate("\n".join([HEADER_LINE, *records]).split("\n"))
+    ]
+    lines = Lines.from_table(frame(spark, rows[::-1], SCHEMAS["export_lines"]))
+    folder, header = tmp_path / "restored", f"{HEADER_LINE}\n".encode()
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_files(Blocks(lines), str(folder), part_bytes)
+
+    for file_id, records in exports.items():
+        parts = sorted(folder.glob(f"file_id={file_id}/*/part-*"), key=lambda path: int(path.parent.name[5:]))
+        assert all(part.read_bytes().startswith(header) for part in parts)
+        assert b"".join(part.read_bytes()[len(header) :] for part in parts).decode() == "\n".join([*records, ""])
+    assert len({path.name.split("-")[1] for path in folder.glob("file_id=99/*/part-*")}) > 1
+    assert Counter(read_csv(spark, str(folder)).collect()) == Counter(Records.of_lines(lines).table().collect())
+
+
+def test_exports_that_are_laid_out_already_are_not_written_again(spark, tmp_path):
+    write_export(tmp_path / "export_lines.csv" / "1.csv", [])
+    assert export_files(spark, str(tmp_path)) == f"{tmp_path}/export_lines.csv"

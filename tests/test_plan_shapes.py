@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.builders import record, settings, write_export
+from tests.builders import record, write_export
 from thumbscale.plans.catalog import all_queries
+from thumbscale.session import settings
 from thumbscale.sources.csv_files import read_csv
 
 QUERIES = all_queries()
@@ -14,7 +15,7 @@ QUERIES = all_queries()
 def executed_plan(spark, df) -> str:
     df.collect()
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = df._jdf.queryExecution().executedPlan().toString().replace("\n,", ",")
     return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1 {3}.*\n?)*", "", plan, flags=re.MULTILINE)
 
 
@@ -54,9 +55,11 @@ def test_no_window_sees_more_than_one_range_of_rows(spark, tables, name):
     assert all("key_range" in window for window in windows)
 
 
-def test_the_parallel_reader_shuffles_only_records_that_cross_a_split(spark, tmp_path):
+def test_the_parallel_reader_scans_once_more_cuts_out_wanted_fields_and_shuffles_only_edges(spark, tmp_path):
     path = write_export(tmp_path / "1.csv", [record(body="a\nb\nc")] * 100)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
-        plan = executed_plan(spark, read_csv(spark, path, "parallel"))
+        plan = executed_plan(spark, read_csv(spark, path, "parallel", fields=["recommended", 21]))
     (shuffle,) = re.findall(r"(?<!Reused)(?<!Broadcast)Exchange .*", plan)
-    assert "owner" in shuffle
+    assert "line_no" in shuffle
+    assert plan.count("FileScan text") == 1 and "FileScan" not in plan[plan.index(shuffle) :]
+    assert set(re.findall(r"field_\d+", plan)) == {"field_8", "field_21"} and "from_csv" not in plan

@@ -18,12 +18,13 @@ SHARED_STATEMENTS = {
     "rate_by_channel_sql": rates_sql.RATE_BY_CHANNEL,
 }
 
-# These are sampled, sketched or fitted, or report on the cluster. Each has tests of its own.
+# These are sampled, sketched or fitted, report on the cluster, or read broken quoting. Each has tests of its own.
 WITHOUT_STATEMENT = {
     "approx_distinct_authors",
     "approx_playtime_quantiles",
     "balanced_sample",
     "bootstrap_difference",
+    "count_any_export",
     "game_author_fixed_effects",
     "individual_effect_model",
     "ingest_audit",
@@ -42,9 +43,12 @@ SPECIAL_WHEN_EMPTY = (
     "bias_test_purchase",
     "block_sensitivity",
     "class_balance",
+    "export_column_profile",
+    "hours_study_from_files",
     "pooled_odds_ratio",
     "prefix_sensitivity",
     "prefix_subset",
+    "raked_difference",
     "retention_counters",
     "review_upsert",
     "sign_settling_point",

@@ -2,8 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import settings
-from thumbscale.session import output_path, shared_folder
+from thumbscale.session import output_path, settings, shared_folder
 
 
 def test_output_paths_are_new_and_lie_in_the_configured_folder(spark, tmp_path):

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import deliver, event, frame, raw_reviews, record, review, settings, write_export
+from tests.builders import deliver, event, frame, raw_reviews, record, review, write_export
 from tests.comparison import assert_matches_sql
 from thumbscale.jobs.refresh import refresh_daily_rates
 from thumbscale.operators.versions import export_versions, feed_versions
 from thumbscale.plans import updates_sql
+from thumbscale.session import settings
 from thumbscale.sources.review_table import ReviewTable
 from thumbscale.sources.snapshots import Snapshots
 from thumbscale.sources.tables import SCHEMAS, load
@@ -66,6 +67,40 @@ def test_the_review_table_keeps_the_newest_version_through_replays_stops_and_com
     assert current(table) == {1: ("feed", 13), 2: ("feed", 15), 3: ("feed", 12)}
 
 
+def test_a_small_merge_reads_only_the_ranges_that_it_touches(spark, tmp_path):
+    table = ReviewTable(spark, str(tmp_path))
+    table.create(export_versions(raw_reviews(spark, [review()] * 2000)))
+    files = list(tmp_path.glob("base/*/rows/*/part-*"))
+    untouched = [file for file in files if min(pq.ParquetFile(file).read()["review_id"].to_pylist()) > 10]
+    # Deliberately corrupted, so that the merge fails if it reads any of them.
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    changes = table.merge(feed_versions(feed_of(spark, *(event(number, number) for number in range(1, 11)))))
+    assert [row.replaced.origin for row in changes.collect()] == ["export"] * 10
+    assert len(untouched) == len(files) - 1 > 5
+
+
+def test_reading_appended_output_takes_no_more_calls_after_more_batches(spark, tmp_path, monkeypatch):
+    snapshots, client = Snapshots(spark, str(tmp_path)), spark.sparkContext._gateway._gateway_client
+    send, calls = client.send_command, []
+
+    def calls_to_read_after(n_batches):
+        for number in range(snapshots.next_number(), n_batches + 1):
+            folder = snapshots.begin()
+            Path(folder).mkdir()
+            deliver(Path(folder, "events"), "part", [event(number, 1)])
+            if number < n_batches:
+                snapshots.commit(folder)
+        calls.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(client, "send_command", lambda text, **options: calls.append(text) or send(text, **options))
+            stored = snapshots.appended("event_id bigint", "events")
+        assert stored.count() == n_batches
+        return sum(text.startswith("c\no") for text in calls)
+
+    assert calls_to_read_after(2) >= calls_to_read_after(20)
+
+
 def test_a_refresh_adds_new_days_and_leaves_stored_ones_alone(spark, tmp_path):
     export = raw_reviews(spark, [review()])
 

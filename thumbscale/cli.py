@@ -8,17 +8,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thumbscale.jobs import audit, refresh, repair, salvage, study
+from thumbscale.jobs import audit, profile, refresh, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.operators.quality import right_closed_rates
+from thumbscale.models import predictive
+from thumbscale.models.classifier import TraitClassifier
+from thumbscale.operators.cleaning import clean
 from thumbscale.operators.subsets import prefix
 from thumbscale.plans.catalog import all_queries
 from thumbscale.session import build_session
-from thumbscale.sources.csv_files import READ_MODES, scan_csv
+from thumbscale.sources.blocks import Blocks
+from thumbscale.sources.csv_files import READ_MODES
+from thumbscale.sources.line_files import write_files
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
 from thumbscale.sources.records import Records
 from thumbscale.sources.tables import read_table
-from thumbscale.spec import EXPORT_SPEC, StudySpec
+from thumbscale.spec import EXPORT_SPEC, POSITIONAL_SPEC, StudySpec, counting_spec
 from thumbscale.streaming.exports import ExportRates
 from thumbscale.streaming.feed import BiasMonitor, CleanAndQuarantine, CurrentScores, WindowRates
 
@@ -32,6 +36,7 @@ STREAMS = {
 
 _SHOWN_ROWS = 50
 _ROLES = ("outcome", "second_exposure", "exposure", "measure")
+_COUNTING_ROLES = ("outcome", "exposure", "measure")
 _ARGUMENT_HELP = {
     "exports": "a CSV file, a folder of them, or a glob pattern",
     "output": "the folder to write",
@@ -39,6 +44,8 @@ _ARGUMENT_HELP = {
     "reviews": "the review export, as Parquet",
     "feed": "the review feed, as Parquet",
     "tallies": "the tallies per study, band and channel, as Parquet",
+    "archive": "exports archived as one row per line, as Parquet",
+    "model": "the folder of the model",
     "source": "the folder in which new files appear",
 }
 
@@ -65,14 +72,19 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _hours(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the rates of CSV exports under right-closed bands in hours, keeping reviews without a playtime."""
-    scan = scan_csv(spark, args.exports)
-    _show(right_closed_rates(scan.table, _spec(args).for_header(scan.header)).orderBy("band", "received_for_free"))
+    """Print how many records of CSV exports are loaded and kept, and their rates under right-closed bands in hours."""
+    _show(study.hours_study(spark, args.exports, _spec(args)))
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print what kind of values each column of CSV exports holds."""
+    _show(profile.profile_columns(spark, args.exports).orderBy("field_no"))
 
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write tab-separated rates per channel and band, and print how many records were kept and skipped."""
-    counters = study.count_rates(spark, args.exports, args.output)
+    spec = counting_spec(*(getattr(args, role) for role in _COUNTING_ROLES))
+    counters = study.count_rates(spark, args.exports, args.output, spec, args.fields)
     print(f"Kept {counters.kept} records, skipped {counters.skipped}.")
 
 
@@ -114,6 +126,23 @@ def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(salvage.salvage_to_folder(Lines.from_text(read_text(spark, args.exports), EXPORT_HEADER), args.output))
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write archived exports as CSV files. In a folder of tables, queries read them from export_lines.csv."""
+    write_files(Blocks(Lines.from_table(read_table(spark, args.archive, "export_lines"))), args.output)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn from reviews how likely a recommendation is, and save the model."""
+    predictive.fit_recommendation_model(clean(read_table(spark, args.reviews, "raw_reviews"))).save(args.model)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the chance that each clean review recommends, by a saved model."""
+    reviews = clean(read_table(spark, args.reviews, "raw_reviews"))
+    scored = predictive.score_recommendations(TraitClassifier.load(args.model), reviews)
+    scored.select("seq", "review_id", "probability").write.parquet(args.output)
+
+
 def _subset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the first rows of the review export."""
     prefix(read_table(spark, args.reviews, "raw_reviews"), args.rows).write.parquet(args.output)
@@ -155,26 +184,32 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("thumbscale", description="Measure the effect of free copies on store reviews.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Command, *paths: str, study_columns: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for name in paths:
-            command.add_argument(name, help=_ARGUMENT_HELP[name])
-        for role in _ROLES if study_columns else ():
+    def add_columns(command: argparse.ArgumentParser, roles: Sequence[str], defaults: StudySpec) -> None:
+        for role in roles:
             command.add_argument(
                 "--" + role.replace("_", "-"),
                 type=_name_or_position,
-                default=getattr(EXPORT_SPEC, role),
+                default=getattr(defaults, role),
                 help="header name or position from 0 (default: %(default)s)",
             )
+
+    def add(run: Command, *paths: str, study_columns: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for name in paths:
+            command.add_argument(name, help=_ARGUMENT_HELP[name])
+        add_columns(command, _ROLES if study_columns else (), EXPORT_SPEC)
         return command
 
     command = add(_study, "exports", study_columns=True)
-    command.add_argument("--mode", choices=READ_MODES, default="multiline")
+    command.add_argument("--mode", choices=READ_MODES, default="parallel")
     command.add_argument("--keep", nargs="+", default=[], metavar="COLUMN", help="more columns for the view 'reviews'")
     command.add_argument("--sql", action="append", default=[], help="a further question to the view 'reviews'")
     add(_hours, "exports", study_columns=True)
-    add(_count, "exports", "output")
+    add(_profile, "exports")
+    command = add(_count, "exports", "output")
+    add_columns(command, _COUNTING_ROLES, POSITIONAL_SPEC)
+    command.add_argument("--fields", type=int, help="the files have no header, and a record needs this many fields")
     add(_test, "exports", "output", study_columns=True)
     add(_report, "tallies", "output")
     add(_load, "exports", "output", study_columns=True)
@@ -182,6 +217,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(_repair, "exports", "output").add_argument("--lines", type=int, help="first cut each file after this many")
     add(_flatten, "exports", "output")
     add(_salvage, "exports", "output")
+    add(_restore, "archive", "output")
+    add(_train, "reviews", "model")
+    add(_score, "model", "reviews", "output")
     add(_subset, "reviews", "output").add_argument("--rows", type=int, required=True)
     add(_upsert, "reviews", "feed", "output")
     add(_refresh, "reviews", "feed", "output")

@@ -1,4 +1,4 @@
-"""Expressions over raw CSV text (RFC 4180).
+"""Expressions over strictly well-formed CSV text (RFC 4180).
 
 A field that holds a comma, a quote or a line break is enclosed in quotes, and its own quotes are doubled.
 Backslashes mean nothing. So a line ends inside a field exactly when an odd number of quotes came before its end.
@@ -40,11 +40,6 @@ def without_carriage_return(text: ColumnOrName) -> Column:
     return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def field_count(record: ColumnOrName) -> Column:
-    """One more than the commas outside quotes in a complete record."""
-    return _occurrences(F.regexp_replace(column(record), '"[^"]*+"', ""), ",") + 1
-
-
 def is_record(text: ColumnOrName, width: int) -> Column:
     """Whether the text is, by itself, well-formed CSV of exactly ``width`` fields."""
     text = column(text)

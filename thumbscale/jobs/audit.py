@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbscale.functions.banding import cuts_below
+from thumbscale.functions.columns import column
 from thumbscale.functions.statistics import CELLS, cells
 from thumbscale.operators.cleaning import KEPT
 from thumbscale.operators.contingency import cell_counts, contingency, with_difference
@@ -43,36 +44,32 @@ def effect_by_record_shape(records: Records, spec: StudySpec = EXPORT_SPEC) -> D
 def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
     """Read the exports in each mode, and count the records it keeps, loses and invents, and its partitions.
 
-    The parallel read is the yardstick. A line-by-line read can only get the single-line records right, so it loses
-    the others, and whatever it returns beyond those came from inside one.
+    The parallel read is the yardstick. Records are compared by a hash of their file and fields, with their repeats,
+    so a lost record and an invented one do not cancel.
     """
-    parallel = Records.of_files(spark, exports, max_sequential_bytes=0)
+    parallel = Records.of_files(spark, exports)
     scans = {mode: scan_csv(spark, exports, mode) for mode in ("multiline", "linewise")}
-    reads = [
-        parallel.spans.select(F.when(parallel.is_record & parallel.has_width(), "parallel").alias("mode"), "n_lines"),
-        *(scan.table.select(F.lit(mode), F.lit(0)) for mode, scan in scans.items()),
-    ]
+    scans["parallel"] = CsvScan.of(parallel)
+    record = F.xxhash64("file_id", *(F.coalesce(column(name), F.lit("")) for name in parallel.header)).alias("record")
+    reads = [scan.table(None).select(F.lit(mode).alias("mode"), record) for mode, scan in scans.items()]
+    copies = [F.count_if(F.col("mode") == mode).alias(mode) for mode in scans]
+    n_lines = parallel.blocks.table.agg(F.sum("size")).first()[0] or 0
 
-    def kept(mode: str) -> Column:
-        return F.count_if(F.col("mode") == mode)
+    def total(count: Column) -> Column:
+        return F.zeroifnull(F.sum(F.greatest(count, F.lit(0))))
 
-    def audit(mode: str, correct: Column, n_partitions: int) -> Column:
+    def audit(mode: str) -> Column:
         return F.struct(
             F.lit(mode).alias("read_mode"),
-            F.zeroifnull(F.sum("n_lines")).alias("physical_lines"),
-            kept(mode).alias("records_kept"),
-            (kept("parallel") - correct).alias("records_lost"),
-            (kept(mode) - correct).alias("records_false"),
-            F.lit(max(n_partitions, 1)).alias("scan_partitions"),
+            F.lit(n_lines).cast("long").alias("physical_lines"),
+            total(F.col(mode)).alias("records_kept"),
+            total(F.col("parallel") - F.col(mode)).alias("records_lost"),
+            total(F.col(mode) - F.col("parallel")).alias("records_false"),
+            F.lit(max(scans[mode].n_partitions, 1)).alias("scan_partitions"),
         )
 
-    single_line = F.count_if((F.col("mode") == "parallel") & (F.col("n_lines") == 1))
-    audits = F.array(
-        audit("multiline", F.least(kept("multiline"), kept("parallel")), scans["multiline"].n_partitions),
-        audit("linewise", F.least(kept("linewise"), single_line), scans["linewise"].n_partitions),
-        audit("parallel", kept("parallel"), CsvScan.of(parallel).n_partitions),
-    )
-    return reduce(DataFrame.union, reads).agg(audits.alias("audits")).select(F.inline("audits"))
+    records = reduce(DataFrame.union, reads).groupBy("record").agg(*copies)
+    return records.agg(F.array(*map(audit, scans)).alias("audits")).select(F.inline("audits"))
 
 
 def line_prefix_studies(

@@ -2,65 +2,41 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thumbscale.functions.csv_text import has_odd_quotes, without_carriage_return
-from thumbscale.operators.lookup import with_group_values
-from thumbscale.operators.ordering import RANGE, Running, with_running
+from thumbscale.functions.csv_text import without_carriage_return
+from thumbscale.operators.ordering import RANGE
 from thumbscale.session import broadcast_if_small, checkpoint, scratch_table
+from thumbscale.sources.blocks import FILE, Blocks
 from thumbscale.sources.csv_files import write_single_lines
 from thumbscale.sources.line_files import write_files
 from thumbscale.sources.lines import Lines, Paths
 from thumbscale.sources.records import Records
 
 
-@dataclass(frozen=True)
-class Repair:
-    """The repaired ``lines``, and a ``report`` with one row per file."""
+def finished_lines(blocks: Blocks) -> DataFrame:
+    """All lines but those of the last record of a file that ends inside a quoted field. No text is shuffled."""
+    return blocks.placed().filter(_is_finished()).select("line_id", "file_id", "line_text")
 
-    lines: Lines
-    report: DataFrame
 
+def _is_finished() -> Column:
+    return ~(F.col("unfinished") & Blocks.in_tail())
 
-def drop_unfinished_records(lines: Lines) -> Repair:
-    """Remove the last record of each file that ends inside a quoted field, and nothing else.
 
-    The report gives each file's ``n_lines``, whether it was ``truncated``, its ``dropped_lines`` and its complete
-    ``n_records``. An unfinished record starts at its file's last line with an odd number of quotes, so only a few
-    bytes per line are shuffled to find it, not the text.
-    """
-    position = F.struct(RANGE, "line_id")
-    marks = lines.df.select(
-        "file",
-        "file_id",
-        RANGE,
-        "line_id",
-        has_odd_quotes("line_text").cast("int").alias("odd"),
-        (without_carriage_return("line_text") == "").alias("empty"),
-    )
-    odd = F.col("odd")
-    running = {
-        "odd_so_far": Running(F.sum, odd),
-        "odd_in_file": Running(F.sum, odd, "whole"),
-        "last_odd": Running(F.max, F.when(odd == 1, position), "whole"),
-    }
-    truncated = F.col("odd_in_file") % 2 == 1
-    n_complete = F.count_if((F.col("odd_so_far") % 2 == 0) & ~F.col("empty"))
-    files = checkpoint(
-        with_running(marks, ["line_id"], running, by=["file"])
-        .groupBy("file", "file_id", truncated.alias("truncated"), F.when(truncated, F.col("last_odd")).alias("cut"))
+def truncation_report(blocks: Blocks) -> DataFrame:
+    """Each file's ``n_lines``, whether it is ``truncated``, the ``dropped_lines`` and its complete ``n_records``."""
+    n_lines, truncated = F.sum("size"), F.bool_or("unfinished")
+    return (
+        blocks.table.groupBy("file", "file_id")
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count_if(truncated & (position >= F.col("last_odd"))).alias("dropped_lines"),
-            F.greatest(n_complete - 1, F.lit(0)).alias("n_records"),
+            n_lines.alias("n_lines"),
+            truncated.alias("truncated"),
+            F.when(truncated, n_lines - F.max("opens.line_no") + 1).otherwise(0).alias("dropped_lines"),
+            F.greatest(F.sum("n_records") - int(blocks.lines.headed), F.lit(0)).alias("n_records"),
         )
+        .drop("file")
     )
-    with_cuts = with_group_values(lines.df, files.select("file", "cut", "n_lines"), ["file"], "n_lines")
-    kept = with_cuts.filter(F.isnull("cut") | (position < F.col("cut")))
-    return Repair(lines.with_rows(kept), files.select("file_id", "n_lines", "truncated", "dropped_lines", "n_records"))
 
 
 def first_lines(lines: Lines, n_lines: int) -> Lines:
@@ -75,16 +51,16 @@ def first_lines(lines: Lines, n_lines: int) -> Lines:
 
 
 def repair_files(spark: SparkSession, exports: Paths, output: str, n_lines: int | None = None) -> DataFrame:
-    """Write repaired copies of CSV files to a new folder, named by their ids, and return the report.
+    """Write repaired copies of CSV files to a new folder, under their ids, and return the report.
 
     With ``n_lines``, each file is first cut after that many lines, which gives subsets that any reader accepts.
     """
     lines = Lines.from_files(spark, exports)
-    repaired = drop_unfinished_records(lines if n_lines is None else first_lines(lines, n_lines))
-    if clash := repaired.report.groupBy("file_id").count().filter("count > 1").first():
+    blocks = Blocks(lines if n_lines is None else first_lines(lines, n_lines))
+    if clash := blocks.table.select(*FILE).distinct().groupBy("file_id", "part").count().filter("count > 1").first():
         raise ValueError(f"several files have the id {clash['file_id']}; repair them in separate runs")
-    write_files(repaired.lines, output)
-    return repaired.report
+    write_files(blocks, output, where=_is_finished())
+    return truncation_report(blocks)
 
 
 def rewrite_splittable(records: Records, output: str) -> None:

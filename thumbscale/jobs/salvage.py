@@ -26,11 +26,12 @@ from thumbscale.functions.csv_text import (
     without_carriage_return,
 )
 from thumbscale.operators.ordering import RANGE, Running, with_running
-from thumbscale.session import broadcast_if_small, checkpoint, scratch_table
+from thumbscale.operators.totals import sums
+from thumbscale.session import scratch_table
+from thumbscale.sources.blocks import MAX_ROW_BYTES, too_large
 from thumbscale.sources.csv_files import write_csv
 from thumbscale.sources.fields import with_fields
 from thumbscale.sources.lines import Lines, header_line
-from thumbscale.sources.records import MAX_RECORD_BYTES
 
 RECOVERED = "recovered"
 SKIP_REASONS = ("header", "empty", "partial_record", "stray_quote", "malformed")
@@ -41,19 +42,19 @@ RECORD_START = r"^[0-9]+,[0-9]+,"
 _FRAME = ["file", "frame"]
 
 
-def salvage(lines: Lines, record_start: str = RECORD_START, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def salvage(lines: Lines, record_start: str = RECORD_START) -> DataFrame:
     """Put every line into exactly one row of ``file_id``, ``line_no``, ``n_lines``, ``record_text`` and ``status``.
 
     The status is ``recovered`` or one of ``SKIP_REASONS``, where ``partial_record`` is a line of a review whose
-    start or end is missing. ``record_start`` is a pattern for the start of a record's first line.
+    start or end is missing. ``record_start`` is a pattern for the start of a record's first line. A frame's length
+    plays no part in its status; one that no Spark row can hold is an error.
     """
     judged = scratch_table(_with_frames(lines.df, record_start), "fragments")
-    # Two distant stray quotes can frame a whole file. Such a frame is dissolved rather than gathered in one task.
-    too_long = (F.sum("bytes") > max_record_bytes).alias("overlong")
-    overlong = checkpoint(judged.dropna(subset="frame").groupBy(*_FRAME).agg(too_long).filter("overlong"))
-    judged = judged.join(broadcast_if_small(overlong), _FRAME, "left")
+    framed = F.isnotnull("frame")
+    sizes = judged.filter(framed).groupBy(*_FRAME, "file_id").agg(F.min("line_no").alias("line_no"), *sums(["bytes"]))
+    if oversized := sizes.filter(F.col("bytes") > MAX_ROW_BYTES).first():
+        raise too_large(oversized["file_id"], oversized["line_no"])
 
-    framed = F.isnotnull("frame") & F.isnull("overlong")
     joined_text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "record_text")))["record_text"], "\n")
     joined = (
         judged.filter(framed)
@@ -128,7 +129,7 @@ def _with_frames(lines: DataFrame, record_start: str) -> DataFrame:
         "file_id",
         "line_no",
         text.alias("record_text"),
-        F.octet_length(text).alias("bytes"),
+        (F.octet_length(text) + 1).alias("bytes"),
         frame.alias("frame"),
         (frame.isNull() & in_half_a_frame).alias("orphaned"),
     )

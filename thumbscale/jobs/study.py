@@ -9,19 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbscale.functions.banding import band, rescale
 from thumbscale.functions.columns import column
 from thumbscale.functions.parsing import flag_text
-from thumbscale.operators.cleaning import KEPT, clean
+from thumbscale.operators.cleaning import KEPT, clean, typed
 from thumbscale.operators.contingency import contingency, with_conclusion
 from thumbscale.operators.rates import channel_rates_in_sql, register, study_reports, tally
 from thumbscale.operators.tallies import significance_report
+from thumbscale.operators.totals import with_every_label
 from thumbscale.session import checkpoint, scratch_table
 from thumbscale.sources.csv_files import scan_csv
 from thumbscale.sources.lines import Paths
 from thumbscale.sources.rates_tsv import write_rates
 from thumbscale.sources.records import Records
-from thumbscale.sources.snapshots import Snapshots
-from thumbscale.spec import ALL, EXPORT_SPEC, POSITIONAL_SPEC, StudySpec
+from thumbscale.sources.snapshots import replace_small_table
+from thumbscale.spec import ALL, EXPORT_SPEC, HOUR_BANDS, POSITIONAL_SPEC, StudySpec
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,7 @@ class Counters:
 def run_study(
     spark: SparkSession,
     exports: Paths,
-    mode: str = "multiline",
+    mode: str = "parallel",
     spec: StudySpec = EXPORT_SPEC,
     keep: Sequence[str] = (),
 ) -> Study:
@@ -58,7 +60,9 @@ def run_study(
     log.info("reading %s in %d partitions (%s mode)", exports, n_partitions, mode)
 
     wanted = [*keep, "rec", "received_for_free", "store_purchase", "mins", "band"]
-    reviews = scratch_table(clean(scan.table, spec.for_header(scan.header)).select(*map(column, wanted)), "reviews")
+    fields = [*spec.columns, *(name for name in keep if name in scan.header)]
+    reviews = clean(scan.table(fields), spec.for_header(scan.header))
+    reviews = scratch_table(reviews.select(*map(column, wanted)), "reviews")
     register(reviews)
     in_sql = channel_rates_in_sql(spark).select(flag_text("received_for_free").alias("flag"), "n", "pos", "rate")
 
@@ -69,12 +73,43 @@ def run_study(
     return Study(reports, in_sql.orderBy("flag"), n_partitions)
 
 
-def count_rates(spark: SparkSession, exports: Paths, output: str, spec: StudySpec = POSITIONAL_SPEC) -> Counters:
-    """Write the rates per channel and band to a new folder of tab-separated lines, and count what was skipped.
+def hours_study(spark: SparkSession, exports: Paths, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
+    """The numbers of ``loaded`` and ``kept`` records, then the rates by ``channel`` and by ``band_channel`` in hours.
 
-    This is the lenient reading: fields are taken by position, extra fields are ignored, and minutes are whole.
+    This is the forgiving reading: missing last fields are null, and a record is kept whatever its playtime, though it
+    may then have no band. Only unfinished and too wide records are not loaded. Rates are not rounded.
     """
-    found = Records.of_files(spark, exports).validated(spec, allow_extra=True)
+    records = Records.of_files(spark, exports)
+    loaded = records.all(spec.columns, text=False).filter(F.col("n_fields") <= len(records.header))
+    channel = F.when(F.isnotnull("rec"), flag_text("received_for_free")).alias("flag")
+    hour_band = band(rescale("mins"), HOUR_BANDS).alias("band")
+    groups = tally(typed(loaded, spec.for_header(records.header)), [hour_band, channel])
+
+    kept, everything = F.when(F.isnotnull("flag"), ALL), F.lit(ALL)
+    keys = {
+        "loaded": (everything, everything),
+        "kept": (kept, kept),
+        "channel": (kept, F.col("flag")),
+        "band_channel": (F.col("band"), F.col("flag")),
+    }
+    rows = [value for report, key in keys.items() for value in (F.lit(report), *key)]
+    counted = groups.select(F.stack(F.lit(len(keys)), *rows).alias("report", "band", "flag"), "n", "pos")
+    counted = with_every_label(counted.dropna(subset=["band", "flag"]), "report", ["loaded", "kept"]).fillna(ALL)
+    rate = F.when(F.col("flag") != ALL, F.sum("pos") / F.sum("n"))
+    reports = counted.groupBy("report", "band", "flag").agg(F.zeroifnull(F.sum("n")).alias("n"), rate.alias("rate"))
+    return reports.orderBy(F.array_position(F.lit(list(keys)), F.col("report")), "band", "flag")
+
+
+def count_rates(
+    spark: SparkSession, exports: Paths, output: str, spec: StudySpec = POSITIONAL_SPEC, n_fields: int | None = None
+) -> Counters:
+    """Write the rates per exposure and band to a new folder of tab-separated lines, and count what was skipped.
+
+    This is the lenient reading: fields are taken by position, extra fields are ignored, and minutes are whole. A
+    record needs as many fields as the header. Give that number as ``n_fields`` for files that have no header.
+    """
+    names = None if n_fields is None else [f"column_{position}" for position in range(n_fields)]
+    found = Records.of_files(spark, exports, names).validated(spec, allow_extra=True)
     kept = (F.col("status") == KEPT).alias("kept")
     groups = checkpoint(tally(found, [kept, "received_for_free", "band"]))
     write_rates(groups.filter("kept"), output)
@@ -102,9 +137,9 @@ def study_tests(reviews: DataFrame) -> DataFrame:
 
 
 def publish_tests(spark: SparkSession, exports: Paths, output: str, spec: StudySpec = EXPORT_SPEC) -> DataFrame:
-    """Run :func:`study_tests` on the exports and publish the result under ``output``, in place of any earlier one."""
+    """Run :func:`study_tests` on the exports and store the result as Parquet at ``output``, in place of any earlier."""
     scan = scan_csv(spark, exports)
-    return Snapshots(spark, output).publish(study_tests(clean(scan.table, spec.for_header(scan.header))))
+    return replace_small_table(study_tests(clean(scan.table(spec.columns), spec.for_header(scan.header))), output)
 
 
 def write_significance_report(tallies: DataFrame, output: str) -> None:

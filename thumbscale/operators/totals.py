@@ -43,7 +43,7 @@ def grand_total(df: DataFrame, counts: Sequence[str]) -> Column:
     return df.agg(F.struct(*sums(counts))).scalar()
 
 
-def with_every_label(df: DataFrame, name: str, labels: Sequence[str | bool]) -> DataFrame:
+def with_every_label(df: DataFrame, name: str, labels: Sequence[str | int | bool]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by ``name`` also yields the labels without data."""
     blanks = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
     return df.unionByName(blanks, allowMissingColumns=True)

@@ -56,6 +56,11 @@ def band(minutes: str) -> str:
     """
 
 
+def number(text: str) -> str:
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite({value}) THEN {value} END"
+
+
 def validated(source: str) -> str:
     """All rows and columns of the source, with ``rec``, ``free``, ``bought``, ``mins``, ``band`` and ``status``."""
     return f"""(
@@ -67,9 +72,7 @@ def validated(source: str) -> str:
                 CASE recommended WHEN 'True' THEN 1 WHEN 'False' THEN 0 END AS rec,
                 CASE received_for_free WHEN 'True' THEN true WHEN 'False' THEN false END AS free,
                 CASE store_purchase WHEN 'True' THEN true WHEN 'False' THEN false END AS bought,
-                CASE WHEN regexp_full_match(playtime_at_review, '{_NUMBER}')
-                      AND isfinite(try_cast(playtime_at_review AS DOUBLE))
-                     THEN try_cast(playtime_at_review AS DOUBLE) END AS mins
+                {number("playtime_at_review")} AS mins
             FROM {source}
         )
     )"""

@@ -1,6 +1,7 @@
 """The jobs over CSV exports, run on the archive ``export_lines``.
 
-Jobs that take a path get the archive restored as files. The others take its lines as they are.
+Jobs that take a path read the folder ``export_lines.csv`` if there is one, and otherwise get the archive restored as
+files. The others take its lines as they are.
 """
 
 from __future__ import annotations
@@ -9,46 +10,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import column
-from thumbscale.jobs import audit, repair, study
+from thumbscale.jobs import audit, profile, repair, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.plans.inputs import load_lines, load_records, restore_exports
+from thumbscale.plans.inputs import export_files, fragment_files, load_lines, load_records
 from thumbscale.session import output_path
+from thumbscale.sources.blocks import Blocks
 from thumbscale.sources.csv_files import read_csv
+from thumbscale.sources.lines import EXPORT_HEADER
 from thumbscale.sources.rates_tsv import read_rates
-from thumbscale.spec import EXPORT_SPEC
+from thumbscale.spec import EXPORT_SPEC, counting_spec
 
 
 def study_rates_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole study from CSV files, keeping the reviews that span lines."""
-    return study.run_study(spark, restore_exports(spark, tables_dir)).reports
+    return study.run_study(spark, export_files(spark, tables_dir)).reports
 
 
 def study_rates_linewise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole study in its fast, lossy form, which takes one record per physical line."""
-    return study.run_study(spark, restore_exports(spark, tables_dir), mode="linewise").reports
+    return study.run_study(spark, export_files(spark, tables_dir), mode="linewise").reports
 
 
 def rates_tsv_sink(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The batch counting job: CSV files in, tab-separated rates per channel and band out."""
     output = output or output_path(spark, "rates")
-    study.count_rates(spark, restore_exports(spark, tables_dir), output)
+    study.count_rates(spark, export_files(spark, tables_dir), output)
     return read_rates(spark, output)
 
 
+def count_any_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The counting job on torn, carelessly quoted exports: rates by early access and by total playtime."""
+    output = output or output_path(spark, "rates")
+    spec = counting_spec(outcome=8, exposure=15, minutes=19)
+    study.count_rates(spark, fragment_files(spark, tables_dir), output, spec, n_fields=len(EXPORT_HEADER))
+    rates = read_rates(spark, output).withColumnRenamed("received_for_free", "exposure")
+    return rates.withColumn("rate", F.col("rate").cast("double"))
+
+
+def hours_study_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records were loaded and kept, and the rates by channel and by band in hours."""
+    return study.hours_study(spark, export_files(spark, tables_dir))
+
+
+def export_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the exports are flags, numbers or text, and how empty, varied and long they are."""
+    return profile.profile_columns(spark, export_files(spark, tables_dir))
+
+
 def bias_study_from_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The study's tests in one run, from raw CSV files to stored conclusions."""
-    return study.publish_tests(spark, restore_exports(spark, tables_dir), output or output_path(spark, "tests"))
+    return study.publish_tests(spark, export_files(spark, tables_dir), output or output_path(spark, "tests"))
 
 
 def export_to_clean_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load the exports into a clean table and a quarantine, and summarise what is stored."""
     store = ExportStore(spark, output or output_path(spark, "export-store"))
-    store.load(restore_exports(spark, tables_dir))
+    store.load(export_files(spark, tables_dir))
     return store.summary()
 
 
 def _scan(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    table = read_csv(spark, restore_exports(spark, tables_dir), mode)
+    table = read_csv(spark, export_files(spark, tables_dir), mode)
     return table.toDF(*(name.replace(".", "_") for name in table.columns))
 
 
@@ -58,7 +80,7 @@ def csv_scan_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_scan_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed record, with each small file read from start to end by one task."""
+    """Every well-formed record, with each file read from start to end by one task."""
     return _scan(spark, tables_dir, "multiline")
 
 
@@ -69,7 +91,7 @@ def csv_scan_linewise(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three ways of reading the same files compared: records kept, lost and invented, and partitions."""
-    return audit.compare_read_modes(spark, restore_exports(spark, tables_dir))
+    return audit.compare_read_modes(spark, export_files(spark, tables_dir))
 
 
 def csv_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,9 +116,9 @@ def line_prefix_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_truncated_tail(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the archive without the unfinished records of cut files, and report on each file."""
-    repaired = repair.drop_unfinished_records(load_lines(spark, tables_dir))
-    repaired.lines.df.select("line_id", "file_id", "line_text").write.parquet(output or output_path(spark, "repaired"))
-    return repaired.report
+    blocks = Blocks(load_lines(spark, tables_dir))
+    repair.finished_lines(blocks).write.parquet(output or output_path(spark, "repaired"))
+    return repair.truncation_report(blocks)
 
 
 def csv_rewrite_splittable(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

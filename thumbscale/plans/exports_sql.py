@@ -3,11 +3,13 @@
 from thumbscale.plans.common_sql import (
     CELLS,
     COUNTS,
+    FLAGS,
     PREFIX_SIZES,
     RATE,
     band,
     clean,
     difference,
+    number,
     validated,
     with_band_all,
     with_conclusion,
@@ -88,6 +90,42 @@ RATES_TSV_SINK = f"""
     )
 """
 
+HOURS_STUDY_FROM_FILES = f"""
+    WITH loaded AS (
+        SELECT rec, received_for_free AS flag, rec IS NOT NULL AND free IS NOT NULL AS kept, mins / 60 AS hours,
+            CASE WHEN hours <= -1 THEN NULL WHEN hours <= 1 THEN '1_under1h' WHEN hours <= 10 THEN '2_1to10h'
+                 WHEN hours <= 100 THEN '3_10to100h' WHEN hours <= 1e9 THEN '4_over100h' END AS band
+        FROM {validated(_RECORDS)} WHERE complete AND n_fields <= 23
+    )
+    SELECT 'loaded' AS report, 'all' AS band, 'all' AS flag, count(*) AS n, NULL::DOUBLE AS rate FROM loaded
+    UNION ALL SELECT 'kept', 'all', 'all', count(*), NULL FROM loaded WHERE kept
+    UNION ALL SELECT 'channel', 'all', flag, count(*), avg(rec) FROM loaded WHERE kept GROUP BY flag
+    UNION ALL SELECT 'band_channel', band, flag, count(*), avg(rec)
+        FROM loaded WHERE kept AND band IS NOT NULL GROUP BY band, flag
+"""
+
+EXPORT_COLUMN_PROFILE = f"""
+    WITH header AS (SELECT unnest(range(23))::INT AS field_no, unnest({list(EXPORT_HEADER)}) AS column_name),
+    cells AS (
+        SELECT unnest(range(23)) AS field_no, unnest(fields) AS cell
+        FROM (SELECT [{", ".join(_NAMES)}] AS fields FROM {_WELL_FORMED})
+        WHERE fields IS DISTINCT FROM {list(EXPORT_HEADER)}
+    ),
+    counts AS (
+        SELECT field_no, column_name, count(cells.field_no) - count(cell) AS n_empty,
+            count(*) FILTER (cell IN {FLAGS}) AS n_flag, count({number("cell")}) AS n_number,
+            count(cell) - n_flag - n_number AS n_text, count(DISTINCT cell) AS n_distinct,
+            min({number("cell")}) AS min_number, max({number("cell")}) AS max_number,
+            coalesce(max(length(cell)), 0) AS max_length
+        FROM header LEFT JOIN cells USING (field_no) GROUP BY field_no, column_name
+    )
+    SELECT field_no, column_name,
+        CASE greatest(n_flag, n_number, n_text)
+            WHEN 0 THEN 'empty' WHEN n_flag THEN 'flag' WHEN n_number THEN 'number' ELSE 'text' END AS kind,
+        * EXCLUDE (field_no, column_name)
+    FROM counts
+"""
+
 BIAS_STUDY_FROM_FILES = with_conclusion(f"""
     SELECT test, {CELLS}
     FROM (

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.operators.cleaning import clean
 from thumbscale.session import scratch_path
+from thumbscale.sources.blocks import Blocks
+from thumbscale.sources.filesystem import Location
 from thumbscale.sources.line_files import write_files
 from thumbscale.sources.lines import Lines
 from thumbscale.sources.records import Records
@@ -27,8 +29,23 @@ def load_records(spark: SparkSession, tables_dir: str) -> Records:
     return Records.of_lines(load_lines(spark, tables_dir))
 
 
-def restore_exports(spark: SparkSession, tables_dir: str) -> str:
-    """Restore the archived exports, byte for byte, as CSV files in the shared folder, and return where they are."""
-    folder = scratch_path(spark, "exports")
-    write_files(load_lines(spark, tables_dir), folder)
+def export_files(spark: SparkSession, tables_dir: str) -> str:
+    """A folder with the exports as CSV files: ``export_lines.csv`` beside the tables, or else a restored copy."""
+    return _laid_out(spark, tables_dir, "export_lines") or _restored(load_lines(spark, tables_dir))
+
+
+def fragment_files(spark: SparkSession, tables_dir: str) -> str:
+    """The same for the torn pieces of exports, which have no header to rely on."""
+    fragments = load(spark, tables_dir, "export_fragments").withColumnRenamed("fragment_id", "file_id")
+    return _laid_out(spark, tables_dir, "export_fragments") or _restored(Lines.from_table(fragments, headed=False))
+
+
+def _laid_out(spark: SparkSession, tables_dir: str, name: str) -> str | None:
+    folder = f"{str(tables_dir).rstrip('/')}/{name}.csv"
+    return folder if Location(spark, folder).exists() else None
+
+
+def _restored(lines: Lines) -> str:
+    folder = scratch_path(lines.df.sparkSession, "exports")
+    write_files(Blocks(lines), folder)
     return folder

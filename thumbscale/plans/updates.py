@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbscale.jobs.refresh import refresh_daily_rates, upsert_reviews
-from thumbscale.plans.inputs import restore_exports
+from thumbscale.plans.inputs import export_files
 from thumbscale.session import output_path
 from thumbscale.sources.tables import load, table_path
 from thumbscale.streaming.exports import ExportRates
@@ -26,7 +26,7 @@ def rate_table_refresh(spark: SparkSession, tables_dir: str, output: str | None
 
 def stream_export_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rates by band and channel once all archived exports have streamed in as files."""
-    return ExportRates(spark, restore_exports(spark, tables_dir), output_path(spark, "stream")).catch_up()
+    return ExportRates(spark, export_files(spark, tables_dir), output_path(spark, "stream")).catch_up()
 
 
 def _follow_feed(job: type[FeedJob], spark: SparkSession, tables_dir: str, output: str | None) -> DataFrame:

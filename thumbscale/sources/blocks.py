@@ -1,96 +1,151 @@
-"""Join the lines of one block into records, in the task that read them.
+"""Find out where the records of CSV files begin, without reading any file from start to end.
 
-This is the one step of reading that Spark has no operator for. A window could do it, but only after shuffling all
-the text. It works on Arrow batches, without a Python loop over lines.
+A task that starts in the middle of a file cannot tell by looking whether it is inside a quoted field. So one scan
+follows every block from both states. Chaining the outcomes of a file's blocks, which takes one small row each,
+settles which of the two readings is the true one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, pairwise
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from thumbscale import session
+from thumbscale.operators.ordering import RANGE
+from thumbscale.sources.block_tasks import summarise_blocks
+from thumbscale.sources.lines import Lines, file_id, part_number
 
-_QUOTE, _COMMA = b'",'
-_SPAN_SCHEMA = "file_id bigint, line_no bigint, n_lines bigint, record_text string, n_fields int, complete boolean"
+# The most that Spark can hold in one row.
+MAX_ROW_BYTES = 2**31 - 2**10
 
+BLOCK = ["file", RANGE]
+FILE = ["file", "file_id", "part"]
 
-def spans_within_blocks(lines: DataFrame, whole_files: bool = False) -> DataFrame:
-    """The spans that start and end in one block.
 
-    Lines must arrive block by block and in order, each with its ``file`` and ``file_id``, and with the number of
-    ``lines_before`` its block and whether that ``starts_inside`` quotes. Where blocks are ``whole_files``, a span
-    that is open at the end is returned as well, as not complete.
+def too_large(file: int, line_no: int) -> ValueError:
+    return ValueError(f"the record at line {line_no} of file {file} does not fit in a Spark row")
+
+
+class Blocks:
+    """``table`` has one stored row per block of ``lines``.
+
+    ``opened`` is the line number and byte at which the record that is open at the block's start began, and ``opens``
+    the same for one that begins in the block and goes on. ``unfinished`` says that the record that is open at the
+    block's end never closes.
     """
-    needed = lines.select("file", "file_id", "lines_before", "starts_inside", "line_text")
-    return needed.mapInArrow(partial(_spans_of_batches, whole_files=whole_files), _SPAN_SCHEMA)
-
-
-def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all the texts, end to end and without a copy, and the offsets at which each starts and ends."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def _spans_of_batches(batches: Iterator[pa.RecordBatch], whole_files: bool) -> Iterator[pa.RecordBatch]:
-    def block_of(piece: pa.RecordBatch) -> dict:
-        return piece.drop_columns("line_text")[:1].to_pylist()[0]
-
-    for block, pieces in groupby(_pieces_of_one_block(batches), block_of):
-        yield from _spans_of_block(block, (piece["line_text"] for piece in pieces), whole_files)
-
-
-def _pieces_of_one_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        changes = (np.diff(batch["file"].to_numpy()) != 0) | (np.diff(batch["lines_before"].to_numpy()) != 0)
-        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-            yield batch[start:stop]
-
-
-def _spans_of_block(block: dict, pieces: Iterable[pa.Array], ends_file: bool) -> Iterator[pa.RecordBatch]:
-    inside = began_earlier = block["starts_inside"]
-    waiting, line_no = [], block["lines_before"] + 1
-    for piece in pieces:
-        data, offsets = raw_bytes(piece)
-        open_after = (np.searchsorted(np.flatnonzero(data == _QUOTE), offsets[1:]) + inside) % 2
-        inside = open_after[-1]
-        ends = np.flatnonzero(open_after == 0) + 1 + sum(map(len, waiting))
-        waiting.append(piece)
-        if len(ends):
-            lines = pa.concat_arrays(waiting)
-            bounds = ends if began_earlier else np.concatenate([[0], ends])
-            yield _joined(lines, bounds, block["file_id"], line_no, complete=True)
-            waiting, line_no, began_earlier = [lines[ends[-1] :]], line_no + ends[-1], False
-    if inside and ends_file:
-        lines = pa.concat_arrays(waiting)
-        yield _joined(lines, np.array([0, len(lines)]), block["file_id"], line_no, complete=False)
-
-
-def _joined(lines: pa.Array, bounds: np.ndarray, file_id: int, first_line_no: int, complete: bool) -> pa.RecordBatch:
-    """One span from each bound to the next."""
-    texts = pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), lines), pa.scalar("\n", lines.type))
-    return pa.record_batch(
-        {
-            "file_id": np.full(len(texts), file_id, np.int64),
-            "line_no": first_line_no + bounds[:-1],
-            "n_lines": np.diff(bounds),
-            "record_text": texts,
-            "n_fields": _field_counts(texts) if complete else pa.nulls(len(texts), pa.int32()),
-            "complete": np.full(len(texts), complete),
-        }
-    )
 
+    def __init__(self, lines: Lines) -> None:
+        self.lines = lines
+        self.table = session.checkpoint(_chained(_summaries(lines)))
+        length = F.col("bytes_before") + F.col("head.bytes") - F.col("opened.byte")
+        self._facts = self.table.agg(
+            (F.count("*") <= session.MAX_BROADCAST_ROWS).alias("fits_broadcast"),
+            F.bool_or("ends_inside").alias("has_edges"),
+            F.bool_or(F.col("lacks_head") | F.col("lacks_tail")).alias("lacks_text"),
+            F.min(F.when(length > MAX_ROW_BYTES, F.struct("file_id", "opened.line_no"))).alias("too_large"),
+        ).first()
+
+    @property
+    def has_edges(self) -> bool:
+        """Whether any record is open where a block ends."""
+        return bool(self._facts.has_edges)
+
+    @staticmethod
+    def in_head() -> Column:
+        """Whether a placed line belongs to a record that began in an earlier block."""
+        return F.col("starts_inside") & (F.col("line_id") <= F.coalesce("head_end", "last_line"))
+
+    @staticmethod
+    def in_tail() -> Column:
+        """Whether a placed line belongs to a record that is still open at the end of its block."""
+        return F.col("ends_inside") & (F.col("line_id") >= F.coalesce("tail_start", "first_line"))
+
+    def placed(self, in_order: bool = False) -> DataFrame:
+        """Every line with the values of its block; if asked, block by block and in order."""
+        small = self._facts.fits_broadcast
+        narrow = self.table.drop("head", "tail")
+        rows = self.lines.df.drop("file_id", "part").join(F.broadcast(narrow) if small else narrow, BLOCK, "left")
+        if in_order and not (small and self.lines.in_order):
+            rows = _by_block(rows)
+        as_counted = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
+        changed = F.raise_error("the input changed while it was being read")
+        return rows.withColumn("starts_inside", F.when(as_counted, F.col("starts_inside")).otherwise(changed))
+
+    def edges(self) -> DataFrame:
+        """The records that are open where a block ends, as one ``text`` per block that they touch.
+
+        Each piece has the record's ``line_no``, its own ``first_line_no``, and whether the record is ``complete``.
+        The first scan kept the pieces of files. Only a record that fills a whole block needs the lines again.
+        """
+        if self._facts.too_large:
+            raise too_large(*self._facts.too_large)
+
+        def edge(line_no: str, first_line_no: Column, complete: Column) -> Column:
+            return F.struct(line_no, first_line_no.alias("first_line_no"), complete.alias("complete"))
+
+        head = edge("opened.line_no", F.col("lines_before") + 1, F.isnotnull("head_end") | ~F.col("unfinished"))
+        tail = edge("opens.line_no", F.col("opens.line_no"), ~F.col("unfinished"))
+        both = F.stack(F.lit(2), head, F.col("head.text"), tail, F.col("tail.text")).alias("edge", "text")
+        pieces = self.table.select(*FILE, both).dropna(subset="text")
+        if self._facts.lacks_text:
+            lacking = F.when(self.in_head() & F.col("lacks_head"), head)
+            lacking = lacking.when(self.in_tail() & F.col("lacks_tail"), tail)
+            text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
+            lines = self.placed().withColumn("edge", lacking).filter(F.isnotnull("edge"))
+            pieces = pieces.union(lines.groupBy(*FILE, "edge").agg(text))
+        return pieces.select(*FILE, "edge.*", "text")
+
+
+def _by_block(lines: DataFrame) -> DataFrame:
+    return lines.repartition(*BLOCK).sortWithinPartitions(*BLOCK, "line_id")
+
+
+def _summaries(lines: Lines) -> DataFrame:
+    rows, from_files = lines.df, "path" in lines.df.columns
+    if not lines.in_order:
+        # Between quotes, the last two characters tell all that matters here, so the rest need not be shuffled.
+        rows = _by_block(rows.withColumn("line_text", F.regexp_replace("line_text", '[^"]+(?=[^"]{2})', "")))
+    summaries = summarise_blocks(rows, "path" if from_files else "file_id", with_text=lines.in_order)
+    if from_files:
+        return summaries.select("*", file_id("path"), part_number("path")).drop("path")
+    return summaries.withColumn("part", F.lit(None).cast("int"))
+
+
+def _chained(summaries: DataFrame) -> DataFrame:
+    in_file = Window.partitionBy("file")
+    so_far = in_file.orderBy(RANGE)
+
+    # A block keeps or swaps the state, or else ends the same way from both, which makes earlier blocks irrelevant.
+    swaps = F.col("from_outside.ends_inside").cast("int")
+    forgets = F.col("from_outside.ends_inside") == F.col("from_inside.ends_inside")
+    forgotten = F.zeroifnull(F.max(F.when(forgets, F.col("n_swaps") - swaps)).over(so_far))
+    totals = {
+        "n_swaps": F.sum(swaps).over(so_far),
+        "lines_before": F.sum("size").over(so_far) - F.col("size"),
+        "bytes_before": F.sum("bytes").over(so_far) - F.col("bytes"),
+    }
+    reading = F.when(F.col("starts_inside"), F.col("from_inside")).otherwise(F.col("from_outside"))
+    blocks = (
+        summaries.withColumns(totals)
+        .withColumn("ends_inside", (F.col("n_swaps") - forgotten) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
+        .withColumns({name: reading[name] for name in ("n_records", "head", "tail")})
+    )
 
-def _field_counts(complete_spans: pa.Array) -> np.ndarray:
-    """One more than the commas outside quotes. With the bytes at hand, this is several times faster than a pattern."""
-    data, offsets = raw_bytes(complete_spans)
-    marks = np.flatnonzero((data == _QUOTE) | (data == _COMMA))
-    is_quote = data[marks] == _QUOTE
-    separators = marks[~(is_quote | np.logical_xor.accumulate(is_quote))]
-    return np.diff(np.searchsorted(separators, offsets)).astype(np.int32) + 1
+    tail_place = F.struct(
+        (F.col("lines_before") + F.col("size") - F.col("tail.size") + 1).alias("line_no"),
+        (F.col("bytes_before") + F.col("bytes") - F.col("tail.bytes")).alias("byte"),
+    )
+    opens = F.when(F.isnotnull("tail"), tail_place)
+    last_head = F.max(F.when(F.isnotnull("head"), F.col(RANGE)).otherwise(-1)).over(in_file)
+    return blocks.withColumns(
+        {
+            "opens": opens,
+            "opened": F.max(opens).over(so_far.rowsBetween(Window.unboundedPreceding, -1)),
+            "unfinished": F.col("ends_inside") & (last_head <= F.col(RANGE)),
+            "head_end": F.col("head.last_line"),
+            "tail_start": F.col("tail.first_line"),
+            "lacks_head": F.col("starts_inside") & F.isnull("head.text"),
+            "lacks_tail": F.isnotnull("tail") & F.isnull("tail.text"),
+        }
+    ).drop("from_outside", "from_inside", "n_swaps")

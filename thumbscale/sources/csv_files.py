@@ -2,23 +2,24 @@
 
 There are three modes:
 
-``multiline``
-    Keeps every record. One task reads each small file from start to end, and large files are read as by
-    ``parallel``. This is the default.
 ``parallel``
-    Keeps every record, and splits files of any size over tasks. It scans them three times, twice only to count
-    quotes and to pick up the few records that cross a split.
+    Keeps every record, and splits files of any size over tasks. It scans them twice. This is the default.
+``multiline``
+    Keeps every record in a single scan, in which one task reads each file from start to end. It suits many files
+    of moderate size.
 ``linewise``
     Takes one record per line, in a single scan of any number of tasks. Records that span lines are lost, and a
     line inside one may pass for a record.
 
-All files of one read must have the same header. Empty fields are null; nothing else is changed.
+All files of one read must have the same header. Empty fields are null; nothing else is changed. The first two
+modes take a quote inside an unquoted field as text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,8 +27,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from thumbscale.functions.columns import ColumnOrName, column
 from thumbscale.functions.csv_text import DIALECT, is_record
 from thumbscale.sources.fields import as_table
-from thumbscale.sources.lines import TEXT_OPTIONS, Paths, file_id, first_line, header_line, header_names, read_text
-from thumbscale.sources.records import MAX_SEQUENTIAL_BYTES, Records
+from thumbscale.sources.lines import TEXT_OPTIONS, Paths, file_id, first_line, header_line, header_names, with_origin
+from thumbscale.sources.records import Fields, Records
+from thumbscale.spec import column_names
 
 READ_MODES = ("multiline", "parallel", "linewise")
 
@@ -37,34 +39,39 @@ _WHOLE_LINES = {**DIALECT, "sep": "\n", "quote": "\n", "escape": "\n", "comment"
 
 @dataclass(frozen=True)
 class CsvScan:
-    """The records of CSV files as a ``table`` of ``file_id`` and the header's columns, and the scans behind it."""
+    """A read of CSV files. ``table`` gives ``file_id`` and the given fields of the records, or with ``None`` all."""
 
-    table: DataFrame
+    table: Callable[[Fields | None], DataFrame]
     header: tuple[str, ...]
-    scans: tuple[DataFrame, ...]
+    source: DataFrame
 
     @classmethod
     def of(cls, records: Records, allow_extra: bool = False) -> CsvScan:
-        return cls(records.table(allow_extra), records.header, records.scans)
+        return cls(partial(records.table, allow_extra=allow_extra), records.header, records.lines.df)
 
     @property
     def n_partitions(self) -> int:
         """The number of pieces in which the input is read."""
-        return sum(scan.rdd.getNumPartitions() for scan in self.scans)
+        return self.source.rdd.getNumPartitions()
+
 
+def read_csv(
+    spark: SparkSession, paths: Paths, mode: str = "parallel", allow_extra: bool = False, fields: Fields | None = None
+) -> DataFrame:
+    """The complete records that have the header's number of fields; with ``allow_extra``, at least that many.
 
-def read_csv(spark: SparkSession, paths: Paths, mode: str = "multiline", allow_extra: bool = False) -> DataFrame:
-    """The complete records that have the header's number of fields; with ``allow_extra``, at least that many."""
-    return scan_csv(spark, paths, mode, allow_extra).table
+    Naming the ``fields`` that are needed, or giving their positions, saves cutting out the others.
+    """
+    return scan_csv(spark, paths, mode, allow_extra).table(fields)
 
 
-def scan_csv(spark: SparkSession, paths: Paths, mode: str = "multiline", allow_extra: bool = False) -> CsvScan:
+def scan_csv(spark: SparkSession, paths: Paths, mode: str = "parallel", allow_extra: bool = False) -> CsvScan:
     """Like :func:`read_csv`, for callers that also want to know how parallel the read is."""
     if mode not in READ_MODES:
         raise ValueError(f"the read mode must be one of {READ_MODES}, got {mode!r}")
     if mode != "linewise":
-        max_sequential_bytes = MAX_SEQUENTIAL_BYTES if mode == "multiline" else 0
-        return CsvScan.of(Records.of_files(spark, paths, max_sequential_bytes), allow_extra)
+        read = Records.of_files if mode == "parallel" else Records.of_whole_files
+        return CsvScan.of(read(spark, paths), allow_extra)
     if allow_extra:
         raise ValueError("the linewise mode cannot keep records with extra fields")
     return _scan_linewise(spark, paths)
@@ -81,11 +88,17 @@ def write_single_lines(rows: DataFrame, record: ColumnOrName, header: Sequence[s
 
 
 def _scan_linewise(spark: SparkSession, paths: Paths) -> CsvScan:
-    first = first_line(read_text(spark, paths))
+    first = first_line(with_origin(spark.read.options(**TEXT_OPTIONS).text(paths)))
     header = header_names(first)
     # Spark's parser would accept a line with an unmatched quote, so each whole line is checked before it is split.
     scan = spark.read.options(**{**TEXT_OPTIONS, **_WHOLE_LINES}).csv(
         paths, StructType([StructField(first, StringType())]), header=True, enforceSchema=False
     )
     lines = scan.select(file_id("_metadata.file_path"), column(first).alias("record_text"))
-    return CsvScan(as_table(lines.filter(is_record("record_text", len(header))), header), header, (scan,))
+    table = as_table(lines.filter(is_record("record_text", len(header))), header)
+
+    def select(fields: Fields | None) -> DataFrame:
+        names = header if fields is None else column_names(header, fields)
+        return table.select(*map(column, dict.fromkeys(["file_id", *names])))
+
+    return CsvScan(select, header, scan)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,43 +11,32 @@ class Location:
     """A file or folder on any file system that Hadoop can open."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._gateway = spark.sparkContext._gateway
-        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names in this folder that match a glob pattern; none if the folder is missing."""
-        matches = self._system.globStatus(self._path.suffix("/" + pattern))
-        return sorted(status.getPath().getName() for status in matches or [])
+    def names_from_last(self, pattern: str = "*") -> Iterator[str]:
+        """The names in this folder that match a glob pattern, in descending order; none if the folder is missing.
 
-    def create_empty_file(self) -> None:
-        self._system.create(self._path, False).close()
+        The folder is listed once, and only the names that are asked for are fetched from the JVM.
+        """
+        matches = self._system.globStatus(self._path.suffix("/" + pattern)) or []
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+    def create_file(self, text: str) -> None:
+        stream = self._system.create(self._path, False)
+        stream.writeBytes(text)
+        stream.close()
+
+    def rename_to(self, target: Location) -> None:
+        """Move to a place that is free. Nothing is ever replaced."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
 
     def create_temporary_folder(self) -> None:
         """Make a folder that is removed when Spark exits. One that exists already is refused, and so never removed."""
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(self._path.toString())
         self._system.deleteOnExit(self._path)
-
-    def can_concatenate(self) -> bool:
-        return self._system.hasPathCapability(self._path, "fs.capability.paths.concat")
-
-    def create_from(self, parts: Sequence[str]) -> None:
-        """Make this file out of the blocks of files that lie together in one folder, in the given order."""
-        sources = self._gateway.new_array(self._path_class, len(parts))
-        for index, part in enumerate(parts):
-            sources[index] = self._path_class(part)
-        joined = sources[0].suffix(".joined")
-        self._system.create(joined, False).close()
-        self._system.concat(joined, sources)
-        if not self._system.rename(joined, self._path):
-            raise FileExistsError(self._path.toString())
-
-    def mounted_path(self) -> str | None:
-        """The operating system's path to this location, or ``None`` if it is on a remote store."""
-        uri = self._system.makeQualified(self._path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscale.operators.ordering import RANGE, with_range
+from thumbscale.sources.tables import empty_table
 
 Paths = str | Sequence[str]
 
@@ -45,27 +46,59 @@ EXPORT_HEADER = (
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
-_NUMBER_IN_FOLDER_OR_NAME = r"^(?:file_id=(?=-?\d+/)|[^/]*+/(?=-?\d+(?:\.[a-zA-Z]\w*)+$))(-?\d+)"
+# Splits, and a cost of opening a file, that are larger than any file give every file a task of its own.
+_UNSPLIT = {"spark.sql.files.maxPartitionBytes": 2**42, "spark.sql.files.openCostInBytes": 2**42}
+
+_NUMBER_IN_FOLDER_OR_NAME = r"/(?:file_id=(?=-?\d+/(?:part=\d+/)?[^/]*$)|(?=-?\d+(?:\.[a-zA-Z]\w*)+$))(-?\d+)"
+_PART_IN_FOLDER = r"/file_id=-?\d+/part=(\d+)/[^/]*$"
+
+
+def _number_in(path: str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit(""))
+
+
+def file_number(path: str) -> Column:
+    """From a column of paths: 7 for a file called ``7.csv`` or under a folder ``file_id=7``, else null."""
+    return _number_in(path, _NUMBER_IN_FOLDER_OR_NAME).try_cast("long")
 
 
 def file_id(path: str) -> Column:
-    """From a column of paths: 7 for a file called ``7.csv`` or in a folder ``file_id=7``, else a hash of the path."""
-    number = F.regexp_extract(F.substring_index(path, "/", -2), _NUMBER_IN_FOLDER_OR_NAME, 1)
-    return F.coalesce(F.nullif(number, F.lit("")).try_cast("long"), F.xxhash64(path)).alias("file_id")
+    """A file's :func:`file_number`, or else a hash of its path."""
+    return F.coalesce(file_number(path), F.xxhash64(path)).alias("file_id")
+
+
+def part_number(path: str) -> Column:
+    """2 for a file in a folder ``file_id=7/part=2``, and null for one that is no part of an export."""
+    return _number_in(path, _PART_IN_FOLDER).try_cast("int").alias("part")
 
 
-def read_text(spark: SparkSession, paths: Paths, whole_files: bool = False) -> DataFrame:
-    """A splittable scan of each ``line_text``, or of each file as one, :func:`with_origin`."""
-    return with_origin(spark.read.options(**TEXT_OPTIONS).text(paths, wholetext=whole_files))
+def scanning_session(spark: SparkSession, split: bool = True) -> SparkSession:
+    """A copy of the session whose scans always cut a file at the same places, or else never cut it.
+
+    A scan takes its split size from the session that declared it. In the caller's session, that follows the settings
+    and the number of live executors of the moment, so two scans of one file could differ.
+    """
+    copy = spark.newSession()
+    changed = spark.conf.getAll.items() - copy.conf.getAll.items()
+    for name, value in {_MIN_SPLITS: spark.sparkContext.defaultParallelism, **dict(changed)}.items():
+        copy.conf.set(name, value)
+    for name, value in ({} if split else _UNSPLIT).items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def read_text(spark: SparkSession, paths: Paths, split: bool = True) -> DataFrame:
+    """Each ``line_text`` :func:`with_origin`, scanned by a :func:`scanning_session` for the caller's own session."""
+    text = with_origin(scanning_session(spark, split).read.options(**TEXT_OPTIONS).text(paths))
+    return empty_table(spark, text.schema).union(text)
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """A text source with each row's ``path``, its hash ``file``, ``file_size`` and ``split_start``."""
+    """A text source with each row's ``path``, its hash ``file``, and its ``split_start``."""
     path = F.col("_metadata.file_path")
     return text.select(
         F.xxhash64(path).alias("file"),
         path.alias("path"),
-        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -92,49 +125,37 @@ class Lines:
     """Lines of CSV files that share one ``header``, in blocks of consecutive lines that each fit in a task.
 
     ``df`` has ``file``, which tells files apart, the ``file_id`` to report, the block's ``RANGE``, a ``line_id``
-    that orders the lines of a block, ``line_text`` and, for files, their ``path``. ``in_order`` says that Spark
-    already hands over each block whole and in order, as it does the splits of a file.
+    that orders the lines of a block, ``line_text`` and, for files, their ``path`` and ``part``. ``in_order`` says that
+    Spark already hands over each block whole and in order, as it does the splits of a file. If the files are not
+    ``headed``, the header only names their fields.
     """
 
     df: DataFrame
     header: tuple[str, ...]
     in_order: bool
+    headed: bool = True
 
     @classmethod
-    def from_files(cls, spark: SparkSession, paths: Paths) -> Lines:
-        """The lines of files, folders or glob patterns."""
-        text = read_text(spark, paths)
-        return cls.from_text(text, header_names(first_line(text)))
+    def from_files(
+        cls, spark: SparkSession, paths: Paths, names: Sequence[str] | None = None, split: bool = True
+    ) -> Lines:
+        """The lines of files, folders or glob patterns. Files without a header need the ``names`` of their fields."""
+        text = read_text(spark, paths, split)
+        return cls.from_text(text, names or header_names(first_line(text)), headed=names is None)
 
     @classmethod
-    def from_text(cls, text: DataFrame, header: Sequence[str]) -> Lines:
+    def from_text(cls, text: DataFrame, header: Sequence[str], headed: bool = True) -> Lines:
         """The lines of a scan from :func:`read_text`, or of a micro-batch of :func:`with_origin`."""
-        _hold_split_size(text.sparkSession)
-        df = text.withColumn("line_id", F.monotonically_increasing_id()).select(
-            "file", "path", file_id("path"), F.col("split_start").alias(RANGE), "line_id", "line_text"
-        )
-        return cls(df, tuple(header), in_order=True)
+        origin = ["file", "path", file_id("path"), part_number("path"), F.col("split_start").alias(RANGE)]
+        df = text.withColumn("line_id", F.monotonically_increasing_id()).select(*origin, "line_id", "line_text")
+        return cls(df, tuple(header), in_order=True, headed=headed)
 
     @classmethod
-    def from_table(cls, table: DataFrame, header: Sequence[str] = EXPORT_HEADER) -> Lines:
+    def from_table(cls, table: DataFrame, header: Sequence[str] = EXPORT_HEADER, headed: bool = True) -> Lines:
         """The lines of a table with ``file_id``, ``line_id`` and ``line_text``, stored in any order."""
         df = with_range(table.select(F.col("file_id").alias("file"), "file_id", "line_id", "line_text"), "line_id")
-        return cls(df, tuple(header), in_order=False)
-
-    def per_block(self, by: Sequence[Column], *aggregates: Column) -> DataFrame:
-        """Aggregates per block and ``by``, with the ``file_id``. That is read from a path per group, not per line."""
-        if "path" not in self.df.columns:
-            return self.df.groupBy("file", RANGE, "file_id", *by).agg(*aggregates)
-        groups = self.df.groupBy("file", RANGE, "path", *by).agg(*aggregates)
-        return groups.withColumn("file_id", file_id("path")).drop("path")
+        return cls(df, tuple(header), in_order=False, headed=headed)
 
     def with_rows(self, df: DataFrame) -> Lines:
         """The same files reduced to the given rows of ``df``, which may have been through a shuffle."""
         return replace(self, df=df.select(*self.df.columns), in_order=False)
-
-
-def _hold_split_size(spark: SparkSession) -> None:
-    """On a cluster the split size follows the number of live executors, so two scans could cut a file differently."""
-    context = spark.sparkContext
-    if not context.master.startswith("local[") and spark.conf.get(_MIN_SPLITS, None) is None:
-        spark.conf.set(_MIN_SPLITS, context.defaultParallelism)

@@ -1,184 +1,113 @@
-"""Join physical lines into CSV records in parallel, however large a file is.
+"""Join physical lines into CSV records, however long a record or a file is.
 
-A review may contain line breaks, so a task that starts in the middle of a file cannot tell by looking whether it
-is inside one. Counting settles it: a line starts inside a quoted field exactly when an odd number of quotes came
-before it. So quotes are first counted per block and accumulated per file. Each block then joins its own lines
-where they are, and only the records that cross from one block into the next are put together by a shuffle.
+The parallel reader scans twice. The first scan settles where each block starts (:mod:`thumbscale.sources.blocks`).
+In the second, each block joins its own lines where they are and cuts out only the fields that are asked for. Only
+the records that cross from one block into the next are put together by a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thumbscale.functions.csv_text import field_count, has_odd_quotes, without_carriage_return
+from thumbscale.functions.columns import column
 from thumbscale.operators.cleaning import validate
-from thumbscale.operators.ordering import RANGE
-from thumbscale.operators.totals import sums
-from thumbscale.session import checkpoint, fits_broadcast
-from thumbscale.sources.blocks import spans_within_blocks
-from thumbscale.sources.fields import as_table, with_fields
-from thumbscale.sources.lines import Lines, Paths, file_id, first_line, header_names, read_text
-from thumbscale.spec import StudySpec
+from thumbscale.sources.block_tasks import Wanted, describe_spans, spans_within_blocks
+from thumbscale.sources.blocks import FILE, Blocks
+from thumbscale.sources.lines import Lines, Paths
+from thumbscale.spec import StudySpec, column_names
 
-# Up to this size, one task reads a file from start to end, which needs no counting beforehand.
-MAX_SEQUENTIAL_BYTES = 8 * 1024 * 1024
-
-# A record that runs on for more than this comes from a quote that was never closed. It is still counted, as
-# malformed, but its text is not gathered in one task.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
-
-_BLOCK = ["file", RANGE]
+Fields = Sequence[str | int]
 
 
 @dataclass(frozen=True)
 class Records:
-    """The records of CSV files that share one ``header``.
+    """The records of ``lines``: by ``blocks``, or without those by one task per file."""
 
-    ``spans`` is every file cut at each line end outside quotes, so headers and empty lines are spans too. Each has
-    its ``file_id``, the ``line_no`` of its first line (the header is 1), ``n_lines``, its lines joined by line
-    feeds as ``record_text``, and ``n_fields``. Only a file's last span can fail to be ``complete``, and its
-    ``n_fields`` is then null. ``scans`` are the reads that feed it.
-    """
+    lines: Lines
+    blocks: Blocks | None
 
-    spans: DataFrame
-    header: tuple[str, ...]
-    scans: tuple[DataFrame, ...]
+    @classmethod
+    def of_lines(cls, lines: Lines) -> Records:
+        return cls(lines, Blocks(lines))
 
     @classmethod
-    def of_lines(cls, lines: Lines, max_record_bytes: int = MAX_RECORD_BYTES) -> Records:
-        blocks = checkpoint(_block_states(lines))
-        small = fits_broadcast(blocks)
-        placed = lines.df.drop("file_id").join(F.broadcast(blocks) if small else blocks, _BLOCK, "left")
-
-        in_order = placed
-        if not (lines.in_order and small):
-            in_order = placed.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK, "line_id")
-        as_counted = F.col("line_id").between(F.col("first_line"), F.col("last_line"))
-        changed = F.raise_error("the input, or the way it is split, changed while it was being read")
-        checked = in_order.withColumn("lines_before", F.when(as_counted, F.col("lines_before")).otherwise(changed))
-        spans = spans_within_blocks(checked).unionByName(_spans_across_blocks(placed, max_record_bytes))
-        return cls(spans, lines.header, (lines.df,))
+    def of_files(cls, spark: SparkSession, paths: Paths, names: Sequence[str] | None = None) -> Records:
+        """Read files, folders or glob patterns in parallel. Files without a header need the ``names`` of fields."""
+        return cls.of_lines(Lines.from_files(spark, paths, names))
 
     @classmethod
-    def of_files(cls, spark: SparkSession, paths: Paths, max_sequential_bytes: int = MAX_SEQUENTIAL_BYTES) -> Records:
-        """Read files, folders or glob patterns. Each file above ``max_sequential_bytes`` is split over tasks."""
-        text = read_text(spark, paths)
-        header = header_names(first_line(text))
-        if max_sequential_bytes == 0:
-            return cls.of_lines(Lines.from_text(text, header))
-
-        is_small = F.col("file_size") <= max_sequential_bytes
-        small_files = read_text(spark, paths, whole_files=True).filter(is_small)
-        spans = spans_within_blocks(_as_single_blocks(small_files), whole_files=True)
-        large_files = text.filter(~is_small)
-        if large_files.isEmpty():
-            return cls(spans, header, (small_files,))
-        large = cls.of_lines(Lines.from_text(large_files, header))
-        return cls(large.spans.unionByName(spans), header, (large_files, small_files))
+    def of_whole_files(cls, spark: SparkSession, paths: Paths) -> Records:
+        """Read in a single scan, with one task going through each file from start to end."""
+        return cls(Lines.from_files(spark, paths, split=False), None)
 
     @property
-    def is_record(self) -> Column:
-        """Whether a span is neither an empty line nor a file's first line. Fails if that is not the header."""
-        text = without_carriage_return("record_text")
-        complaint = F.format_string("all files must have the same header, but file %d has: %.500s", "file_id", text)
-        check = F.assert_true(F.replace(text, F.lit('"')) == ",".join(self.header).replace('"', ""), complaint)
-        return F.when(F.col("line_no") == 1, check.isNotNull()).otherwise(~text.eqNullSafe(""))
+    def header(self) -> tuple[str, ...]:
+        return self.lines.header
+
+    def spans(self, fields: Fields = (), text: bool = True) -> DataFrame:
+        """Every file cut at each line end outside quotes, with the given ``fields``; null if empty or missing.
+
+        A span has its ``file_id`` and ``part``, the ``line_no`` of its first line (from 1), ``n_lines``, ``n_fields``,
+        whether it ``is_record`` and not a header or an empty line, and with ``text`` its ``record_text``. Only a
+        file's last span can fail to be ``complete``. It then has neither text nor fields: see :meth:`unfinished_lines`.
+        """
+        names = list(dict.fromkeys(column_names(self.header, fields)))
+        wanted = Wanted([self.header.index(name) for name in names], text, self.header if self.lines.headed else None)
+        if self.blocks is None:
+            from_start = {"lines_before": F.lit(0), "starts_inside": F.lit(False)}
+            spans = spans_within_blocks(self.lines.df.withColumns(from_start), wanted, whole_files=True)
+        else:
+            spans = spans_within_blocks(self.blocks.placed(in_order=True), wanted)
+            if self.blocks.has_edges:
+                spans = spans.union(describe_spans(_gathered(self.blocks.edges()), wanted))
+        renamed = {f"field_{position}": name for position, name in zip(wanted.positions, names, strict=True)}
+        spans = spans.withColumn("complete", F.isnotnull("n_fields"))
+        others = [name for name in spans.columns if name not in renamed and name not in names]
+        return spans.select(*others, *(F.col(old).alias(new) for old, new in renamed.items()))
+
+    def unfinished_lines(self) -> DataFrame:
+        """The lines of unfinished records, which may be most of a file: the record's place, and a ``piece`` from 0."""
+        pieces = (self.blocks or Blocks(self.lines)).edges().filter(~F.col("complete"))
+        lines = pieces.select("*", F.posexplode(F.split("text", "\n")).alias("piece", "record_text"))
+        piece = F.col("piece") + F.col("first_line_no") - F.col("line_no")
+        return lines.select("file_id", "part", "line_no", piece.alias("piece"), "record_text")
 
     def has_width(self, allow_extra: bool = False) -> Column:
         """Whether a span is complete and has the header's number of fields, or at least that many."""
         n_fields = F.zeroifnull("n_fields")
         return n_fields >= len(self.header) if allow_extra else n_fields == len(self.header)
 
-    def all(self) -> DataFrame:
+    def all(self, fields: Fields = (), text: bool = True) -> DataFrame:
         """The spans that are records, well-formed or not."""
-        return self.spans.filter(self.is_record)
-
-    def table(self, allow_extra: bool = False) -> DataFrame:
-        """The well-formed records as text columns. Width is judged on the whole record, whatever is selected."""
-        return as_table(self.all().filter(self.has_width(allow_extra)), self.header)
-
-    def validated(self, spec: StudySpec, allow_extra: bool = False, every_span: bool = False) -> DataFrame:
-        """All records, or even all spans, with their fields, the study's typed columns and a cleaning ``status``."""
-        usable = self.has_width(allow_extra)
-        rows, usable = (self.spans, usable & self.is_record) if every_span else (self.all(), usable)
-        fields = with_fields(rows, F.when(usable, F.col("record_text")), self.header)
-        return validate(fields, spec.for_header(self.header), malformed=~usable)
-
-
-def _as_single_blocks(files: DataFrame) -> DataFrame:
-    """The lines of files that were read as one row each. A byte order mark and the final line feed are no text."""
-    text = F.col("line_text")
-    start, final = text.startswith("\ufeff").cast("int"), text.endswith("\n").cast("int")
-    data = F.substring(text.cast("binary"), 1 + 3 * start, F.octet_length(text) - 3 * start - final)
-    # Unlike ``explode``, this adds no filter that would split the text a second time.
-    lines = F.explode_outer(F.split(data.cast("string"), "\n"))
-    states = {"file_id": file_id("path"), "lines_before": F.lit(0), "starts_inside": F.lit(False)}
-    return files.withColumns(states).withColumn("line_text", lines)
-
-
-def _block_states(lines: Lines) -> DataFrame:
-    """One row per block: where it lies in its file, and whether a record is open at its start and at its end."""
-    odd_and_even = lines.per_block(
-        [has_odd_quotes("line_text").alias("odd")],
-        F.count("*").alias("size"),
-        F.sum(F.octet_length("line_text") + 1).alias("bytes"),
-        F.min("line_id").alias("first_line"),
-        F.max("line_id").alias("last_line"),
-    )
-
-    def of_odd_lines(name: str) -> Column:
-        return F.max(F.when(F.col("odd"), F.col(name)))
-
-    by_file = odd_and_even.repartition("file")
-    blocks = by_file.groupBy(*_BLOCK, "file_id").agg(
-        *sums(["size", "bytes"]),
-        F.min("first_line").alias("first_line"),
-        F.max("last_line").alias("last_line"),
-        F.zeroifnull(of_odd_lines("size")).alias("n_odd"),
-        of_odd_lines("first_line").alias("first_odd_line"),
-        of_odd_lines("last_line").alias("last_odd_line"),
-    )
-    up_to_block = Window.partitionBy("file").orderBy(RANGE)
-    n_odd, odd_so_far = F.col("n_odd"), F.sum("n_odd").over(up_to_block)
-    blocks = blocks.withColumns(
-        {
-            "starts_inside": (odd_so_far - n_odd) % 2 == 1,
-            "ends_inside": odd_so_far % 2 == 1,
-            "lines_before": F.sum("size").over(up_to_block) - F.col("size"),
-            "bytes": F.sum("bytes").over(up_to_block),
-        }
-    )
-    # The record that is open at a block's start began in the last earlier block that has an odd line.
-    earlier = up_to_block.rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.max(F.when(n_odd > 0, F.struct(RANGE, "bytes"))).over(earlier)
-    blocks = blocks.withColumns(
-        {"opened_in": opened[RANGE], "bytes_inside": F.when(n_odd == 0, F.col("bytes") - opened["bytes"])}
-    )
-    return blocks.drop("bytes", "n_odd")
-
-
-def _spans_across_blocks(placed: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The spans that are still open where a block ends: at most one per block, and any unfinished last one."""
-    line = F.col("line_id")
-    continues = F.col("starts_inside") & (F.isnull("first_odd_line") | (line <= F.col("first_odd_line")))
-    begins = F.col("ends_inside") & (line >= F.col("last_odd_line"))
-    owner = F.when(continues, F.col("opened_in")).when(begins, F.col(RANGE))
-    too_far = F.coalesce(F.col("bytes_inside") > max_record_bytes, F.lit(False))
-    in_owner = F.col("owner") == F.col(RANGE)
-    texts = F.sort_array(F.collect_list(F.when(~too_far, F.struct(RANGE, line, "line_text"))))["line_text"]
-    return (
-        placed.withColumn("owner", owner)
-        .filter(F.isnotnull("owner"))
-        .groupBy("file", "file_id", "owner")
-        .agg(
-            (F.min(F.col("lines_before") + F.col("size")) - F.count_if(in_owner) + 1).alias("line_no"),
-            F.count("*").alias("n_lines"),
-            F.when(~F.bool_or(too_far), F.array_join(texts, "\n")).alias("record_text"),
-            F.bool_or(~in_owner & F.isnotnull("first_odd_line")).alias("complete"),
-        )
-        .withColumn("n_fields", F.when(F.col("complete"), field_count("record_text")))
-        .drop("file", "owner")
+        return self.spans(fields, text).filter("is_record")
+
+    def table(self, fields: Fields | None = None, allow_extra: bool = False) -> DataFrame:
+        """The well-formed records as ``file_id`` and text columns, by default all. Width is judged on all fields."""
+        names = self.header if fields is None else column_names(self.header, fields)
+        well_formed = self.all(names, text=False).filter(self.has_width(allow_extra))
+        return well_formed.select(*map(column, dict.fromkeys(["file_id", *names])))
+
+    def validated(
+        self,
+        spec: StudySpec,
+        keep: Fields = (),
+        text: bool = False,
+        allow_extra: bool = False,
+        every_span: bool = False,
+    ) -> DataFrame:
+        """All records, or even all spans, with the study's typed columns, fields to ``keep`` and a ``status``."""
+        rows = (self.spans if every_span else self.all)([*spec.columns, *keep], text)
+        return validate(rows, spec.for_header(self.header), ~(self.has_width(allow_extra) & F.col("is_record")))
+
+
+def _gathered(edges: DataFrame) -> DataFrame:
+    """One span per record from its pieces. Those of an unfinished record are only counted."""
+    texts = F.sort_array(F.collect_list(F.when(F.col("complete"), F.struct("first_line_no", "text"))))["text"]
+    return edges.groupBy(*FILE, "line_no", "complete").agg(
+        F.sum(F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines"),
+        F.when(F.col("complete"), F.array_join(texts, "\n")).alias("record_text"),
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbscale.operators.ordering import RANGE, range_cuts, with_range
 from thumbscale.operators.versions import PRECEDENCE, VERSION_SCHEMA, latest
 from thumbscale.session import broadcast_if_small, checkpoint
 from thumbscale.sources.snapshots import Snapshots
@@ -15,50 +17,47 @@ CHANGE_SCHEMA = f"{VERSION_SCHEMA}, replaced struct<{VERSION_SCHEMA}>"
 class ReviewTable:
     """A full copy of the table under ``base``, and under ``changes`` the rows that each later batch changed.
 
-    Edits fall all over the table, so rewriting it for every batch would cost the same for ten rows as for ten
-    billion. A merge writes only its changes; after ``max_change_sets`` of them, they are folded into a new base.
-    Both are :class:`Snapshots`, so a job that stops at any point leaves the earlier state readable. Base ``n``
-    includes all changes numbered below ``n``.
+    The base has a folder for each range of review ids. A merge reads only the ranges that its batch touches and
+    writes only its changes; after ``max_change_sets`` of them, they are folded into a new base. Both are
+    :class:`Snapshots`, so a job that stops at any point leaves the earlier state readable. Base ``n`` includes all
+    changes numbered below ``n``.
     """
 
     def __init__(self, spark: SparkSession, path: str, max_change_sets: int = 32) -> None:
+        self._spark = spark
         self._bases = Snapshots(spark, f"{path}/base")
         self._changes = Snapshots(spark, f"{path}/changes")
         self._max_change_sets = max_change_sets
 
     def exists(self) -> bool:
-        return bool(self._bases.committed() or self._changes.committed())
+        return self._bases.next_number() > 0
 
     def create(self, versions: DataFrame) -> None:
         """Start a table that does not exist yet from the latest of the given versions."""
         if self.exists():
             raise FileExistsError("the review table exists already; merge into it instead")
-        self._bases.publish(latest(versions))
+        self._write_base(latest(versions), range_cuts(versions, "review_id"))
 
     def read(self) -> DataFrame:
         """One row per review."""
-        base, changes = self._layers()
-        changed = latest(changes)
-        return base.join(changed, "review_id", "left_anti").unionByName(changed)
+        changed = latest(self._changes.read(self._pending_changes(), VERSION_SCHEMA))
+        return self._base().join(changed, "review_id", "left_anti").unionByName(changed)
 
-    def merge(self, versions: DataFrame, number: int | None = None) -> DataFrame:
+    def merge(self, versions: DataFrame) -> DataFrame:
         """Store those of the versions that are newer than the table's, and return them with what they ``replaced``.
 
-        Merging a batch again therefore stores nothing. A caller that numbers its batches in ascending order gets
-        the same changes back when it repeats a number, so that it can redo whatever it derives from them.
+        Merging a batch again therefore stores nothing.
         """
-        if number is not None and (merged := self._changes.folder(number)):
-            return self._changes.read([merged], CHANGE_SCHEMA)
         if len(self._pending_changes()) >= self._max_change_sets:
             self.compact()
 
         incoming = checkpoint(latest(versions))
-        base, changes = self._layers()
-        touched = base.unionByName(changes).join(broadcast_if_small(incoming.select("review_id")), "review_id", "semi")
+        known = self._changes.read(self._pending_changes(), VERSION_SCHEMA).unionByName(self._base(around=incoming))
+        touched = known.join(broadcast_if_small(incoming.select("review_id")), "review_id", "semi")
         stored = latest(touched).select("review_id", F.struct("*").alias("replaced"))
         is_newer = F.struct(*PRECEDENCE) > F.struct(*(f"replaced.{name}" for name in PRECEDENCE))
 
-        folder = self._changes.begin(number)
+        folder = self._changes.begin()
         incoming.join(stored, "review_id", "left").filter(F.isnull("replaced") | is_newer).write.parquet(folder)
         written = self._changes.read([folder], CHANGE_SCHEMA)
         if not written.isEmpty():
@@ -67,14 +66,31 @@ class ReviewTable:
 
     def compact(self) -> None:
         """Fold all changes into a new base. No reader that starts afterwards needs the older folders."""
-        if self._pending_changes():
-            self._bases.publish(self.read(), self._changes.next_number())
+        if pending := self._pending_changes():
+            all_versions = self._base().unionByName(self._changes.read(pending, VERSION_SCHEMA))
+            self._write_base(self.read(), range_cuts(all_versions, "review_id"))
+
+    def _write_base(self, current: DataFrame, cuts: list[float]) -> None:
+        folder = self._bases.begin(self._changes.next_number())
+        ranged = with_range(current, "review_id", cuts).repartition(RANGE).sortWithinPartitions(RANGE, "review_id")
+        ranged.write.partitionBy(RANGE).parquet(f"{folder}/rows")
+        cut_table = self._spark.createDataFrame(pa.table({"cut": pa.array(cuts, pa.float64())}))
+        cut_table.coalesce(1).write.parquet(f"{folder}/cuts")
+        self._bases.commit(folder)
+
+    def _base(self, around: DataFrame | None = None) -> DataFrame:
+        """The newest base, or those of its ranges that hold the reviews of another table."""
+        _, folder = self._bases.newest()
+        if folder is None:
+            raise FileNotFoundError("the review table has not been created yet")
+        rows = self._bases.read([f"{folder}/rows"], f"{VERSION_SCHEMA}, {RANGE} int")
+        if around is not None:
+            # Both lists have at most one entry per range.
+            cuts = [row["cut"] for row in self._bases.read([f"{folder}/cuts"], "cut double").collect()]
+            touched = with_range(around, "review_id", cuts).agg(F.collect_set(RANGE)).first()[0]
+            rows = rows.filter(F.col(RANGE).isin(touched))
+        return rows.drop(RANGE)
 
     def _pending_changes(self) -> list[str]:
-        included = max(self._bases.committed(), default=0)
-        return [folder for number, folder in self._changes.committed().items() if number >= included]
-
-    def _layers(self) -> tuple[DataFrame, DataFrame]:
-        # Changes are listed first: should a compaction finish in between, applying them again does no harm.
-        changes = self._changes.read(self._pending_changes(), VERSION_SCHEMA)
-        return self._bases.latest(VERSION_SCHEMA), changes
+        # Listed before the base is: should a compaction finish in between, applying them again does no harm.
+        return list(self._changes.committed(since=self._bases.newest()[0]).values())

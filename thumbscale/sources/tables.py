@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # The review export, split into fields but not validated. ``seq`` is a row's unique place in it.
@@ -22,6 +23,8 @@ SCHEMAS = {
     """,
     # Archived CSV exports, one row per physical line.
     "export_lines": "line_id bigint, file_id bigint, line_text string",
+    # Torn pieces of carelessly quoted exports, one row per physical line.
+    "export_fragments": "line_id bigint, fragment_id bigint, line_text string",
     # Tallies counted elsewhere.
     "study_counts": """
         count_id bigint, study_id bigint, band string, received_for_free string, positive bigint, total bigint
@@ -46,6 +49,6 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, name), name)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -70,6 +70,11 @@ def column_names(present: Sequence[str], wanted: Iterable[str | int]) -> list[st
     return [present[each] if isinstance(each, int) else each for each in wanted]
 
 
+def counting_spec(outcome: str | int, exposure: str | int, minutes: str | int) -> StudySpec:
+    """The counting job's study, which has one exposure and takes whole minutes."""
+    return StudySpec(outcome, exposure, exposure, minutes, truncate=True)
+
+
 # Review tables, CSV exports read by header name, and CSV exports read by position in whole minutes.
 TABLE_SPEC = StudySpec()
 EXPORT_SPEC = StudySpec(measure="author.playtime_at_review")

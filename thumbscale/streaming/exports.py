@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from thumbscale.operators.cleaning import clean
 from thumbscale.operators.rates import COUNTS, tally, with_rate
-from thumbscale.sources.lines import EXPORT_HEADER, TEXT_OPTIONS, Lines, with_origin
+from thumbscale.sources.lines import EXPORT_HEADER, TEXT_OPTIONS, Lines, scanning_session, with_origin
 from thumbscale.sources.records import Records
 from thumbscale.spec import EXPORT_SPEC
 from thumbscale.streaming.job import StreamJob
@@ -16,14 +16,16 @@ class ExportRates(StreamJob):
     """The rates per band and channel over all files so far. Files must appear whole, for instance by a rename.
 
     Spark's CSV stream would give each file with multi-line records to one task. So the stream carries lines, and
-    the parallel reader turns each batch into the export's 23 text columns, dropping malformed records.
+    the parallel reader finds each batch's records of 23 text columns, dropping malformed ones.
     """
 
     def stream(self) -> DataFrame:
-        return with_origin(self.spark.readStream.options(**TEXT_OPTIONS, **self.source_options).text(self.source))
+        reader = scanning_session(self.spark).readStream.options(**TEXT_OPTIONS, **self.source_options)
+        return with_origin(reader.text(self.source))
 
     def write(self, batch: DataFrame, number: int, folder: str) -> None:
-        reviews = clean(Records.of_lines(Lines.from_text(batch, EXPORT_HEADER)).table(), EXPORT_SPEC)
+        records = Records.of_lines(Lines.from_text(batch, EXPORT_HEADER))
+        reviews = clean(records.table(EXPORT_SPEC.columns), EXPORT_SPEC)
         totals = self.added_to_previous(tally(reviews, ["band", "received_for_free"]), number, COUNTS)
         with_rate(totals).write.parquet(folder)
 

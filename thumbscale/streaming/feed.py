@@ -18,11 +18,10 @@ from thumbscale.operators.contingency import contingency, with_test
 from thumbscale.operators.rates import with_rate
 from thumbscale.operators.scores import with_scores
 from thumbscale.operators.totals import add_up, with_subtotals
-from thumbscale.operators.versions import feed_versions
-from thumbscale.sources.review_table import ReviewTable
 from thumbscale.sources.tables import SCHEMAS
 from thumbscale.spec import TABLE_SPEC
 from thumbscale.streaming.job import StreamJob
+from thumbscale.streaming.versions import cell_moves
 
 WINDOW_DAYS = 7
 LATE_AFTER_HOURS = 24
@@ -140,17 +139,14 @@ class WindowRates(FeedJob):
 class CurrentScores(FeedJob):
     """Each game's score with and without free copies, counting every review once, in its current version.
 
-    Each batch is merged into a :class:`ReviewTable`. The versions it adds count in, and those they replace count out.
+    The current versions are keyed state. Those that a batch adds count in, and those they replace count out.
     """
 
     def stream(self) -> DataFrame:
-        return feed_versions(self.events())
+        return cell_moves(self.events())
 
     def write(self, batch: DataFrame, number: int, folder: str) -> None:
-        changes = ReviewTable(batch.sparkSession, f"{self.output}/reviews").merge(batch, number)
-        added = changes.drop("replaced").withColumn("weight", F.lit(1))
-        replaced = changes.select("replaced.*", F.lit(-1).alias("weight"))
-        moves = contingency(clean(added.unionByName(replaced)), ["app_id"], weight="weight")
+        moves = contingency(batch, ["app_id"], weight="weight")
         with_scores(self.added_to_previous(moves, number, CELLS).filter(cells().n > 0)).write.parquet(folder)
 
     def result(self) -> DataFrame:

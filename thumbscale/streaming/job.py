@@ -58,15 +58,11 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``, or else process those present and stop."""
-        writer = (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self._write_once)
-        )
         # Every shuffle partition gets a state store, and Spark's default of 200 only slows a single machine down.
         cores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         with _defaults(self.spark, _STATE_SETTINGS | (cores if is_single_machine(self.spark) else {})):
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._write_once)
+            writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
