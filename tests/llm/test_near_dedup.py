@@ -25,7 +25,7 @@ def least_reachable(n_nodes, links):
     return least
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4), Similarity(5, tile_shingles=3000)])
+@pytest.mark.parametrize("similarity", [Similarity(4), Similarity(5, tile_shingles=8000)])
 def test_equals_comparing_all_pairs(spark, similarity):
     rng = random.Random(similarity.shingle_words)
     original = prose(rng, 110)

@@ -23,11 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     skips to its root's own root. A node with very many links leaves each task with one, also before the first
     shuffle, so it crowds no partition. Every round is stored, and a lost executor costs only tasks of that round.
     """
-    links = links.toDF("node", "root").mapInArrow(_as_stars, _LINKS)
+    links = scratch_table(links.toDF("node", "root").mapInArrow(_as_stars, _LINKS), "links")
+    # The graph is far smaller than the corpus for which the number of shuffle partitions was chosen.
+    n_tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // _LINKS_AT_ONCE)
     while True:
-        stars = links.repartition("node").sortWithinPartitions("node").mapInArrow(_nodes_as_stars, _LINKS)
-        ends = stars.select(F.explode(F.array("node", "root")).alias("node"), "root")
-        rivals = scratch_table(ends.groupBy("node").agg(F.collect_set("root").alias("roots")), "roots")
+        by_node = links.repartition("node").coalesce(n_tasks).sortWithinPartitions("node")
+        ends = by_node.mapInArrow(_nodes_as_stars, _LINKS).withColumn("node", F.explode(F.array("node", "root")))
+        rivals = ends.groupBy("node").agg(F.collect_set("root").alias("roots"))
+        rivals = scratch_table(rivals.coalesce(n_tasks), "roots")
         roots = rivals.select("node", F.array_min("roots").alias("root"))
         if rivals.filter(F.size("roots") > 1).count() == 0:
             return roots
@@ -44,13 +47,13 @@ def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         held.append(np.stack([column.to_numpy() for column in batch.columns], axis=1))
         if sum(map(len, held)) >= _LINKS_AT_ONCE:
-            yield _stars(np.concatenate(held))
+            yield stars(np.concatenate(held))
             held = []
     if held:
-        yield _stars(np.concatenate(held))
+        yield stars(np.concatenate(held))
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
+def stars(links: np.ndarray) -> pa.RecordBatch:
     """One link from each node to the least that it reaches over the given links."""
     nodes, ends = np.unique(links, return_inverse=True)
     root, ends = np.arange(len(nodes)), ends.reshape(-1, 2)

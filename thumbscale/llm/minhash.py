@@ -72,22 +72,3 @@ def band_buckets(signatures: np.ndarray, n_bands: int) -> np.ndarray:
     for row in np.moveaxis(signatures.reshape(len(signatures), n_bands, -1), 2, 0):
         buckets = mix(buckets + row)
     return buckets.view(np.int64)
-
-
-def parity_words(n_shingles: int) -> int:
-    """The length of a parity sketch in 64-bit words: a power of two that gives at least four bits per shingle."""
-    return 1 << (max(n_shingles - 1, 0) // 16).bit_length()
-
-
-def parity_sketch(shingles: np.ndarray) -> bytes:
-    """A bitmap in which each shingle flips one bit (Sandes, Teodoro and Melo, 2020).
-
-    Shared shingles cancel, so two sets differ in at least as many shingles as their sketches do in bits.
-    """
-    n_bits = 64 * parity_words(len(shingles))
-    return np.packbits(np.bincount((shingles % n_bits).astype(np.int64), minlength=n_bits) & 1).tobytes()
-
-
-def folded(sketch: bytes, n_words: int) -> np.ndarray:
-    """The parity sketch that the same set has at a shorter length."""
-    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, n_words), axis=0)

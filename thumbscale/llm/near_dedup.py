@@ -4,8 +4,8 @@
 2. Nodes that agree in a band of their signatures share a bucket. Each is compared with the bucket's least node only:
    a star of n - 1 candidates in place of all pairs.
 3. A star misses two members that resemble each other but not its centre. So where a bucket still holds several
-   components, the members outside the largest become centres too. A lower bound on the difference of two sets rules
-   out partners without error, and each centre proposes only its closest few, in rounds, until it has no more.
+   components, the members outside the largest become centres too. Each member brings only the shingles in which it
+   differs from the first centre, since two sets differ exactly where those differences do.
 
 A link is thus lost only if its two sets share no band. With the defaults, that has a chance of 3 in a million at a
 similarity of 0.8, and far less above. Step 3 is dealt out in tiles of bounded size. Its work is the size of a bucket
@@ -14,7 +14,6 @@ times the number of members that fail to join the bucket's largest component.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -27,16 +26,15 @@ from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import column
 from thumbscale.llm import arrays, minhash
-from thumbscale.llm.components import connected_components
+from thumbscale.llm.components import connected_components, stars
 from thumbscale.llm.frames import ROW_KEY, keyed_texts, row_key, text_of, unused_name, with_findings
 from thumbscale.llm.minhash import ShingleSets
 from thumbscale.session import scratch_table
 
 Batches = Iterator[pa.RecordBatch]
 
-_FIRST_QUOTA = 4
 # What one more member costs a tile, counted in shingles.
-_MEMBER_OVERHEAD = 400
+_MEMBER_OVERHEAD = 1000
 
 
 @dataclass(frozen=True)
@@ -124,42 +122,29 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     involved = spokes.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     keys = nodes.join(involved, "node").select("node", f"first.{ROW_KEY}")
-    texts = scratch_table(texts.join(keys, ROW_KEY).dropDuplicates([ROW_KEY]).drop(ROW_KEY), "candidate-texts")
-
-    roots = connected_components(_confirmed(spokes.select("node", "centre"), texts, similarity))
-    parities = texts.mapInArrow(partial(_parities, similarity=similarity), "node long, parity binary")
-    undecided, quota = spokes.filter(F.col("size") > 2), _FIRST_QUOTA
-    while True:
-        undecided = _undecided(undecided, roots, similarity)
-        tiles = _tiles(undecided.join(parities, "node")).repartition("tile").sortWithinPartitions("tile", "node")
-        proposals = tiles.mapInArrow(
-            partial(_propose, similarity=similarity, quota=quota), "node long, centre long, has_more boolean"
-        )
-        proposals = scratch_table(proposals, "proposals")
-        has_more = proposals.agg(F.bool_or("has_more")).first()[0]
-        if has_more is not None:
-            roots = connected_components(roots.union(_confirmed(proposals.drop("has_more"), texts, similarity)))
-        if not has_more:
-            return roots
-        quota *= _FIRST_QUOTA
+    texts = scratch_table(texts.join(keys, ROW_KEY).dropDuplicates([ROW_KEY]).select("text", "node"), "candidates")
 
+    pairs = spokes.select("node", "centre").distinct().join(texts.toDF("other", "centre"), "centre").join(texts, "node")
+    schema = "node long, centre long, linked boolean, difference array<long>"
+    compared = scratch_table(pairs.mapInArrow(partial(_compare, similarity=similarity), schema), "compared")
+    roots = connected_components(compared.filter("linked").select("node", "centre"))
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    both = pairs.distinct().join(texts.select(F.col("node").alias("centre"), F.col("text").alias("other")), "centre")
-    return both.join(texts, "node").mapInArrow(partial(_compare, similarity=similarity), "node long, centre long")
+    members = spokes.filter(F.col("size") > 2).join(roots, "node", "left")
+    members = _undecided(members.withColumn("root", F.coalesce("root", "node")), similarity)
+    tiles = _tiles(members.join(compared, ["node", "centre"])).repartition("tile").sortWithinPartitions("tile")
+    further = tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
+    return connected_components(roots.union(further))
 
 
-def _undecided(members: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+def _undecided(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of buckets with several components, and into how many blocks members and new centres are cut."""
-    rooted = members.select("bucket", "node", "n_shingles").join(roots, "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    loads = rooted.groupBy("bucket", "root").agg(F.sum(F.col("n_shingles") + _MEMBER_OVERHEAD).alias("load"))
+    loads = members.groupBy("bucket", "root").agg(F.sum(F.col("n_shingles") + _MEMBER_OVERHEAD).alias("load"))
     buckets = loads.groupBy("bucket").agg(
         F.max_by("root", "load").alias("largest"),
         F.ceil(F.sum("load") / similarity.tile_shingles).alias("member_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / similarity.tile_shingles).alias("centre_blocks"),
     )
-    return rooted.join(scratch_table(buckets.filter(F.col("centre_blocks") > 0), "undecided"), "bucket")
+    return members.join(scratch_table(buckets.filter(F.col("centre_blocks") > 0), "undecided"), "bucket")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -179,7 +164,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     as_member = F.transform(every("centre_blocks"), lambda block: seat(block, own("member_blocks"), False))
     as_centre = F.transform(every("member_blocks"), lambda block: seat(own("centre_blocks"), block, True))
     seats = F.when(outside, F.concat(as_member, as_centre)).otherwise(as_member)
-    return members.select(F.inline(seats), "node", "root", outside.alias("outside"), "n_shingles", "parity")
+    return members.select(F.inline(seats), "root", "n_shingles", "difference")
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Batches:
@@ -197,52 +182,33 @@ def _sketch(batches: Batches, similarity: Similarity) -> Batches:
         )
 
 
-def _parities(batches: Batches, similarity: Similarity) -> Batches:
-    for batch in arrays.sliced(batches, "text"):
-        sets = ShingleSets(batch["text"], similarity.shingle_words)
-        yield pa.record_batch({"node": batch["node"], "parity": [minhash.parity_sketch(each) for each in sets]})
-
-
 def _compare(batches: Batches, similarity: Similarity) -> Batches:
     for batch in arrays.sliced(batches, "text"):
         own, other = (ShingleSets(batch[side], similarity.shingle_words) for side in ("text", "other"))
-        n_different = [len(np.setxor1d(*pair, assume_unique=True)) for pair in zip(own, other, strict=True)]
-        yield batch.select(["node", "centre"]).filter(similarity.allows(own.sizes + other.sizes, np.array(n_different)))
+        differences = [np.setxor1d(*pair, assume_unique=True).view(np.int64) for pair in zip(own, other, strict=True)]
+        linked = similarity.allows(own.sizes + other.sizes, np.array([len(each) for each in differences]))
+        yield pa.record_batch(
+            {"node": batch["node"], "centre": batch["centre"], "linked": linked, "difference": differences}
+        )
 
 
-def _propose(batches: Batches, similarity: Similarity, quota: int) -> Batches:
+def _link_tiles(batches: Batches, similarity: Similarity) -> Batches:
     for batch in arrays.whole_groups(batches, "tile"):
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        proposals = [
-            {"node": partner, "centre": centre, "has_more": len(partners) > quota}
-            for rows in arrays.equal_runs(columns["tile"])
-            for centre, partners in _possible_partners(columns, rows, similarity)
-            for partner in partners[:quota].tolist()
-        ]
-        if proposals:
-            yield pa.RecordBatch.from_pylist(proposals)
-
-
-def _possible_partners(
-    columns: dict[str, np.ndarray], rows: slice, similarity: Similarity
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each centre of a tile, the members of other components that could be linked with it, closest first."""
-    tile = {name: values[rows] for name, values in columns.items()}
-    node, root, size, parity = tile["node"], tile["root"], tile["n_shingles"], tile["parity"]
-    lengths = np.array([len(sketch) // 8 for sketch in parity])
-    by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for centre in np.flatnonzero(tile["is_centre"]):
-        # The sketch of the smallest set that could still be linked with the centre has this length.
-        n_words = minhash.parity_words(math.floor(similarity.threshold * size[centre]))
-        if n_words not in by_length:
-            members = np.flatnonzero(~tile["is_centre"] & (lengths >= n_words))
-            sketches = np.array([minhash.folded(sketch, n_words) for sketch in parity[members]], np.uint64)
-            by_length[n_words] = members, sketches.reshape(-1, n_words)
-        members, sketches = by_length[n_words]
-        own_sketch = minhash.folded(parity[centre], n_words)
-        differing_bits = np.bitwise_count(sketches ^ own_sketch).sum(axis=1, dtype=np.int64)
-        n_different = np.maximum(differing_bits, np.abs(size[members] - size[centre]))
-        # Two members that are both centres need only meet once.
-        is_new = (root[members] != root[centre]) & (~tile["outside"][members] | (node[members] < node[centre]))
-        possible = np.flatnonzero(is_new & similarity.allows(size[members] + size[centre], n_different))
-        yield int(node[centre]), node[members[possible[np.argsort(n_different[possible], kind="stable")]]]
+        for rows in arrays.equal_runs(batch["tile"].to_numpy()):
+            is_centre = batch["is_centre"][rows].to_numpy(zero_copy_only=False)
+            if links := list(_tile_links(batch[rows].filter(is_centre), batch[rows].filter(~is_centre), similarity)):
+                yield stars(np.array(links))
+
+
+def _tile_links(centres: pa.RecordBatch, members: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Each centre's root with the other roots that it is linked to, from an index of the members' differences."""
+    roots, sizes = members["root"].to_numpy(), members["n_shingles"].to_numpy()
+    lengths, shingles = members["difference"].value_lengths().to_numpy(), members["difference"].flatten().to_numpy()
+    order = np.argsort(shingles)
+    shingles, holders = shingles[order], np.repeat(np.arange(len(members)), lengths)[order]
+    for centre in centres.to_struct_array():
+        own, own_root = centre["difference"].values.to_numpy(), centre["root"].as_py()
+        first, end = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
+        n_shared = np.bincount(holders[arrays.ranges(first, end - first)], minlength=len(members))
+        linked = similarity.allows(sizes + centre["n_shingles"].as_py(), lengths + len(own) - 2 * n_shared)
+        yield from ((own_root, root) for root in set(roots[linked].tolist()) - {own_root})
