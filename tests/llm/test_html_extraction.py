@@ -36,6 +36,8 @@ SOUP = [*re.findall("<[^>]*>", FURNITURE), "<td>", "<main>", "<", "&", FIRST, "x
         f'<main><h1>Title</h1><p>{FIRST}</p><div class="AdSlot">Buy</div><ul>{LINKS}</ul><p>{SECOND}</p></main>',
         f'<form><div class="layout-sidebar"><article><h1>Title</h1>{BODY}</article></div></form>',
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}</table>",
+        f"<div><h1>Title</h1><div>{FIRST}</div><div><p>{SECOND}</p></div></div>",
+        f"<article><h1>Title</h1>{BODY}<div><h3>2 comments</h3><p>{NOISE}</p></div></article>",
         f"<div><h1>Title</h1><blockquote>{FIRST}</blockquote><ul><li>{SECOND}</ul></div>",
     ],
 )

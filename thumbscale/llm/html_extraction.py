@@ -8,6 +8,7 @@ links. The best container is kept, with those of its siblings that also read as
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,14 +40,20 @@ _PARAGRAPH_TAGS = HEADINGS | frozenset(
     thead tr ul""".split()
 )
 _NAME = re.compile("[a-z]+")
+# What the first line of a box of comments, teasers or adverts says.
+_FURNITURE_CAPTION = re.compile(
+    r"(\d+ )?(reader )?(comments|responses|replies|kommentare|commentaires|comentarios)( \(\d+\))?"
+    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored|anzeige|publicité|publicidad",
+    re.IGNORECASE,
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The share of a paragraph's points that its container and the containers above it receive.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_FACTOR = 2
-_TITLE_POINTS = 3
-# The share of the best container that an unlike sibling needs: in a common wrapper, and at the top of the page.
-_SIBLING_SHARE, _TOP_LEVEL_SHARE = 0.2, 0.6
+_TITLE_POINTS = 2
+# The share of the best container's points that a sibling of another kind needs.
+_SIBLING_SHARE = 0.5
 _FULL_PARAGRAPH_CHARS = 25
 _MAX_LINK_DENSITY = 0.5
 
@@ -64,9 +71,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     page = parse(markup.removeprefix("\ufeff"))
-    nodes, blocks = _measure(page, wrappers=_around_marked_article(page))
+    wrappers = _around_article(page)
+    nodes, blocks = _measure(page, wrappers, set())
     if not any(len(block.text) - block.link_chars >= _FULL_PARAGRAPH_CHARS or block.owner.marked for block in blocks):
-        nodes, blocks = _measure(page, wrappers=_around_most_text(page))
+        nodes, blocks = _measure(page, wrappers, _around_most_text(page))
     if not blocks:
         return ""
     _score(nodes, blocks)
@@ -87,19 +95,24 @@ class _Node:
     in_header: bool = False
     in_link: bool = False
     article_like: bool = False
-    # Totals over the node and all below it. ``titled`` says whether that includes an <h1>.
+    # Whether it holds an <h1> as one of its own paragraphs.
+    headed: bool = False
+    points: float = 0.0
+    kept: bool = False
+    # Totals over the node and all below it.
     titled: bool = False
+    first_line: str | None = None
+    n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     n_links: int = 0
-    points: float = 0.0
-    kept: bool = False
+    most_points: float = 0.0
 
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
-        boosts = self.article_like + self.marked
+        boosts = self.article_like + self.marked + self.headed
         return self.points * (1 - self.link_density()) * _ARTICLE_FACTOR**boosts
 
 
@@ -116,14 +129,17 @@ def _marks_article(element: Element) -> bool:
     return named or element.tag in ("article", "main")
 
 
-def _around_marked_article(page: Page) -> set[int]:
-    """The first marked article and what encloses it: a form or layout name there wraps the page, not a widget."""
-    titled = set()
+def _around_article(page: Page) -> set[int]:
+    """The elements that clearly enclose the article, whatever they are called, as a form around a whole page does."""
+    titled: set[int] = set()
     for index, element in enumerate(page.elements):
         if element.tag in ("h1", "main"):
             _add_path(page, index, titled)
+    marked = [index for index in titled if _marks_article(page.elements[index])]
+    if not marked:
+        return titled & _around_most_text(page)
     path: set[int] = set()
-    _add_path(page, min((index for index in titled if _marks_article(page.elements[index])), default=0), path)
+    _add_path(page, min(marked), path)
     return path
 
 
@@ -134,7 +150,7 @@ def _add_path(page: Page, index: int, path: set[int]) -> None:
 
 
 def _around_most_text(page: Page) -> set[int]:
-    """The elements that hold several paragraphs and most of the page, for pages in which nothing else is left."""
+    """The elements that hold several paragraphs and most of the page's text."""
     chars, paragraphs = [0] * len(page.elements), [int(element.tag == "p") for element in page.elements]
     for index, text in (run for block in page.blocks for run in block):
         chars[index] += len(text.strip())
@@ -159,7 +175,7 @@ def _is_hidden(element: Element) -> bool:
     )
 
 
-def _child(parent: _Node, element: Element, is_wrapper: bool) -> _Node:
+def _child(parent: _Node, element: Element, holds_article: bool, holds_most: bool) -> _Node:
     node, tag = _Node(element, parent, furniture=True), element.tag
     if parent.furniture or tag in _FURNITURE_TAGS or _is_hidden(element):
         return node
@@ -168,8 +184,9 @@ def _child(parent: _Node, element: Element, is_wrapper: bool) -> _Node:
     is_header = tag == "header" or "header" in names
     own_header = is_header and (parent.marked or parent.article_like or bool(names & _ARTICLE_NAMES))
     is_layout = tag in ("form", "header") or bool(names & _LAYOUT_NAMES)
-    node.furniture = bool(names & _FURNITURE_NAMES) or (is_layout and not is_wrapper and not own_header)
-    node.in_header = parent.in_header or (is_header and not is_wrapper)
+    seems_furniture = bool(names & _FURNITURE_NAMES) or (is_layout and not holds_most and not own_header)
+    node.furniture = seems_furniture and not holds_article
+    node.in_header = parent.in_header or (is_header and not holds_article and not holds_most)
     node.marked = parent.marked or _marks_article(element)
     node.article_like = _marks_article(element) or bool(names & _ARTICLE_NAMES)
     node.n_links = int(tag == "a" and "href" in element.attributes and not node.furniture)
@@ -179,13 +196,13 @@ def _child(parent: _Node, element: Element, is_wrapper: bool) -> _Node:
     return node
 
 
-def _measure(page: Page, wrappers: set[int]) -> tuple[list[_Node], list[_Block]]:
+def _measure(page: Page, around_article: set[int], around_most: set[int]) -> tuple[list[_Node], list[_Block]]:
     """A node for each element, and the blocks of text outside the furniture. Of a header, only headings stay."""
     root = _Node(page.elements[0], None)
     root.owner = root.container = root
     nodes = [root]
     for index, element in enumerate(page.elements[1:], 1):
-        nodes.append(_child(nodes[element.parent], element, index in wrappers))
+        nodes.append(_child(nodes[element.parent], element, index in around_article, index in around_most))
     blocks = []
     for block in page.blocks:
         shown = [(nodes[index], text) for index, text in block if not nodes[index].furniture]
@@ -199,52 +216,72 @@ def _measure(page: Page, wrappers: set[int]) -> tuple[list[_Node], list[_Block]]
 
 def _score(nodes: list[_Node], blocks: list[_Block]) -> None:
     for block in blocks:
-        length = len(block.text)
-        block.owner.chars += length
-        block.owner.link_chars += block.link_chars
+        owner, length = block.owner, len(block.text)
+        owner.titled = owner.element.tag == "h1"
+        owner.container.headed |= owner.titled
+        owner.n_blocks += 1
+        owner.chars += length
+        owner.link_chars += block.link_chars
+        _open_with(owner, block.text)
+
         commas = sum(map(block.text.count, ",，、،"))
         points = min(length / _FULL_PARAGRAPH_CHARS, 1) ** 2 * (1 + commas) + length / 100
-        points += _TITLE_POINTS * (block.owner.element.tag == "h1")
-        block.owner.titled = block.owner.element.tag == "h1"
-        container = block.owner.container
+        container = owner.container
         for share in _SHARES:
-            container.points += share * points
+            container.points += share * (points + _TITLE_POINTS * owner.titled)
             if container.parent is None:
                 break
             container = container.parent.container
     for node in reversed(nodes[1:]):
-        node.parent.titled |= node.titled
-        node.parent.chars += node.chars
-        node.parent.link_chars += node.link_chars
-        node.parent.n_links += node.n_links
+        node.most_points = max(node.most_points, node.points)
+        parent = node.parent
+        parent.most_points = max(parent.most_points, node.most_points)
+        parent.titled |= node.titled
+        parent.n_blocks += node.n_blocks
+        parent.chars += node.chars
+        parent.link_chars += node.link_chars
+        parent.n_links += node.n_links
+
+
+def _open_with(node: _Node | None, line: str) -> None:
+    while node is not None and node.first_line is None:
+        node.first_line, node = line, node.parent
 
 
 def _choose(nodes: list[_Node]) -> None:
-    """Mark as kept the best container, its siblings that belong to it, and all below them but lists of links."""
-    best = _widened(max((node for node in nodes if node.points), key=_Node.score), nodes)
-    best.kept = True
-    before_best = True
+    """Mark as kept the best container, its siblings that belong to it, and all below them but boxes of other things."""
+    children: dict[_Node, list[_Node]] = defaultdict(list)
     for node in nodes[1:]:
-        if node is best:
-            before_best = False
-        elif node.chars and not _is_link_list(node):
-            node.kept = node.parent.kept or (node.parent is best.parent and _belongs(node, best, before_best))
-
-
-def _widened(best: _Node, nodes: list[_Node]) -> _Node:
-    """The whole article of which the best container may be only one section or table cell."""
-    ancestors = [best]
-    while ancestors[-1].parent is not None:
-        ancestors.append(ancestors[-1].parent)
-    for node in ancestors:
-        if node.element.tag == "article":
-            return node
-    if best.element.tag == "td" and not any(node.chars for node in nodes if node.parent is best):
-        return next((node.container for node in ancestors if node.element.tag == "table"), best)
-    # A wrapper that adds no text stands for its content, so that the wrapper's siblings are looked at.
-    wrapper = [node for node in ancestors if node.chars == best.chars][-1]
-    wrapper.points = best.points
-    return wrapper
+        if node.chars and not _is_box(node):
+            children[node.parent].append(node)
+    for part in _article_parts(max((node for node in nodes if node.points), key=_Node.score), children):
+        part.kept = True
+    for node in nodes:
+        for child in children[node] if node.kept else ():
+            child.kept = True
+
+
+def _article_parts(best: _Node, children: dict[_Node, list[_Node]]) -> list[_Node]:
+    """Where all siblings belong to the best container, it is one section of their parent, which is looked at next."""
+    enclosing = best
+    while enclosing is not None and enclosing.element.tag != "article":
+        enclosing = enclosing.parent
+    best = enclosing or best
+    while best in (siblings := children[best.parent]):
+        place = siblings.index(best)
+        parts = [node for at, node in enumerate(siblings) if at == place or _belongs(node, best, before=at < place)]
+        has_other_text = best.parent.n_blocks > sum(part.n_blocks for part in parts)
+        if len(parts) < len(siblings) or (has_other_text and (best.titled or best.parent.parent is None)):
+            return parts
+        best = best.parent
+    return [best]
+
+
+def _is_box(node: _Node) -> bool:
+    """Whether the node is a list of links, or a container whose first line announces comments or adverts."""
+    return _is_link_list(node) or (
+        node.container is node and not node.titled and _FURNITURE_CAPTION.fullmatch(node.first_line) is not None
+    )
 
 
 def _is_link_list(node: _Node) -> bool:
@@ -256,20 +293,18 @@ def _is_link_list(node: _Node) -> bool:
 
 def _belongs(sibling: _Node, best: _Node, before: bool) -> bool:
     element, tag = sibling.element, sibling.element.tag
-    if before and best.titled:
+    at_top, is_whole = sibling.parent.parent is None, _marks_article(best.element)
+    if (before and best.titled) or sibling.link_density() > _MAX_LINK_DENSITY:
         return False
-    if tag in HEADINGS or sibling.in_header:
-        return before or not _marks_article(best.element)
-    if sibling.link_density() > _MAX_LINK_DENSITY / 2:
+    if tag in HEADINGS or sibling.in_header or (sibling.titled and not at_top):
+        return before or not (is_whole or sibling.titled)
+    if sibling.article_like and not sibling.titled:
+        return tag != "article" or sibling.most_points >= _SIBLING_SHARE * best.most_points
+    if is_whole:
         return False
+    if tag in _PARAGRAPH_TAGS and tag != "tr":
+        return not at_top or (sibling.chars >= _FULL_PARAGRAPH_CHARS and not best.titled)
     alike = tag == best.element.tag and element.attributes.get("class") == best.element.attributes.get("class")
-    if _marks_article(best.element) and not (alike or sibling.article_like):
-        return False
-    at_top = sibling.parent.parent is None
-    if tag in _PARAGRAPH_TAGS and not (at_top and best.titled):
-        return sibling.chars >= _FULL_PARAGRAPH_CHARS or not at_top
-    if alike and (tag == "section" or "class" in element.attributes) and tag != "article":
+    if alike and (tag == "section" or "class" in element.attributes or best.n_blocks == sibling.n_blocks == 1):
         return True
-    if at_top:
-        return sibling.points >= _TOP_LEVEL_SHARE * best.points
-    return max(sibling.points / best.points, sibling.chars / best.chars) >= _SIBLING_SHARE
+    return not best.titled and sibling.most_points >= _SIBLING_SHARE * best.most_points
