@@ -3,10 +3,14 @@
 Each stage is stored as Parquet in the shared folder before the next reads it, so a lost executor costs only tasks of
 the stage that is running. All stages but the last return the columns that they were given, extra ones included, and
 an empty table stays empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from thumbscale.llm.frames import text_of
 from thumbscale.llm.near_dedup import drop_near_duplicates
 from thumbscale.llm.pii import redact_pii
 from thumbscale.llm.quality_rules import drop_low_quality
-from thumbscale.session import scratch_table
+from thumbscale.session import build_session, scratch_table
 from thumbscale.sources.tables import load
 
 
@@ -64,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and store it with its token ids.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the new folder to write")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
