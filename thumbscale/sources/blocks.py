@@ -72,7 +72,7 @@ class Blocks:
         return rows.withColumn("starts_inside", F.when(as_counted, F.col("starts_inside")).otherwise(changed))
 
     def edges(self) -> DataFrame:
-        """The records that are open where a block ends, as one ``text`` per block that they touch.
+        """The records that are open where a block ends, as pieces of ``text`` of one or more lines.
 
         Each piece has the record's ``line_no``, its own ``first_line_no``, and whether the record is ``complete``.
         The first scan kept the pieces of files. Only a record that fills a whole block needs the lines again.
@@ -90,9 +90,10 @@ class Blocks:
         if self._facts.lacks_text:
             lacking = F.when(self.in_head() & F.col("lacks_head"), head)
             lacking = lacking.when(self.in_tail() & F.col("lacks_tail"), tail)
-            text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"], "\n")
             lines = self.placed().withColumn("edge", lacking).filter(F.isnotnull("edge"))
-            pieces = pieces.union(lines.groupBy(*FILE, "edge").agg(text))
+            place = F.row_number().over(Window.partitionBy("file", "edge.first_line_no").orderBy("line_id"))
+            numbered = F.col("edge").withField("first_line_no", F.col("edge.first_line_no") + place - 1)
+            pieces = pieces.union(lines.select(*FILE, numbered, "line_text"))
         return pieces.select(*FILE, "edge.*", "text")
 
 
