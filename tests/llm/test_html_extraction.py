@@ -38,6 +38,8 @@ SOUP = [*re.findall("<[^>]*>", FURNITURE), "<td>", "<main>", "<", "&", FIRST, "x
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{BODY}</table>",
         f"<div><h1>Title</h1><div>{FIRST}</div><div><p>{SECOND}</p></div></div>",
         f"<article><h1>Title</h1>{BODY}<div><h3>2 comments</h3><p>{NOISE}</p></div></article>",
+        f'<div class="c3ad9f"><h1>Title</h1>{BODY}<div class="userComments">{NOISE}</div></div>',
+        f"<div><h1>Title</h1>{BODY}</div><div><h3>Comments</h3><p>{NOISE}</p><p>{NOISE}</p></div>",
         f"<div><h1>Title</h1><blockquote>{FIRST}</blockquote><ul><li>{SECOND}</ul></div>",
     ],
 )

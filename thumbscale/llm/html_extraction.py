@@ -39,14 +39,16 @@ _PARAGRAPH_TAGS = HEADINGS | frozenset(
     """address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary table tbody tfoot th
     thead tr ul""".split()
 )
-_NAME = re.compile("[a-z]+")
+# Letters amid digits, as in the generated name "c3ad9f", mean nothing.
+_NAME = re.compile("(?<![A-Za-z0-9])([A-Za-z]+)[0-9]{0,3}(?![A-Za-z0-9])")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 # What the first line of a box of comments, teasers or adverts says.
 _FURNITURE_CAPTION = re.compile(
     r"(\d+ )?(reader )?(comments|responses|replies|kommentare|commentaires|comentarios)( \(\d+\))?"
     r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored|anzeige|publicité|publicidad",
     re.IGNORECASE,
 )
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that its container and the containers above it receive.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -95,8 +97,9 @@ class _Node:
     in_header: bool = False
     in_link: bool = False
     article_like: bool = False
-    # Whether it holds an <h1> as one of its own paragraphs.
+    # Whether it holds an <h1> as one of its own paragraphs, and whether it lies under a caption such as "Comments".
     headed: bool = False
+    captioned: bool = False
     points: float = 0.0
     kept: bool = False
     # Totals over the node and all below it.
@@ -112,7 +115,7 @@ class _Node:
         return self.link_chars / max(self.chars, 1)
 
     def score(self) -> float:
-        boosts = self.article_like + self.marked + self.headed
+        boosts = self.article_like + self.marked + self.headed - 3 * self.captioned
         return self.points * (1 - self.link_density()) * _ARTICLE_FACTOR**boosts
 
 
@@ -125,7 +128,7 @@ class _Block:
 
 def _marks_article(element: Element) -> bool:
     attributes = element.attributes
-    named = attributes.get("role") in ("main", "article") or attributes.get("itemprop") == "articlebody"
+    named = attributes.get("role") in ("main", "article") or attributes.get("itemprop") == "articleBody"
     return named or element.tag in ("article", "main")
 
 
@@ -162,7 +165,8 @@ def _around_most_text(page: Page) -> set[int]:
 
 def _names(element: Element) -> set[str]:
     labels = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    return {name for label in labels if not label.startswith(_STATE_PREFIXES) for name in _NAME.findall(label)}
+    names = [name for label in labels if not label.startswith(_STATE_PREFIXES) for name in _NAME.findall(label)]
+    return {word.lower() for name in names for word in (name, *_CAMEL_HUMP.split(name))}
 
 
 def _is_hidden(element: Element) -> bool:
@@ -252,7 +256,9 @@ def _choose(nodes: list[_Node]) -> None:
     """Mark as kept the best container, its siblings that belong to it, and all below them but boxes of other things."""
     children: dict[_Node, list[_Node]] = defaultdict(list)
     for node in nodes[1:]:
-        if node.chars and not _is_box(node):
+        has_caption = node.chars > 0 and _has_furniture_caption(node)
+        node.captioned = node.parent.captioned or has_caption
+        if node.chars and not has_caption and not _is_link_list(node):
             children[node.parent].append(node)
     for part in _article_parts(max((node for node in nodes if node.points), key=_Node.score), children):
         part.kept = True
@@ -277,11 +283,8 @@ def _article_parts(best: _Node, children: dict[_Node, list[_Node]]) -> list[_Nod
     return [best]
 
 
-def _is_box(node: _Node) -> bool:
-    """Whether the node is a list of links, or a container whose first line announces comments or adverts."""
-    return _is_link_list(node) or (
-        node.container is node and not node.titled and _FURNITURE_CAPTION.fullmatch(node.first_line) is not None
-    )
+def _has_furniture_caption(node: _Node) -> bool:
+    return node.container is node and not node.titled and _FURNITURE_CAPTION.fullmatch(node.first_line) is not None
 
 
 def _is_link_list(node: _Node) -> bool:

@@ -125,7 +125,7 @@ class _Builder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        named = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
+        named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         self.page.elements.append(Element(tag, named, self._open[-1]))
         self._depths[tag].append(len(self._open))
         self._open.append(len(self.page.elements) - 1)
