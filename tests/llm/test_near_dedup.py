@@ -36,6 +36,10 @@ def test_equals_comparing_all_pairs(spark, similarity):
     texts = [edited(rng, original, rng.randint(1, 4)) for _ in range(150)] + chain + ODD_TEXTS * 2
     texts += ["One Two", "one\ttwo", "one two three", "É", "é"]
     texts += [prose(rng, 60)] * 30 + [prose(rng, 50) for _ in range(9)]
+    # Pages of one template share buckets but not links, except with their own near copies.
+    template = prose(rng, 100)
+    pages = [f"{template} {prose(rng, rng.randint(12, 30))}" for _ in range(40)]
+    texts += pages + [edited(rng, page, 3) for page in pages[:20]]
     rng.shuffle(texts)
 
     sets = [shingles(text, similarity.shingle_words) for text in texts]

@@ -3,13 +3,16 @@
 1. Documents with the same set become one *node*, so any number of copies costs one comparison.
 2. Nodes that agree in a band of their signatures share a bucket. Each is compared with the bucket's least node only:
    a star of n - 1 candidates in place of all pairs.
-3. A star misses two members that resemble each other but not its centre. So where a bucket still holds several
-   components, the members outside the largest become centres too. Each member brings only the shingles in which it
-   differs from the first centre, since two sets differ exactly where those differences do.
+3. A star misses two members that resemble each other but not its centre, so a bucket that still holds several
+   components gets one more round of stars. Two members differ exactly where their differences from the first centre
+   do, and a shingle that only one component has in its difference need only be counted.
+
+Every missing link has an end outside the bucket's largest component. It also has an end with few such private
+shingles. The smaller of these two kinds of member become the new centres, which leaves few in a large group of near
+copies, and none among pages that merely share boilerplate. Their work is dealt out in tiles of bounded size.
 
 A link is thus lost only if its two sets share no band. With the defaults, that has a chance of 3 in a million at a
-similarity of 0.8, and far less above. Step 3 is dealt out in tiles of bounded size. Its work is the size of a bucket
-times the number of members that fail to join the bucket's largest component.
+similarity of 0.8, and far less above.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from thumbscale.llm.minhash import ShingleSets
 from thumbscale.session import scratch_table
 
 Batches = Iterator[pa.RecordBatch]
+Counts = TypeVar("Counts", np.ndarray, Column)
 
 # What one more member costs a tile, counted in shingles.
 _MEMBER_OVERHEAD = 1000
@@ -51,10 +56,10 @@ class Similarity:
     rows: int = 5
     tile_shingles: int = 500_000
 
-    def allows(self, total_size: np.ndarray, n_different: np.ndarray) -> np.ndarray:
-        """Whether two sets of this size together may differ in so many shingles. Exact on the threshold."""
+    def slack(self, n_shingles: Counts, n_different: Counts) -> Counts:
+        """Not negative exactly if two sets with so many shingles together, differing in so many, are linked."""
         least = Fraction(self.threshold).limit_denominator(10**6)
-        return (total_size - n_different) * least.denominator >= (total_size + n_different) * least.numerator
+        return (n_shingles - n_different) * least.denominator - (n_shingles + n_different) * least.numerator
 
 
 def find_near_duplicates(
@@ -129,22 +134,39 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     compared = scratch_table(pairs.mapInArrow(partial(_compare, similarity=similarity), schema), "compared")
     roots = connected_components(compared.filter("linked").select("node", "centre"))
 
-    members = spokes.filter(F.col("size") > 2).join(roots, "node", "left")
-    members = _undecided(members.withColumn("root", F.coalesce("root", "node")), similarity)
-    tiles = _tiles(members.join(compared, ["node", "centre"])).repartition("tile").sortWithinPartitions("tile")
+    members = spokes.filter(F.col("size") > 2).join(_contested(compared, roots), ["node", "centre"])
+    tiles = _tiles(_undecided(members, similarity)).repartition("tile").sortWithinPartitions("tile")
     further = tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
     return connected_components(roots.union(further))
 
 
+def _contested(compared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The size of each difference, and its ``contested`` shingles, in which another component differs as well."""
+    rooted = compared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    held = rooted.select("node", "centre", "root", F.explode("difference").alias("shingle"))
+    shingles = held.groupBy("centre", "shingle").agg((F.min("root") != F.max("root")).alias("is_contested"))
+    marked = held.join(scratch_table(shingles.filter("is_contested"), "contested"), ["centre", "shingle"], "left")
+    contested = F.collect_list(F.when(F.col("is_contested"), F.col("shingle"))).alias("contested")
+    differences = marked.groupBy("node", "centre", "root").agg(F.count("*").alias("n_different"), contested)
+    return scratch_table(differences, "differences")
+
+
 def _undecided(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of buckets with several components, and into how many blocks members and new centres are cut."""
-    loads = members.groupBy("bucket", "root").agg(F.sum(F.col("n_shingles") + _MEMBER_OVERHEAD).alias("load"))
+    """The members of buckets that could hold a further link, which are centres, and how many blocks both fill."""
+    # Each end's private shingles count against a link, and the slack of the two ends adds up.
+    has_slack = similarity.slack(F.col("n_shingles"), F.col("n_different") - F.size("contested")) >= 0
+    load = F.size("contested") + _MEMBER_OVERHEAD
+    loads = members.groupBy("bucket", "root").agg(
+        F.sum(load).alias("load"), F.sum(load * has_slack.cast("int")).alias("with_slack")
+    )
+    outside, with_slack = F.sum("load") - F.max("load"), F.sum("with_slack")
     buckets = loads.groupBy("bucket").agg(
-        F.max_by("root", "load").alias("largest"),
+        F.when(outside < with_slack, F.max_by("root", "load")).alias("largest"),
         F.ceil(F.sum("load") / similarity.tile_shingles).alias("member_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / similarity.tile_shingles).alias("centre_blocks"),
+        F.ceil(F.least(outside, with_slack) / similarity.tile_shingles).alias("centre_blocks"),
     )
-    return members.join(scratch_table(buckets.filter(F.col("centre_blocks") > 0), "undecided"), "bucket")
+    undecided = members.join(scratch_table(buckets.filter(F.col("centre_blocks") > 0), "undecided"), "bucket")
+    return undecided.withColumn("is_centre", F.coalesce(F.col("root") != F.col("largest"), has_slack))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -160,11 +182,10 @@ def _tiles(members: DataFrame) -> DataFrame:
         tile = F.xxhash64("bucket", centre_block, member_block)
         return F.struct(tile.alias("tile"), F.lit(is_centre).alias("is_centre"))
 
-    outside = F.col("root") != F.col("largest")
     as_member = F.transform(every("centre_blocks"), lambda block: seat(block, own("member_blocks"), False))
     as_centre = F.transform(every("member_blocks"), lambda block: seat(own("centre_blocks"), block, True))
-    seats = F.when(outside, F.concat(as_member, as_centre)).otherwise(as_member)
-    return members.select(F.inline(seats), "root", "n_shingles", "difference")
+    seats = F.when(F.col("is_centre"), F.concat(as_member, as_centre)).otherwise(as_member)
+    return members.select(F.inline(seats), "root", "n_shingles", "n_different", "contested")
 
 
 def _sketch(batches: Batches, similarity: Similarity) -> Batches:
@@ -186,7 +207,7 @@ def _compare(batches: Batches, similarity: Similarity) -> Batches:
     for batch in arrays.sliced(batches, "text"):
         own, other = (ShingleSets(batch[side], similarity.shingle_words) for side in ("text", "other"))
         differences = [np.setxor1d(*pair, assume_unique=True).view(np.int64) for pair in zip(own, other, strict=True)]
-        linked = similarity.allows(own.sizes + other.sizes, np.array([len(each) for each in differences]))
+        linked = similarity.slack(own.sizes + other.sizes, np.array([len(each) for each in differences])) >= 0
         yield pa.record_batch(
             {"node": batch["node"], "centre": batch["centre"], "linked": linked, "difference": differences}
         )
@@ -201,14 +222,15 @@ def _link_tiles(batches: Batches, similarity: Similarity) -> Batches:
 
 
 def _tile_links(centres: pa.RecordBatch, members: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Each centre's root with the other roots that it is linked to, from an index of the members' differences."""
-    roots, sizes = members["root"].to_numpy(), members["n_shingles"].to_numpy()
-    lengths, shingles = members["difference"].value_lengths().to_numpy(), members["difference"].flatten().to_numpy()
+    """Each centre's root with the other roots that it is linked to, from an index of the contested shingles."""
+    roots, sizes, differences = (members[name].to_numpy() for name in ("root", "n_shingles", "n_different"))
+    shingles = members["contested"].flatten().to_numpy()
+    holders = np.repeat(np.arange(len(members)), members["contested"].value_lengths().to_numpy())
     order = np.argsort(shingles)
-    shingles, holders = shingles[order], np.repeat(np.arange(len(members)), lengths)[order]
-    for centre in centres.to_struct_array():
-        own, own_root = centre["difference"].values.to_numpy(), centre["root"].as_py()
+    shingles, holders = shingles[order], holders[order]
+    for centre in centres.to_pylist():
+        own = np.array(centre["contested"], np.int64)
         first, end = np.searchsorted(shingles, own, "left"), np.searchsorted(shingles, own, "right")
         n_shared = np.bincount(holders[arrays.ranges(first, end - first)], minlength=len(members))
-        linked = similarity.allows(sizes + centre["n_shingles"].as_py(), lengths + len(own) - 2 * n_shared)
-        yield from ((own_root, root) for root in set(roots[linked].tolist()) - {own_root})
+        slack = similarity.slack(sizes + centre["n_shingles"], differences + centre["n_different"] - 2 * n_shared)
+        yield from ((centre["root"], root) for root in set(roots[slack >= 0].tolist()) - {centre["root"]})
