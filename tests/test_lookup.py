@@ -15,7 +15,8 @@ def test_group_aggregates_equal_a_window_and_leave_a_hot_group_spread_out(spark,
     rows = spark.range(3000, numPartitions=4).selectExpr("id", game)
 
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        found = lookup.with_group_aggregates(rows, ["game"], F.sum("id").alias("total"))
+        groups = session.checkpoint(rows.groupBy("game").agg(F.count("*").alias("size"), F.sum("id").alias("total")))
+        found = lookup.with_group_values(rows, groups, ["game"], "size").drop("size")
         placed = found.withColumn("task", F.spark_partition_id()).collect()
 
     expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("game")))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbscale.session import checkpoint, fits_broadcast
+from thumbscale.session import fits_broadcast
 
 # A group is hot if it holds more than one in this many rows, so there are fewer hot groups than this.
 HOT_GROUP_LIMIT = 10_000
@@ -29,9 +29,3 @@ def with_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], s
     hot = F.broadcast(groups.filter(F.col(size) * HOT_GROUP_LIMIT > n_rows))
     other_rows = rows.join(hot, same_group, "left_anti")
     return rows.join(hot, same_group).union(other_rows.join(groups, same_group)).drop(*renamed.values())
-
-
-def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """What a window over each whole group would add, without bringing a group together in one task."""
-    groups = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *aggregates))
-    return with_group_values(rows, groups, keys, "group_size").drop("group_size")
