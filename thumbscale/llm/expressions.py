@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# Lower-case ASCII letters, digits and all characters beyond ASCII.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Plain words are made of ASCII letters and digits, and of all characters beyond ASCII.
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,13 +25,15 @@ def spaced_words(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """Words without ASCII punctuation and with A to Z in lower case. Other letters keep their case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(PLAIN_WORD), 0)
+    spaced = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def count_plain_words(text: Column) -> Column:
     """The size of :func:`plain_words`, without the cost of changing case."""
-    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    # Java looks listed characters up in a table, which is twice as fast as trying their ranges.
+    listed = "".join(f"\\x{ord(char):02x}" for char in _SEPARATORS)
+    return F.regexp_count(text, F.lit(f"[^{listed}]+")).cast("long")
 
 
 def indices(count: Column) -> Column:
