@@ -16,6 +16,7 @@ from pyspark.errors import PySparkException
 
 from tests.awkward import BODIES
 from tests.builders import csv_text, frame, record, record_fields, write_export
+from tests.losses import losing_shuffles
 from thumbscale import session
 from thumbscale.functions.csv_text import DIALECT
 from thumbscale.plans.inputs import export_files
@@ -47,6 +48,11 @@ def test_the_records_do_not_depend_on_where_the_file_is_split(spark, export, spl
         assert scan.n_partitions == -(-Path(export).stat().st_size // split_size)
 
 
+def test_losing_shuffle_output_loses_no_record(spark, export):
+    with settings(spark, {SPLIT_SIZE: 257}), losing_shuffles(spark):
+        assert bodies(read_csv(spark, export, "parallel")) == list(BODIES)
+
+
 @hypothesis_settings(
     max_examples=8,
     deadline=None,
