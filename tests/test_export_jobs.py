@@ -16,6 +16,7 @@ from thumbscale.jobs.load import ExportStore
 from thumbscale.plans.exports import count_any_export
 from thumbscale.session import settings
 from thumbscale.sources.csv_files import read_csv
+from thumbscale.sources.fingerprints import file_fingerprints
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
 from thumbscale.sources.records import Records
 from thumbscale.sources.snapshots import Snapshots
@@ -145,6 +146,25 @@ def test_one_run_and_two_agree_on_copies_and_on_clashing_ids(spark, tmp_path, ru
             store.load(str(tmp_path / "clash" / run))
 
 
+def test_a_fingerprint_follows_the_order_of_the_lines_but_not_the_splits(spark, tmp_path):
+    write_export(tmp_path / "a.csv", RECORDS)
+    write_export(tmp_path / "copy.csv", RECORDS)
+    write_export(tmp_path / "swapped.csv", [RECORDS[0], RECORDS[2], RECORDS[1], *RECORDS[3:]])
+    whole = dict(file_fingerprints(spark, str(tmp_path)).collect())
+    assert sorted(Counter(whole.values()).values()) == [1, 2]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 150}):
+        assert dict(file_fingerprints(spark, str(tmp_path)).collect()) == whole
+
+
+def test_the_same_lines_in_another_order_are_another_file(spark, tmp_path):
+    opening, closing = record(1, "two\nlines").split("\n")
+    write_export(tmp_path / "jan" / "reviews.csv", [opening, record(2), closing])
+    write_export(tmp_path / "feb" / "reviews.csv", [opening, closing, record(2)])
+    store = ExportStore(spark, str(tmp_path / "store"))
+    assert store.load([str(tmp_path / "jan"), str(tmp_path / "feb")]) == 2
+    assert sorted(row.review_id for row in store.clean().collect()) == [1, 1, 2]
+
+
 def test_a_header_without_the_study_columns_is_not_loaded(spark, tmp_path):
     path = write_export(tmp_path / "1.csv", [record()], HEADER_LINE.replace("received_for_free", "gift"))
     with pytest.raises(ValueError, match=r"lacks the columns \['received_for_free'\]"):
