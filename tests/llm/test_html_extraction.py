@@ -56,6 +56,50 @@ def test_a_short_article_beats_notices_and_comments_that_have_no_telling_names()
     assert main_text(page) == f"Title\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "thread",
+    [
+        "<div>" + f'<div class="q"><div><a href="/ann">Ann</a> 2 days ago</div><p>{NOISE}</p></div>' * 9 + "</div>",
+        f"<div><div>Ann wrote:</div><p>{NOISE}</p></div>" * 9,
+        "<ol>" + f"<li><cite>Ann</cite> says:<p>{NOISE}</p>" * 9 + "</ol>",
+        f'<section><p>{NOISE}</p><a href="#answer">Reply</a></section>' * 9,
+        "<h3>9 Comments</h3>" + f"<div><p>{NOISE}</p></div>" * 9,
+        f'<div itemprop="comment"><p>{NOISE}</p></div>' * 9,
+    ],
+    ids=["dated", "signed", "listed", "answerable", "captioned", "microdata"],
+)
+@pytest.mark.parametrize(
+    "layout",
+    ["<div><h1>Title</h1>{}</div>{}", "<article><h1>Title</h1>{}{}</article>", "<div><h2>Title</h2>{}{}</div>"],
+)
+def test_an_unnamed_thread_goes_even_if_it_outweighs_the_article(layout, thread):
+    assert main_text(layout.format(BODY, thread)) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_articles_inside_a_whole_article_are_comments_but_those_inside_a_mere_wrapper_are_not():
+    replies = f"<article><p>{NOISE}</p></article>" * 3
+    assert main_text(f"<article><h1>Title</h1>{BODY}<div>{replies}</div></article>") == f"Title\n{FIRST}\n{SECOND}"
+    assert main_text(f"<article><h1>Title</h1><article>{BODY}</article></article>") == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<h2>Comments</h2><p>{SECOND}</p>",
+        f"<div><p>The captain wrote:</p><blockquote>{SECOND}</blockquote></div>",
+        f"<section><p>That was 20 years ago.</p><p>{SECOND}</p></section>" * 2,
+    ],
+)
+def test_parts_of_an_article_that_only_resemble_comments_stay(part):
+    lines = re.findall(">([^<]+)<", part)
+    assert main_text(f"<article><h1>Title</h1><p>{FIRST}</p>{part}</article>").split("\n") == ["Title", FIRST, *lines]
+
+
+@pytest.mark.parametrize("unseen", ['<p class="a sr-only">{}</p>', "<p class=hidden>{}", "<script src=/a/>{}</script>"])
+def test_text_that_no_reader_sees_is_left_out(unseen):
+    assert main_text(f"<article>{BODY}{unseen.format(NOISE)}</article>") == f"{FIRST}\n{SECOND}"
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = """<p title="a > b">A&amp;amp;B &lt;p&gt; &#233;&#x1F600;\n\t un<b>bro</b>ken <a href="/">link</a>, 1 < 2
         <!-- <p>no</p> --> </p><p> </p><p>Of."""

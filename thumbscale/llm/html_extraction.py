@@ -1,8 +1,8 @@
 """Extract the article from a web page by scoring its tree.
 
-Page furniture is recognised by tags, roles and names and left out. Each remaining paragraph passes points for its
-length and its commas to its ancestors, and a container's points are discounted by the share of its text that lies in
-links. The best container is kept, with those of its siblings that also read as prose.
+Page furniture is recognised by tags, roles and names, and comments by their shape too. Each remaining paragraph passes
+points for its length and its commas to its ancestors, and a container's points are discounted by the share of its text
+that lies in links. The best container is kept, with those of its siblings that also read as prose.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from thumbscale.llm.frames import per_text, with_fields
+from thumbscale.llm.html_comments import THREAD_CAPTION, in_comments
 from thumbscale.llm.html_tree import BLOCK_TAGS, HEADINGS, Element, Page, parse
 
 _FURNITURE_TAGS = frozenset(
@@ -44,10 +45,10 @@ _NAME = re.compile("(?<![A-Za-z0-9])([A-Za-z]+)[0-9]{0,3}(?![A-Za-z0-9])")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 # What the first line of a box of comments, teasers or adverts says.
 _FURNITURE_CAPTION = re.compile(
-    r"(\d+ )?(reader )?(comments|responses|replies|kommentare|commentaires|comentarios)( \(\d+\))?"
-    r"|leave a (comment|reply)|related (articles|posts|stories)|advertisement|sponsored|anzeige|publicité|publicidad",
+    rf"{THREAD_CAPTION.pattern}|related (articles|posts|stories)|advertisement|sponsored|anzeige|publicité|publicidad",
     re.IGNORECASE,
 )
+_SCREEN_READER_CLASSES = frozenset("screen-reader-text sr-only visually-hidden visuallyhidden".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that its container and the containers above it receive.
@@ -79,6 +80,8 @@ def main_text(markup: str) -> str:
         nodes, blocks = _measure(page, wrappers, _around_most_text(page))
     if not blocks:
         return ""
+    commented = in_comments(page, [(block.owner.element, block.text) for block in blocks])
+    blocks = [block for block, is_comment in zip(blocks, commented, strict=True) if not is_comment]
     _score(nodes, blocks)
     _choose(nodes)
     return "\n".join(block.text for block in blocks if block.owner.kept)
@@ -175,6 +178,9 @@ def _is_hidden(element: Element) -> bool:
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in _FURNITURE_ROLES
+        or attributes.get("itemprop") == "comment"
+        or attributes.get("class") == "hidden"
+        or not _SCREEN_READER_CLASSES.isdisjoint(attributes.get("class", "").split())
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
 

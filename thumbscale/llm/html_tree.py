@@ -90,12 +90,17 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str]]:
             continue
         if tag not in _RAW_TEXT_ENDS:
             yield "end" if slash else "start", tag, attributes
-        elif not slash and not attributes.endswith("/"):
+        elif not slash and not _closes_itself(attributes):
             position = _RAW_TEXT_ENDS[tag].search(markup, position).end()
     if position < len(markup):
         yield "text", markup[position:], ""
 
 
+def _closes_itself(attributes: str) -> bool:
+    """A slash that ends an unquoted value, as in ``src=/lib/``, is part of that value."""
+    return attributes[-2:] in ("/", " /", '"/', "'/")
+
+
 def _decoded(text: str) -> str:
     if "&" not in text:
         return text
@@ -123,7 +128,7 @@ class _Builder:
                 self._close(("p",), ("button", "object", "template"))
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if tag in _VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
+        if tag in _VOID_TAGS or _closes_itself(attributes):
             return
         named = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         self.page.elements.append(Element(tag, named, self._open[-1]))
