@@ -53,6 +53,13 @@ def test_tables_encode_and_decode(spark, vocabulary, expected_ids):
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_a_token_that_no_merge_reaches_is_used_for_a_whole_pre_token_only():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 300}
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = Codec(Vocabulary.from_ranks(ranks)).encode(pa.array(["abc.abcd"])).to_pylist()
+    assert found == [encoding.encode_ordinary("abc.abcd")] == [[300, *b".abcd"]]
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
     with pytest.raises((IndexError, ValueError)):
         codec.decode(pa.array([[10**6]], pa.list_(pa.int32())))

@@ -106,6 +106,7 @@ class Codec:
         self._careful_split = Split(Regex(vocabulary.pattern), "removed", invert=True).pre_tokenize_str
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.model)
         pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
+        self._piece_ids = {piece: at for at, piece in enumerate(pieces)}
         tokens = [None] * (int(self._ranks[-1]) + 1)
         for rank, piece in zip(self._ranks.tolist(), pieces, strict=True):
             tokens[rank] = piece.translate(_LETTER_TO_BYTE).encode("latin-1")
@@ -137,8 +138,11 @@ class Codec:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
         new = list(pre_tokens.difference(self._memo))
-        encoded = self._processor.encode([_as_letters(pre_token.encode()) for pre_token in new], num_threads=1)
-        for pre_token, pieces in zip(new, encoded, strict=True):
+        spelled = [_as_letters(pre_token.encode()) for pre_token in new]
+        encoded = self._processor.encode(spelled, num_threads=1)
+        for pre_token, letters, merged in zip(new, spelled, encoded, strict=True):
+            # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
+            pieces = [self._piece_ids[letters]] if letters in self._piece_ids else merged
             self._memo[pre_token] = struct.pack(f"<{len(pieces)}i", *pieces)
             self._memo_bytes += _MEMO_ENTRY_BYTES + len(pre_token) + 4 * len(pieces)
 
