@@ -47,7 +47,26 @@ def test_stop_words_are_not_asked_of_other_languages_and_rules_can_be_replaced(s
     assert drop_low_quality(docs, [Rule("too_long", "n_words", most=63)]).count() == 0
 
 
+def test_abuse_takes_two_different_insults_and_more_than_a_passing_mention(spark):
+    rng = random.Random(3)
+    # The insults are made up for this test.
+    texts = [
+        f"{prose(rng, 90)} Idiot! What a pathetic answer.",
+        f"{prose(rng, 90)} Du Trottel, du Dummkopf.",
+        f"{prose(rng, 90)} Sort your trash, as mixed trash is not collected.",
+        f"{prose(rng, 900)} The clown played a stupid trick.",
+        None,
+    ]
+    judged = by_id(apply_quality_rules(frame(spark, texts)))
+    assert [row.failed_rules for row in judged] == [["abuse"], ["abuse"], [], [], ["too_short"]]
+
+
 def test_verdicts_agree_with_the_labels(spark, tables):
     judged = apply_quality_rules(load(spark, tables, "documents")).join(load(spark, tables, "labels"), "doc_id")
-    kept = judged.filter("n_words >= 20").select("quality", "kept").toPandas().groupby("quality")["kept"].mean()
-    assert kept[1] > 0.98 and kept[0] < 0.02
+    rows = judged.filter("n_words >= 20").select("lang", "quality", "toxic", "failed_rules", "kept").toPandas()
+    assert rows.query("quality == 1 and toxic == 0").kept.mean() > 0.98
+    assert rows.query("quality == 0").kept.mean() < 0.02
+    well_formed = rows.failed_rules.map({"abuse"}.issuperset).groupby(rows.quality).mean()
+    assert well_formed[1] > 0.98 and well_formed[0] < 0.02
+    abusive = rows.failed_rules.map(lambda failed: "abuse" in list(failed))
+    assert abusive[(rows.toxic == 1) & (rows.lang == "en")].mean() > 0.9 and not abusive[rows.toxic == 0].any()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import evaluated_once
-from thumbscale.llm.expressions import SPACED_WORD, gram_hashes, let, spaced_words
+from thumbscale.llm.expressions import SPACED_WORD, gram_hashes, let, plain_words, spaced_words
 from thumbscale.llm.frames import text_of, unused_name, with_fields
 
 REPEAT_WINDOW = 8
@@ -24,6 +24,14 @@ STOP_WORDS = {
     "es": "de la que el en y a los las se del un por con no una su para es al lo como",
     "fr": "de la le et les en des un du une que est pour par dans avec qui pas sur à il au",
 }
+# Common terms of abuse in each language.
+INSULTS = {
+    "de": "abschaum arschloch depp drecksau dummkopf hurensohn idiot mistkerl schlampe trottel vollidiot wichser",
+    "en": """asshole bastard bitch clown cretin dickhead disgusting dumbass idiot idiots imbecile jackass jerk loser
+        losers moron morons pathetic scum scumbag slut stupid trash twat wanker whore worthless""",
+    "es": "cabrón capullo escoria estúpida estúpido gilipollas idiota imbécil malparido pendejo puta subnormal",
+    "fr": "abruti connard connasse crétin débile enculé enfoiré idiot imbécile ordure salaud salope",
+}
 
 
 @dataclass(frozen=True)
@@ -56,6 +64,7 @@ RULES = (
     Rule("shouting", "upper_case_ratio", most=0.4),
     Rule("stutter", "stutter_ratio", most=0.3),
     Rule("few_stop_words", "stop_word_ratio", least=0.02, from_words=50),
+    Rule("abuse", "insult_ratio", most=0.005),
     Rule("repeated_lines", "dup_line_ratio", most=0.5),
     Rule("bullet_lines", "bullet_line_ratio", most=0.9),
     Rule("ellipsis_lines", "ellipsis_line_ratio", most=0.3),
@@ -70,6 +79,7 @@ def apply_quality_rules(
     Words lie between ASCII white space, and only lines with a word count. ``n_dup_lines`` are equal to an earlier
     line. ``n_repeat_words`` lie in a run of eight words that the text has twice or more. Stop words are only
     counted in the languages of ``STOP_WORDS``, so a text in another or a null language is not held to that rule.
+    ``INSULTS`` count in any language, but only in a text that has two different ones, as many have a harmless sense.
 
     A null or empty text has counts of 0 and null ratios, and is too short. Rows are judged one by one, so repeated
     rows get equal verdicts. Added columns replace those of the same name.
@@ -93,6 +103,7 @@ def _verdict(rules: Sequence[Rule], text_col: str, lang_col: str | None) -> Colu
         _character_counts(text),
         let(spaced_words(text), lambda words: _word_counts(words, lang)),
         let(lines, _line_counts),
+        let(F.filter(plain_words(text), lambda word: word.isin(_in_any_language(INSULTS))), _insult_counts),
     )
 
     def judge(counted: Column) -> Column:
@@ -113,6 +124,7 @@ def _measures(counts: Column) -> dict[str, Column]:
         "letter_ratio": ("n_letters", "word_chars"),
         "upper_case_ratio": ("n_upper_case", "n_letters"),
         "stop_word_ratio": ("n_stop_words", "n_words"),
+        "insult_ratio": ("n_insults", "n_words"),
         "stutter_ratio": ("n_stutters", "n_words"),
         "repeat_word_ratio": ("n_repeat_words", "n_words"),
         "dup_line_ratio": ("n_dup_lines", "n_lines"),
@@ -127,6 +139,10 @@ def _named(**counts: Column) -> Column:
     return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
 
 
+def _in_any_language(lists: Mapping[str, str]) -> list[str]:
+    return sorted({word for listed in lists.values() for word in listed.split()})
+
+
 def _character_counts(text: Column) -> Column:
     return _named(
         n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")),
@@ -137,7 +153,7 @@ def _character_counts(text: Column) -> Column:
 
 def _word_counts(words: Column, lang: Column) -> Column:
     # All lists count in each of their languages, which forgives mixed and mislabelled texts.
-    stop_words = sorted({word for listed in STOP_WORDS.values() for word in listed.split()})
+    stop_words = _in_any_language(STOP_WORDS)
     return _named(
         n_words=F.size(words),
         word_chars=F.length(F.array_join(words, "")),
@@ -147,6 +163,10 @@ def _word_counts(words: Column, lang: Column) -> Column:
     )
 
 
+def _insult_counts(insults: Column) -> Column:
+    return _named(n_insults=F.when(F.size(F.array_distinct(insults)) > 1, F.size(insults)).otherwise(0))
+
+
 def _line_counts(lines: Column) -> Column:
     return _named(
         n_lines=F.size(lines),
