@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import by_id, frame
-from thumbscale.llm.pii import find_pii, find_spans, redact_pii
+from thumbscale.llm.pii import find_pii, find_spans, mask, redact_pii
 
 
 def luhn(digits):
@@ -51,17 +51,56 @@ def test_the_linear_scans_equal_the_plain_patterns(text):
         ("Call (202) 555-0143", ["local_phone"]),
         ("Room (202) 555-0143", []),
         ("Call +1 (202) 555-0143", ["phone"]),
+        ("4111 1111 1111 1111 and 'me@example.org'", ["card", "email"]),
+        ("12345678Z or X-1234567-L", ["dni", "dni"]),
+        ("12345678A", []),
+        ("serial 12345678Z", []),
+        ("2 69 05 49 588 157 80", ["nir"]),
+        ("2 69 05 49 588 157 81", []),
     ],
 )
 def test_checksums_and_context_decide(text, kinds):
     assert [span["kind"] for span in find_spans(text)] == kinds
 
 
+@pytest.mark.parametrize(
+    ("text", "masked"),
+    [
+        ("4111 1111 1111 1111 12/27", "[EMBEDDED_CARD] 12/27"),
+        ("in 2019 4111-1111-1111-1111", "in 2019 [EMBEDDED_CARD]"),
+        ("4111111111111111 5555555555554444", "[EMBEDDED_CARD] [EMBEDDED_CARD]"),
+        ("3782\xa0822463\xa010005", "[EMBEDDED_CARD]"),
+        ("+1 (202) 555-0143 192.0.2.1", "[EMBEDDED_PHONE] [IP]"),
+        ("+44 20 7946 0958 2024-01-01", "[EMBEDDED_PHONE] 2024-01-01"),
+        ("+1 202 555 0143 4111111111111111", "[EMBEDDED_PHONE] [EMBEDDED_CARD]"),
+        ("josé.müller@example.org, ann@bücher.example", "[INTERNATIONAL_EMAIL], [INTERNATIONAL_EMAIL]"),
+        ("请写信给me@example.org谢谢", "请写信给[EMAIL]谢谢"),
+        ("to ann [at] example [dot] org.", "to [SPELLED_EMAIL]."),
+    ],
+)
+def test_neighbouring_numbers_and_other_spellings_hide_nothing(text, masked):
+    assert mask(text, find_spans(text)) == masked
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        " ".join(map(str, range(1990, 2030))),
+        "4111111111111112 5555555555554445",
+        "+12.3456789012 3.14159265358",
+        "0.4111111111111111 2024",
+        "meet (at) noon",
+    ],
+)
+def test_lists_of_other_numbers_and_plain_words_are_left_alone(text):
+    assert find_spans(text) == []
+
+
 def test_nearby_words_move_the_score():
     assert [find_spans(f"{word} 192.0.2.1")[0]["score"] for word in ("version", "see", "server")] == [0.5, 0.7, 1.0]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "+1", "1 ", "a:"])
+@pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "+1", "1 ", "a:", "é.", "a(at)"])
 def test_long_runs_take_no_quadratic_time(unit):
     assert find_spans(unit * 100_000 + "; x@example.org 1.1.1." + "9" * 5000)[-1]["kind"] == "email"
 

@@ -71,6 +71,18 @@ def is_ssn(text: str) -> bool:
     return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
 
 
+def is_dni(text: str) -> bool:
+    """The mod-23 letter of a Spanish identity number. A foreigner's starts with X, Y or Z in place of 0, 1 or 2."""
+    number = digits_of(text[:-1].translate(str.maketrans("XYZ", "012")))
+    return "TRWAGMYFPDXBNJZSQVHLCKE"[int(number) % 23] == text[-1]
+
+
+def is_nir(text: str) -> bool:
+    """The mod-97 key of a French social security number. Corsica's departments 2A and 2B count as 19 and 18."""
+    digits = digits_of(text.replace("2A", "19").replace("2B", "18"))
+    return 97 - int(digits[:-2]) % 97 == int(digits[-2:])
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data.
@@ -78,6 +90,7 @@ class Recognizer:
     ``pattern`` proposes leftmost matches that do not overlap, in texts in which the cheaper ``gate`` is found.
     A match that ``confirm`` rejects is dropped, and no part of it is tried again. With ``lead``, a match also takes
     the run of those characters before it, and needs one; as part of the pattern, that would take quadratic time.
+    A ``fallback`` catches what the others miss, so its spans count only where they do not lie inside another.
     """
 
     kind: str
@@ -87,6 +100,7 @@ class Recognizer:
     confirm: Callable[[str], bool] | None = None
     gate: str = "[0-9]"
     lead: str = ""
+    fallback: bool = False
 
     def proposals(self, text: str) -> Iterator[tuple[int, int]]:
         taken = searched = 0
@@ -133,23 +147,26 @@ _IBAN = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+# An unbroken number, or one in the groups and with the first digits of the large card networks.
+_CARD_LAYOUTS = (
+    r"[0-9]{13,19}"
+    r"|(?:4[0-9]|5[1-5]|2[2-7]|35|6[025])[0-9]{2}(?P<gap>[ \xa0.-])[0-9]{4}(?:(?P=gap)[0-9]{4}){2}"
+    r"|3[47][0-9]{2}[ \xa0.-][0-9]{6}[ \xa0.-][0-9]{5}"
+)
+# Digits, and Latin, Greek and Cyrillic letters. In scripts without spaces, an address would swallow its sentence.
+_ALPHABETS = "0-9A-Za-zÀ-ÖØ-öø-ɏΆ-ԯ"
+_SPELLED_AT, _SPELLED_DOT = r"[\[(](?:at|AT)[\])]", r"[\[(](?:dot|DOT)[\])]"
+
+_EMAIL_WORDS = "email mail contact write kontakt courriel correo"
+_CARD_WORDS = "card credit debit visa mastercard amex karte carte tarjeta"
 _PHONE_WORDS = "phone tel telephone call mobile cell fax telefon téléphone teléfono"
 _ADDRESS_WORDS = "ip address host server client login adresse dirección"
 
 # A score of 0.7 or more stays above MIN_SCORE among any words. One of 0.3 needs a supporting word.
 RECOGNIZERS = (
-    Recognizer(
-        "email",
-        r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-        0.9,
-        "email mail contact write kontakt courriel correo",
-        gate="@",
-        lead=_MAILBOX_CHARS,
-    ),
+    Recognizer("email", r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", 0.9, _EMAIL_WORDS, gate="@", lead=_MAILBOX_CHARS),
     Recognizer("ip", r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", 0.7, _ADDRESS_WORDS, is_ipv4),
-    Recognizer(
-        "card", r"[0-9](?:[ -]?[0-9])+", 0.7, "card credit debit visa mastercard amex karte carte tarjeta", is_card
-    ),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])+", 0.7, _CARD_WORDS, is_card),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, _PHONE_WORDS, is_phone),
     Recognizer(
         "iban", rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b", 0.8, "iban bank account transfer konto compte cuenta", is_iban
@@ -170,6 +187,39 @@ RECOGNIZERS = (
         _PHONE_WORDS,
         is_phone,
     ),
+    Recognizer("dni", r"(?<![\w-])(?:[0-9]|[XYZ]-?)[0-9]{7}-?[A-Z]\b", 0.5, "dni nie nif documento identidad", is_dni),
+    Recognizer(
+        "nir",
+        r"\b[12] ?[0-9]{2} ?(?:0[1-9]|1[0-2]) ?(?:[0-9]{2}|2[AB])(?: ?[0-9]{3}){2} ?[0-9]{2}\b",
+        0.5,
+        "nir insee sécurité sociale sécu",
+        is_nir,
+    ),
+    # The patterns for cards and phones run on into a neighbouring number, such as an expiry date, and then fail.
+    Recognizer("embedded_card", rf"\b(?<![0-9][.,])(?:{_CARD_LAYOUTS})\b", 0.6, _CARD_WORDS, is_card, fallback=True),
+    Recognizer(
+        "embedded_phone",
+        r"\+[1-9][0-9]{0,2}(?![0-9]*\.)(?:[ \xa0().-]{0,2}[0-9]){7,12}(?![./-]?[0-9])",
+        0.6,
+        _PHONE_WORDS,
+        is_phone,
+        fallback=True,
+    ),
+    Recognizer(
+        "international_email",
+        rf"(?<![{_ALPHABETS}])[{_ALPHABETS}][{_ALPHABETS}._%+'-]{{0,63}}@[{_ALPHABETS}-]+(?:\.[{_ALPHABETS}-]+)+",
+        0.8,
+        _EMAIL_WORDS,
+        gate="@",
+        fallback=True,
+    ),
+    Recognizer(
+        "spelled_email",
+        rf"\b[\w.%+-]{{1,64}} ?{_SPELLED_AT} ?[\w-]+(?:(?:\.| ?{_SPELLED_DOT} ?)[\w-]+)+",
+        0.8,
+        _EMAIL_WORDS,
+        gate=_SPELLED_AT,
+    ),
 )
 
 
@@ -177,7 +227,13 @@ def find_spans(text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_s
     """The spans of one text, by start and then in the order of the recognizers."""
     passed = {gate for gate in {recognizer.gate for recognizer in recognizers} if re.search(gate, text)}
     spans = (span for recognizer in recognizers if recognizer.gate in passed for span in recognizer.spans(text))
-    return sorted((span for span in spans if span["score"] >= min_score), key=lambda span: span["start"])
+    fallbacks = {recognizer.kind for recognizer in recognizers if recognizer.fallback}
+    found, covered_to = [], 0
+    for span in sorted((span for span in spans if span["score"] >= min_score), key=lambda span: span["start"]):
+        if span["end"] > covered_to or span["kind"] not in fallbacks:
+            found.append(span)
+            covered_to = max(covered_to, span["end"])
+    return found
 
 
 def mask(text: str, spans: Sequence[dict]) -> str:
