@@ -110,6 +110,39 @@ def test_a_page_that_is_wrapped_in_a_form_keeps_its_text():
     assert main_text(f"<form><nav>Home</nav><div>{BODY}</div></form>") == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="entry-content social-enabled">{}</div>',
+        '<div class="post comments-open">{}</div>',
+        '<main><article class="post comments-closed">{}</article></main>',
+        '<main><div class="page ad-margins"><article>{}</article></div></main>',
+        '<div class="modal-root"><article>{}<div class="ad">Buy</div></article></div>',
+        '<nav><a href="/">Home</a><article>{}</article>',
+        '<div aria-hidden="true"><main>{}</main></div><div role="dialog">Do you accept these small files?</div>',
+    ],
+)
+def test_an_article_is_not_lost_to_a_wrapper_that_looks_like_furniture(layout):
+    assert main_text(layout.format(f"<h2>Title</h2>{BODY}")) == f"Title\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("layout", ['<div id="comments">{}</div>', "<main></main><aside>{}</aside>"])
+def test_a_lone_comment_or_teaser_does_not_stand_in_for_a_missing_article(layout):
+    assert main_text(layout.format(f"<article>{BODY}</article>")) == ""
+
+
+@pytest.mark.parametrize(
+    "mark", "class=cookiebanner id=commentsection class=adbox id=rightsidebar role=Navigation class=d-none".split()
+)
+def test_furniture_is_known_by_names_in_other_spellings(mark):
+    assert main_text(f"<div>{BODY}<div {mark}><p>{NOISE}</p></div></div>") == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("name", ["commentary", "address", "shareholders"])
+def test_a_word_that_merely_begins_like_furniture_is_none(name):
+    assert main_text(f"<article><p>{FIRST}</p><div class={name}>{SECOND}</div></article>") == f"{FIRST}\n{SECOND}"
+
+
 @pytest.mark.parametrize("page", ["", "<html><body>", "<nav>Home</nav><script>x", f"<ul>{LINKS}</ul>", FURNITURE])
 def test_pages_without_an_article_are_empty(page):
     assert main_text(page) == ""

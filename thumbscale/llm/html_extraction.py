@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
@@ -33,7 +35,14 @@ _FURNITURE_NAMES = frozenset(
 )
 _LAYOUT_NAMES = frozenset("aside foot footer header masthead menu nav navbar navigation side sidebar widget".split())
 _ARTICLE_NAMES = frozenset("article blog body content entry main post prose story text".split())
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+# A class such as "has-comments" or "comments-open" tells the state of an element, not what it is.
+_STATE = re.compile("(has|with|no|is|tag|category)-.*|.*-(enabled|disabled|free)|comments-(open|closed)")
+# A name that is run together with where it is or what shape it has, as in "sitefooter" and "cookiebanner".
+_COMPOUND = re.compile(
+    "(?:site|page|main|top|bottom|left|right|user|reader)?"
+    f"({'|'.join(sorted(_FURNITURE_NAMES | _LAYOUT_NAMES))})"
+    "(?:area|banner|bar|block|box|buttons|container|form|links|list|notice|posts|section|thread|wrap|wrapper)?"
+)
 
 # Their text counts as a paragraph of the element around them.
 _PARAGRAPH_TAGS = HEADINGS | frozenset(
@@ -74,10 +83,10 @@ def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
 def main_text(markup: str) -> str:
     page = parse(markup.removeprefix("\ufeff"))
-    wrappers = _around_article(page)
-    nodes, blocks = _measure(page, wrappers, set())
-    if not any(len(block.text) - block.link_chars >= _FULL_PARAGRAPH_CHARS or block.owner.marked for block in blocks):
-        nodes, blocks = _measure(page, wrappers, _around_most_text(page))
+    for wrappers in _guesses(page):
+        nodes, blocks = _measure(page, wrappers)
+        if any(len(block.text) - block.link_chars >= _FULL_PARAGRAPH_CHARS or block.owner.marked for block in blocks):
+            break
     if not blocks:
         return ""
     commented = in_comments(page, [(block.owner.element, block.text) for block in blocks])
@@ -129,9 +138,41 @@ class _Block:
     link_chars: int
 
 
+@dataclass(frozen=True)
+class _Wrappers:
+    """The indices of elements that are no furniture in spite of their names, their layout names, or anything at all.
+
+    The ``trusted`` ones only lead to the marked article inside them. Their other text stays out.
+    """
+
+    around_article: Set[int]
+    around_most_text: Set[int] = frozenset()
+    trusted: Set[int] = frozenset()
+
+
+def _guesses(page: Page) -> Iterator[_Wrappers]:
+    """Ever bolder guesses at what only looks like furniture, each for when the one before it left no article.
+
+    The last is for a marked article that has most of the text, and lies in an unclosed menu or behind a dialog.
+    """
+    around_article = _around_article(page)
+    yield _Wrappers(around_article)
+    around_most = _around_most_text(page)
+    yield _Wrappers(around_article, around_most)
+    marked = [index for index, element in enumerate(page.elements) if _marks_article(element)]
+    if marked and marked[0] in around_most:
+        innermost = max(around_most.intersection(marked))
+        path = {index for index in around_most if index <= innermost}
+        if not any(_names(page.elements[index]) & {"comment", "comments"} for index in path):
+            yield _Wrappers(around_article | path, around_most, path)
+
+
+def _role(element: Element) -> str:
+    return element.attributes.get("role", "").lower()
+
+
 def _marks_article(element: Element) -> bool:
-    attributes = element.attributes
-    named = attributes.get("role") in ("main", "article") or attributes.get("itemprop") == "articleBody"
+    named = _role(element) in ("main", "article") or element.attributes.get("itemprop") == "articleBody"
     return named or element.tag in ("article", "main")
 
 
@@ -168,8 +209,14 @@ def _around_most_text(page: Page) -> set[int]:
 
 def _names(element: Element) -> set[str]:
     labels = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    names = [name for label in labels if not label.startswith(_STATE_PREFIXES) for name in _NAME.findall(label)]
-    return {word.lower() for name in names for word in (name, *_CAMEL_HUMP.split(name))}
+    return set().union(*map(_words_of_label, labels))
+
+
+@lru_cache(maxsize=4096)
+def _words_of_label(label: str) -> frozenset[str]:
+    names = [] if _STATE.fullmatch(label) else _NAME.findall(label)
+    words = {word.lower() for name in names for word in (name, *_CAMEL_HUMP.split(name))}
+    return frozenset(words | {match[1] for match in map(_COMPOUND.fullmatch, words) if match})
 
 
 def _is_hidden(element: Element) -> bool:
@@ -177,18 +224,19 @@ def _is_hidden(element: Element) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in _FURNITURE_ROLES
+        or _role(element) in _FURNITURE_ROLES
         or attributes.get("itemprop") == "comment"
-        or attributes.get("class") == "hidden"
+        or attributes.get("class") in ("hidden", "hide", "d-none")
         or not _SCREEN_READER_CLASSES.isdisjoint(attributes.get("class", "").split())
         or _INVISIBLE.search(attributes.get("style", "")) is not None
     )
 
 
-def _child(parent: _Node, element: Element, holds_article: bool, holds_most: bool) -> _Node:
+def _child(parent: _Node, element: Element, index: int, wrappers: _Wrappers) -> _Node:
     node, tag = _Node(element, parent, furniture=True), element.tag
-    if parent.furniture or tag in _FURNITURE_TAGS or _is_hidden(element):
+    if parent.furniture or ((tag in _FURNITURE_TAGS or _is_hidden(element)) and index not in wrappers.trusted):
         return node
+    holds_article, holds_most = index in wrappers.around_article, index in wrappers.around_most_text
     # A heading's id is usually made of its own words, and the classes in a code listing only colour it.
     names = set() if tag in HEADINGS or parent.owner.element.tag == "pre" else _names(element)
     is_header = tag == "header" or "header" in names
@@ -206,19 +254,19 @@ def _child(parent: _Node, element: Element, holds_article: bool, holds_most: boo
     return node
 
 
-def _measure(page: Page, around_article: set[int], around_most: set[int]) -> tuple[list[_Node], list[_Block]]:
+def _measure(page: Page, wrappers: _Wrappers) -> tuple[list[_Node], list[_Block]]:
     """A node for each element, and the blocks of text outside the furniture. Of a header, only headings stay."""
     root = _Node(page.elements[0], None)
     root.owner = root.container = root
     nodes = [root]
     for index, element in enumerate(page.elements[1:], 1):
-        nodes.append(_child(nodes[element.parent], element, index in around_article, index in around_most))
+        nodes.append(_child(nodes[element.parent], element, index, wrappers))
     blocks = []
     for block in page.blocks:
         shown = [(nodes[index], text) for index, text in block if not nodes[index].furniture]
         if text := " ".join("".join(text for _, text in shown).split()):
             owner = shown[0][0].owner
-            if not owner.in_header or owner.element.tag in HEADINGS:
+            if (owner.marked or not wrappers.trusted) and (not owner.in_header or owner.element.tag in HEADINGS):
                 link_chars = sum(len(" ".join(text.split())) for node, text in shown if node.in_link)
                 blocks.append(_Block(owner, text, link_chars))
     return nodes, blocks
