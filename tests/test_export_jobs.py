@@ -13,7 +13,7 @@ from tests.awkward import BODIES
 from tests.builders import HEADER_LINE, csv_text, record, record_fields, write_export
 from thumbscale.jobs import audit, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.plans.exports import count_any_export
+from thumbscale.plans.exports import count_any_export, fragment_salvage
 from thumbscale.session import settings
 from thumbscale.sources.csv_files import read_csv
 from thumbscale.sources.fingerprints import file_fingerprints
@@ -259,6 +259,32 @@ def test_salvage_skips_only_what_the_damage_touches(spark, tmp_path):
     assert "\n".join(row.record_text for row in found).split("\n") == lines
 
 
+def test_salvage_mends_stray_quotes_and_keeps_them_as_text(spark, tmp_path):
+    careless = [
+        record(1, "my 27# monitor"),
+        record(2, "it is 27#"),
+        record(3, 'a 27# screen, "wide"\nand a 5# disk\nof 3# too'),
+        record(4, f"x\n{record(99)}\ny", app_name="12# record"),
+        record(5, "two## more") + "\r",
+    ]
+    path = write_export(tmp_path / "1.csv", [*(text.replace("#", '"') for text in careless), record(6)])
+    report = salvage.salvage_to_folder(Lines.from_files(spark, path), str(tmp_path / "out")).first()
+    assert (report.recovered_records, report.mended_records, report.mended_lines) == (1, 5, 9)
+    written = read_csv(spark, str(tmp_path / "out" / "records")).drop("file_id").orderBy("seq").collect()
+    expected = [tuple(field.replace("#", '"') or None for field in row) for row in csv.reader([*careless, record(6)])]
+    assert list(map(tuple, written)) == expected
+
+
+def test_torn_exports_are_stored_as_sound_csv_with_every_line_accounted_for(spark, tables, tmp_path):
+    report = fragment_salvage(spark, tables, str(tmp_path / "out")).toPandas().set_index("fragment_id")
+    n_lines = pd.read_parquet(f"{tables}/export_fragments.parquet").fragment_id.value_counts().to_dict()
+    by_status = report.drop(columns="n_lines").filter(like="_lines")
+    assert report.n_lines.to_dict() == by_status.sum(axis=1).to_dict() == n_lines
+    n_written = read_csv(spark, str(tmp_path / "out" / "records")).count()
+    assert n_written == report.recovered_records.sum() + report.mended_records.sum()
+    assert report.mended_records.sum() > report.stray_quote_lines.sum()
+
+
 @pytest.mark.parametrize("n_lines", [1, 300])
 def test_salvage_takes_no_line_of_a_review_for_a_record_however_long_it_is(spark, tmp_path, n_lines):
     opening, closing = record(1, "a\nb").split("\n")

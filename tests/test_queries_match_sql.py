@@ -25,6 +25,7 @@ WITHOUT_STATEMENT = {
     "balanced_sample",
     "bootstrap_difference",
     "count_any_export",
+    "fragment_salvage",
     "game_author_fixed_effects",
     "individual_effect_model",
     "ingest_audit",

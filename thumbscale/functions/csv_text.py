@@ -1,7 +1,10 @@
-"""Expressions over strictly well-formed CSV text (RFC 4180).
+"""Expressions over CSV text (RFC 4180).
 
 A field that holds a comma, a quote or a line break is enclosed in quotes, and its own quotes are doubled.
 Backslashes mean nothing. So a line ends inside a field exactly when an odd number of quotes came before its end.
+
+Careless writers leave *stray* quotes: in a field that is not enclosed, or undoubled in one that is. The expressions
+for damaged text read a quote as stray wherever it can neither start nor end a field.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ DIALECT = {
 # Possessive quantifiers keep matching linear and off the stack, for fields of millions of characters.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^,"]*+)'
+_CARELESS_TEXT = r'(?:[^"]++|""|"(?!,|\r?\z))*+'
+_CARELESS_FIELD = f'(?:"{_CARELESS_TEXT}"|(?!")[^,]*+)'
 
 
 def _occurrences(text: Column, character: str) -> Column:
@@ -49,20 +54,42 @@ def is_record(text: ColumnOrName, width: int) -> Column:
     )
 
 
+def can_be_mended(text: ColumnOrName, width: int) -> Column:
+    """Whether the text has exactly ``width`` fields if its stray quotes are ordinary characters."""
+    return column(text).rlike(rf"^{_CARELESS_FIELD}(?:,{_CARELESS_FIELD}){{{width - 1}}}\z")
+
+
+def mended(record: ColumnOrName) -> Column:
+    """A record that :func:`can_be_mended` as well-formed CSV, with its stray quotes as part of their fields."""
+
+    def sound(field: Column) -> Column:
+        enclosed = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        doubled = F.replace(F.when(field.startswith('"'), enclosed).otherwise(field), F.lit('"'), F.lit('""'))
+        return F.when(field.contains('"'), F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(column(record), F.lit(",")), F.lit(f"({_CARELESS_FIELD}),"))
+    return F.array_join(F.transform(fields, sound), ",")
+
+
 def can_lie_inside_field(line: ColumnOrName) -> Column:
-    """Whether all the line's quotes, if it has any, are doubled."""
+    """Whether all the line's quotes, if it has any, are doubled or stray."""
     line = column(line)
-    return ~line.contains('"') | (line.contains('""') & line.rlike(rf"^{_QUOTED_TEXT}\z"))
+    return ~line.contains('"') | line.rlike(rf"^{_CARELESS_TEXT}\z")
+
+
+def has_lone_quote(line: ColumnOrName) -> Column:
+    """Whether the line has a quote that is not doubled."""
+    return F.replace(column(line), F.lit('""')).contains('"')
 
 
 def can_open_record(line: ColumnOrName) -> Column:
     """Whether the line reads as whole fields and then the start of a quoted one."""
-    return column(line).rlike(rf'^(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+    return column(line).rlike(rf'^(?:{_CARELESS_FIELD},)*+"{_CARELESS_TEXT}\z')
 
 
 def can_close_record(line: ColumnOrName) -> Column:
     """Whether the line reads as the end of a quoted field and then whole fields."""
-    return column(line).rlike(rf'^{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+    return column(line).rlike(rf'^{_CARELESS_TEXT}"(?:,{_CARELESS_FIELD})*+\r?\z')
 
 
 def confuses_parser(record: ColumnOrName) -> Column:

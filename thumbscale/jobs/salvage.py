@@ -6,10 +6,11 @@ Instead, each line that cannot be mere review text is marked by what it looks li
 ``opens``    starts like a record and ends in an open field
 ``outside``  starts like a record and does not
 ``closes``   reads as the end of a quoted field and then whole fields
-``stray``    has an unmatched quote and is none of those
+``stray``    has an unmatched quote that could end a field, and is none of those
 
 An opening mark followed by a closing one frames a record. Damage thus costs only the records around it, and a
-line that is known to lie inside a review is never taken for a record, whatever it looks like.
+line that is known to lie inside a review is never taken for a record, whatever it looks like. A record that
+has the right width only if its stray quotes are text, as in ``27" monitor``, is kept too, but counted apart.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.functions.csv_text import (
+    can_be_mended,
     can_close_record,
     can_lie_inside_field,
     can_open_record,
+    has_lone_quote,
     has_odd_quotes,
     is_record,
+    mended,
     without_carriage_return,
 )
 from thumbscale.operators.ordering import RANGE, Running, with_running
@@ -33,7 +37,7 @@ from thumbscale.sources.csv_files import write_csv
 from thumbscale.sources.fields import with_fields
 from thumbscale.sources.lines import Lines, header_line
 
-RECOVERED = "recovered"
+RECOVERED, MENDED = "recovered", "mended"
 SKIP_REASONS = ("header", "empty", "partial_record", "stray_quote", "malformed")
 
 # The records of a review export begin with two numbers, ``seq`` and ``app_id``.
@@ -45,9 +49,9 @@ _FRAME = ["file", "frame"]
 def salvage(lines: Lines, record_start: str = RECORD_START) -> DataFrame:
     """Put every line into exactly one row of ``file_id``, ``line_no``, ``n_lines``, ``record_text`` and ``status``.
 
-    The status is ``recovered`` or one of ``SKIP_REASONS``, where ``partial_record`` is a line of a review whose
-    start or end is missing. ``record_start`` is a pattern for the start of a record's first line. A frame's length
-    plays no part in its status; one that no Spark row can hold is an error.
+    The status is ``recovered``, ``mended`` or one of ``SKIP_REASONS``, where ``partial_record`` is a line of a review
+    whose start or end is missing. The text is always as it was read. ``record_start`` is a pattern for the start of a
+    record's first line. A frame's length plays no part in its status; one that no Spark row can hold is an error.
     """
     judged = scratch_table(_with_frames(lines.df, record_start), "fragments")
     framed = F.isnotnull("frame")
@@ -69,6 +73,7 @@ def salvage(lines: Lines, record_start: str = RECORD_START) -> DataFrame:
         .when(F.col("orphaned"), "partial_record")
         .when(text == "", "empty")
         .when(is_record(text, len(lines.header)), RECOVERED)
+        .when(can_be_mended(text, len(lines.header)), MENDED)
         .when(has_odd_quotes(text), "stray_quote")
         .otherwise("malformed")
     )
@@ -76,24 +81,26 @@ def salvage(lines: Lines, record_start: str = RECORD_START) -> DataFrame:
 
 
 def salvage_report(salvaged: DataFrame) -> DataFrame:
-    """Per file: its lines, the records recovered, the lines they fill, and the lines skipped for each reason."""
+    """Per file: its lines, the records recovered and mended, their lines, and those skipped for each reason."""
 
     def lines_with(status: str) -> Column:
         return F.sum(F.when(F.col("status") == status, F.col("n_lines")).otherwise(0)).alias(f"{status}_lines")
 
     return salvaged.groupBy("file_id").agg(
         F.sum("n_lines").alias("n_lines"),
-        F.count_if(F.col("status") == RECOVERED).alias("recovered_records"),
-        *map(lines_with, (RECOVERED, *SKIP_REASONS)),
+        *(F.count_if(F.col("status") == status).alias(f"{status}_records") for status in (RECOVERED, MENDED)),
+        *map(lines_with, (RECOVERED, MENDED, *SKIP_REASONS)),
     )
 
 
 def salvage_to_folder(lines: Lines, output: str, record_start: str = RECORD_START) -> DataFrame:
-    """Write the recovered ``records`` as sound CSV and the ``ledger`` of all lines to a new folder, and report."""
+    """Write the salvaged ``records`` as sound CSV and the ``ledger`` of all lines to a new folder, and report."""
     salvage(lines, record_start).write.parquet(f"{output}/ledger")
     ledger = lines.df.sparkSession.read.parquet(f"{output}/ledger")
-    recovered = ledger.filter(F.col("status") == RECOVERED).select("record_text")
-    write_csv(with_fields(recovered, "record_text", lines.header).drop("record_text"), f"{output}/records")
+    text = F.when(F.col("status") == MENDED, mended(without_carriage_return("record_text")))
+    records = ledger.filter(F.col("status").isin(RECOVERED, MENDED))
+    records = records.select(F.coalesce(text, "record_text").alias("record_text"))
+    write_csv(with_fields(records, "record_text", lines.header).drop("record_text"), f"{output}/records")
     return salvage_report(ledger)
 
 
@@ -102,8 +109,9 @@ def _with_frames(lines: DataFrame, record_start: str) -> DataFrame:
     text, mark = F.col("line_text"), F.col("mark")
     marked = lines.withColumn(
         "mark",
-        F.when(can_lie_inside_field(text), F.lit(None))
+        F.when(~has_lone_quote(text), F.lit(None))
         .when(text.rlike(record_start), F.when(can_open_record(text), "opens").otherwise("outside"))
+        .when(can_lie_inside_field(text), F.lit(None))
         .when(can_close_record(text), "closes")
         .when(has_odd_quotes(text), "stray"),
     )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import column
-from thumbscale.jobs import audit, profile, repair, study
+from thumbscale.jobs import audit, profile, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.plans.inputs import export_files, fragment_files, load_lines, load_records
+from thumbscale.plans.inputs import export_files, fragment_files, load_fragments, load_lines, load_records
 from thumbscale.session import output_path
 from thumbscale.sources.blocks import Blocks
 from thumbscale.sources.csv_files import read_csv
@@ -121,6 +121,12 @@ def csv_truncated_tail(spark: SparkSession, tables_dir: str, output: str | None
     return repair.truncation_report(blocks)
 
 
+def fragment_salvage(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the records of torn, carelessly quoted exports as sound CSV, and account for each fragment's lines."""
+    report = salvage.salvage_to_folder(load_fragments(spark, tables_dir), output or output_path(spark, "salvaged"))
+    return report.withColumnRenamed("file_id", "fragment_id")
+
+
 def csv_rewrite_splittable(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the exports with one record per line, and read the main fields back line by line."""
     output = output or output_path(spark, "splittable")

@@ -24,6 +24,12 @@ def load_lines(spark: SparkSession, tables_dir: str) -> Lines:
     return Lines.from_table(load(spark, tables_dir, "export_lines"))
 
 
+def load_fragments(spark: SparkSession, tables_dir: str) -> Lines:
+    """The lines of the torn pieces of exports, each piece as a file that has no header to rely on."""
+    fragments = load(spark, tables_dir, "export_fragments").withColumnRenamed("fragment_id", "file_id")
+    return Lines.from_table(fragments, headed=False)
+
+
 def load_records(spark: SparkSession, tables_dir: str) -> Records:
     """The records of the archived CSV exports."""
     return Records.of_lines(load_lines(spark, tables_dir))
@@ -35,9 +41,8 @@ def export_files(spark: SparkSession, tables_dir: str) -> str:
 
 
 def fragment_files(spark: SparkSession, tables_dir: str) -> str:
-    """The same for the torn pieces of exports, which have no header to rely on."""
-    fragments = load(spark, tables_dir, "export_fragments").withColumnRenamed("fragment_id", "file_id")
-    return _laid_out(spark, tables_dir, "export_fragments") or _restored(Lines.from_table(fragments, headed=False))
+    """The same for the torn pieces of exports."""
+    return _laid_out(spark, tables_dir, "export_fragments") or _restored(load_fragments(spark, tables_dir))
 
 
 def _laid_out(spark: SparkSession, tables_dir: str, name: str) -> str | None:
