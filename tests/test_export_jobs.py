@@ -14,7 +14,7 @@ from tests.builders import HEADER_LINE, csv_text, record, record_fields, write_e
 from thumbscale.jobs import audit, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
 from thumbscale.plans.exports import count_any_export, fragment_salvage
-from thumbscale.session import settings
+from thumbscale.session import build_session, settings
 from thumbscale.sources.csv_files import read_csv
 from thumbscale.sources.fingerprints import file_fingerprints
 from thumbscale.sources.lines import EXPORT_HEADER, Lines, read_text
@@ -101,6 +101,11 @@ def test_counting_torn_exports_equals_counting_with_pythons_reader(spark, tables
     assert len(found) == 8 and all(row.rate == pytest.approx(row.positive / row.total, abs=5.1e-5) for row in found)
 
 
+def test_exports_can_be_read_in_a_session_that_was_joined_with_cluster_settings(spark, exports):
+    expected = read_csv(spark, exports).count()
+    assert read_csv(build_session(overrides={"spark.task.maxFailures": "3"}), exports).count() == expected > 0
+
+
 def test_a_rerun_replaces_the_published_tests(spark, exports, tmp_path):
     output = str(tmp_path / "out")
     study.publish_tests(spark, exports, output)

@@ -81,7 +81,9 @@ def scanning_session(spark: SparkSession, split: bool = True) -> SparkSession:
     copy = spark.newSession()
     changed = spark.conf.getAll.items() - copy.conf.getAll.items()
     for name, value in {_MIN_SPLITS: spark.sparkContext.defaultParallelism, **dict(changed)}.items():
-        copy.conf.set(name, value)
+        # A builder that joins a running session leaves its cluster settings there, and no session may set those.
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
     for name, value in ({} if split else _UNSPLIT).items():
         copy.conf.set(name, value)
     return copy
