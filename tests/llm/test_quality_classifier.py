@@ -3,10 +3,14 @@ import random
 from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, spaced_words
+from thumbscale.llm import kneser_ney
 from thumbscale.llm.kneser_ney import train
+from thumbscale.llm.ngram_shards import ID_MASK, Grams, pack_grams, summed
 from thumbscale.llm.perplexity import with_perplexity
 from thumbscale.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from thumbscale.sources.tables import load
@@ -72,13 +76,39 @@ def test_sharded_perplexities_equal_the_textbook_model(spark):
     assert [row.perplexity for row in by_id(dealt_differently)] == found
 
 
+def test_every_word_of_a_vocabulary_above_a_million_keeps_its_own_counts(spark):
+    n_texts, length = 1001, 1000
+    numbers = F.sequence(F.col("id") % n_texts * length, F.col("id") % n_texts * length + length - 1)
+    model = train(spark.range(2 * n_texts).select(F.array_join(numbers.cast("array<string>"), " ").alias("text")))
+
+    seen = [range(start, start + length) for start in range(0, n_texts * length, 100 * length)]
+    texts = [" ".join(map(str, words)) for words in [*seen, range(-length, 0)]]
+    *learnt, unseen = (row.perplexity for row in by_id(with_perplexity(frame(spark, texts), model, 1)))
+    assert len(set(learnt)) == 1 and learnt[0] < 2 and unseen > n_texts * length
+    assert model.n_unknown_types == 0 and model.lexicon.entries.count() == n_texts * length
+
+
+def test_trigrams_of_large_ids_are_counted_apart():
+    ids = np.random.default_rng(1).choice([0, 2, 2**21, 2**21 + 2, 2**31, ID_MASK], (3, 1000))
+    grams, counts = summed([pack_grams(Grams(*ids), np.ones(1000, np.int64))])
+    assert dict(zip(zip(grams.u, grams.v, grams.w), counts)) == Counter(zip(*ids))
+
+
+def test_counts_that_travel_with_their_words_give_the_textbook_perplexities(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_HOT_IDS", 10)
+    trusted, texts = zipf_texts(1, 300) + zipf_texts(1, 5), zipf_texts(2, 20) + zipf_texts(1, 8) + ODD_TEXTS
+    expected = map(TextbookModel(trusted).perplexity, texts)
+    found = by_id(with_perplexity(frame(spark, texts), train(frame(spark, trusted).coalesce(1)), passes=1))
+    assert [row.perplexity for row in found] == [value and pytest.approx(value, rel=1e-4) for value in expected]
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark):
-    model = train(frame(spark, zipf_texts(1, 50)), vocabulary_size=100)
+    model = train(frame(spark, zipf_texts(1, 50)))
     rows = [(text, lang) for lang in ("en", None) for text in zipf_texts(3, 10)] + [("qq zz", "xx")] * 4 + [("", "yy")]
     judged = classify_by_perplexity(spark.createDataFrame(rows, "text string, lang string"), model, 0.7, 1).collect()
     assert Counter(row.lang for row in judged if row.kept) == {"en": 7, None: 7, "xx": 4}
     assert all(row.kept == (row.perplexity <= row.max_perplexity) for row in judged if row.text)
-    assert len(judged) == len(rows) and len(model.lexicon.value[0]) <= 100
+    assert len(judged) == len(rows)
 
 
 def test_held_out_good_documents_stay_and_much_of_the_junk_goes(spark, tables):

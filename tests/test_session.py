@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from thumbscale.session import output_path, settings, shared_folder
+from thumbscale.sources.filesystem import Location
 
 
 def test_output_paths_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
@@ -13,6 +14,14 @@ def test_output_paths_are_new_and_lie_in_the_configured_folder(spark, tmp_path):
     assert first.startswith(f"{tmp_path}/work-")
 
 
+def test_a_short_lived_folder_is_removed_and_an_existing_one_is_refused(spark, tmp_path):
+    with Location(spark, str(tmp_path / "new")).short_lived_folder():
+        (tmp_path / "new" / "part").touch()
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).short_lived_folder():
+        pass
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://localhost:7077", "k8s://https://example.invalid"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

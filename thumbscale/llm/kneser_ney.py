@@ -1,8 +1,8 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998), kept in shards.
 
 All of the training text is counted and nothing is pruned, so the counts are a table and are never broadcast. A shard
-holds the trigrams of some contexts and the bigrams that those back off to. Only the vocabulary, which is bounded, goes
-to every task.
+holds the trigrams of some contexts and the bigrams that those back off to. The vocabulary is a table as well, with
+which the texts are joined (:mod:`thumbscale.llm.lexicon`).
 """
 
 from __future__ import annotations
@@ -17,73 +17,97 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbscale.llm import arrays, ngram_shards
 from thumbscale.llm.frames import shuffle_partitions, text_of
-from thumbscale.llm.ngram_shards import DEALT_BYTES, FIRST_WORD, ID_BITS, ID_MASK, PACKETS, Lookup, packet_rows
+from thumbscale.llm.lexicon import Lexicon
+from thumbscale.llm.ngram_shards import DEALT_BYTES, FIRST_WORD, ID_BITS, PACKETS, UNKNOWN, Grams, Lookup, packet_rows
 from thumbscale.llm.symbols import Words
-from thumbscale.session import scratch_table
+from thumbscale.session import scratch_table, temporary_table
 
 Batches = Iterator[pa.RecordBatch]
 
-VOCABULARY_SIZE = 1_000_000
-
 _SHARD_WORDS = 500_000
+# The unigram counts of ids below this are broadcast, and all others travel with their words. No result depends on it.
+_HOT_IDS = 1 << 16
 # The discounts of counts 0, 1, 2 and 3 or more where there is too little text to estimate them.
 _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 BIGRAMS, TRIGRAMS = 2, 3
 
 
+@dataclass(frozen=True)
+class Unigrams:
+    """The lowest order. ``hot_counts`` is indexed by id and ends in 0; ``floor`` is what every word gets alike."""
+
+    hot_counts: np.ndarray
+    discounts: np.ndarray
+    total: int
+    floor: float
+
+    def probabilities(self, ids: np.ndarray, cold_counts: np.ndarray) -> np.ndarray:
+        counts = self.hot_counts.take(ids, mode="clip") + cold_counts
+        return (counts - self.discounts[np.minimum(counts, 3)]) / max(self.total, 1) + self.floor
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``counts`` are each ``shard``'s packets, whose ``kind`` is their order.
 
-    ``lexicon`` holds the word hashes, their spread over shards, and the number of shards. Shards that are asked most
-    often are scored in several ``replicas``.
+    ``lexicon`` gives each word's id and, unless ``unigrams`` has it, its count. ``spread`` says over how many shards
+    the most frequent words are dealt. Shards that are asked most often are scored in several ``replicas``.
     """
 
     counts: DataFrame
-    lexicon: Broadcast
+    lexicon: Lexicon
+    spread: Broadcast
+    n_shards: int
     unigrams: Broadcast
     discounts: dict[int, np.ndarray]
     n_unknown_types: int
     replicas: dict[int, int]
 
 
-def train(trusted: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, text_col: str = "text") -> LanguageModel:
+def train(trusted: DataFrame, text_col: str = "text") -> LanguageModel:
     """Count every word of the texts, which lie between ASCII white space and keep their case and punctuation.
 
-    The vocabulary is the most frequent words that occur at least twice, at most ``vocabulary_size`` and without
-    breaking a tie. The others count as one unknown word, whose probability they share equally. Null and empty texts
-    add nothing; without any text at all, every word is equally likely.
+    The vocabulary is all words that occur at least twice. Those that occur once show the model where new words turn
+    up: they count as one unknown word, whose probability they share equally. Null and empty texts add nothing;
+    without any text at all, every word is equally likely.
     """
-    if vocabulary_size > ID_MASK - FIRST_WORD:
-        raise ValueError(f"a vocabulary can have at most {ID_MASK - FIRST_WORD} words")
     spark, texts = trusted.sparkSession, trusted.select(text_of(text_col).alias("text"))
-    hashes, frequencies, n_unknown_types = _vocabulary(texts, vocabulary_size)
-    n_words = max(int(frequencies.sum()), 1)
-    n_shards = max(math.ceil(n_words / _SHARD_WORDS), shuffle_partitions(spark))
-    # No word's contexts are to fill more than about half a shard.
-    spread = np.clip(np.ceil(2 * n_shards * (frequencies / n_words)), 1, n_shards).astype(np.int32)
-    lexicon = spark.sparkContext.broadcast((hashes, spread, n_shards))
-
-    trigrams = _totals(texts.mapInArrow(partial(_count_trigrams, lexicon=lexicon), PACKETS), "trigrams")
+    words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    with temporary_table(words, "words") as words:
+        sizes = F.greatest(F.sum("n"), F.lit(1)), F.count_if(F.col("n") > 1), F.count_if(F.col("n") == 1)
+        n_words, n_known, n_unknown_types = words.agg(*sizes).first()
+        n_shards, n_word_shards = _shards_for(spark, n_words), _shards_for(spark, n_known)
+        known = _with_ids(words.filter(F.col("n") > 1), n_word_shards)
+    spread = spark.sparkContext.broadcast(_spread(known, n_unknown_types, n_words, n_shards))
+
+    numbered = Lexicon(known.select("word", "id"), n_word_shards).numbered(texts)
+    dealt = {"spread": spread, "n_shards": n_shards}
+    trigrams = numbered.mapInArrow(partial(_count_trigrams, **dealt), PACKETS)
+    trigrams = scratch_table(_totals(trigrams), "trigrams")
     # Below the highest order, an n-gram counts the different words that precede it.
-    bigrams = _totals(trigrams.mapInArrow(partial(_count_bigram_types, n_shards=n_shards), PACKETS), "bigrams")
-    ids, n_before = bigrams.mapInArrow(_count_word_types, "id long, n long").groupBy("id").sum("n").toArrow().columns
-    word_counts = np.zeros(len(frequencies), np.int64)
-    word_counts[ids.to_numpy()] = n_before.to_numpy()
-
-    placed = scratch_table(bigrams.mapInArrow(partial(_place_bigrams, lexicon=lexicon), PACKETS), "placed-bigrams")
+    bigrams = trigrams.mapInArrow(partial(_count_bigram_types, n_shards=n_shards), PACKETS)
+    with temporary_table(_totals(bigrams), "bigrams") as bigrams:
+        unigrams = bigrams.mapInArrow(_count_word_types, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+        unigrams = scratch_table(unigrams, "unigrams")
+        placed = scratch_table(bigrams.mapInArrow(partial(_place_bigrams, **dealt), PACKETS), "placed-bigrams")
+        bigram_discounts = _discounts_of(bigrams)
+
+    entries = known.drop("n").join(unigrams.filter(F.col("id") >= _HOT_IDS).hint("merge"), "id", "left")
+    entries = scratch_table(entries.select("word", "id", F.zeroifnull("n").alias("cold_count")), "lexicon")
     load = F.floor(F.col("total") / max(n_words / n_shards, 1))
     return LanguageModel(
         counts=placed.withColumn("kind", F.lit(BIGRAMS)).union(trigrams.select("shard", "packet", F.lit(TRIGRAMS))),
-        lexicon=lexicon,
-        unigrams=spark.sparkContext.broadcast(_unigram_probabilities(word_counts)),
-        discounts={BIGRAMS: _discounts_of(bigrams), TRIGRAMS: _discounts_of(trigrams)},
+        lexicon=Lexicon(entries, n_word_shards),
+        spread=spread,
+        n_shards=n_shards,
+        unigrams=spark.sparkContext.broadcast(_unigrams(unigrams, FIRST_WORD + n_known)),
+        discounts={BIGRAMS: bigram_discounts, TRIGRAMS: _discounts_of(trigrams)},
         n_unknown_types=n_unknown_types,
         replicas=dict(trigrams.filter(load > 1).select("shard", load).collect()),
     )
@@ -99,23 +123,38 @@ def discounts(count_of_counts: list[int]) -> np.ndarray:
     return np.array(_PLAIN_DISCOUNTS)
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The hashes of the words from the most frequent on, the frequency of every id, and how many words are left out."""
-    words = texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = scratch_table(words, "words")
-    # One row per frequency, of which n words can have at most the square root of 2n.
-    histogram = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    frequency, n_types = (column.to_numpy() for column in histogram.columns)
-    left_out = (np.cumsum(n_types) > size) | (frequency < 2)
-    known = words.filter(F.col("n") > int(frequency[left_out].max(initial=0))).toArrow()
-    known = known.sort_by([("n", "descending"), ("word", "ascending")])
-    frequencies = np.concatenate([[(frequency * n_types)[left_out].sum(), 0], known["n"].to_numpy()])
-    return known["word"].to_numpy(), frequencies, int(n_types[left_out].sum())
-
-
-def _totals(packets: DataFrame, purpose: str) -> DataFrame:
+def _shards_for(spark: SparkSession, n_words: int) -> int:
+    return max(math.ceil(n_words / _SHARD_WORDS), shuffle_partitions(spark))
+
+
+def _with_ids(words: DataFrame, n_shards: int) -> DataFrame:
+    """The shards take turns to number their words from the most frequent on, since small ids pack best."""
+    shard = F.pmod("word", F.lit(n_shards))
+    rank = F.row_number().over(Window.partitionBy(shard).orderBy(F.desc("n"), "word")).cast("long") - 1
+    known = scratch_table(words.withColumn("id", FIRST_WORD + rank * n_shards + shard), "vocabulary")
+    if not known.filter(F.col("id") >= 1 << ID_BITS).isEmpty():
+        raise ValueError(f"the vocabulary has more words than ids of {ID_BITS} bits can number")
+    return known
+
+
+def _by_id(counts: DataFrame) -> np.ndarray:
+    """The ``n`` of a few small ids as an array that ends in 0."""
+    ids, n = (column.to_numpy() for column in counts.select("id", "n").toArrow().columns)
+    dense = np.zeros(ids.max(initial=FIRST_WORD) + 2, np.int64)
+    dense[ids] = n
+    return dense
+
+
+def _spread(known: DataFrame, n_unknown: int, n_words: int, n_shards: int) -> np.ndarray:
+    """No word's contexts are to fill more than about half a shard. Fewer than two words per shard need spreading."""
+    frequencies = _by_id(known.filter(F.col("n") > n_words / (2 * n_shards)))
+    frequencies[UNKNOWN] = n_unknown
+    return np.clip(np.ceil(2 * n_shards * (frequencies / n_words)), 1, n_shards).astype(np.int32)
+
+
+def _totals(packets: DataFrame) -> DataFrame:
     by_shard = packets.repartition("shard").sortWithinPartitions("shard")
-    return scratch_table(by_shard.mapInArrow(_sum_shards, f"{PACKETS}, total long, spectrum array<long>"), purpose)
+    return by_shard.mapInArrow(_sum_shards, f"{PACKETS}, total long, spectrum array<long>")
 
 
 def _discounts_of(totals: DataFrame) -> np.ndarray:
@@ -126,26 +165,31 @@ def _spectrum(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-def _unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    ids, seen = np.arange(len(counts)), counts > 0
-    level = Level(ids[seen], counts[seen], discounts(_spectrum(counts)))
-    return level.interpolate(ids, np.full(len(counts), 1 / len(counts)))
+def _unigrams(counts: DataFrame, n_ids: int) -> Unigrams:
+    rare = (F.count_if(F.col("n") == n) for n in range(1, 5))
+    total, n_seen, *spectrum = counts.agg(F.zeroifnull(F.sum("n")), F.count("*"), *rare).first()
+    taken = discounts(spectrum)
+    spare = taken[1:] @ [*spectrum[:2], n_seen - sum(spectrum[:2])] / total if total else 1.0
+    return Unigrams(_by_id(counts.filter(F.col("id") < _HOT_IDS)), taken, total, spare / n_ids)
 
 
 class Level:
     """The sorted n-grams of one order, with all n-grams of each of their contexts."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts = np.flatnonzero(arrays.changes(keys >> ID_BITS))
+    def __init__(self, grams: Grams, counts: np.ndarray, discounts: np.ndarray) -> None:
+        contexts = grams.contexts()
+        is_first = arrays.changes(contexts)
+        starts, context = np.flatnonzero(is_first), np.cumsum(is_first) - 1
         taken = discounts[np.minimum(counts, 3)]
         totals = np.add.reduceat(counts, starts)
-        self._gram, self._context = Lookup(keys), Lookup(keys[starts] >> ID_BITS)
+        self._gram, self._context = Lookup(context << ID_BITS | grams.w), Lookup(contexts[starts])
         # The last entries answer for what is not found: an unseen n-gram gets nothing, an unseen context backs off.
-        self._own = np.append((counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys))), 0.0)
+        self._own = np.append((counts - taken) / totals[context], 0.0)
         self._backoff = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
-        return self._own[self._gram(keys)] + self._backoff[self._context(keys >> ID_BITS)] * lower_order
+    def interpolate(self, grams: Grams, lower_order: np.ndarray) -> np.ndarray:
+        context = self._context(grams.contexts())
+        return self._own[self._gram(context << ID_BITS | grams.w)] + self._backoff[context] * lower_order
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -154,38 +198,37 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
 
-def _count_trigrams(batches: Batches, lexicon: Broadcast) -> Batches:
-    hashes, spread, n_shards = lexicon.value
-    vocabulary = Lookup(hashes)
-    for batch in arrays.sliced(batches, "text", DEALT_BYTES):
-        keys, counts = np.unique(ngram_shards.trigrams(batch["text"], vocabulary)[0], return_counts=True)
-        yield from ngram_shards.count_packets(ngram_shards.context_shards(keys, spread, n_shards), keys, counts)
+def _count_trigrams(batches: Batches, spread: Broadcast, n_shards: int) -> Batches:
+    for row in packet_rows(batches):
+        (ids,), (_, n_words, n_copies) = ngram_shards.unpack(row["packet"]), ngram_shards.unpack(row["roster"])
+        grams, text = ngram_shards.trigrams(ids, n_words)
+        grams, counts = ngram_shards.tallied(grams, n_copies[text])
+        yield from ngram_shards.count_packets(ngram_shards.context_shards(grams, spread.value, n_shards), grams, counts)
 
 
 def _sum_shards(batches: Batches) -> Batches:
     for shard, rows in groupby(packet_rows(batches), itemgetter("shard")):
-        keys, counts = ngram_shards.summed(row["packet"] for row in rows)
-        row = {"shard": shard, "packet": ngram_shards.pack_grams(keys, counts)}
+        grams, counts = ngram_shards.summed(row["packet"] for row in rows)
+        row = {"shard": shard, "packet": ngram_shards.pack_grams(grams, counts)}
         yield pa.RecordBatch.from_pylist([row | {"total": counts.sum(), "spectrum": _spectrum(counts)}])
 
 
 def _count_bigram_types(batches: Batches, n_shards: int) -> Batches:
     for row in packet_rows(batches):
         trigrams, _ = ngram_shards.unpack_grams(row["packet"])
-        keys, counts = np.unique(ngram_shards.bigram_keys(trigrams), return_counts=True)
-        yield from ngram_shards.count_packets(ngram_shards.even_shards(keys, n_shards), keys, counts)
+        grams, counts = ngram_shards.tallied(trigrams.bigrams(), np.ones_like(trigrams.w))
+        yield from ngram_shards.count_packets(ngram_shards.even_shards(grams, n_shards), grams, counts)
 
 
 def _count_word_types(batches: Batches) -> Batches:
     for row in packet_rows(batches):
         bigrams, _ = ngram_shards.unpack_grams(row["packet"])
-        ids, counts = np.unique(bigrams & ID_MASK, return_counts=True)
+        ids, counts = np.unique(bigrams.w, return_counts=True)
         yield pa.record_batch({"id": ids, "n": counts})
 
 
-def _place_bigrams(batches: Batches, lexicon: Broadcast) -> Batches:
-    _, spread, n_shards = lexicon.value
+def _place_bigrams(batches: Batches, spread: Broadcast, n_shards: int) -> Batches:
     for row in packet_rows(batches):
-        keys, counts = ngram_shards.unpack_grams(row["packet"])
-        which, shards = ngram_shards.bigram_shards(keys, spread, n_shards)
-        yield from ngram_shards.count_packets(shards, keys[which], counts[which])
+        grams, counts = ngram_shards.unpack_grams(row["packet"])
+        which, shards = ngram_shards.bigram_shards(grams, spread.value, n_shards)
+        yield from ngram_shards.count_packets(shards, grams[which], counts[which])

@@ -1,24 +1,23 @@
-"""Word trigrams as integers, dealt into shards and shuffled as compressed packets instead of one row each.
-
-A trigram u v w is the key ``v << 42 | u << 21 | w``, so that ``key >> 21`` is its context. A bigram v w has u = 0.
-"""
+"""Word trigrams as integers, dealt into shards and shuffled as compressed packets instead of one row each."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from thumbscale.llm import arrays
-from thumbscale.llm.symbols import Words
 
-ID_BITS = 21
+ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 
 PACKETS = "shard long, packet binary"
+MESSAGE = pa.schema({"shard": pa.int64(), "bundle": pa.int64(), "kind": pa.int32(), "packet": pa.binary()})
 
 # Text is dealt out in slices of this size; the larger they are, the better their packets compress.
 DEALT_BYTES = 4 << 20
@@ -34,44 +33,65 @@ class Lookup:
         return self._index.get_indexer(arrays.mix(keys))
 
 
-def word_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return keys >> ID_BITS & ID_MASK, keys >> 2 * ID_BITS, keys & ID_MASK
+@dataclass(frozen=True)
+class Grams:
+    """Trigrams u v w as the ids of their words. A bigram v w has u = 0."""
 
+    u: np.ndarray
+    v: np.ndarray
+    w: np.ndarray
 
-def keys_of(u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return v << 2 * ID_BITS | u << ID_BITS | w
+    def __getitem__(self, rows: np.ndarray) -> Grams:
+        return Grams(self.u[rows], self.v[rows], self.w[rows])
 
+    def bigrams(self) -> Grams:
+        return Grams(np.zeros_like(self.u), self.v, self.w)
 
-def bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return keys & ~(ID_MASK << ID_BITS)
+    def contexts(self) -> np.ndarray:
+        return self.v << ID_BITS | self.u
 
+    def keyed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts, and one integer to sort each n-gram by: its context's position and its last word."""
+        contexts, positions = np.unique(self.contexts(), return_inverse=True)
+        return contexts, positions << ID_BITS | self.w
 
-def trigrams(texts: pa.Array, vocabulary: Lookup) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends at each word, and at the end of each text that has words, and which text it is from."""
-    words = Words(texts)
-    found, n_words = vocabulary(words.hashes()), np.diff(words.bounds)
+    @classmethod
+    def of_keys(cls, contexts: np.ndarray, keys: np.ndarray) -> Grams:
+        own = contexts[keys >> ID_BITS]
+        return cls(own & ID_MASK, own >> ID_BITS & ID_MASK, keys & ID_MASK)
+
+
+def padded(values: np.ndarray, n_words: np.ndarray, padding: int) -> tuple[np.ndarray, np.ndarray]:
+    """A value per word with two paddings before each text and one after, and where each trigram starts in that."""
     bounds = arrays.bounds_of(n_words + 3)
-    ids = np.full(bounds[-1], BOUNDARY, np.int64)
-    ids[arrays.ranges(bounds[:-1] + 2, n_words)] = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
-    counts = n_words + (n_words > 0)
-    starts = arrays.ranges(bounds[:-1], counts)
-    return keys_of(ids[starts], ids[starts + 1], ids[starts + 2]), np.repeat(np.arange(len(texts)), counts)
+    spaced = np.full(bounds[-1], padding, np.int64)
+    spaced[arrays.ranges(bounds[:-1] + 2, n_words)] = values
+    return spaced, arrays.ranges(bounds[:-1], n_words + (n_words > 0))
+
+
+def trigrams(ids: np.ndarray, n_words: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """The trigram that ends at each word, and at the end of each text that has words, and which text it is from."""
+    ids, starts = padded(ids, n_words, BOUNDARY)
+    text = np.repeat(np.arange(len(n_words)), n_words + (n_words > 0))
+    return Grams(ids[starts], ids[starts + 1], ids[starts + 2]), text
+
 
+def context_shards(grams: Grams, spread: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each trigram's context. The contexts that end in word v are dealt over ``spread[v]`` shards.
 
-def context_shards(keys: np.ndarray, spread: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each trigram's context. The contexts that end in word v are dealt over ``spread[v]`` shards."""
-    u, v, _ = word_ids(keys)
-    return (_hash(v) % n_shards + _hash(u) % spread[v]) % n_shards
+    The last entry of ``spread`` holds for all later ids.
+    """
+    return (_hash(grams.v) % n_shards + _hash(grams.u) % spread.take(grams.v, mode="clip")) % n_shards
 
 
-def bigram_shards(keys: np.ndarray, spread: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+def bigram_shards(grams: Grams, spread: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """All shards whose trigrams can back off to each bigram: the position of the bigram, and the shard."""
-    _, v, _ = word_ids(keys)
-    return np.repeat(np.arange(len(keys)), spread[v]), arrays.ranges(_hash(v) % n_shards, spread[v]) % n_shards
+    widths = spread.take(grams.v, mode="clip")
+    return np.repeat(np.arange(len(widths)), widths), arrays.ranges(_hash(grams.v) % n_shards, widths) % n_shards
 
 
-def even_shards(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return _hash(keys) % n_shards
+def even_shards(bigrams: Grams, n_shards: int) -> np.ndarray:
+    return _hash(bigrams.v << ID_BITS | bigrams.w) % n_shards
 
 
 def _hash(values: np.ndarray) -> np.ndarray:
@@ -79,10 +99,10 @@ def _hash(values: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Columns of natural numbers as a packet. Each byte of a column is compressed apart, as their entropies differ."""
+    """Columns of integers as a packet. Each byte of a column is compressed apart, as their entropies differ."""
     sink = pa.BufferOutputStream()
     with pa.CompressedOutputStream(sink, "zstd") as stream:
-        widths = [(int(values.max()).bit_length() + 7) // 8 for values in columns]
+        widths = [(int(values.astype(np.uint64).max(initial=0)).bit_length() + 7) // 8 for values in columns]
         stream.write(len(columns[0]).to_bytes(8, "little") + bytes([len(widths), *widths]))
         for values, width in zip(columns, widths, strict=True):
             for byte in range(width):
@@ -102,13 +122,21 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     return columns
 
 
-def pack_grams(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    return pack(*word_ids(keys), *columns)
+def pack_grams(grams: Grams, *columns: np.ndarray) -> bytes:
+    return pack(grams.u, grams.v, grams.w, *columns)
 
 
-def unpack_grams(packet: bytes) -> list[np.ndarray]:
+def unpack_grams(packet: bytes) -> tuple:
     u, v, w, *columns = unpack(packet)
-    return [keys_of(u, v, w), *columns]
+    return Grams(u, v, w), *columns
+
+
+def message(shard: int, bundle: int, kind: int, packet: bytes) -> pa.RecordBatch:
+    return pa.record_batch([[shard], [bundle], [kind], [packet]], MESSAGE)
+
+
+def delivered(messages: DataFrame, address: str) -> DataFrame:
+    return messages.repartition(address).sortWithinPartitions(address, "kind")
 
 
 def packet_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -120,25 +148,32 @@ def rows_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(shards[order[run.start]]), order[run]) for run in arrays.equal_runs(shards[order]))
 
 
-def count_packets(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def count_packets(shards: np.ndarray, grams: Grams, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row of ``shard`` and ``packet`` for each shard that gets any counts."""
     for shard, rows in rows_by_shard(shards):
-        yield pa.record_batch({"shard": [shard], "packet": [pack_grams(keys[rows], counts[rows])]})
+        yield pa.record_batch({"shard": [shard], "packet": [pack_grams(grams[rows], counts[rows])]})
 
 
-def summed(packets: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of packets of counts, in order, and their totals. Memory follows the distinct keys."""
-    held, n_new = [[np.empty(0, np.int64)] * 2], 0
+def tallied(grams: Grams, counts: np.ndarray) -> tuple[Grams, np.ndarray]:
+    """The distinct n-grams, in order of their contexts, and their totals."""
+    contexts, keys = grams.keyed()
+    order = np.argsort(keys)
+    starts = np.flatnonzero(arrays.changes(keys[order]))
+    return Grams.of_keys(contexts, keys[order[starts]]), np.add.reduceat(counts[order], starts)
+
+
+def summed(packets: Iterable[bytes]) -> tuple[Grams, np.ndarray]:
+    """Packets of counts :func:`tallied` together. Memory follows the distinct n-grams."""
+    held, n_new = [[np.empty(0, np.int64)] * 4], 0
     for packet in packets:
-        held.append(unpack_grams(packet))
+        held.append(unpack(packet))
         n_new += len(held[-1][0])
         if n_new > max(len(held[0][0]), 1_000_000):
-            held, n_new = [_merged(held)], 0
+            grams, counts = _merged(held)
+            held, n_new = [[grams.u, grams.v, grams.w, counts]], 0
     return _merged(held)
 
 
-def _merged(parts: list) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(columns) for columns in zip(*parts, strict=True))
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(arrays.changes(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+def _merged(parts: list) -> tuple[Grams, np.ndarray]:
+    *ids, counts = (np.concatenate(columns) for columns in zip(*parts, strict=True))
+    return tallied(Grams(*ids), counts)

@@ -1,7 +1,8 @@
 """Score a corpus with a sharded language model, by joining its trigrams with the shards of the counts.
 
-Texts are taken in bundles of a few megabytes. A bundle sends each shard one request with the trigrams that belong
-there, and gets back one reply with a partial sum per text. Neither texts nor their ids are shuffled per word.
+Texts are taken in bundles of a few megabytes, whose words the lexicon has numbered. A bundle sends each shard one
+request with the trigrams that belong there, and gets back one reply with a partial sum per text. Neither texts nor
+their ids are shuffled per word.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from thumbscale.llm import arrays, ngram_shards
 from thumbscale.llm.frames import text_of, with_findings
-from thumbscale.llm.kneser_ney import BIGRAMS, TRIGRAMS, LanguageModel, Level
-from thumbscale.llm.ngram_shards import DEALT_BYTES, ID_MASK, UNKNOWN, Lookup, packet_rows
-from thumbscale.session import scratch_table
+from thumbscale.llm.kneser_ney import BIGRAMS, TRIGRAMS, LanguageModel, Level, Unigrams
+from thumbscale.llm.ngram_shards import MESSAGE, UNKNOWN, Grams, delivered, message, packet_rows
+from thumbscale.session import scratch_table, temporary_table
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,7 +34,6 @@ _UNITS_PER_NAT = 1 << 16
 
 # Kinds of message, which sort after the counts. A roster lists the hashes of a bundle's texts.
 _ROSTER, _REQUEST, _REPLY = range(TRIGRAMS + 1, TRIGRAMS + 4)
-_MESSAGE = pa.schema({"shard": pa.int64(), "bundle": pa.int64(), "kind": pa.int32(), "packet": pa.binary()})
 
 
 def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES, text_col: str = "text") -> DataFrame:
@@ -44,54 +44,52 @@ def with_perplexity(docs: DataFrame, model: LanguageModel, passes: int = PASSES,
     """
     text_hash = F.xxhash64(text_of(text_col))
     texts = docs.select(text_hash.alias("text_hash"), text_of(text_col).alias("text"))
-    parts = [_perplexities(texts.filter(F.pmod("text_hash", F.lit(passes)) == part), model) for part in range(passes)]
+    parts = []
+    for part in range(passes):
+        numbered = model.lexicon.numbered(texts.filter(F.pmod("text_hash", F.lit(passes)) == part))
+        with temporary_table(numbered, "numbered-texts") as bundles:
+            parts.append(_perplexities(bundles, model))
     return with_findings(docs, text_hash, reduce(DataFrame.union, parts))
 
 
-def _perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    schema, replicas, n_shards = from_arrow_schema(_MESSAGE), model.replicas, model.lexicon.value[2]
-    # Sorted first, so that a task that has to run again forms the very same bundles.
-    ordered = texts.sortWithinPartitions("text_hash")
-    requests = ordered.mapInArrow(partial(_request, lexicon=model.lexicon, replicas=replicas), schema)
+def _perplexities(bundles: DataFrame, model: LanguageModel) -> DataFrame:
+    schema, replicas, n_shards = from_arrow_schema(MESSAGE), model.replicas, model.n_shards
+    requests = bundles.mapInArrow(partial(_request, spread=model.spread, n_shards=n_shards, replicas=replicas), schema)
 
     copies = F.map_from_arrays(F.lit(list(replicas)), F.lit(list(replicas.values()))).cast("map<long, long>")
     n_copies = F.coalesce(F.try_element_at(copies, "shard"), F.lit(1))
     counts = model.counts.withColumn("shard", F.explode(F.sequence("shard", n_copies * n_shards - 1, F.lit(n_shards))))
 
     answer = partial(_answer, unigrams=model.unigrams, discounts=model.discounts, n_unknown=model.n_unknown_types)
-    replies = _delivered(counts.unionByName(requests, allowMissingColumns=True), "shard").mapInArrow(answer, schema)
-    scores = _delivered(replies, "bundle").mapInArrow(_add_up, "text_hash long, perplexity double")
+    replies = delivered(counts.unionByName(requests, allowMissingColumns=True), "shard").mapInArrow(answer, schema)
+    scores = delivered(replies, "bundle").mapInArrow(_add_up, "text_hash long, perplexity double")
     return scratch_table(scores.groupBy("text_hash").agg(F.min("perplexity").alias("perplexity")), "perplexity")
 
 
-def _delivered(messages: DataFrame, address: str) -> DataFrame:
-    return messages.repartition(address).sortWithinPartitions(address, "kind")
+def _request(batches: Batches, spread: Broadcast, n_shards: int, replicas: dict[int, int]) -> Batches:
+    """A request holds each distinct trigram of each text, how often it occurs, and the step to that text's number.
 
-
-def _message(shard: int, bundle: int, kind: int, packet: bytes) -> pa.RecordBatch:
-    return pa.record_batch([[shard], [bundle], [kind], [packet]], _MESSAGE)
-
-
-def _request(batches: Batches, lexicon: Broadcast, replicas: dict[int, int]) -> Batches:
-    """A request holds each distinct trigram of each text, how often it occurs, and the step to that text's number."""
-    hashes, spread, n_shards = lexicon.value
-    vocabulary, n_copies = Lookup(hashes), np.ones(n_shards, np.int64)
+    It also brings the count that the lexicon has for the trigram's last word.
+    """
+    n_copies = np.ones(n_shards, np.int64)
     n_copies[list(replicas)] = list(replicas.values())
-    for batch in arrays.sliced(batches, "text", DEALT_BYTES):
-        batch = batch.filter(arrays.changes(batch["text_hash"].to_numpy()))
-        roster = batch["text_hash"].to_numpy()
-        bundle = int(np.bitwise_xor.reduce(roster))
-        yield _message(bundle % n_shards, bundle, _ROSTER, roster.tobytes())
-
-        keys, text = ngram_shards.trigrams(batch["text"], vocabulary)
+    for row in packet_rows(batches):
+        bundle, (roster, n_words, _) = row["bundle"], ngram_shards.unpack(row["roster"])
+        yield message(bundle % n_shards, bundle, _ROSTER, roster.tobytes())
+
+        ids, cold_counts = ngram_shards.unpack(row["packet"])
+        grams, text = ngram_shards.trigrams(ids, n_words)
+        cold_counts, places = ngram_shards.padded(cold_counts, n_words, 0)
+        keys, order = grams.keyed()[1], np.empty_like(text)
         for rows in arrays.equal_runs(text):
-            keys[rows].sort()
-        starts = np.flatnonzero(arrays.changes(keys) | arrays.changes(text))
-        keys, counts, text = keys[starts], np.diff(starts, append=len(keys)), text[starts]
-        shards = ngram_shards.context_shards(keys, spread, n_shards)
-        for shard, rows in ngram_shards.rows_by_shard(shards):
-            packet = ngram_shards.pack_grams(keys[rows], counts[rows], np.diff(text[rows], prepend=0))
-            yield _message(shard + n_shards * ((bundle >> 32) % n_copies[shard]), bundle, _REQUEST, packet)
+            order[rows] = rows.start + np.argsort(keys[rows])
+        starts = np.flatnonzero(arrays.changes(keys[order]) | arrays.changes(text))
+        distinct, counts = order[starts], np.diff(starts, append=len(keys))
+        grams, text, cold_counts = grams[distinct], text[distinct], cold_counts[places[distinct] + 2]
+        for shard, rows in ngram_shards.rows_by_shard(ngram_shards.context_shards(grams, spread.value, n_shards)):
+            steps = np.diff(text[rows], prepend=0)
+            packet = ngram_shards.pack_grams(grams[rows], counts[rows], steps, cold_counts[rows])
+            yield message(shard + n_shards * ((bundle >> 32) % n_copies[shard]), bundle, _REQUEST, packet)
 
 
 def _answer(batches: Batches, unigrams: Broadcast, discounts: dict[int, np.ndarray], n_unknown: int) -> Batches:
@@ -103,25 +101,23 @@ def _answer(batches: Batches, unigrams: Broadcast, discounts: dict[int, np.ndarr
             if kind in levels:
                 levels[kind] = Level(*ngram_shards.summed(row["packet"] for row in rows), discounts[kind])
             elif kind == _ROSTER:
-                yield from (_message(**row) for row in rows)
+                yield from (message(**row) for row in rows)
             else:
                 for row in rows:
                     reply = _reply(row["packet"], levels, unigrams.value, n_unknown)
-                    yield _message(shard, row["bundle"], _REPLY, reply)
+                    yield message(shard, row["bundle"], _REPLY, reply)
 
 
-def _reply(request: bytes, levels: dict[int, Level], unigrams: np.ndarray, n_unknown: int) -> bytes:
-    keys, counts, steps = ngram_shards.unpack_grams(request)
-    words = keys & ID_MASK
-    probability = levels[BIGRAMS].interpolate(ngram_shards.bigram_keys(keys), unigrams[words])
-    probability = levels[TRIGRAMS].interpolate(keys, probability) / np.where(words == UNKNOWN, n_unknown + 1, 1)
+def _reply(request: bytes, levels: dict[int, Level], unigrams: Unigrams, n_unknown: int) -> bytes:
+    grams, counts, steps, cold_counts = ngram_shards.unpack_grams(request)
+    probability = levels[BIGRAMS].interpolate(grams.bigrams(), unigrams.probabilities(grams.w, cold_counts))
+    probability = levels[TRIGRAMS].interpolate(grams, probability) / np.where(grams.w == UNKNOWN, n_unknown + 1, 1)
     units = np.rint(-np.log(probability) * _UNITS_PER_NAT).astype(np.int64) * counts
     starts = np.flatnonzero(arrays.changes(np.cumsum(steps)))
     return ngram_shards.pack(steps[starts], np.add.reduceat(units, starts), np.add.reduceat(counts, starts))
 
 
 def _add_up(batches: Batches) -> Batches:
-    """Bundles with the same texts share an id. That multiplies both sums alike, and leaves their ratio."""
     for _, rows in groupby(packet_rows(batches), itemgetter("bundle")):
         roster = np.frombuffer(next(rows)["packet"], np.int64)
         sums = np.zeros((2, len(roster)), np.int64)

@@ -98,7 +98,18 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
 
     Spark frees the shuffle files of the write as soon as it ends, and not at some later garbage collection.
     """
-    path = scratch_path(df.sparkSession, purpose)
+    return _written(df, scratch_path(df.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A :func:`scratch_table` that is only read inside the block. The folder made for it here is then removed."""
+    folder = output_path(df.sparkSession, "scratch")
+    with Location(df.sparkSession, folder).short_lived_folder():
+        yield _written(df, f"{folder}/{purpose}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
         df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,11 @@ class Location:
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(self._path.toString())
         self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def short_lived_folder(self) -> Iterator[None]:
+        """Like :meth:`create_temporary_folder`, but the new folder is removed as soon as the block has ended."""
+        self.create_temporary_folder()
+        yield
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
