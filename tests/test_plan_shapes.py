@@ -63,3 +63,12 @@ def test_the_parallel_reader_scans_once_more_cuts_out_wanted_fields_and_shuffles
     assert "line_no" in shuffle
     assert plan.count("FileScan text") == 1 and "FileScan" not in plan[plan.index(shuffle) :]
     assert set(re.findall(r"field_\d+", plan)) == {"field_8", "field_21"} and "from_csv" not in plan
+
+
+@pytest.mark.parametrize("mode", ["parallel", "multiline"])
+def test_python_only_finds_the_records_and_spark_cuts_out_their_fields(spark, tmp_path, mode):
+    path = write_export(tmp_path / "1.csv", [record(body="a\nb\nc")])
+    plan = executed_plan(spark, read_csv(spark, path, mode))
+    python_steps = re.findall(r"MapInArrow .*", plan)
+    assert python_steps and not any("field" in step for step in python_steps)
+    assert plan.count("regexp_extract_all") == 1

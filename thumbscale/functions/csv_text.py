@@ -110,3 +110,20 @@ def split_by_pattern(record: ColumnOrName) -> Column:
     """All fields as an array, without their enclosing quotes but with their own still doubled. Exact, but slow."""
     one_field = f'"?+((?<="){_QUOTED_TEXT}|[^,"]*+)"?,'
     return F.regexp_extract_all(F.concat(column(record), F.lit(",")), F.lit(one_field))
+
+
+def written_fields(record: ColumnOrName) -> Column:
+    """All fields of a complete record as they are written, however many there are and whatever their quotes.
+
+    Only a field's first character can open quotes. After they close, the field runs on to the next comma.
+    """
+    one_field = f'((?:"{_QUOTED_TEXT}")?+[^,]*+),'
+    return F.regexp_extract_all(F.concat(column(record), F.lit(",")), F.lit(one_field))
+
+
+def field_value(field: Column) -> Column:
+    """What one of the :func:`written_fields` stands for; null if empty."""
+    parts = f'(?s)^"({_QUOTED_TEXT})"(.*)'
+    enclosed = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), F.concat(enclosed, F.regexp_extract(field, parts, 2))).otherwise(field)
+    return F.when(~field.isin("", '""'), value)

@@ -1,4 +1,4 @@
-"""What a task does with a block of lines: follow its quotes, join its lines into records, and cut out fields.
+"""What a task does with a block of lines: follow its quotes and join its lines into records.
 
 These are the steps of reading that Spark has no operator for. A window could do them, but only after shuffling all
 the text. Lines must arrive block by block and in order.
@@ -27,20 +27,11 @@ _READING = f"struct<ends_inside: boolean, n_records: bigint, head: {_EDGE}, tail
 
 @dataclass(frozen=True)
 class Wanted:
-    """What to return of each span: the fields at some ``positions``, and perhaps its ``text``.
+    """Which spans are records. With a ``header``, each file's first span must be that, and is no record."""
 
-    With a ``header``, each file's first span must be that, and is no record.
-    """
-
-    positions: Sequence[int]
-    text: bool
     header: Sequence[str] | None
 
-    @property
-    def schema(self) -> str:
-        columns = ["file_id bigint, part int, line_no bigint, n_lines bigint, n_fields int, is_record boolean"]
-        columns += ["record_text string"] * self.text + [f"field_{position} string" for position in self.positions]
-        return ", ".join(columns)
+    schema = "file_id bigint, part int, line_no bigint, n_lines bigint, is_record boolean, record_text string"
 
     def of(self, spans: pa.RecordBatch) -> pa.RecordBatch:
         """From spans with their place and ``record_text``, which is null for an unfinished one."""
@@ -51,14 +42,9 @@ class Wanted:
             found = (first["record_text"] or "").removesuffix("\r")
             if found.replace('"', "") != ",".join(self.header).replace('"', ""):
                 raise ValueError(f"all files must have the same header, but file {first['file_id']} has: {found:.500}")
-        n_fields, fields = quotes.split(self.positions)
         columns = {name: spans[name] for name in ("file_id", "part", "line_no", "n_lines")}
-        columns["n_fields"] = pa.array(n_fields, mask=unfinished)
         columns["is_record"] = (quotes.not_empty() | unfinished) & ~is_header
-        if self.text:
-            columns["record_text"] = texts
-        columns |= {f"field_{position}": field for position, field in zip(self.positions, fields, strict=True)}
-        return pa.record_batch(columns)
+        return pa.record_batch(columns | {"record_text": texts})
 
 
 def summarise_blocks(lines: DataFrame, label: str, with_text: bool) -> DataFrame:

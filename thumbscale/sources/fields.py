@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbscale.functions.columns import ColumnOrName, column, evaluated_once
-from thumbscale.functions.csv_text import confuses_parser, split_by_parser, split_by_pattern, without_carriage_return
+from thumbscale.functions.csv_text import (
+    confuses_parser,
+    field_value,
+    split_by_parser,
+    split_by_pattern,
+    without_carriage_return,
+    written_fields,
+)
 
 
 def with_fields(rows: DataFrame, record: ColumnOrName, header: Sequence[str]) -> DataFrame:
@@ -29,6 +36,17 @@ def with_fields(rows: DataFrame, record: ColumnOrName, header: Sequence[str]) ->
     return split.select(*kept, *(field(position).alias(name) for position, name in enumerate(header)))
 
 
+def with_fields_at(rows: DataFrame, record: ColumnOrName, positions: Sequence[int]) -> DataFrame:
+    """Add ``n_fields``, and ``field_0`` and so on for the given positions. Empty and missing fields are null.
+
+    Unlike :func:`with_fields`, this takes records of any width and with stray quotes. A null record gives nulls.
+    """
+    split = rows.withColumn("_fields", evaluated_once(written_fields(without_carriage_return(record))))
+    values = (field_value(F.get("_fields", position)).alias(f"field_{position}") for position in positions)
+    found = evaluated_once(F.struct(F.array_size("_fields").alias("n_fields"), *values))
+    return split.withColumn("_found", found).select(*map(column, rows.columns), "_found.*")
+
+
 def as_table(rows: DataFrame, header: Sequence[str]) -> DataFrame:
     """Each ``record_text`` as ``file_id`` and the header's columns. Files with a ``file_id`` column keep their own."""
     return with_fields(rows, "record_text", header).select(*map(column, dict.fromkeys(["file_id", *header])))

@@ -9,8 +9,6 @@ leaves the text outside, wherever it was before. That needs no loop over charact
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
@@ -18,7 +16,7 @@ _QUOTE, _COMMA, _CARRIAGE_RETURN = b'",\r'
 
 
 class Quotes:
-    """The runs of quotes in consecutive lines, records or fields, whose bytes are ``data`` cut at ``offsets``."""
+    """The runs of quotes in consecutive lines or records, whose bytes are ``data`` cut at ``offsets``."""
 
     def __init__(self, texts: pa.Array) -> None:
         texts = texts.cast(pa.large_binary())
@@ -47,32 +45,3 @@ class Quotes:
 
     def not_empty(self) -> np.ndarray:
         return self.text_ends() > self.offsets[:-1]
-
-    def split(self, positions: Sequence[int]) -> tuple[np.ndarray, list[pa.Array]]:
-        """Of complete records, their numbers of fields and the values at some positions; null if empty or missing."""
-        commas = np.flatnonzero(self.data == _COMMA)
-        separators = np.append(commas[~self.inside_at(commas)], len(self.data))
-        firsts, ends = np.searchsorted(separators, self.offsets), self.text_ends()
-
-        def end_of(position: int) -> np.ndarray:
-            return np.minimum(separators.take(firsts[:-1] + position, mode="clip"), ends)
-
-        def values(position: int) -> pa.Array:
-            starts = np.minimum(end_of(position - 1) + 1, ends) if position else self.offsets[:-1]
-            fields_and_gaps = _strings(self.data, np.stack([starts, end_of(position)], axis=1).ravel())
-            return Quotes(fields_and_gaps.take(np.arange(0, len(fields_and_gaps), 2))).unquoted()
-
-        return np.diff(firsts).astype(np.int32) + 1, [values(position) for position in positions]
-
-    def unquoted(self) -> pa.Array:
-        """Of single fields, their values; null if empty."""
-        inside, lengths = self.inside_at(self._starts), self._lengths
-        n_kept = np.where(inside, lengths // 2, np.where(self._starts_field, (lengths - 1) // 2, lengths))
-        dropped = self._quotes[self._quotes >= np.repeat(self._starts + n_kept, lengths)]
-        offsets = self.offsets - np.searchsorted(dropped, self.offsets)
-        return _strings(np.delete(self.data, dropped), offsets, pa.array(np.diff(offsets) > 0).buffers()[1])
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray, validity: pa.Buffer | None = None) -> pa.Array:
-    buffers = [validity, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)

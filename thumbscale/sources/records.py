@@ -1,8 +1,8 @@
 """Join physical lines into CSV records, however long a record or a file is.
 
 The parallel reader scans twice. The first scan settles where each block starts (:mod:`thumbscale.sources.blocks`).
-In the second, each block joins its own lines where they are and cuts out only the fields that are asked for. Only
-the records that cross from one block into the next are put together by a shuffle.
+In the second, each block joins its own lines where they are. Only the records that cross from one block into the
+next are put together by a shuffle. Spark's own functions then cut out the fields that are asked for.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from thumbscale.functions.columns import column
 from thumbscale.operators.cleaning import validate
 from thumbscale.sources.block_tasks import Wanted, describe_spans, spans_within_blocks
 from thumbscale.sources.blocks import FILE, Blocks
+from thumbscale.sources.fields import with_fields_at
 from thumbscale.sources.lines import Lines, Paths
 from thumbscale.spec import StudySpec, column_names
 
@@ -56,7 +57,8 @@ class Records:
         file's last span can fail to be ``complete``. It then has neither text nor fields: see :meth:`unfinished_lines`.
         """
         names = list(dict.fromkeys(column_names(self.header, fields)))
-        wanted = Wanted([self.header.index(name) for name in names], text, self.header if self.lines.headed else None)
+        positions = [self.header.index(name) for name in names]
+        wanted = Wanted(self.header if self.lines.headed else None)
         if self.blocks is None:
             from_start = {"lines_before": F.lit(0), "starts_inside": F.lit(False)}
             spans = spans_within_blocks(self.lines.df.withColumns(from_start), wanted, whole_files=True)
@@ -64,9 +66,10 @@ class Records:
             spans = spans_within_blocks(self.blocks.placed(in_order=True), wanted)
             if self.blocks.has_edges:
                 spans = spans.union(describe_spans(_gathered(self.blocks.edges()), wanted))
-        renamed = {f"field_{position}": name for position, name in zip(wanted.positions, names, strict=True)}
-        spans = spans.withColumn("complete", F.isnotnull("n_fields"))
-        others = [name for name in spans.columns if name not in renamed and name not in names]
+        renamed = {f"field_{position}": name for position, name in zip(positions, names, strict=True)}
+        spans = with_fields_at(spans, "record_text", positions).withColumn("complete", F.isnotnull("n_fields"))
+        own = ["file_id", "part", "line_no", "n_lines", "n_fields", "is_record", *["record_text"] * text, "complete"]
+        others = [name for name in own if name not in names]
         return spans.select(*others, *(F.col(old).alias(new) for old, new in renamed.items()))
 
     def unfinished_lines(self) -> DataFrame:
