@@ -4,6 +4,8 @@ import pytest
 
 from tests.awkward import odd_exports
 from tests.builders import HEADER_LINE, frame, record, write_export
+from thumbscale.plans import inputs
+from thumbscale.plans.exports import csv_scan_multiline, ingest_audit
 from thumbscale.plans.inputs import export_files
 from thumbscale.session import settings
 from thumbscale.sources.blocks import Blocks
@@ -38,3 +40,17 @@ def test_a_large_file_is_written_by_several_tasks_as_parts_that_are_each_a_csv_f
 def test_exports_that_are_laid_out_already_are_not_written_again(spark, tmp_path):
     write_export(tmp_path / "export_lines.csv" / "1.csv", [])
     assert export_files(spark, str(tmp_path)) == f"{tmp_path}/export_lines.csv"
+
+
+def test_laid_out_exports_are_cut_before_one_task_reads_a_whole_file(spark, tmp_path, monkeypatch):
+    for name in ("7.csv", "file_id=7/part=0/data.csv"):
+        path = tmp_path / "export_lines.csv" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        write_export(path, [*(record(seq, "a\nb") for seq in range(50)), '50,"cut off'])
+    monkeypatch.setattr(inputs, "PART_BYTES", path.stat().st_size // 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": path.stat().st_size * 2 // 3}):
+        table, audit = csv_scan_multiline(spark, str(tmp_path)), ingest_audit(spark, str(tmp_path))
+    assert table.rdd.getNumPartitions() == 4
+    found = Counter(map(tuple, table.select("file_id", "seq", "body").collect()))
+    assert found == {(7, str(seq), "a\nb"): 2 for seq in range(50)}
+    assert {row.read_mode: row[1:] for row in audit.collect()}["multiline"] == (204, 100, 0, 0, 4)

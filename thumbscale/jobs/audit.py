@@ -41,14 +41,16 @@ def effect_by_record_shape(records: Records, spec: StudySpec = EXPORT_SPEC) -> D
     return with_difference(with_subtotals(tables, ["shape", "band"], CELLS))
 
 
-def compare_read_modes(spark: SparkSession, exports: Paths) -> DataFrame:
+def compare_read_modes(spark: SparkSession, exports: Paths, parts: Paths | None = None) -> DataFrame:
     """Read the exports in each mode, and count the records it keeps, loses and invents, and its partitions.
 
     The parallel read is the yardstick. Records are compared by a hash of their file and fields, with their repeats,
-    so a lost record and an invented one do not cancel.
+    so a lost record and an invented one do not cancel. Given the same exports cut into ``parts``, the multiline mode
+    reads those.
     """
     parallel = Records.of_files(spark, exports)
-    scans = {mode: scan_csv(spark, exports, mode) for mode in ("multiline", "linewise")}
+    scans = {"multiline": scan_csv(spark, parts or exports, "multiline")}
+    scans["linewise"] = scan_csv(spark, exports, "linewise")
     scans["parallel"] = CsvScan.of(parallel)
     record = F.xxhash64("file_id", *(F.coalesce(column(name), F.lit("")) for name in parallel.header)).alias("record")
     reads = [scan.table(None).select(F.lit(mode).alias("mode"), record) for mode, scan in scans.items()]

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from thumbscale.functions.columns import column
 from thumbscale.jobs import audit, profile, repair, salvage, study
 from thumbscale.jobs.load import ExportStore
-from thumbscale.plans.inputs import export_files, fragment_files, load_fragments, load_lines, load_records
+from thumbscale.plans.inputs import (
+    export_files,
+    export_files_and_parts,
+    fragment_files,
+    load_fragments,
+    load_lines,
+    load_records,
+)
 from thumbscale.session import output_path
 from thumbscale.sources.blocks import Blocks
 from thumbscale.sources.csv_files import read_csv
@@ -69,29 +76,30 @@ def export_to_clean_table(spark: SparkSession, tables_dir: str, output: str | No
     return store.summary()
 
 
-def _scan(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
-    table = read_csv(spark, export_files(spark, tables_dir), mode)
+def _scan(spark: SparkSession, folder: str, mode: str) -> DataFrame:
+    table = read_csv(spark, folder, mode)
     return table.toDF(*(name.replace(".", "_") for name in table.columns))
 
 
 def csv_scan_parallel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every well-formed record, with each large file read by many tasks."""
-    return _scan(spark, tables_dir, "parallel")
+    return _scan(spark, export_files(spark, tables_dir), "parallel")
 
 
 def csv_scan_multiline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every well-formed record, with each file read from start to end by one task."""
-    return _scan(spark, tables_dir, "multiline")
+    """Every well-formed record, with the files cut into parts that one task each reads from start to end."""
+    _, parts = export_files_and_parts(spark, tables_dir)
+    return _scan(spark, parts, "multiline")
 
 
 def csv_scan_linewise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line that is a well-formed record by itself."""
-    return _scan(spark, tables_dir, "linewise")
+    return _scan(spark, export_files(spark, tables_dir), "linewise")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three ways of reading the same files compared: records kept, lost and invented, and partitions."""
-    return audit.compare_read_modes(spark, export_files(spark, tables_dir))
+    return audit.compare_read_modes(spark, *export_files_and_parts(spark, tables_dir))
 
 
 def csv_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from thumbscale.operators.cleaning import clean
 from thumbscale.session import scratch_path
 from thumbscale.sources.blocks import Blocks
 from thumbscale.sources.filesystem import Location
-from thumbscale.sources.line_files import write_files
+from thumbscale.sources.line_files import PART_BYTES, write_files
 from thumbscale.sources.lines import Lines
 from thumbscale.sources.records import Records
 from thumbscale.sources.tables import load
@@ -40,6 +40,16 @@ def export_files(spark: SparkSession, tables_dir: str) -> str:
     return _laid_out(spark, tables_dir, "export_lines") or _restored(load_lines(spark, tables_dir))
 
 
+def export_files_and_parts(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """:func:`export_files`, and the same cut between records, for a reader that gives each file to one task."""
+    files = export_files(spark, tables_dir)
+    if not _laid_out(spark, tables_dir, "export_lines"):
+        return files, files
+    parts = scratch_path(spark, "export-parts")
+    write_files(Blocks(Lines.from_files(spark, files)), parts, PART_BYTES, recut=True)
+    return files, parts
+
+
 def fragment_files(spark: SparkSession, tables_dir: str) -> str:
     """The same for the torn pieces of exports."""
     return _laid_out(spark, tables_dir, "export_fragments") or _restored(load_fragments(spark, tables_dir))
