@@ -65,3 +65,11 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
 def test_a_large_export_is_read_in_parts_with_the_result_of_the_whole(spark, archive, query, sql):
     assert_matches_sql(query(spark, archive), sql, archive)
     assert_restored_in_parts(archive)
+
+
+def test_the_audit_does_not_count_the_headers_that_parts_repeat(spark, archive):
+    audit = {row.read_mode: row[1:] for row in exports.ingest_audit(spark, archive).collect()}
+    assert audit["multiline"] == (len(LINES), 100, 0, 0, 4)
+    assert audit["parallel"][:4] == (len(LINES), 100, 0, 0)
+    assert audit["linewise"][:4] == (len(LINES), 75, 50, 25)
+    assert_restored_in_parts(archive)
