@@ -12,6 +12,7 @@ from tests.comparison import assert_matches_sql
 from thumbscale.operators import ordering
 from thumbscale.plans import exports, exports_sql, inputs
 from thumbscale.session import settings
+from thumbscale.sources import line_files
 from thumbscale.sources.tables import SCHEMAS
 
 PART_BYTES = 3000
@@ -59,6 +60,7 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
     ("query", "sql"),
     [
         (exports.csv_scan_multiline, exports_sql.WELL_FORMED_RECORDS),
+        (exports.bias_study_from_files, exports_sql.BIAS_STUDY_FROM_FILES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
@@ -73,3 +75,10 @@ def test_the_audit_does_not_count_the_headers_that_parts_repeat(spark, archive):
     assert audit["parallel"][:4] == (len(LINES), 100, 0, 0)
     assert audit["linewise"][:4] == (len(LINES), 75, 50, 25)
     assert_restored_in_parts(archive)
+
+
+def test_the_writing_tasks_grow_with_the_text_and_share_out_the_parts(spark, archive, monkeypatch):
+    monkeypatch.setattr(inputs, "PART_BYTES", 1000)
+    monkeypatch.setattr(line_files, "_TASK_BYTES", 500)
+    tasks = [part.name.split("-")[1] for part in parts_in(inputs.export_files(spark, archive))]
+    assert len(set(tasks)) == len(tasks) > 2 * spark.sparkContext.defaultParallelism
