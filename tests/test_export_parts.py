@@ -64,6 +64,7 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
         (exports.csv_scan_linewise, exports_sql.WELL_FORMED_LINES),
         (exports.csv_scan_parallel, exports_sql.WELL_FORMED_RECORDS),
         (exports.hours_study_from_files, exports_sql.HOURS_STUDY_FROM_FILES),
+        (exports.rates_tsv_sink, exports_sql.RATES_TSV_SINK),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
