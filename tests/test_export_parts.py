@@ -10,7 +10,7 @@ import pytest
 from tests.builders import HEADER_LINE, arrow_table, record
 from tests.comparison import assert_matches_sql
 from thumbscale.operators import ordering
-from thumbscale.plans import exports, exports_sql, inputs
+from thumbscale.plans import exports, exports_sql, inputs, updates, updates_sql
 from thumbscale.session import settings
 from thumbscale.sources import line_files
 from thumbscale.sources.tables import SCHEMAS
@@ -65,6 +65,7 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
         (exports.csv_scan_parallel, exports_sql.WELL_FORMED_RECORDS),
         (exports.hours_study_from_files, exports_sql.HOURS_STUDY_FROM_FILES),
         (exports.rates_tsv_sink, exports_sql.RATES_TSV_SINK),
+        (updates.stream_export_rates, updates_sql.STREAM_EXPORT_RATES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
