@@ -67,6 +67,7 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
         (exports.rates_tsv_sink, exports_sql.RATES_TSV_SINK),
         (updates.stream_export_rates, updates_sql.STREAM_EXPORT_RATES),
         (exports.study_rates_linewise, exports_sql.STUDY_RATES_LINEWISE),
+        (exports.study_rates_multiline, exports_sql.STUDY_RATES_MULTILINE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
