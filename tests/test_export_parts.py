@@ -68,6 +68,7 @@ def test_a_part_holds_the_records_that_start_in_its_bytes(spark, archive, monkey
         (updates.stream_export_rates, updates_sql.STREAM_EXPORT_RATES),
         (exports.study_rates_linewise, exports_sql.STUDY_RATES_LINEWISE),
         (exports.study_rates_multiline, exports_sql.STUDY_RATES_MULTILINE),
+        (exports.export_column_profile, exports_sql.EXPORT_COLUMN_PROFILE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
