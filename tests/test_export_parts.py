@@ -90,3 +90,11 @@ def test_the_writing_tasks_grow_with_the_text_and_share_out_the_parts(spark, arc
     monkeypatch.setattr(line_files, "_TASK_BYTES", 500)
     tasks = [part.name.split("-")[1] for part in parts_in(inputs.export_files(spark, archive))]
     assert len(set(tasks)) == len(tasks) > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_an_export_in_parts_is_stored_once_however_its_lines_were_divided(spark, archive, tmp_path, monkeypatch):
+    for n_blocks in (8, 3):
+        monkeypatch.setattr(ordering, "_MIN_RANGES", n_blocks)
+        summary = exports.export_to_clean_table(spark, archive, str(tmp_path / "store"))
+        assert_matches_sql(summary, exports_sql.EXPORT_TO_CLEAN_TABLE, archive)
+    assert_restored_in_parts(archive, times=2)
