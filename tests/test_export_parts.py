@@ -6,13 +6,14 @@ from tempfile import mkdtemp
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import HEADER_LINE, arrow_table, record
 from tests.comparison import assert_matches_sql
 from thumbscale.operators import ordering
 from thumbscale.plans import exports, exports_sql, inputs, updates, updates_sql
 from thumbscale.session import settings
-from thumbscale.sources import line_files
+from thumbscale.sources import blocks, line_files
 from thumbscale.sources.tables import SCHEMAS
 
 PART_BYTES = 3000
@@ -98,3 +99,32 @@ def test_an_export_in_parts_is_stored_once_however_its_lines_were_divided(spark,
         summary = exports.export_to_clean_table(spark, archive, str(tmp_path / "store"))
         assert_matches_sql(summary, exports_sql.EXPORT_TO_CLEAN_TABLE, archive)
     assert_restored_in_parts(archive, times=2)
+
+
+@pytest.fixture
+def sorted_per_task(monkeypatch):
+    """Makes ranges of five lines, and fills with the number of archived lines that each task sorts."""
+    counts, summarise = [], blocks.summarise_blocks
+
+    def counting(lines, label, with_text):
+        if label == "file_id":
+            counts.extend(row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect())
+        return summarise(lines, label, with_text)
+
+    monkeypatch.setattr(ordering.range_cuts, "__defaults__", (5,))
+    monkeypatch.setattr(ordering, "_MIN_ROWS_PER_RANGE", 5)
+    monkeypatch.setattr(blocks, "summarise_blocks", counting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (exports.csv_scan_linewise, exports_sql.WELL_FORMED_LINES),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_task_sorts_only_a_few_ranges_of_a_long_archive(spark, archive, sorted_per_task, query, sql):
+    assert_matches_sql(query(spark, archive), sql, archive)
+    assert sum(sorted_per_task) == len(LINES)
+    assert max(sorted_per_task) <= 25
