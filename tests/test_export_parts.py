@@ -128,6 +128,7 @@ def sorted_per_task(monkeypatch):
         (exports.study_rates_linewise, exports_sql.STUDY_RATES_LINEWISE),
         (exports.study_rates_multiline, exports_sql.STUDY_RATES_MULTILINE),
         (exports.export_column_profile, exports_sql.EXPORT_COLUMN_PROFILE),
+        (exports.export_to_clean_table, exports_sql.EXPORT_TO_CLEAN_TABLE),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
