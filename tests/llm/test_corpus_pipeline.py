@@ -1,9 +1,11 @@
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import edited, prose
+from thumbscale import session
 from thumbscale.session import scratch_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, key long, row long"
@@ -46,6 +48,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     assert all(row.round_trip_ok and row.n_tokens == len(row.token_ids) > 0 for row in final.values())
 
 
+def test_no_task_needs_a_second_python_worker(spark, folder, monkeypatch):
+    python_steps, write = [], session._written
+
+    def counting(df, path):
+        python_steps.append(len(re.findall("MapInArrow|EvalPython", df._jdf.queryExecution().sparkPlan().toString())))
+        return write(df, path)
+
+    monkeypatch.setattr(session, "_written", counting)
+    rng = random.Random(9)
+    original = prose(rng, 200)
+    rows = [(key, text, *(None,) * 6) for key, text in enumerate([original, edited(rng, original, 1)])]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [0]
+    assert max(python_steps) == 1
+
+
 def test_an_empty_corpus_gives_no_rows(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -137,7 +137,8 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     members = spokes.filter(F.col("size") > 2).join(_contested(compared, roots), ["node", "centre"])
     tiles = _tiles(_undecided(members, similarity)).repartition("tile").sortWithinPartitions("tile")
     further = tiles.mapInArrow(partial(_link_tiles, similarity=similarity), "node long, root long")
-    return connected_components(roots.union(further))
+    # Stored, since two Python steps in one task take two workers. Executors keep both, and later jobs fill them all.
+    return connected_components(roots.union(scratch_table(further, "further-links")))
 
 
 def _contested(compared: DataFrame, roots: DataFrame) -> DataFrame:
