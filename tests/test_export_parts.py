@@ -1,5 +1,6 @@
 """An archived export that is larger than a part. Its records, broken ones included, are made up for these tests."""
 
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 from tempfile import mkdtemp
@@ -136,3 +137,29 @@ def test_a_task_sorts_only_a_few_ranges_of_a_long_archive(spark, archive, sorted
     assert_matches_sql(query(spark, archive), sql, archive)
     assert sum(sorted_per_task) == len(LINES)
     assert max(sorted_per_task) <= 25
+
+
+@pytest.fixture
+def many_exports(archive, monkeypatch):
+    """The same folder with further exports, from a tenth of a part to nearly a whole one."""
+    others = {file_id: "\n".join(SPANS[: 2 + file_id % 18]).split("\n") for file_id in range(2, 38)}
+    lines = [(file_id, line) for file_id, own in {1: LINES, **others}.items() for line in own]
+    rows = [(number, *line) for number, line in enumerate(lines)]
+    pq.write_table(arrow_table(rows[::-1], SCHEMAS["export_lines"]), f"{archive}/export_lines.parquet")
+    monkeypatch.setattr(line_files, "_TASK_BYTES", PART_BYTES // 2)
+    return archive
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (exports.csv_scan_parallel, exports_sql.WELL_FORMED_RECORDS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_no_task_writes_more_than_a_part_of_many_exports(spark, many_exports, query, sql):
+    assert_matches_sql(query(spark, many_exports), sql, many_exports)
+    written = Counter()
+    for part in Path(many_exports).glob("**/file_id=*/part=*/part-*.txt"):
+        written[part.name.split("-")[1]] += part.stat().st_size
+    assert max(written.values()) <= PART_BYTES + 2 * len(f"{HEADER_LINE}\n")
