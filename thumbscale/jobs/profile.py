@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from thumbscale.functions.columns import column, evaluated_once
 from thumbscale.functions.parsing import is_flag, parse_measure
 from thumbscale.operators.totals import with_every_label
+from thumbscale.session import scratch_table, settings
 from thumbscale.sources.lines import Paths
 from thumbscale.sources.records import Records
 
@@ -19,12 +20,16 @@ KINDS = ("flag", "number", "text")
 
 _DIGEST_BYTES = 32
 
+# There is one task that counts distinct values for this much text.
+_TASK_BYTES = 32 * 1024 * 1024
+
 
 def profile_columns(spark: SparkSession, exports: Paths) -> DataFrame:
     """One row per column of the header: how many values are of each kind, and how varied, large and long they are.
 
     Only well-formed records count, and not those that repeat the header. A column's ``kind`` is its most frequent, or
-    ``empty``. Values are counted before the shuffle, and long ones travel as their SHA-256.
+    ``empty``. Values are counted before the shuffle, and long ones travel as their SHA-256. That shuffle is sized by
+    the text and not by the session, so the profile is computed here and returned stored.
     """
     records = Records.of_files(spark, exports)
     header = list(records.header)
@@ -48,7 +53,7 @@ def profile_columns(spark: SparkSession, exports: Paths) -> DataFrame:
 
     most = F.greatest(*map(count_of, KINDS))
     winner = F.when(most == 0, "empty").otherwise(F.coalesce(*(F.when(count_of(name) == most, name) for name in KINDS)))
-    return (
+    described = (
         with_every_label(values, "field_no", range(len(header)))
         .groupBy("field_no", F.lit(header)[F.col("field_no")].alias("column_name"))
         .agg(
@@ -60,3 +65,8 @@ def profile_columns(spark: SparkSession, exports: Paths) -> DataFrame:
             F.zeroifnull(F.max("length")).cast("long").alias("max_length"),
         )
     )
+    n_bytes = records.blocks.table.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+    sized = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, sized):
+        return scratch_table(described, "profile")
