@@ -170,3 +170,21 @@ def test_no_task_writes_more_than_a_part_of_many_exports(spark, many_exports, qu
     for part in Path(many_exports).glob("**/file_id=*/part=*/part-*.txt"):
         written[part.name.split("-")[1]] += part.stat().st_size
     assert max(written.values()) <= PART_BYTES + 2 * len(f"{HEADER_LINE}\n")
+
+
+def test_long_reviews_are_not_sorted_to_find_where_an_export_is_cut(spark, archive, monkeypatch):
+    records = [record(seq, "süß " * 1000 + 'a "b"\n' * (seq % 3) + "süß " * 1000) for seq in range(20)]
+    lines = "\n".join([HEADER_LINE, *records]).split("\n")
+    rows = [(number, 1, line) for number, line in enumerate(lines)]
+    pq.write_table(arrow_table(rows[::-1], SCHEMAS["export_lines"]), f"{archive}/export_lines.parquet")
+    sorted_bytes, find_cuts = [], line_files.cuts_within_blocks
+
+    def measuring(lines, every):
+        sorted_bytes.extend(row[0] for row in lines.select(F.octet_length("line_text")).collect())
+        return find_cuts(lines, every)
+
+    monkeypatch.setattr(line_files, "cuts_within_blocks", measuring)
+    monkeypatch.setattr(inputs, "PART_BYTES", 60_000)
+    parts = [part.read_bytes().decode() for part in parts_in(inputs.export_files(spark, archive))]
+    assert parts == ["\n".join([HEADER_LINE, *records[start : start + 5], ""]) for start in range(0, 20, 5)]
+    assert max(sorted_bytes) <= 20
